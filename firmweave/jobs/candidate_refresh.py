@@ -1,0 +1,70 @@
+"""A stored table of name candidates that follows the registry without being searched anew."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from firmweave.config import MatchConfig
+from firmweave.operators.candidates import (
+    candidate_changes,
+    name_candidates,
+    renamed_entries,
+    usable_names,
+)
+from firmweave.operators.ranking import at_latest_time, top_per_key
+from firmweave.operators.skew import rows_in
+from firmweave.schemas import ENTRY_ID, PAIR, PAIR_IDS
+from firmweave.sources.scratch import materialize
+from firmweave.sources.upserts import UpsertTable
+
+
+def _current_pairs(rows: DataFrame) -> DataFrame:
+    return top_per_key(rows, PAIR, [F.desc("version")]).where("jaccard_dist IS NOT NULL")
+
+
+def _current_names(rows: DataFrame) -> DataFrame:
+    return at_latest_time(rows, ENTRY_ID, "version").where("cleaned IS NOT NULL")
+
+
+class StoredCandidates:
+    """The candidates of the ``named`` records, kept with the entry names they were computed from.
+
+    In both tables a row without a value deletes. The pairs are written before the names, so an
+    update that stops between the two is simply repeated by the next one.
+    """
+
+    def __init__(self, path: str, named: DataFrame, config: MatchConfig) -> None:
+        spark = named.sparkSession
+        self._config = config
+        self._clients, entries = usable_names(named)
+        self._pairs = UpsertTable(
+            spark, f"{path}/pairs", f"{PAIR_IDS}, jaccard_dist double, version int", _current_pairs
+        )
+        self._names = UpsertTable(
+            spark, f"{path}/names", f"{ENTRY_ID} bigint, cleaned string, version int", _current_names
+        )
+        self._pairs.initialize(lambda: name_candidates(named, config).withColumn("version", F.lit(0)))
+        self._names.initialize(lambda: entries.withColumn("version", F.lit(0)))
+
+    def read(self) -> DataFrame:
+        """The candidates as they stand."""
+        return self._pairs.read().drop("version")
+
+    def update(self, entries: DataFrame) -> DataFrame:
+        """Move on to the whole registry's ``cleaned`` names; return the pairs that this changed.
+
+        Only new and renamed entries are searched for, and only their changed pairs are written.
+        """
+        entries = materialize(entries, "entry-names")
+        renamed = materialize(renamed_entries(self._names.read(), entries), "renamed")
+        new_names = materialize(rows_in(entries, renamed, [ENTRY_ID]), "new-names")
+        old_pairs = rows_in(self.read(), renamed, [ENTRY_ID])
+        changes = candidate_changes(old_pairs, self._clients, new_names, self._config)
+        changes = materialize(changes, "changes")
+        if not renamed.isEmpty():
+            version = f"{self._pairs.next_version()} AS version"
+            self._pairs.upsert(changes.selectExpr(*PAIR, "new_dist AS jaccard_dist", version))
+            replaced = new_names.unionByName(renamed, allowMissingColumns=True)
+            self._names.upsert(replaced.selectExpr("*", version))
+        return changes

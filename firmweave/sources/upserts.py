@@ -1,0 +1,101 @@
+"""A Parquet table that takes upserts at a cost proportional to the batch, not to the table."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from firmweave.sources.files import Location
+
+_SNAPSHOT, _BATCH = "snapshot", "batch"
+_COMMITTED = re.compile(rf"/({_SNAPSHOT}|{_BATCH})-(\d+)/_SUCCESS$")
+
+# Batches are folded into a new snapshot once they are this many and this large relative to the
+# last one, which keeps the total of all rewriting proportional to what was upserted.
+_FOLD_EVERY = 16
+_FOLD_SIZE_SHARE = 0.25
+
+
+class UpsertTable:
+    """The ``merge`` of a snapshot and of the numbered batches written after it.
+
+    ``merge`` must not care in what groups or order rows reach it. Each piece is a folder that
+    counts only once Spark has committed it, so a failed write changes nothing, and a version that
+    is stored already is not written again. Superseded folders are left to the retention policy.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        self._spark = spark
+        self._path = path
+        self._schema = schema
+        self._merge = merge
+
+    def initialize(self, rows: Callable[[], DataFrame]) -> None:
+        """Store the table's first state, already merged, unless it has one."""
+        if not self._versions(_SNAPSHOT):
+            self._write(rows(), _SNAPSHOT, 0)
+
+    def has(self, version: int) -> bool:
+        return Location(self._spark, f"{self._folder(_BATCH, version)}/_SUCCESS").exists()
+
+    def next_version(self) -> int:
+        return max(self._versions(_BATCH), default=0) + 1
+
+    def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
+        """Store ``rows`` as batch ``version``, from 1, or as the next; return them as stored."""
+        version = version or self.next_version()
+        if not self.has(version):
+            self._write(rows, _BATCH, version)
+            if version % _FOLD_EVERY == 0 and self._batches_are_large():
+                self.compact()
+        return self._read([self._folder(_BATCH, version)])
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table now, or as it was before a version."""
+        snapshot, batches = self._current_folders(before)
+        rows = self._read(snapshot + batches)
+        return self._merge(rows) if batches else rows
+
+    def compact(self) -> None:
+        """Fold the batches into a new snapshot, so that readers have nothing left to merge."""
+        if self._current_folders()[1]:
+            self._write(self.read(), _SNAPSHOT, max(self._versions(_BATCH)))
+
+    def _batches_are_large(self) -> bool:
+        snapshot, batches = (
+            sum(Location(self._spark, folder).size() for folder in folders)
+            for folders in self._current_folders()
+        )
+        return batches >= snapshot * _FOLD_SIZE_SHARE
+
+    def _current_folders(self, before: int | None = None) -> tuple[list[str], list[str]]:
+        snapshots, batches = (
+            [version for version in self._versions(kind) if before is None or version < before]
+            for kind in (_SNAPSHOT, _BATCH)
+        )
+        return (
+            [self._folder(_SNAPSHOT, version) for version in snapshots[-1:]],
+            [self._folder(_BATCH, v) for v in batches if v > max(snapshots, default=0)],
+        )
+
+    def _versions(self, kind: str) -> list[int]:
+        markers = Location(self._spark, f"{self._path}/{kind}-*/_SUCCESS").matches()
+        return sorted(int(_COMMITTED.search(marker)[2]) for marker in markers)
+
+    def _folder(self, kind: str, version: int) -> str:
+        return f"{self._path}/{kind}-{version:08d}"
+
+    def _write(self, rows: DataFrame, kind: str, version: int) -> None:
+        marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+        rows.write.options(**marker).parquet(self._folder(kind, version), mode="overwrite")
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*folders)
