@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -71,8 +73,13 @@ def words(text: Column | str) -> Column:
 
 def alphanumeric(text: Column | str, stop_words: Iterable[str] = ()) -> Column:
     """What is left in a-z and 0-9 once the words that equal a stop word are dropped."""
-    listed = "|".join(re.escape(w) for w in stop_words if re.fullmatch(r"\S+", w, re.ASCII))
-    whole_word = rf"(?<!\S)(?:{listed})(?!\S)|" if listed else ""
+    listed = sorted(word for word in stop_words if re.fullmatch(r"\S+", word, re.ASCII))
+    # Grouped by first letter, a word is tried against a few stop words rather than against all.
+    by_initial = "|".join(
+        f"{re.escape(initial)}(?:{'|'.join(re.escape(word[1:]) for word in group)})"
+        for initial, group in groupby(listed, itemgetter(0))
+    )
+    whole_word = rf"(?<!\S)(?:{by_initial})(?!\S)|" if listed else ""
     return F.regexp_replace(text, whole_word + _NOT_ALPHANUMERIC, "")
 
 

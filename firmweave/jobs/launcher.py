@@ -87,8 +87,8 @@ def launch(
     settings, config = from_section(settings_type, section), from_section(MatchConfig, section)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
 
-    owns_session = SparkSession.getActiveSession() is None
-    run = Run(build_session(f"firmweave-{job_name}"), as_utc(arguments.run_time), config)
+    borrowed = SparkSession.getActiveSession()
+    run = Run(borrowed or build_session(f"firmweave-{job_name}"), as_utc(arguments.run_time), config)
     log.info("starting %s in %s with --run-time %s", job_name, chosen, run.time.isoformat())
     try:
         with scratch_scope(run.spark):
@@ -98,5 +98,5 @@ def launch(
         log.exception("%s failed", job_name)
         raise
     finally:
-        if owns_session:
+        if borrowed is None:
             run.spark.stop()

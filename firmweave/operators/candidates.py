@@ -16,7 +16,7 @@ from firmweave.operators.names import bigram_frequencies
 from firmweave.operators.ranking import in_sequence, top_per_key
 from firmweave.operators.records import both_sides
 from firmweave.operators.scoring import with_name_distance
-from firmweave.operators.skew import detail_join, lookup_join, pair_join
+from firmweave.operators.skew import Tiling, detail_join, lookup_join, pair_join
 from firmweave.operators.summaries import counts_for_each
 from firmweave.schemas import CLIENT_ID, ENTRY_ID, PAIR, RECORD
 from firmweave.sources.scratch import materialize
@@ -70,27 +70,31 @@ def nearest(
     left_name, right_name = [*within, "left_name"], [*within, "right_name"]
     count = config.max_candidates
     names = EncodedNames.of(seekers, targets, within)
-    holders = targets.withColumnRenamed("cleaned", "right_name").distinct()
+    holders = targets.withColumnRenamed("cleaned", "right_name")
+    holders = Tiling.for_lookup(holders, right_name).cluster(holders).distinct()
     first_holders = top_per_key(holders, right_name, target_id, count)
 
     def ranked(pairs: DataFrame, per: list[str]) -> DataFrame:
         per_target = pairs.groupBy(*per, *target_id).agg(_least_distance())
         return top_per_key(per_target, per, ["jaccard_dist", *target_id], count, "candidate_rank")
 
-    def per_name(distance: float) -> DataFrame:
+    def ranked_per_name(search: NameSearch, served: DataFrame | None = None) -> DataFrame:
+        pairs = search.pairs(served).join(first_holders, right_name)
+        return ranked(pairs if search.has_heavy_blocks else pairs.repartition(*left_name), left_name)
+
+    def nearest_per_name(distance: float) -> DataFrame:
         search = NameSearch(names, replace(config, max_distance=distance))
         if not search.is_dense or distance / 2 < _TIGHTEST_DISTANCE:
-            return ranked(search.pairs().join(first_holders, right_name), left_name)
+            return ranked_per_name(search)
         # Among a crowd of near copies most names fill their quota at a smaller distance, and
         # those need not be paired with the whole crowd.
-        close = materialize(per_name(distance / 2), "close-names")
+        close = materialize(nearest_per_name(distance / 2), "close-names")
         served = close.where(f"candidate_rank = {count}")
-        others = ranked(search.pairs(served).join(first_holders, right_name), left_name)
-        return close.join(served, left_name, "semi").unionByName(others)
+        return close.join(served, left_name, "semi").unionByName(ranked_per_name(search, served))
 
     named_seekers = seekers.withColumnRenamed("cleaned", "left_name")
-    found = lookup_join(named_seekers, per_name(config.max_distance), left_name, "inner")
-    return ranked(found, [*within, *seeker_id])
+    found = lookup_join(named_seekers, nearest_per_name(config.max_distance), left_name, "inner")
+    return ranked(Tiling.for_lookup(seekers, seeker_id).cluster(found), [*within, *seeker_id])
 
 
 def blocked_candidates(named: DataFrame, config: MatchConfig) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from firmweave.functions.dates import instant
 from firmweave.functions.text import normalized_key
-from firmweave.operators.records import copied_values, count_per_side, one_side
+from firmweave.operators.records import copied_values, one_side
 from firmweave.operators.skew import Tiling, pair_join
 from firmweave.schemas import MATCH_COLUMNS, RECORD, SIDE_IDS
 from firmweave.sources.scratch import materialize
@@ -32,21 +32,17 @@ def assign_stages(records: DataFrame) -> DataFrame:
     by_record = Tiling.for_lookup(keyed, RECORD)
     unmatched, matched = keyed, []
     for stage in KEY_STAGES:
-        key, usable = [f"{stage}_key"], f"{stage}_key IS NOT NULL"
+        key, usable = f"{stage}_key", f"{stage}_key IS NOT NULL"
         holders = unmatched.where(usable)
-        shared = holders.groupBy(key).agg(*count_per_side("rows"))
-        ids = (
-            Tiling.for_lookup(keyed.where(usable), key)
-            .join(holders, shared.where("client_rows > 0 AND registry_rows > 0").select(key), "semi")
-            .select(RECORD)
-            .distinct()
-        )
-        matched.append(ids.withColumn("stage", F.lit(stage)))
-        unmatched = by_record.join(unmatched, ids, "anti")
+        opposite = holders.selectExpr("if(side = 'client', 'registry', 'client') AS side", key)
+        by_key = Tiling.for_lookup(keyed.where(usable), ["side", key])
+        hits = by_key.filter(holders, opposite, "semi")
+        matched.append(hits.selectExpr(*RECORD, f"'{stage}' AS stage"))
+        unmatched = by_record.filter(unmatched, hits, "anti")
 
     own_key = " ".join(f"WHEN '{stage}' THEN {stage}_key" for stage in KEY_STAGES)
     return (
-        by_record.join(keyed, reduce(DataFrame.union, matched), "left")
+        by_record.join(keyed, reduce(DataFrame.union, matched).distinct(), "left")
         .withColumn("key_value", F.expr(f"CASE stage {own_key} END"))
         .drop(*keys)
     )

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from firmweave.config import Limit, MatchConfig
 from firmweave.functions.minhash import Banding
 from firmweave.functions.text import bigram_code, bigram_lookup, bigrams
-from firmweave.operators.skew import Tiling, broadcast_if_short, task_count
+from firmweave.operators.skew import Tiling, broadcast_if_short, is_small
 from firmweave.sources.scratch import materialize
 
 _SKETCH_WORDS = [f"word_{number}" for number in range(4)]
@@ -46,7 +46,7 @@ class EncodedNames:
 
     rows: DataFrame
     within: list[str]
-    shared_bigram_pairs: int
+    most_pairs_per_bigram: int
 
     @classmethod
     def of(cls, left: DataFrame, right: DataFrame, within: Sequence[str] = ()) -> EncodedNames:
@@ -69,14 +69,16 @@ class EncodedNames:
             f"bits | shiftleft(1L, rank % 64), bits)) AS {word}"
             for n, word in enumerate(_SKETCH_WORDS)
         ]
+        if is_small(names):
+            # Left to itself, Spark would give so few bytes, and all the work on them, to one task.
+            names = names.repartition(left.sparkSession.sparkContext.defaultParallelism, "name")
         encoded = (
             names.distinct()
-            .repartition(task_count(left.sparkSession), "name", *within)
             .withColumn("ranks", F.sort_array(ranks))
             .selectExpr("*", "size(ranks) AS size", *sketch)
         )
-        pairs = sum(row.left * row.right for row in counts)
-        return cls(materialize(encoded, "names"), list(within), pairs)
+        most_pairs = max((row.left * row.right for row in counts), default=0)
+        return cls(materialize(encoded, "names"), list(within), most_pairs)
 
 
 class NameSearch:
@@ -95,9 +97,14 @@ class NameSearch:
         self._parted_blocks: list[DataFrame] = []
         self._tiling = Tiling(["block"])
         self.is_dense = False
-        if names.shared_bigram_pairs > Limit.COMPARISONS_PER_TASK.of(names.rows.sparkSession):
+        if names.most_pairs_per_bigram > Limit.COMPARISONS_PER_TASK.of(names.rows.sparkSession):
             self._narrow_blocks()
 
+    @property
+    def has_heavy_blocks(self) -> bool:
+        """Whether some name may be similar to more names than one task should hold."""
+        return self._tiling.is_needed
+
     def pairs(self, served: DataFrame | None = None) -> DataFrame:
         """One row per pair: the ``within`` columns, ``left_name``, ``right_name`` and distance.
 
@@ -141,7 +148,10 @@ class NameSearch:
         is_heavy = f"{_COMPARISONS} > least({row_cost} * next_rows, {task_limit})"
 
         postings = self._first_postings(self._names)
-        heavy = materialize(_block_loads(postings).where(is_heavy), "heavy-blocks")
+        heavy = _block_loads(postings).where(is_heavy)
+        if heavy.isEmpty():
+            return
+        heavy = materialize(heavy, "heavy-blocks")
         heavy_count, kept_whole = heavy.count(), []
         while heavy_count:
             parents = heavy.selectExpr("block", "block AS parent", f"{_COMPARISONS} AS before")
@@ -176,9 +186,8 @@ class NameSearch:
             kept_whole.append(heavy.join(parted, "block", "anti"))
             postings, heavy = children.drop("parent", "before"), parted.select(F.inline("heavy"))
 
-        if kept_whole:
-            loads = reduce(DataFrame.union, kept_whole).withColumn("key_hash", F.xxhash64("block"))
-            self._tiling = Tiling.from_loads(["block"], loads, task_limit)
+        loads = reduce(DataFrame.union, kept_whole).withColumn("key_hash", F.xxhash64("block"))
+        self._tiling = Tiling.from_loads(["block"], loads, task_limit)
 
     def _compare(self, postings: DataFrame) -> DataFrame:
         max_distance = self._config.max_distance

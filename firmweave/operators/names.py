@@ -51,7 +51,7 @@ class NameCleaner:
 
 
 def _unless_too_short(cleaned: Column) -> Column:
-    return F.when(F.length(cleaned) >= 2, cleaned)
+    return F.regexp_substr(cleaned, F.lit("..+"))
 
 
 def folded_names(records: DataFrame) -> DataFrame:

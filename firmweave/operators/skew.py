@@ -121,6 +121,15 @@ class Tiling:
         right = self._tiled(right, "right", "left").repartition(tasks, *on)
         return left.join(right.hint("merge"), on, how).drop(*_TILE)
 
+    def filter(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        """Semi or anti join to ``others``, in which no key is heavier than in the counted table."""
+        keys = others.select(*self.keys)
+        return self.join(rows, keys.distinct() if self.is_needed else keys, how)
+
+    def cluster(self, rows: DataFrame) -> DataFrame:
+        """Shuffle once ahead of several steps on the keys, unless a heavy key forbids that."""
+        return rows if self.is_needed else rows.repartition(*self.keys)
+
     def _tiled(self, rows: DataFrame, own: str, other: str) -> DataFrame:
         heavy = F.broadcast(rows.sparkSession.createDataFrame(self.heavy))
         # The partition id deals out exact copies too. Unlike a random number it does not depend
@@ -142,12 +151,16 @@ def lookup_join(
 
 def rows_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``."""
-    return lookup_join(rows, others.select(*keys).distinct(), keys, "semi").select(rows.columns)
+    return lookup_join(rows, _key_list(others, keys), keys, "semi").selectExpr(*rows.columns)
 
 
 def rows_not_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``others``, null keys included."""
-    return lookup_join(rows, others.select(*keys).distinct(), keys, "anti").select(rows.columns)
+    return lookup_join(rows, _key_list(others, keys), keys, "anti").selectExpr(*rows.columns)
+
+
+def _key_list(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return rows.select(*keys) if is_small(rows) else rows.select(*keys).distinct()
 
 
 def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from firmweave.operators.scoring import score_candidates, with_name_distance
 from firmweave.operators.selection import best_matches
 from firmweave.operators.summaries import union_summary
 from firmweave.schemas import CLIENT, CLIENT_ID, ENTRY_ID, MATCH_COLUMNS, PREPARED_VALUES
+from firmweave.session import concurrently
 from firmweave.sources.scratch import materialize
 
 NAME_STAGE = "name"
@@ -95,7 +96,8 @@ class Waterfall:
     @property
     def matches(self) -> DataFrame:
         """The matches of all three stages."""
-        return key_matches(self.records, self.run_time).unionByName(self.name_matches)
+        by_key = partial(key_matches, self.records, self.run_time)
+        return DataFrame.unionByName(*concurrently(self.spark, by_key, lambda: self.name_matches))
 
     @property
     def matched_clients(self) -> DataFrame:

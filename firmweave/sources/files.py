@@ -9,6 +9,9 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The write option that decides whether a committed folder gets a ``_SUCCESS`` file.
+SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 _MAX_FILES_MEASURED = 64
 
 

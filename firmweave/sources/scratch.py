@@ -11,10 +11,11 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmweave.sources.files import Location, new_folder
+from firmweave.sources.files import SUCCESS_MARKER_OPTION, Location, new_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -33,15 +34,19 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@lru_cache(maxsize=8)
+def _application_folder(spark: SparkSession, parent: str) -> str:
+    """A folder of this application's own, which is removed when the application ends."""
+    own = Location(spark, f"{parent}/firmweave-{uuid.uuid4().hex}")
+    own.make_folder()
+    own.file_system.deleteOnExit(own.hadoop_path)
+    return own.path
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path. What is written there goes when the scope or the application ends."""
-    name = f"firmweave-{label}-{uuid.uuid4().hex}"
-    if scope := _scope_folder.get():
-        return f"{scope}/{name}"
-    location = Location(spark, f"{shared_folder(spark)}/{name}")
-    location.make_folder()
-    location.file_system.deleteOnExit(location.hadoop_path)
-    return f"{location.path}/data"
+    parent = _scope_folder.get() or _application_folder(spark, shared_folder(spark))
+    return f"{parent}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -59,5 +64,5 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` now and return them as a scratch table."""
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    rows.write.option(SUCCESS_MARKER_OPTION, False).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

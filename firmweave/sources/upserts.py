@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmweave.sources.files import Location
+from firmweave.sources.files import SUCCESS_MARKER_OPTION, Location
 
 _SNAPSHOT, _BATCH = "snapshot", "batch"
 _COMMITTED = re.compile(rf"/({_SNAPSHOT}|{_BATCH})-(\d+)/_SUCCESS$")
@@ -94,8 +94,8 @@ class UpsertTable:
         return f"{self._path}/{kind}-{version:08d}"
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        marker = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
-        rows.write.options(**marker).parquet(self._folder(kind, version), mode="overwrite")
+        writer = rows.write.option(SUCCESS_MARKER_OPTION, True)
+        writer.parquet(self._folder(kind, version), mode="overwrite")
 
     def _read(self, folders: list[str]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*folders)

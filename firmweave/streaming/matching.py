@@ -106,15 +106,19 @@ class TwoSidedMatchStream(StreamJob):
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         raw_clients, raw_registry = streams
-        updates = stack_sides(
-            standardize_clients(raw_clients, "record_time"),
-            standardize_registry(raw_registry, self._cities, "date_technique"),
-        )
-        time = F.unix_micros(F.coalesce("record_time", "date_technique")).alias("time")
-        return updates.select(*RECORD, normalized_key("rc_and_ct").alias("key_value"), time).dropna()
+        return raw_clients.unionByName(raw_registry, allowMissingColumns=True)
 
     def changes(self, batch: DataFrame, version: int) -> DataFrame:
-        arrived = materialize(batch.distinct(), "arrived")
+        # Each side's standardisation skips the other's rows, which lack its id.
+        updates = stack_sides(
+            standardize_clients(batch, "record_time"),
+            standardize_registry(batch, self._cities, "date_technique"),
+        ).select(
+            *RECORD,
+            normalized_key("rc_and_ct").alias("key_value"),
+            F.unix_micros(F.coalesce("record_time", "date_technique")).alias("time"),
+        )
+        arrived = materialize(updates.dropna().distinct(), "arrived")
         within_reach = self._within_reach_of(arrived)
         old = self._updates.read(version).where(within_reach)
         new = self._updates.upsert(arrived.join(old, arrived.columns, "anti"), version)
