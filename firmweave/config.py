@@ -53,14 +53,18 @@ class Limit(Enum):
 
     # Rows that one key may bring to, or produce in, a single task.
     ROWS_PER_TASK = ("spark.firmweave.rowsPerTask", 1_000_000)
-    # Name comparisons that one block may bring to a single task.
-    COMPARISONS_PER_TASK = ("spark.firmweave.comparisonsPerTask", 8_000_000)
+    # Name comparisons up to which a block is taken as it is, without trying to narrow it.
+    COMPARISONS_UNCHECKED = ("spark.firmweave.comparisonsUnchecked", 16_000_000)
     # Name comparisons that take as long as shuffling one more row.
-    COMPARISONS_PER_ROW = ("spark.firmweave.comparisonsPerRow", 250)
+    COMPARISONS_PER_ROW = ("spark.firmweave.comparisonsPerRow", 1_500)
+    # Names of each side that one tile of a block may hold.
+    NAMES_PER_TILE = ("spark.firmweave.namesPerTile", 25_000)
     # Partners under one key that are compared directly; more are found through an index.
     PARTNERS_COMPARED = ("spark.firmweave.partnersCompared", 200)
     # Rows of a list of fixed-width keys that may be broadcast.
     BROADCAST_ROWS = ("spark.firmweave.broadcastRows", 2_000_000)
+    # Postings of the left names, at most one per bigram, that may be broadcast.
+    BROADCAST_POSTINGS = ("spark.firmweave.broadcastPostings", 250_000)
     # File size of a lookup table that may be broadcast.
     BROADCAST_BYTES = ("spark.firmweave.broadcastBytes", 4 << 20)
     # File size below which a table cannot overload a task, so its keys are not counted.

@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,15 +33,23 @@ class Banding:
         One more slot per band makes chance collisions about ten times rarer, so bands widen as
         the number of names grows tenfold and buckets keep their size.
         """
-        width = min(max(round(math.log10(names + 1)) - 3, 2), 5)
+        width = min(max(round(math.log10(names + 1)) - 4, 2), 5)
         band_agrees = (1 - max_distance) ** width
         return cls(math.ceil(math.log1p(-recall) / math.log1p(-band_agrees)), width, seed)
 
-    def buckets(self, bigram_set: Column | str) -> Column:
-        """The array of a set's buckets, one per band."""
+    def buckets(self, members: Column | str, universe: int) -> Column:
+        """The array of a set's buckets, one per band. Members are below ``universe``; none is empty.
 
-        def bucket(band: Column) -> Column:
-            slots = F.sequence(band * self.width + 1, (band + 1) * self.width)
-            return F.xxhash64(F.transform(slots, lambda n: signature(bigram_set, n, self.seed)))
+        Dozens of slots per set are too slow as Spark lambdas, so this looks hashes up in numpy.
+        """
+        shape, seed = (self.bands, universe, self.width), self.seed
+
+        def bucket_batch(sets: pa.Array) -> pa.Array:
+            hashes = np.random.PCG64(seed).random_raw(shape)
+            starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
+            flat = sets.flatten().to_numpy()
+            bands = [np.minimum.reduceat(band[flat], starts).sum(axis=1) for band in hashes]
+            values = np.column_stack(bands).ravel().view(np.int64)
+            return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(bands)), values)
 
-        return F.transform(F.sequence(F.lit(0), F.lit(self.bands - 1)), bucket)
+        return F.arrow_udf(bucket_batch, "array<bigint>")(members)

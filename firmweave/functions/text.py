@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterable, Mapping
 from itertools import groupby
 from operator import itemgetter
@@ -40,7 +41,9 @@ LEGACY_SHIFTS = {
 }
 
 _NOT_ALPHANUMERIC = "[^a-z0-9]"
-_ALPHABET_SIZE = 36
+_ALPHABET = string.digits + string.ascii_lowercase
+
+ALL_BIGRAMS = [first + second for first in _ALPHABET for second in _ALPHABET]
 
 
 def standardized(*parts: Column | str) -> Column:
@@ -90,12 +93,10 @@ def bigrams(cleaned: Column | str) -> Column:
 
 def bigram_code(bigram: Column) -> Column:
     """A bigram read as a two-digit number in base 36: its place in a :func:`bigram_lookup`."""
-    return F.conv(bigram, _ALPHABET_SIZE, 10).cast("int")
+    return F.conv(bigram, len(_ALPHABET), 10).cast("int")
 
 
 def bigram_lookup(values: Mapping[str, float], element_type: str) -> Column:
     """A literal array with one value for each of the 1,296 possible bigrams."""
-    table = ["0"] * _ALPHABET_SIZE**2
-    for bigram, value in values.items():
-        table[int(bigram, _ALPHABET_SIZE)] = repr(value)
-    return F.split(F.lit(",".join(table)), ",").cast(f"array<{element_type}>")
+    table = ",".join(repr(values.get(bigram, 0)) for bigram in ALL_BIGRAMS)
+    return F.split(F.lit(table), ",").cast(f"array<{element_type}>")

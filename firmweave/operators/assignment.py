@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmweave.config import Limit
 from firmweave.functions import augmenting
-from firmweave.operators.graph import connected_components
+from firmweave.operators.graph import connected_components, oversized_components
 from firmweave.operators.ranking import top_per_key
 from firmweave.operators.selection import SCORED_PAIR
 from firmweave.operators.skew import Tiling, lookup_join, rows_in, rows_not_in
@@ -32,8 +31,7 @@ def optimal_assignment(scored: DataFrame, max_candidates: int) -> DataFrame:
         ),
         "grouped",
     )
-    spark = scored.sparkSession
-    oversized = grouped.groupBy("component").count().where(f"count > {Limit.ROWS_PER_TASK.of(spark)}")
+    oversized = oversized_components(grouped)
     if oversized.isEmpty():
         return _solve_in_tasks(grouped)
     small, large = (part(grouped, oversized, ["component"]) for part in (rows_not_in, rows_in))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,18 +10,17 @@ from pyspark.sql import functions as F
 from firmweave.config import MatchConfig
 from firmweave.functions.similarity import comparable
 from firmweave.functions.text import bigram_code, bigram_lookup, bigrams
-from firmweave.operators.name_search import EncodedNames, NameSearch
+from firmweave.operators.name_encoding import EncodedNames
+from firmweave.operators.name_search import NameSearch
 from firmweave.operators.names import bigram_frequencies
-from firmweave.operators.ranking import in_sequence, top_per_key
+from firmweave.operators.ranking import in_sequence
 from firmweave.operators.records import both_sides
 from firmweave.operators.scoring import with_name_distance
-from firmweave.operators.skew import Tiling, detail_join, lookup_join, pair_join
+from firmweave.operators.skew import detail_join, pair_join
 from firmweave.operators.summaries import counts_for_each
 from firmweave.schemas import CLIENT_ID, ENTRY_ID, PAIR, RECORD
 from firmweave.sources.scratch import materialize
 
-_TIGHTEST_DISTANCE = 0.05
-
 
 def usable_names(named: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]:
     """Id, ``cleaned`` and ``columns`` of the client rows and registry rows that have bigrams."""
@@ -54,49 +52,6 @@ def name_candidates(named: DataFrame, config: MatchConfig) -> DataFrame:
     return pairs
 
 
-def nearest(
-    seekers: DataFrame, targets: DataFrame, config: MatchConfig, within: Sequence[str] = ()
-) -> DataFrame:
-    """For each seeker its ``config.max_candidates`` nearest targets; the smaller id wins a tie.
-
-    Besides ``cleaned`` and ``within``, both inputs hold only the columns that identify them.
-    Ranking is done per distinct name before any seeker is attached, so copies of a name never
-    multiply each other.
-    """
-    seeker_id, target_id = (
-        [column for column in rows.columns if column not in ("cleaned", *within)]
-        for rows in (seekers, targets)
-    )
-    left_name, right_name = [*within, "left_name"], [*within, "right_name"]
-    count = config.max_candidates
-    names = EncodedNames.of(seekers, targets, within)
-    holders = targets.withColumnRenamed("cleaned", "right_name")
-    holders = Tiling.for_lookup(holders, right_name).cluster(holders).distinct()
-    first_holders = top_per_key(holders, right_name, target_id, count)
-
-    def ranked(pairs: DataFrame, per: list[str]) -> DataFrame:
-        per_target = pairs.groupBy(*per, *target_id).agg(_least_distance())
-        return top_per_key(per_target, per, ["jaccard_dist", *target_id], count, "candidate_rank")
-
-    def ranked_per_name(search: NameSearch, served: DataFrame | None = None) -> DataFrame:
-        pairs = search.pairs(served).join(first_holders, right_name)
-        return ranked(pairs if search.has_heavy_blocks else pairs.repartition(*left_name), left_name)
-
-    def nearest_per_name(distance: float) -> DataFrame:
-        search = NameSearch(names, replace(config, max_distance=distance))
-        if not search.is_dense or distance / 2 < _TIGHTEST_DISTANCE:
-            return ranked_per_name(search)
-        # Among a crowd of near copies most names fill their quota at a smaller distance, and
-        # those need not be paired with the whole crowd.
-        close = materialize(nearest_per_name(distance / 2), "close-names")
-        served = close.where(f"candidate_rank = {count}")
-        return close.join(served, left_name, "semi").unionByName(ranked_per_name(search, served))
-
-    named_seekers = seekers.withColumnRenamed("cleaned", "left_name")
-    found = lookup_join(named_seekers, nearest_per_name(config.max_distance), left_name, "inner")
-    return ranked(Tiling.for_lookup(seekers, seeker_id).cluster(found), [*within, *seeker_id])
-
-
 def blocked_candidates(named: DataFrame, config: MatchConfig) -> DataFrame:
     """The candidates whose ids share a first letter or an acronym; no others are compared."""
     keys = (

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from firmweave.config import MatchConfig
 from firmweave.functions.similarity import bigram_distance
 from firmweave.functions.text import normalized_key, standardized
-from firmweave.operators.candidates import nearest, usable_names
+from firmweave.operators.candidates import usable_names
 from firmweave.operators.exact import KEY_STAGES
+from firmweave.operators.nearest import nearest
 from firmweave.operators.records import one_side
 from firmweave.operators.scoring import row_pairs
 from firmweave.operators.selection import best_matches, best_per_client

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from firmweave.config import MatchConfig
 from firmweave.functions.similarity import comparable
 from firmweave.operators.candidates import similar_rows
-from firmweave.operators.scoring import SUPPORTING_FIELDS, with_scores
-from firmweave.operators.skew import detail_join
-from firmweave.schemas import CLIENT_ID
+from firmweave.operators.scoring import fields_of, name_field_combinations, with_scores
+from firmweave.schemas import CLIENT, CLIENT_ID, REGISTRY
 from firmweave.sources.scratch import materialize
 
 MIN_DUPLICATE_SCORE = 0.5
@@ -20,16 +19,9 @@ def duplicate_clients(
     named_clients: DataFrame, config: MatchConfig, min_score: float = MIN_DUPLICATE_SCORE
 ) -> DataFrame:
     """Pairs of client ids with similar names whose weighted score reaches ``min_score``."""
-    fields = list(SUPPORTING_FIELDS.values())
-    names = named_clients.where("cleaned IS NOT NULL").select(CLIENT_ID, "cleaned")
-    # Name and fields are scored independently, so each name of an id goes with each of its rows.
-    profiles = detail_join(names, named_clients.select(CLIENT_ID, *fields), [CLIENT_ID])
-    profiles = materialize(profiles.distinct(), "profiles")
-
-    first, second = (
-        profiles.selectExpr(f"{CLIENT_ID} AS {id_}", "cleaned", *(f"{f} AS {f}_{side}" for f in fields))
-        for id_, side in (("client_a", "client"), ("client_b", "registry"))
-    )
+    rows = materialize(name_field_combinations(named_clients, [CLIENT_ID]), "combinations")
+    first = rows.selectExpr(f"{CLIENT_ID} AS client_a", "cleaned", *fields_of(CLIENT))
+    second = rows.selectExpr(f"{CLIENT_ID} AS client_b", "cleaned", *fields_of(REGISTRY))
     return (
         with_scores(similar_rows(first, second, config).where("client_a < client_b"), config)
         .where(comparable("score") >= min_score)

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from functools import cached_property, reduce
-from itertools import count
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmweave.operators.graph import connected_components
+from firmweave.operators.graph import connected_components, nearest_seeds
 from firmweave.operators.keys import key_holders, plausible_holders
 from firmweave.operators.records import count_per_side, one_side
 from firmweave.operators.skew import Tiling, detail_join, lookup_join, rows_not_in
@@ -18,8 +17,6 @@ from firmweave.sources.scratch import materialize
 
 CLUSTER = ["cluster_side", "cluster_id"]
 
-_NODE = "struct(side, record_id) AS node"
-
 
 class EntityGraph:
     """Records, linked by the uncrowded keys they share and by the pairs in the match history."""
@@ -30,7 +27,7 @@ class EntityGraph:
 
     @cached_property
     def _holders(self) -> DataFrame:
-        return materialize(plausible_holders(key_holders(self._records)), "holders")
+        return plausible_holders(materialize(key_holders(self._records), "holders"))
 
     @property
     def _links(self) -> DataFrame:
@@ -54,7 +51,7 @@ class EntityGraph:
         placed = (
             self._records.select(RECORD)
             .distinct()
-            .selectExpr(_NODE)
+            .selectExpr("struct(side, record_id) AS node")
             .join(connected_components(stars), "node", "left")
             .selectExpr("node", "coalesce(component, node) AS component")
         )
@@ -92,33 +89,26 @@ class EntityGraph:
     def propagate_ice(self) -> DataFrame:
         """For each record without a credible ICE, those of the nearest linked records with one.
 
-        The search spreads outwards one link per pass. It hands on *gateways*, the records right
-        next to a source, rather than the values they see, which are looked up once at the end.
+        The search starts from the *gateways*, the records right next to a source, and hands on
+        their names rather than the values they see, which are looked up once at the end.
         """
         offers = self._holders.where("key_type = 'ice' AND key_value != ''").selectExpr(
-            _NODE, "key_value AS ice"
+            "concat(side, ':', record_id) AS node", "key_value AS ice"
+        )
+        steps = (
+            self._links.selectExpr("transform(members, m -> concat(m.side, ':', m.record_id)) AS ends")
+            .selectExpr("ends", "explode(ends) AS node")
+            .selectExpr("node", "explode(array_remove(ends, node)) AS neighbour")
         )
-        sources = offers.select("node").distinct()
-        links = materialize(self._links.selectExpr("members", "explode(members) AS node"), "links")
-
-        def neighbours(rows: DataFrame, payload: str) -> DataFrame:
-            reached = detail_join(rows, links, ["node"])
-            return reached.selectExpr("explode(members) AS node", payload).distinct()
-
-        seen = materialize(rows_not_in(neighbours(offers, "ice"), sources, ["node"]), "seen")
-        behind, frontier = sources, seen.selectExpr("node", "node AS gateway").distinct()
-        levels = []
-        for hops in count(1):
-            levels.append(frontier.withColumn("hops", F.lit(hops)))
-            # A neighbour of the frontier lies at most one level behind it.
-            visited = behind.select("node").union(frontier.select("node"))
-            ahead = rows_not_in(neighbours(frontier, "gateway"), visited, ["node"])
-            behind, frontier = frontier, materialize(ahead, "frontier")
-            if frontier.isEmpty():
-                break
-
-        values = seen.withColumnRenamed("node", "gateway")
-        reached = reduce(DataFrame.union, levels)
-        return union_summary(reached, values, ["node", "hops"], ["gateway"], "ice").selectExpr(
-            "node.*", "least AS ice", "hops", "size AS ice_options"
+        edges = materialize(rows_not_in(steps, offers.selectExpr("node AS neighbour"), ["neighbour"]), "edges")
+        seen = detail_join(offers, edges, ["node"]).selectExpr("neighbour AS label", "ice")
+        seen = materialize(seen.distinct(), "seen")
+
+        reached = nearest_seeds(seen.selectExpr("label AS node").distinct(), edges)
+        return union_summary(reached, seen, ["node", "hops"], ["label"], "ice").selectExpr(
+            "split_part(node, ':', 1) AS side",
+            "bigint(split_part(node, ':', 2)) AS record_id",
+            "least AS ice",
+            "hops + 1 AS hops",
+            "size AS ice_options",
         )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from firmweave.functions.barrier import computed_once
 from firmweave.operators.skew import rows_not_in
 from firmweave.schemas import ENTRY_ID, FEED_LINE, RAW_REGISTRY
 
@@ -39,7 +40,7 @@ def judge_lines(feed: DataFrame) -> DataFrame:
         feed.where("line_no != 1")
         .select(*FEED_LINE, "line_text")
         .distinct()
-        .withColumn("fields", F.when(well_formed, fields))
+        .withColumn("fields", computed_once(F.when(well_formed, fields)))
         .selectExpr("*", *(f"{unquoted(n)} AS {name}" for n, name in enumerate(schema.names)))
         .withColumn("date_technique", in_utc)
         .withColumn("record", F.struct(typed))

@@ -1,17 +1,27 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor 2020)."""
+"""Graph searches whose number of passes does not grow with the length of a chain."""
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firmweave.operators.skew import Tiling, lookup_join
+from firmweave.config import Limit
+from firmweave.functions import spreading
+from firmweave.operators.skew import Tiling, detail_join, lookup_join, rows_in, rows_not_in
+from firmweave.session import send_with_tasks
 from firmweave.sources.scratch import materialize
 
+# Nearly all searches end within this many hops, and up to here joins are the cheaper way.
+_HOPS_BY_JOINS = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every end of the edges (``a``, ``b``) a ``component``: one of its component's nodes.
 
+    This is randomised contraction (Bögeholz, Brand and Todor 2020).
     In each pass a node merges into whichever of itself and its neighbours has the least hash.
     The hash orders nodes as if at random, so even a long chain shrinks by a constant factor per
     pass, and a hub's neighbours are only ever aggregated, never gathered.
@@ -43,3 +53,53 @@ def connected_components(edges: DataFrame) -> DataFrame:
             "node", "coalesce(final, component) AS component"
         )
     return materialize(components, "components")
+
+
+def oversized_components(rows: DataFrame) -> DataFrame:
+    """The values of ``component`` with more rows than one task should hold."""
+    limit = Limit.ROWS_PER_TASK.of(rows.sparkSession)
+    return materialize(rows.groupBy("component").count().where(f"count > {limit}"), "oversized")
+
+
+def nearest_seeds(seeds: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each ``node`` that a seed reaches, once per nearest seed (``label``), with the ``hops`` to it.
+
+    ``edges`` holds both directions of every edge as ``node`` and ``neighbour``. The search spreads
+    one hop per pass. If it runs long, each component that fits a task is finished there at once.
+    """
+    behind = frontier = seeds.selectExpr("node", "node AS label", "0 AS hops")
+    levels = [frontier]
+    for hops in count(1):
+        stepped = detail_join(frontier, edges, ["node"]).selectExpr(
+            "neighbour AS node", "label", f"{hops} AS hops"
+        )
+        # A neighbour of the frontier lies at most one level behind it.
+        ahead = rows_not_in(stepped.distinct(), behind.union(frontier), ["node"])
+        behind, frontier = frontier, materialize(ahead, "frontier")
+        if frontier.isEmpty():
+            return reduce(DataFrame.union, levels)
+        levels.append(frontier)
+        if hops == _HOPS_BY_JOINS:
+            finished, frontier = _finish_in_tasks(frontier, behind, edges)
+            levels.append(finished)
+
+
+def _finish_in_tasks(
+    frontier: DataFrame, behind: DataFrame, edges: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rest of the search in the small components, and the frontier left in the large ones."""
+    edges = rows_not_in(edges, behind, ["node"])
+    edges = rows_not_in(edges, behind.selectExpr("node AS neighbour"), ["neighbour"])
+    components = connected_components(edges.selectExpr("node AS a", "neighbour AS b").where("a < b"))
+    edges, seeds = (
+        materialize(lookup_join(rows, components, ["node"], "inner"), "placed")
+        for rows in (edges, frontier)
+    )
+    oversized = oversized_components(edges)
+    small_seeds, small_edges = (
+        rows_not_in(rows, oversized, ["component"]).groupBy("component")
+        for rows in (seeds, rows_in(edges, seeds, ["component"]))
+    )
+    send_with_tasks(spreading)
+    finished = small_seeds.cogroup(small_edges).applyInArrow(spreading.spread_labels, frontier.schema)
+    return finished, rows_in(seeds, oversized, ["component"]).select(frontier.columns)

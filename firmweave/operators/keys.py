@@ -50,7 +50,7 @@ def crowded_keys(holders: DataFrame, max_ids: int = MAX_IDS_PER_KEY) -> DataFram
 
 def plausible_holders(holders: DataFrame, max_ids: int = MAX_IDS_PER_KEY) -> DataFrame:
     """The holders of the keys that are not crowded."""
-    return rows_not_in(holders, crowded_keys(holders, max_ids), KEY)
+    return rows_not_in(holders, materialize(crowded_keys(holders, max_ids), "crowded"), KEY)
 
 
 def guarded_matches(holders: DataFrame, crowded: DataFrame) -> DataFrame:

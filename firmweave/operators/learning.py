@@ -109,37 +109,3 @@ def likely_matches(features: DataFrame, model: PairModel, min_probability: float
     )
     most_likely = [comparable("probability").desc()]
     return one_to_one(likely.select(*PAIR, "jaccard_dist", "probability"), most_likely, most_likely)
-
-
-def agreement_weights(features: DataFrame, threshold: float, iterations: int = 50) -> DataFrame:
-    """Fit the Fellegi-Sunter model by expectation-maximisation, without any verdicts.
-
-    ``m_prob`` and ``u_prob`` are the chances that a field agrees for a true and for a false pair.
-    The pairs matter only through their pattern of agreeing fields, so Spark counts the sixteen
-    patterns in one pass and the iterations run on those counts.
-    """
-    agrees = [(F.col(name) > threshold).alias(name) for name in SIMILARITIES]
-    counted = sorted(features.groupBy(agrees).count().collect())
-    table = np.array(counted, dtype=np.int64).reshape(-1, len(SIMILARITIES) + 1)
-    patterns, pairs = table[:, :-1], table[:, -1]
-
-    share, m, u = 0.5, np.full(len(SIMILARITIES), 0.9), np.full(len(SIMILARITIES), 0.1)
-    for _ in range(iterations if counted else 0):
-        if_true = share * np.where(patterns, m, 1 - m).prod(axis=1)
-        if_false = (1 - share) * np.where(patterns, u, 1 - u).prod(axis=1)
-        true = pairs * if_true / (if_true + if_false)
-        false = pairs - true
-        share = true.sum() / pairs.sum()
-        m = (0.5 + true @ patterns) / (1 + true.sum())
-        u = (0.5 + false @ patterns) / (1 + false.sum())
-
-    weights = pa.table(
-        {
-            "field": [name.removeprefix("sim_") for name in SIMILARITIES],
-            "agreeing_pairs": pairs @ patterns,
-            "m_prob": m,
-            "u_prob": u,
-            "match_share": np.full(len(SIMILARITIES), share),
-        }
-    )
-    return features.sparkSession.createDataFrame(weights).where(F.lit(bool(counted)))

@@ -19,8 +19,7 @@ step 2, which may; its crowded buckets are narrowed in the same lossless way.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -28,59 +27,15 @@ from pyspark.sql import functions as F
 
 from firmweave.config import Limit, MatchConfig
 from firmweave.functions.minhash import Banding
-from firmweave.functions.text import bigram_code, bigram_lookup, bigrams
-from firmweave.operators.skew import Tiling, broadcast_if_short, is_small
+from firmweave.functions.text import ALL_BIGRAMS
+from firmweave.operators.name_encoding import SKETCH_WORDS, EncodedNames
+from firmweave.operators.skew import Tiling, broadcast_if_short
 from firmweave.sources.scratch import materialize
 
-_SKETCH_WORDS = [f"word_{number}" for number in range(4)]
 _LONG_NAME_BIGRAMS = 48
 _COMPARISONS = "double(left_rows) * right_rows"
 
 
-@dataclass(frozen=True)
-class EncodedNames:
-    """The distinct names of a left and a right side, stored with ranked bigrams and a sketch.
-
-    Names are compared only where the columns ``within`` are equal.
-    """
-
-    rows: DataFrame
-    within: list[str]
-    most_pairs_per_bigram: int
-
-    @classmethod
-    def of(cls, left: DataFrame, right: DataFrame, within: Sequence[str] = ()) -> EncodedNames:
-        """Encode the column ``cleaned`` of both inputs: two or more characters in a-z and 0-9."""
-        names = left.selectExpr("true AS is_left", "cleaned AS name", *within).union(
-            right.selectExpr("false AS is_left", "cleaned AS name", *within)
-        )
-        # One row per bigram, so at most 1,296 however many names there are.
-        counts = (
-            names.select("is_left", F.explode(bigrams("name")).alias("bigram"))
-            .groupBy("bigram")
-            .agg(F.expr("count_if(is_left) AS left"), F.expr("count_if(NOT is_left) AS right"))
-            .collect()
-        )
-        rare_first = sorted(counts, key=lambda row: (row.left * row.right, row.bigram))
-        rank_of = bigram_lookup({row.bigram: n for n, row in enumerate(rare_first)}, "smallint")
-        ranks = F.transform(bigrams("name"), lambda bigram: rank_of[bigram_code(bigram)])
-        sketch = [
-            f"aggregate(ranks, 0L, (bits, rank) -> if(rank DIV 64 % {len(_SKETCH_WORDS)} = {n}, "
-            f"bits | shiftleft(1L, rank % 64), bits)) AS {word}"
-            for n, word in enumerate(_SKETCH_WORDS)
-        ]
-        if is_small(names):
-            # Left to itself, Spark would give so few bytes, and all the work on them, to one task.
-            names = names.repartition(left.sparkSession.sparkContext.defaultParallelism, "name")
-        encoded = (
-            names.distinct()
-            .withColumn("ranks", F.sort_array(ranks))
-            .selectExpr("*", "size(ranks) AS size", *sketch)
-        )
-        most_pairs = max((row.left * row.right for row in counts), default=0)
-        return cls(materialize(encoded, "names"), list(within), most_pairs)
-
-
 class NameSearch:
     """Plans the blocks for finding the pairs at a distance strictly below ``config.max_distance``.
 
@@ -89,6 +44,7 @@ class NameSearch:
     """
 
     def __init__(self, names: EncodedNames, config: MatchConfig) -> None:
+        self._spark = spark = names.rows.sparkSession
         self._config = config
         self._within = names.within
         self._names = _with_slack(names.rows, config.max_distance)
@@ -97,13 +53,16 @@ class NameSearch:
         self._parted_blocks: list[DataFrame] = []
         self._tiling = Tiling(["block"])
         self.is_dense = False
-        if names.most_pairs_per_bigram > Limit.COMPARISONS_PER_TASK.of(names.rows.sparkSession):
-            self._narrow_blocks()
 
-    @property
-    def has_heavy_blocks(self) -> bool:
-        """Whether some name may be similar to more names than one task should hold."""
-        return self._tiling.is_needed
+        # A few left names, such as a micro-batch, go to the right side, which then stays put.
+        largest_crowd = max((names.left_counts & names.right_counts).values(), default=0)
+        self._broadcasts_left = (
+            not config.approximate
+            and names.left_counts.total() <= Limit.BROADCAST_POSTINGS.of(spark)
+            and largest_crowd**2 <= Limit.COMPARISONS_UNCHECKED.of(spark)
+        )
+        if not self._broadcasts_left:
+            self._narrow_blocks()
 
     def pairs(self, served: DataFrame | None = None) -> DataFrame:
         """One row per pair: the ``within`` columns, ``left_name``, ``right_name`` and distance.
@@ -133,7 +92,7 @@ class NameSearch:
 
     def _post(self, names: DataFrame, roots: str, is_guest: str) -> DataFrame:
         return names.selectExpr("*", f"explode({roots}) AS root").selectExpr(
-            *names.columns,
+            "* EXCEPT (root)",
             f"xxhash64({', '.join(['root', *self._within])}) AS block",
             f"{is_guest} AS is_guest",
             "0 AS position",
@@ -142,39 +101,15 @@ class NameSearch:
 
     def _narrow_blocks(self) -> None:
         """Decide depth by depth which blocks to narrow. Only counts are shuffled for this."""
-        spark = self._names.sparkSession
-        row_cost = Limit.COMPARISONS_PER_ROW.of(spark)
-        task_limit = Limit.COMPARISONS_PER_TASK.of(spark)
-        is_heavy = f"{_COMPARISONS} > least({row_cost} * next_rows, {task_limit})"
-
+        unchecked = Limit.COMPARISONS_UNCHECKED.of(self._spark)
+        is_heavy = f"{_COMPARISONS} > {unchecked} OR right_rows > {Limit.NAMES_PER_TILE.of(self._spark)}"
         postings = self._first_postings(self._names)
-        heavy = _block_loads(postings).where(is_heavy)
-        if heavy.isEmpty():
-            return
-        heavy = materialize(heavy, "heavy-blocks")
+        heavy = materialize(_block_loads(postings).where(is_heavy), "heavy-blocks")
         heavy_count, kept_whole = heavy.count(), []
         while heavy_count:
-            parents = heavy.selectExpr("block", "block AS parent", f"{_COMPARISONS} AS before")
-            children = _post_next_bigram(
-                postings.join(broadcast_if_short(parents, heavy_count), "block")
-            )
-            # A block has at most one child per bigram, which bounds the collected list.
-            verdicts = (
-                _block_loads(children, "parent", "before")
-                .groupBy("parent", "before")
-                .agg(
-                    F.expr(f"sum({_COMPARISONS}) AS after"),
-                    F.expr("sum(left_rows + right_rows) AS postings"),
-                    F.collect_list(F.when(F.expr(is_heavy), F.struct(heavy.columns))).alias("heavy"),
-                )
-                .selectExpr(
-                    "parent AS block",
-                    f"after + {row_cost} * postings < before AS pays",
-                    "after >= before AS is_dense",
-                    "heavy",
-                )
-            )
-            verdicts = materialize(verdicts, "block-verdicts")
+            parents = broadcast_if_short(heavy.selectExpr("block", "block AS parent"), heavy_count)
+            children = _post_next_bigram(postings.join(parents, "block"))
+            verdicts = materialize(self._weigh_narrowing(heavy, children, is_heavy), "block-verdicts")
             parted_count, heavy_count, any_dense = verdicts.selectExpr(
                 "count_if(pays)", "sum(if(pays, size(heavy), 0))", "bool_or(is_dense)"
             ).first()
@@ -183,55 +118,109 @@ class NameSearch:
                 blocks = broadcast_if_short(parted.select("block", "pays"), parted_count)
                 self._parted_blocks.append(blocks)
             self.is_dense |= any_dense
-            kept_whole.append(heavy.join(parted, "block", "anti"))
-            postings, heavy = children.drop("parent", "before"), parted.select(F.inline("heavy"))
+            kept_whole.append(verdicts.where("NOT pays"))
+            postings, heavy = children.drop("parent"), parted.select(F.inline("heavy"))
+        if kept_whole:
+            self._tiling = self._tiles(reduce(DataFrame.union, kept_whole))
+
+    def _weigh_narrowing(self, parents: DataFrame, children: DataFrame, is_heavy: str) -> DataFrame:
+        """Per parent block: whether its children cost less than it does, and the heavy ones."""
+        row_cost = Limit.COMPARISONS_PER_ROW.of(self._spark)
+        return (
+            _block_loads(children, "parent")
+            .groupBy("parent")
+            .agg(
+                F.expr(f"sum({_COMPARISONS}) AS comparisons"),
+                F.expr("sum(left_rows + right_rows) AS postings"),
+                # A block has at most one child per bigram, which bounds the list.
+                F.expr(f"collect_list((block, left_rows, right_rows)) FILTER (WHERE {is_heavy}) heavy"),
+            )
+            .withColumnRenamed("parent", "block")
+            .join(parents, "block")
+            .selectExpr(
+                "*",
+                f"comparisons + {row_cost} * postings < {_COMPARISONS} AS pays",
+                f"comparisons >= greatest({_COMPARISONS}, 1) AS is_dense",
+            )
+        )
 
-        loads = reduce(DataFrame.union, kept_whole).withColumn("key_hash", F.xxhash64("block"))
-        self._tiling = Tiling.from_loads(["block"], loads, task_limit)
+    def _tiles(self, blocks: DataFrame) -> Tiling:
+        """Square tiles. Those of a dense block are smaller, as most of its pairs become rows."""
+        edge = Limit.NAMES_PER_TILE.of(self._spark)
+        dense_edge = min(edge, math.isqrt(Limit.ROWS_PER_TASK.of(self._spark)))
+        slices = [
+            f"{side}_rows / if(is_dense, {dense_edge}, {edge}) AS {side}_slices"
+            for side in ("left", "right")
+        ]
+        return Tiling.from_slices(["block"], blocks.selectExpr("xxhash64(block) AS key_hash", *slices))
 
     def _compare(self, postings: DataFrame) -> DataFrame:
-        max_distance = self._config.max_distance
-        # Similar names differ in at most this share of their summed sizes, and their sketches
-        # differ in no more bits than that.
-        tolerance = max_distance / (2 - max_distance) + 1e-9
-        unchanged = ["name", "size", "skipped", "is_guest", *_SKETCH_WORDS, *self._within]
-        carried = {column: column for column in unchanged}
-        # The coalesce calls spare the join's inner loop its null checks.
-        carried |= {
-            "sketch": f"coalesce({' | '.join(_SKETCH_WORDS)}, 0)",
-            "tolerance": f"coalesce(size * {tolerance!r}D, 0)",
-            "rest": "slice(ranks, position + 1, size)",
-        }
+        # The details are one struct, since the JVM will not optimise code that passes many values.
+        details = ["name", "is_guest", "skipped", "slice(ranks, position + 1, size) AS rest"]
+        details = ", ".join([*details, *SKETCH_WORDS, *self._within])
         left, right = (
             postings.where(condition).selectExpr(
-                "block", *(f"{value} AS {side}_{column}" for column, value in carried.items())
+                "block",
+                f"size AS {side}_size",
+                f"{' | '.join(SKETCH_WORDS)} AS {side}_sketch",
+                f"struct({details}) AS {side}",
             )
-            for side, condition in (("left", "is_left"), ("right", "NOT is_left"))
+            for side, condition in (("a", "is_left"), ("b", "NOT is_left"))
         )
 
-        allowed = "left_tolerance + right_tolerance"
-        differing = " + ".join(f"bit_count(left_{word} ^ right_{word})" for word in _SKETCH_WORDS)
-        measure_here = [
-            f"{differing} <= {allowed}",
-            "NOT (left_is_guest AND right_is_guest)",
-            "NOT arrays_overlap(left_skipped, right_skipped)",
-            *(f"left_{column} = right_{column}" for column in self._within),
-        ]
-        in_block_key = "left_size - size(left_skipped) - size(left_rest)"
-        shared = f"{in_block_key} + size(array_intersect(left_rest, right_rest))"
+        differing = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in SKETCH_WORDS)
+        measure_here = " AND ".join(
+            [
+                f"{differing} <= tolerance",
+                "NOT (a.is_guest AND b.is_guest)",
+                "NOT arrays_overlap(a.skipped, b.skipped)",
+                *(f"a.{column} = b.{column}" for column in self._within),
+            ]
+        )
+        in_block_key = "a_size - size(a.skipped) - size(a.rest)"
+        shared = f"{in_block_key} + size(array_intersect(a.rest, b.rest))"
         return (
-            # Size estimates ignore how postings multiply the names, so a broadcast is ruled out.
-            self._tiling.join(left, right.hint("merge"))
-            .where(f"bit_count(left_sketch ^ right_sketch) <= {allowed}")
+            self._with_close_sketches(left, right)
             # As a generator, the dearer checks stay out of the join's inner loop and run once.
-            .selectExpr("*", f"explode(if({' AND '.join(measure_here)}, array({shared}), NULL)) AS n")
+            .selectExpr("*", f"explode(if({measure_here}, array({shared}), NULL)) AS shared")
             .selectExpr(
-                *(f"left_{column} AS {column}" for column in self._within),
-                "left_name",
-                "right_name",
-                "1 - n / (left_size + right_size - n) AS jaccard_dist",
+                *(f"a.{column}" for column in self._within),
+                "a.name AS left_name",
+                "b.name AS right_name",
+                "1 - shared / (a_size + b_size - shared) AS jaccard_dist",
             )
-            .where(f"jaccard_dist < {max_distance!r}D")
+            .where(f"jaccard_dist < {self._config.max_distance!r}D")
+        )
+
+    def _with_close_sketches(self, left: DataFrame, right: DataFrame) -> DataFrame:
+        """Pair the postings of a block whose sketches differ in at most ``tolerance`` bits.
+
+        That is the most bigrams that only one of two similar names of their sizes can hold.
+        """
+        share = self._config.max_distance / (2 - self._config.max_distance) + 1e-9
+        tolerance = f"int((a_size + b_size) * {share!r}D) AS tolerance"
+        close = "bit_count(a_sketch ^ b_sketch) <= tolerance"
+        if self._broadcasts_left:
+            return right.join(F.broadcast(left), "block").selectExpr("*", tolerance).where(close)
+
+        # The right names of one tile and size travel as one row. Running over an array of their
+        # sketches is several times faster than over rows, and a size that cannot fit is skipped.
+        left, right, tile = self._tiling.cut(left, right)
+        packs = (
+            right.groupBy(*tile, "b_size")
+            .agg(F.expr("collect_list((b_sketch, b)) AS pack"))
+            .selectExpr(*tile, "b_size", "pack.b_sketch AS sketches", "pack.b AS details")
+        )
+        least_apart = "greatest(a_size - b_size, b_size - a_size + 2 * a_skipped)"
+        return (
+            left.selectExpr("*", "size(a.skipped) AS a_skipped")
+            # Size estimates ignore how postings multiply the names, so a broadcast is ruled out.
+            .join(packs.hint("merge"), tile)
+            .selectExpr("*", tolerance)
+            .where(f"{least_apart} <= tolerance")
+            .selectExpr("*", "posexplode(sketches) AS (place, b_sketch)")
+            .where(close)
+            .selectExpr("*", "details[place] AS b")
         )
 
 
@@ -244,7 +233,8 @@ def _with_slack(names: DataFrame, max_distance: float) -> DataFrame:
 
 def _with_buckets(names: DataFrame, config: MatchConfig) -> DataFrame:
     banding = Banding.sized_for(names.count(), config.max_distance, config.recall, config.seed)
-    return materialize(names.withColumn("buckets", banding.buckets("ranks")), "buckets")
+    buckets = banding.buckets("ranks", len(ALL_BIGRAMS))
+    return materialize(names.withColumn("buckets", buckets), "buckets")
 
 
 def _post_next_bigram(postings: DataFrame, condition: str = "true") -> DataFrame:
@@ -261,14 +251,12 @@ def _post_next_bigram(postings: DataFrame, condition: str = "true") -> DataFrame
         "skipped": "concat(skipped, slice(ranks, position + 1, passed))",
     }
     return postings.selectExpr("*", f"explode_outer({choices}) AS passed").selectExpr(
-        *(column for column in postings.columns if column not in advanced),
+        f"* EXCEPT (passed, {', '.join(advanced)})",
         *(f"if(passed IS NULL, {name}, {value}) AS {name}" for name, value in advanced.items()),
     )
 
 
 def _block_loads(postings: DataFrame, *parent: str) -> DataFrame:
     return postings.groupBy(*parent, "block").agg(
-        F.expr("count_if(is_left) AS left_rows"),
-        F.expr("count_if(NOT is_left) AS right_rows"),
-        F.expr("sum(slack + 1) AS next_rows"),
+        F.expr("count_if(is_left) AS left_rows"), F.expr("count_if(NOT is_left) AS right_rows")
     )

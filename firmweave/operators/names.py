@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmweave.config import Limit
+from firmweave.functions.barrier import computed_once
 from firmweave.functions.minhash import signature
 from firmweave.functions.text import alphanumeric, bigrams, fold_accents, words
 from firmweave.operators.records import count_per_side
-from firmweave.operators.skew import lookup_join, rows_not_in
+from firmweave.operators.skew import Tiling, lookup_join, rows_not_in
 from firmweave.schemas import NAME, RECORD
 
 
@@ -37,7 +38,7 @@ class NameCleaner:
         """Add ``cleaned``, which is null for a name that is null or too short for a bigram."""
         if self._inline_words is not None:
             cleaned = alphanumeric(self._folded, self._inline_words)
-            return rows.withColumn("cleaned", _unless_too_short(cleaned))
+            return rows.withColumn("cleaned", computed_once(_unless_too_short(cleaned)))
         tokens = rows.select(NAME).distinct().select(
             NAME, F.posexplode(words(self._folded)).alias("position", "word")
         )
@@ -89,7 +90,9 @@ def bigram_frequencies(named: DataFrame) -> DataFrame:
     usable = named.where("cleaned IS NOT NULL")
     total = usable.select(RECORD).distinct().count()
     return (
-        usable.select(*RECORD, F.explode(bigrams("cleaned")).alias("bigram"))
+        Tiling.for_lookup(usable, RECORD)
+        .cluster(usable)
+        .select(*RECORD, F.explode(bigrams("cleaned")).alias("bigram"))
         .distinct()
         .groupBy("bigram")
         .agg(*count_per_side("ids"))
@@ -107,7 +110,9 @@ def frequent_tokens(records: DataFrame, stop_words: DataFrame, min_percent: int
     total = with_name.select(RECORD).distinct().count()
     listed = stop_words.selectExpr("word AS token", "true AS listed")
     return (
-        with_name.select(*RECORD, F.explode(words(fold_accents(NAME))).alias("word"))
+        Tiling.for_lookup(with_name, RECORD)
+        .cluster(with_name)
+        .select(*RECORD, F.explode(words(fold_accents(NAME))).alias("word"))
         .select(*RECORD, alphanumeric("word").alias("token"))
         .where("token != ''")
         .distinct()

@@ -5,12 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmweave.config import Limit
 from firmweave.functions.text import standardized
 from firmweave.operators.ranking import at_latest_time
-from firmweave.operators.skew import Tiling, lookup_join
+from firmweave.operators.skew import lookup_join
 from firmweave.schemas import CLIENT_ID, ENTRY_ID, NAME, PREPARED_VALUES
-from firmweave.sources.files import reads_at_most
 
 # Codes of the source systems: the identifier type of an ICE, the client category of a company,
 # and the LIKE pattern that the names of test accounts match.
@@ -55,11 +53,8 @@ def standardize_clients(raw_clients: DataFrame, *extra: Column | str) -> DataFra
 
 def latest_clients(raw_clients: DataFrame, ices: DataFrame, *extra: Column | str) -> DataFrame:
     """Each client's distinct latest rows, standardised, with its ICE from :func:`client_ice`."""
-    latest = standardize_clients(at_latest_time(raw_clients, CLIENT_ID, "record_time"), *extra)
-    by_client = Tiling.for_lookup(raw_clients, [CLIENT_ID])
-    with_ice = by_client.join(latest.distinct(), ices.select(CLIENT_ID, "ice"), "left")
-    prepared = [CLIENT_ID, *PREPARED_VALUES]
-    return with_ice.select(*prepared, *(c for c in latest.columns if c not in prepared))
+    latest = at_latest_time(raw_clients, CLIENT_ID, "record_time", ices.select(CLIENT_ID, "ice"))
+    return standardize_clients(latest, "ice", *extra).distinct()
 
 
 def prepare_clients(raw_clients: DataFrame, identifiers: DataFrame) -> DataFrame:
@@ -96,11 +91,7 @@ def standardize_registry(raw_registry: DataFrame, cities: DataFrame, *extra: str
     """
     dated = raw_registry.where(f"{ENTRY_ID} IS NOT NULL AND date_technique IS NOT NULL")
     codes = cities.selectExpr("ville AS tribunal", "code_ville").distinct()
-    if reads_at_most(cities, Limit.BROADCAST_BYTES.of(cities.sparkSession)):
-        with_code = dated.join(F.broadcast(codes), "tribunal", "left")
-    else:
-        with_code = lookup_join(dated, codes, ["tribunal"])
-    return with_code.select(
+    return lookup_join(dated, codes, ["tribunal"]).select(
         ENTRY_ID,
         standardized("denomination").alias(NAME),
         standardized("sigle").alias("sigle"),

@@ -26,14 +26,22 @@ def top_per_key(
     return first if rank else first.drop("_rank")
 
 
-def at_latest_time(rows: DataFrame, key: str, time: str) -> DataFrame:
+def at_latest_time(
+    rows: DataFrame, key: str, time: str, per_key: DataFrame | None = None
+) -> DataFrame:
     """All rows at their key's greatest time, repeats included. Null keys and times are dropped.
 
-    The greatest time is a map-side aggregate and the join is on key and time together, so the
-    versions of a hot key never meet in one task, as they would in a window.
+    The greatest time is a map-side aggregate that is joined back, so the versions of a hot key
+    never meet in one task, as they would in a window. The columns of ``per_key``, a table with at
+    most one row per key, are attached by that same join.
     """
-    latest = rows.groupBy(key).agg(F.max(time).alias(time))
-    return rows.join(latest, [key, time], "semi").select(rows.columns)
+    dated = rows.where(f"{key} IS NOT NULL AND {time} IS NOT NULL")
+    latest = dated.groupBy(key).agg(F.expr(f"max({time}) AS latest_time"))
+    if per_key is not None:
+        latest = latest.join(per_key, key, "left")
+    joined = Tiling.for_lookup(dated, [key]).join(dated, latest)
+    # An equality would become a second join key and cost another shuffle.
+    return joined.where(f"{time} >= latest_time").drop("latest_time")
 
 
 def latest_rows(rows: DataFrame, key: str, time: str) -> DataFrame:

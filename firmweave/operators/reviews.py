@@ -37,6 +37,17 @@ def _verdict_counts() -> list[Column]:
     return [F.expr("count_if(is_match) AS confirmed"), F.expr("count_if(NOT is_match) AS refuted")]
 
 
+def _matched_by_key(pairs: DataFrame, waterfall: Waterfall) -> DataFrame:
+    """The distinct rows of ``pairs`` that an exact stage matches, with that stage."""
+    clients, entries = waterfall.key_holders
+    return (
+        detail_join(pairs, clients, [CLIENT_ID])
+        .join(entries, [ENTRY_ID, *STAGE_KEY], "semi")
+        .select(*pairs.columns, "stage")
+        .distinct()
+    )
+
+
 def match_quality(waterfall: Waterfall, reviews: DataFrame) -> DataFrame:
     """Precision and recall of each stage and of all together.
 
@@ -48,18 +59,11 @@ def match_quality(waterfall: Waterfall, reviews: DataFrame) -> DataFrame:
         truth = Tiling.for_lookup(reviews, [id_column]).join(truth, prepared, "semi")
     truth = materialize(truth, "truth")
 
-    clients, entries = waterfall.key_holders
-    key_verdicts = (
-        detail_join(truth, clients, [CLIENT_ID])
-        .join(entries, [ENTRY_ID, *STAGE_KEY], "semi")
-        .select(*PAIR, "stage", "is_match")
-        .distinct()
-    )
     by_name = waterfall.name_matches.join(truth, PAIR, "left")
     counts = (
         by_name.selectExpr("stage", "1L AS pairs", "is_match")
         .union(waterfall.key_reach.selectExpr("stage", "size", "NULL"))
-        .union(key_verdicts.selectExpr("stage", "0", "is_match"))
+        .union(_matched_by_key(truth, waterfall).selectExpr("stage", "0", "is_match"))
         .withColumn("stage", F.expr("explode(array(stage, 'all'))"))
         .groupBy("stage")
         .agg(F.sum("pairs").alias("pairs"), *_verdict_counts())
@@ -89,21 +93,38 @@ def threshold_sweep(
 
 
 def review_sample(waterfall: Waterfall, reviews: DataFrame, per_stratum: int = 50) -> DataFrame:
-    """A stratified sample of unreviewed matches, drawn by digest so that anyone can repeat it."""
+    """A stratified sample of unreviewed matches: per stratum, the pairs with the smallest SHA-256.
+
+    The size of a stratum tells how small its drawn digests will be. Larger ones are dropped as
+    the exact pairs are formed, so the pairs of a filler key are never shuffled.
+    """
+    reviewed = reviews.select(PAIR).distinct()
     strength = F.when(comparable("score") >= STRONG_NAME_SCORE, "name_strong").otherwise("name_weak")
-    by_key = pair_join(*waterfall.key_holders, STAGE_KEY).selectExpr(*PAIR, "stage AS stratum")
-    matches = by_key.distinct().union(waterfall.name_matches.select(*PAIR, strength))
-    population = materialize(matches.join(reviews, PAIR, "anti"), "population")
+    by_name = waterfall.name_matches.select(*PAIR, strength.alias("stratum"))
+    by_name = materialize(by_name.join(reviewed, PAIR, "anti"), "name-strata")
+    # One row per stratum, so at most four.
+    sizes = dict(
+        by_name.selectExpr("stratum", "1L AS pairs")
+        .union(waterfall.key_reach.select("stage", "size"))
+        .union(_matched_by_key(reviewed, waterfall).selectExpr("stage", "-1"))
+        .groupBy("stratum")
+        .sum("pairs")
+        .collect()
+    )
+    stratum_size = F.lit(None).cast("long")
+    for stratum, size in sizes.items():
+        stratum_size = F.when(F.col("stratum") == stratum, size).otherwise(stratum_size)
 
+    by_key = pair_join(*waterfall.key_holders, STAGE_KEY).selectExpr(*PAIR, "stage AS stratum")
+    matches = by_key.union(by_name).withColumn("stratum_size", stratum_size)
     digest = F.sha2(F.concat_ws(":", *PAIR), 256)
-    sizes = population.groupBy("stratum").agg(F.count("*").alias("stratum_size"))
-    return (
-        top_per_key(population, ["stratum"], [digest], per_stratum)
-        .join(sizes, "stratum")
-        .selectExpr(
-            *PAIR,
-            "stratum",
-            "stratum_size",
-            f"stratum_size / least(stratum_size, {per_stratum}) AS sample_weight",
-        )
-    )
+    share_below = F.conv(F.substring(digest, 1, 13), 16, 10).cast("double") / 16**13
+    wanted = sum(min(size, per_stratum) for size in sizes.values())
+    expected_rank = 4 * per_stratum
+    while True:
+        finalists = matches.where(share_below * F.col("stratum_size") <= expected_rank).distinct()
+        drawn = top_per_key(finalists.join(reviewed, PAIR, "anti"), ["stratum"], [digest], per_stratum)
+        drawn = materialize(drawn, "drawn")
+        if drawn.count() == wanted or expected_rank >= max(sizes.values()):
+            return drawn.selectExpr("*", f"stratum_size / least(stratum_size, {per_stratum}) AS sample_weight")
+        expected_rank *= 4

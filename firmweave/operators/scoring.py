@@ -26,11 +26,28 @@ def row_pairs(pairs: DataFrame, named: DataFrame) -> DataFrame:
     return pairs
 
 
+def name_field_combinations(named: DataFrame, id_columns: list[str]) -> DataFrame:
+    """Each usable name of an id with the supporting fields of each of its rows.
+
+    Name and fields are scored independently, so joining these on similar names brings together
+    all that a pair is scored on, and most pairs can be dropped or counted before any shuffle.
+    """
+    names = named.where("cleaned IS NOT NULL").select(*id_columns, "cleaned")
+    fields = named.select(*id_columns, *SUPPORTING_FIELDS.values())
+    return detail_join(names, fields, id_columns).distinct()
+
+
+def fields_of(side: str) -> list[str]:
+    """SQL expressions that give the supporting fields one side's suffix."""
+    return [f"{column} AS {column}_{side}" for column in SUPPORTING_FIELDS.values()]
+
+
 def _name_distance() -> Column:
     return bigram_distance("cleaned_client", "cleaned_registry")
 
 
-def _field_similarities() -> dict[str, Column]:
+def field_similarities() -> dict[str, Column]:
+    """The similarity of each supporting field, from its ``_client`` and ``_registry`` column."""
     return {
         f"sim_{field}": edit_similarity(f"{column}_client", f"{column}_registry")
         for field, column in SUPPORTING_FIELDS.items()
@@ -50,7 +67,7 @@ def with_similarities(pairs: DataFrame, named: DataFrame, **extra: Column) -> Da
     """Add the four similarities and any ``extra`` ones, each the greatest over the ids' rows."""
     similarities = {
         "sim_name": F.coalesce(1.0 - _name_distance(), F.lit(0.0)),
-        **_field_similarities(),
+        **field_similarities(),
         **extra,
     }
     greatest = [F.max(value).alias(name) for name, value in similarities.items()]
@@ -67,7 +84,7 @@ def with_scores(rows: DataFrame, config: MatchConfig) -> DataFrame:
     ]
     name_part = f"(1 - jaccard_dist) * {float(config.name_weight)!r}D AS score_name"
     return (
-        rows.withColumns(_field_similarities())
+        rows.withColumns(field_similarities())
         .selectExpr(*rows.columns, name_part, *parts)
         .selectExpr("*", f"{' + '.join(SCORES[:-1])} AS score")
     )

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmweave.config import Limit
@@ -31,10 +31,10 @@ def task_count(spark: SparkSession) -> int:
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input over all cores before costly per-row work. A large one already is."""
-    spark = rows.sparkSession
-    return rows.repartition(spark.sparkContext.defaultParallelism) if is_small(rows) else rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if is_small(rows) else rows
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -55,20 +55,11 @@ class Tiling:
     heavy: pa.Table | None = None
 
     @classmethod
-    def from_loads(cls, keys: Sequence[str], loads: DataFrame, pairs_per_tile: int) -> Tiling:
-        """Size the tiles from ``key_hash``, ``left_rows`` and ``right_rows`` of each key."""
-        edge = math.isqrt(pairs_per_tile)
-
-        def slices(own: str, other: str) -> str:
-            partners = f"least(greatest({other}_rows, 1), {edge})"
-            return f"int(greatest(ceil({own}_rows / {pairs_per_tile} * {partners}), 1))"
-
+    def from_slices(cls, keys: Sequence[str], needs: DataFrame) -> Tiling:
+        """Tiles from each ``key_hash`` with its fractional ``left_slices`` and ``right_slices``."""
+        whole = [f"int(greatest(ceil({n}), 1)) AS {n}" for n in ("left_slices", "right_slices")]
         heavy = (
-            loads.selectExpr(
-                "key_hash",
-                f"{slices('left', 'right')} AS left_slices",
-                f"{slices('right', 'left')} AS right_slices",
-            )
+            needs.selectExpr("key_hash", *whole)
             .where("left_slices > 1 OR right_slices > 1")
             .orderBy(F.expr("bigint(left_slices) * right_slices").desc(), "key_hash")
             .limit(MAX_HEAVY_KEYS)
@@ -81,45 +72,48 @@ class Tiling:
         """Tiles for joining ``rows``, or any part of them, to a table with few rows per key."""
         if is_small(rows):
             return cls(keys)
-        loads = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(
-            F.expr("count(*) AS left_rows"), F.expr("1 AS right_rows")
+        limit = Limit.ROWS_PER_TASK.of(rows.sparkSession)
+        needs = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(
+            F.expr(f"count(*) / {limit} AS left_slices"), F.expr("1 AS right_slices")
         )
-        return cls.from_loads(keys, loads, Limit.ROWS_PER_TASK.of(rows.sparkSession))
+        return cls.from_slices(keys, needs)
 
     @classmethod
     def for_pairs(cls, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Tiling:
         """Tiles for an inner join in which either side may repeat a key."""
-        key_hash = F.xxhash64(*keys).alias("key_hash")
-        loads = (
-            left.select(key_hash, F.expr("true AS is_left"))
-            .union(right.select(key_hash, F.expr("false AS is_left")))
-            .groupBy("key_hash")
-            .agg(
-                F.expr("count_if(is_left) AS left_rows"),
-                F.expr("count_if(NOT is_left) AS right_rows"),
-            )
-        )
-        return cls.from_loads(keys, loads, Limit.ROWS_PER_TASK.of(left.sparkSession))
+        limit = Limit.ROWS_PER_TASK.of(left.sparkSession)
+
+        def slices(own: str, other: str) -> Column:
+            """Square tiles, except that a side with few partners can be cut more coarsely."""
+            partners = f"least(greatest(count_if(side = '{other}'), 1), {math.isqrt(limit)})"
+            return F.expr(f"count_if(side = '{own}') / {limit} * {partners} AS {own}_slices")
+
+        key_hash = f"xxhash64({', '.join(keys)}) AS key_hash"
+        both = left.selectExpr(key_hash, "'left' AS side").union(right.selectExpr(key_hash, "'right'"))
+        needs = both.groupBy("key_hash").agg(slices("left", "right"), slices("right", "left"))
+        return cls.from_slices(keys, needs)
 
     @property
     def is_needed(self) -> bool:
         return self.heavy is not None
 
-    @property
-    def cuts_both_sides(self) -> bool:
-        """Whether some key is heavy on both sides, so that its pairs grow quadratically."""
-        tiles = self.heavy.to_pylist() if self.is_needed else []
-        return any(tile["left_slices"] > 1 and tile["right_slices"] > 1 for tile in tiles)
-
     def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
         """Join on the keys. Tiles made for a lookup also allow left, semi and anti joins."""
         if not self.is_needed:
             return left.join(right, list(self.keys), how)
-        on = [*self.keys, *_TILE]
-        tasks = task_count(left.sparkSession)
-        left = self._tiled(left, "left", "right").repartition(tasks, *on)
-        right = self._tiled(right, "right", "left").repartition(tasks, *on)
-        return left.join(right.hint("merge"), on, how).drop(*_TILE)
+        left, right, tile = self.cut(left, right)
+        return left.join(right.hint("merge"), tile, how).drop(*_TILE)
+
+    def cut(self, left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
+        """Both sides partitioned by tile, and the columns that identify a tile."""
+        if not self.is_needed:
+            return left.repartition(*self.keys), right.repartition(*self.keys), list(self.keys)
+        tile, tasks = [*self.keys, *_TILE], task_count(left.sparkSession)
+        return (
+            self._tiled(left, "left", "right").repartition(tasks, *tile),
+            self._tiled(right, "right", "left").repartition(tasks, *tile),
+            tile,
+        )
 
     def filter(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         """Semi or anti join to ``others``, in which no key is heavier than in the counted table."""
@@ -146,6 +140,10 @@ def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join ``rows``, in which a key or null may be hot, to a table with few rows per key."""
+    if is_small(rows):
+        return rows.join(lookup, list(keys), how)
+    if reads_at_most(lookup, Limit.BROADCAST_BYTES.of(rows.sparkSession)):
+        return rows.join(F.broadcast(lookup), list(keys), how)
     return Tiling.for_lookup(rows, keys).join(rows, lookup, how)
 
 

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from firmweave.config import Limit, MatchConfig
 from firmweave.functions.similarity import bigram_distance
-from firmweave.operators.candidates import nearest, usable_names
+from firmweave.operators.candidates import usable_names
 from firmweave.operators.exact import STAGE_KEY
+from firmweave.operators.nearest import nearest
 from firmweave.operators.records import both_sides, count_per_side
 from firmweave.operators.selection import one_to_one
 from firmweave.operators.skew import detail_join, lookup_join, pair_join, rows_in, rows_not_in

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from firmweave.config import MatchConfig
 from firmweave.functions.dates import instant
-from firmweave.operators.candidates import nearest, usable_names
+from firmweave.operators.candidates import usable_names
 from firmweave.operators.exact import STAGE_KEY, assign_stages, key_matches
 from firmweave.operators.names import NameCleaner
+from firmweave.operators.nearest import nearest
 from firmweave.operators.records import both_sides, one_side, stack_sides
 from firmweave.operators.scoring import score_candidates, with_name_distance
 from firmweave.operators.selection import best_matches

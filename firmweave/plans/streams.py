@@ -1,4 +1,4 @@
-"""The streaming jobs, each fed a whole input table in several deliveries with stops in between."""
+"""The streaming jobs, each fed a whole input table in several batches."""
 
 from __future__ import annotations
 
@@ -18,27 +18,27 @@ def stream_prepare_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared clients, kept current from client versions that arrive late and repeated."""
     inputs = Inputs(spark, data_dir)
     job = PreparedClientStream(scratch_path(spark, "state"), inputs["client_identifiers"])
-    return replay(job, inputs["raw_clients"])
+    return replay(job, data_dir, "raw_clients")
 
 
 def stream_directory_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched clients, kept current as directory pages are fetched."""
     inputs = Inputs(spark, data_dir)
     job = EnrichmentStream(scratch_path(spark, "state"), inputs.clients())
-    return replay(job, inputs["directory_pages"])
+    return replay(job, data_dir, "directory_pages")
 
 
 def stream_registry_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared registry, kept current as delivered lines land; bad ones are quarantined."""
     inputs = Inputs(spark, data_dir)
     job = RegistryFeedStream(scratch_path(spark, "state"), inputs["raw_registry"], inputs["cities"])
-    return replay(job, inputs["registry_feed"])
+    return replay(job, data_dir, "registry_feed")
 
 
 def stream_registry_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the registry has delivered per month, counted as the rows arrive."""
     job = FreshnessStream(scratch_path(spark, "state"), spark)
-    return replay(job, Inputs(spark, data_dir)["raw_registry"])
+    return replay(job, data_dir, "raw_registry")
 
 
 def stream_exact_match(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,14 +46,14 @@ def stream_exact_match(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     state_dir = scratch_path(spark, "state")
     job = ExactMatchStream(state_dir, inputs["client_identifiers"], inputs.registry())
-    return replay(job, inputs["raw_clients"])
+    return replay(job, data_dir, "raw_clients")
 
 
 def stream_two_sided_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links between client and registry updates with the same register number within 31 days."""
     inputs = Inputs(spark, data_dir)
     job = TwoSidedMatchStream(scratch_path(spark, "state"), inputs["cities"])
-    return replay(job, inputs["raw_clients"], inputs["raw_registry"])
+    return replay(job, data_dir, "raw_clients", "raw_registry")
 
 
 def stream_name_screening(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,4 +61,4 @@ def stream_name_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     unmatched = rows_not_in(inputs.clients(), inputs["match_history"], [CLIENT_ID])
     job = NameScreeningStream(scratch_path(spark, "state"), unmatched, inputs["stop_words"])
-    return replay(job, inputs["registry_feed"])
+    return replay(job, data_dir, "registry_feed")

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from firmweave.config import MatchConfig
 from firmweave.functions.text import normalized_key
-from firmweave.operators.candidates import nearest
 from firmweave.operators.exact import KEY_STAGES, STAGE_KEY
 from firmweave.operators.feed import accepted_records, judge_lines
+from firmweave.operators.name_encoding import EncodedNames
 from firmweave.operators.names import NameCleaner
+from firmweave.operators.nearest import nearest
 from firmweave.operators.preparation import client_ice, standardize_clients, standardize_registry
 from firmweave.operators.records import both_sides, stack_sides
-from firmweave.operators.skew import lookup_join, pair_join, rows_in
+from firmweave.operators.skew import Tiling, pair_join, rows_in
 from firmweave.schemas import CLIENT_ID, ENTRY_ID, FEED_LINE, NAME, PAIR, PAIR_IDS, RECORD
 from firmweave.sources.scratch import materialize
 from firmweave.sources.upserts import UpsertTable
@@ -57,8 +58,11 @@ class ExactMatchStream(StreamJob):
             F.col("record_time").alias("first_seen"),
             F.col("record_time").alias("last_seen"),
         )
-        keyed = lookup_join(versions, self._ice_hits, [CLIENT_ID]).withColumns(
-            {"stage": F.coalesce("stage", F.lit("rc")), "key_value": F.coalesce("key_value", "rc_key")}
+        spans = _seen_span(versions, CLIENT_ID, "rc_key")
+        keyed = Tiling.for_lookup(batch, [CLIENT_ID]).join(spans, self._ice_hits, "left").selectExpr(
+            "* EXCEPT (stage, key_value)",
+            "coalesce(stage, 'rc') AS stage",
+            "coalesce(key_value, rc_key) AS key_value",
         )
         probes = materialize(_seen_span(keyed, CLIENT_ID, *STAGE_KEY).dropna(), "probes")
         return pair_join(probes, self._entry_keys, STAGE_KEY).drop("key_value")
@@ -176,6 +180,7 @@ class NameScreeningStream(StreamJob):
         self._config = replace(config, max_candidates=1)
         self._cleaner = NameCleaner(stop_words, config.legacy_accents)
         self._clients = materialize(self._with_bigrams(clients, CLIENT_ID), "client-names")
+        self._encoded = EncodedNames.of(self._clients.limit(0), self._clients)
         self.table = UpsertTable(
             self.spark,
             f"{state_dir}/hits",
@@ -186,7 +191,8 @@ class NameScreeningStream(StreamJob):
         records = accepted_records(judge_lines(batch)).withColumnRenamed("denomination", NAME)
         unseen = records.join(self.table.read(version), FEED_LINE, "anti")
         lines = materialize(self._with_bigrams(unseen, *FEED_LINE, ENTRY_ID), "line-names")
-        return nearest(lines, self._clients, self._config).drop("candidate_rank")
+        names = self._encoded.with_left(lines)
+        return nearest(lines, self._clients, self._config, names=names).drop("candidate_rank")
 
     def _with_bigrams(self, rows: DataFrame, *ids: str) -> DataFrame:
         return self._cleaner.add_cleaned(rows).where("cleaned IS NOT NULL").select(*ids, "cleaned")

@@ -2,38 +2,54 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from firmweave.schemas import INPUT_TABLES
 from firmweave.session import concurrently
 from firmweave.sources.files import Location
 from firmweave.sources.scratch import scratch_path
+from firmweave.sources.tables import read_table, table_path
 from firmweave.streaming.base import StreamJob
 
 
-def replay(job: StreamJob, *tables: DataFrame, deliveries: int = 3) -> DataFrame:
-    """Deliver all rows of each table, in no particular order, and return the job's result.
+def replay(job: StreamJob, data_dir: str, *tables: str, batches: int = 3) -> DataFrame:
+    """Stream all rows of the named input tables in several batches; return the job's result.
 
-    The job is stopped after each delivery and resumed from its saved progress for the next.
+    Tables of many files are read where they lie. Others are first cut into files, which are then
+    delivered in instalments, the job being stopped after each and resumed for the next.
     """
     spark = job.spark
-    folders = [scratch_path(spark, "replay") for _ in tables]
-
-    def split_into_files(rows: DataFrame, folder: str) -> list[str]:
-        files = deliveries * len(rows.inputFiles() or [rows])
-        rows.repartition(files).write.parquet(f"{folder}/waiting")
-        Location(spark, f"{folder}/inbox").make_folder()
-        return Location(spark, f"{folder}/waiting/*.parquet").matches()
-
-    waiting = concurrently(spark, *(partial(split_into_files, *t) for t in zip(tables, folders)))
-    streams = [
-        spark.readStream.schema(rows.schema).parquet(f"{folder}/inbox")
-        for rows, folder in zip(tables, folders)
-    ]
-    for delivery in range(deliveries):
-        for files, folder in zip(waiting, folders):
-            for file in files[delivery::deliveries]:
-                Location(spark, file).move_to(f"{folder}/inbox/{file.rpartition('/')[2]}")
+    frames = [read_table(spark, data_dir, table) for table in tables]
+    file_counts = [len(rows.inputFiles()) for rows in frames]
+
+    def stream(table: str, folder: str, **options: int) -> DataFrame:
+        return spark.readStream.schema(INPUT_TABLES[table]).options(**options).parquet(folder)
+
+    if min(file_counts) >= batches:
+        streams = [
+            stream(table, table_path(data_dir, table), maxFilesPerTrigger=math.ceil(count / batches))
+            for table, count in zip(tables, file_counts)
+        ]
         job.start(*streams).awaitTermination()
+        return job.result()
+
+    waiting = concurrently(spark, *(partial(_cut_into_files, rows, batches) for rows in frames))
+    inboxes = [scratch_path(spark, "inbox") for _ in tables]
+    for instalment in range(batches):
+        for files, inbox in zip(waiting, inboxes):
+            Location(spark, inbox).make_folder()
+            for file in files[instalment::batches]:
+                Location(spark, file).move_to(f"{inbox}/{file.rpartition('/')[2]}")
+        job.start(*map(stream, tables, inboxes)).awaitTermination()
     return job.result()
+
+
+def _cut_into_files(rows: DataFrame, batches: int) -> list[str]:
+    """Deal the rows out, so that each batch holds rows of all times and is as parallel as the scan."""
+    spark = rows.sparkSession
+    folder = scratch_path(spark, "waiting")
+    rows.repartition(batches * max(rows.rdd.getNumPartitions(), 1)).write.parquet(folder)
+    return Location(spark, f"{folder}/*.parquet").matches()

@@ -14,10 +14,12 @@ from tests import awkward_tables
 # Limits so low that a few hundred rows take the paths meant for hot keys and crowded blocks.
 TINY_LIMITS = {
     Limit.ROWS_PER_TASK: 25,
-    Limit.COMPARISONS_PER_TASK: 100,
+    Limit.COMPARISONS_UNCHECKED: 100,
+    Limit.NAMES_PER_TILE: 10,
     Limit.COMPARISONS_PER_ROW: 1,
     Limit.PARTNERS_COMPARED: 3,
     Limit.BROADCAST_ROWS: 5,
+    Limit.BROADCAST_POSTINGS: 0,
     Limit.BROADCAST_BYTES: 0,
     Limit.SMALL_INPUT_BYTES: 0,
 }

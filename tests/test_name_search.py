@@ -9,9 +9,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from firmweave.config import MatchConfig
-from firmweave.operators.candidates import nearest
-from firmweave.operators.name_search import EncodedNames, NameSearch
+from firmweave.config import Limit, MatchConfig
+from firmweave.operators.name_encoding import EncodedNames
+from firmweave.operators.name_search import NameSearch
+from firmweave.operators.nearest import nearest
 from firmweave.plans import names as queries
 from tests.brute_force import distance
 from tests.support import Database, assert_same_rows, frame, tuples
@@ -50,10 +51,14 @@ def test_narrowed_and_tiled_blocks_give_each_pair_once(strained_spark, max_dista
     assert_same_rows(found, similar(max_distance))
 
 
-def test_small_input_needs_no_planning(spark):
-    plan = search(spark, MatchConfig())
-    assert not plan.is_dense and not plan.has_heavy_blocks
-    assert_same_rows(plan.pairs(), similar(0.5))
+@pytest.mark.parametrize(("postings", "join"), [(250_000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_only_few_left_names_are_broadcast(spark, capsys, postings, join):
+    session = spark.newSession()
+    session.conf.set(Limit.BROADCAST_POSTINGS.setting, postings)
+    found = search(session, MatchConfig()).pairs()
+    found.explain()
+    assert join in capsys.readouterr().out
+    assert_same_rows(found, similar(0.5))
 
 
 def test_approximate_search_is_a_large_and_repeatable_subset(spark, strained_spark):

@@ -8,7 +8,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from firmweave.operators.graph import connected_components
+from firmweave.operators.graph import connected_components, nearest_seeds
 from firmweave.operators.ranking import in_sequence
 from firmweave.operators.skew import lookup_join, pair_join
 from firmweave.operators.summaries import union_summary
@@ -79,3 +79,15 @@ def test_components_of_a_long_chain_and_a_hub(spark):
     for node, component in tuples(connected_components(frame(spark, "a bigint, b bigint", edges))):
         groups.setdefault(component, set()).add(node)
     assert sorted(groups.values(), key=min) == [{-1}, set(range(2001)), {5000, *range(3000, 4000)}]
+
+
+@pytest.mark.parametrize(("session", "length"), [("spark", 1000), ("strained_spark", 14)])
+def test_nearest_seeds_along_a_chain_with_a_hub(request, session, length):
+    spark, middle, leaves = request.getfixturevalue(session), length // 2, range(5000, 5030)
+    edges = [(n, n + 1) for n in range(length)] + [(middle, leaf) for leaf in leaves] + [(-1, -2)]
+    found = nearest_seeds(
+        frame(spark, "node bigint", [(0,), (length,)]),
+        frame(spark, "node bigint, neighbour bigint", edges + [edge[::-1] for edge in edges]),
+    )
+    expected = [(abs(seed - hops), seed, hops) for seed in (0, length) for hops in range(middle + 1)]
+    assert_same_rows(found, expected + [(leaf, seed, middle + 1) for leaf in leaves for seed in (0, length)])
