@@ -64,8 +64,8 @@ def _describe(markup: str) -> tuple[str | None, bool, frozenset[str]]:
     attributes = _ATTRIBUTE.findall(markup, tag.end())
     classes = next(("".join(value) for key, *value in attributes if key.lower() == "class"), "")
     held = set(unescape(classes).split())
-    roles = frozenset(role for role, (kind, needs) in ROLES.items() if kind == name and needs <= held)
-    return name, bool(tag[1]), roles
+    roles = (role for role, (kind, needs) in ROLES.items() if kind == name and needs <= held)
+    return name, bool(tag[1]), frozenset(roles)
 
 
 class CardReader:

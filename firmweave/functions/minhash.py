@@ -38,7 +38,7 @@ class Banding:
         return cls(math.ceil(math.log1p(-recall) / math.log1p(-band_agrees)), width, seed)
 
     def buckets(self, members: Column | str, universe: int) -> Column:
-        """The array of a set's buckets, one per band. Members are below ``universe``; none is empty.
+        """The buckets, one per band, of a non-empty set of integers below ``universe``.
 
         Dozens of slots per set are too slow as Spark lambdas, so this looks hashes up in numpy.
         """

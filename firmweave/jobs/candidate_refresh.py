@@ -42,10 +42,14 @@ class StoredCandidates:
             spark, f"{path}/pairs", f"{PAIR_IDS}, jaccard_dist double, version int", _current_pairs
         )
         self._names = UpsertTable(
-            spark, f"{path}/names", f"{ENTRY_ID} bigint, cleaned string, version int", _current_names
+            spark,
+            f"{path}/names",
+            f"{ENTRY_ID} bigint, cleaned string, version int",
+            _current_names,
         )
-        self._pairs.initialize(lambda: name_candidates(named, config).withColumn("version", F.lit(0)))
-        self._names.initialize(lambda: entries.withColumn("version", F.lit(0)))
+        first = ("*", "0 AS version")
+        self._pairs.initialize(lambda: name_candidates(named, config).selectExpr(*first))
+        self._names.initialize(lambda: entries.selectExpr(*first))
 
     def read(self) -> DataFrame:
         """The candidates as they stand."""

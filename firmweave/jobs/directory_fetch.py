@@ -34,7 +34,7 @@ class FetchSettings:
 def refresh_pages(
     clients: DataFrame, pages_path: str, directory: DirectoryClient, fresh_since: datetime
 ) -> DataFrame:
-    """Append a page for each lookup without a usable one since ``fresh_since``; return the new ones."""
+    """Append and return a page for each lookup without a usable one since ``fresh_since``."""
     spark = clients.sparkSession
     Location(spark, pages_path).make_folder()
     stored = spark.read.schema(schemas.DIRECTORY_PAGES).parquet(pages_path)

@@ -24,7 +24,8 @@ def run_job(run: Run, settings: FileSettings) -> None:
         raw_clients = read_csv(spark, settings.clients_csv, schemas.RAW_CLIENTS)
         identifiers = read_csv(spark, settings.identifiers_csv, schemas.CLIENT_IDENTIFIERS)
         pages = spark.read.schema(schemas.DIRECTORY_PAGES).parquet(settings.directory_pages)
-        return materialize(enrich_clients(prepare_clients(raw_clients, identifiers), pages), "clients")
+        prepared = prepare_clients(raw_clients, identifiers)
+        return materialize(enrich_clients(prepared, pages), "clients")
 
     def registry() -> DataFrame:
         raw_registry = read_csv(spark, settings.registry_csv, schemas.RAW_REGISTRY)
@@ -33,7 +34,8 @@ def run_job(run: Run, settings: FileSettings) -> None:
 
     # Both sides are complete before either folder is touched, so bad input leaves both as they are.
     finished = concurrently(spark, clients, registry)
-    for rows, path in zip(finished, (settings.prepared_clients_csv, settings.prepared_registry_csv)):
+    paths = settings.prepared_clients_csv, settings.prepared_registry_csv
+    for rows, path in zip(finished, paths):
         write_csv(rows, path, settings.single_file)
 
 

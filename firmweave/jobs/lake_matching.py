@@ -77,7 +77,8 @@ def update_trace(run: Run, trace_table: str, attempts: DataFrame, matches: DataF
     """Count a run's attempts into the trace table, once. An empty result leaves the old table."""
     if run.name in applied_changes(run.spark, trace_table):
         return
-    merged = materialize(merge_trace(run.spark.table(trace_table), attempts, matches, run.time), "trace")
+    trace = run.spark.table(trace_table)
+    merged = materialize(merge_trace(trace, attempts, matches, run.time), "trace")
     if merged.isEmpty():
         log.info("nothing is left to trace, so %s stays as it is", trace_table)
     else:

@@ -56,12 +56,14 @@ def read_section(config_file: str, name: str) -> SectionProxy:
 
 def from_section(settings_type: type[Settings], section: SectionProxy) -> Settings:
     """Fill a dataclass from the keys that are named like its fields."""
-    missing = [f.name for f in fields(settings_type) if f.default is MISSING and f.name not in section]
+    required = [field.name for field in fields(settings_type) if field.default is MISSING]
+    missing = [key for key in required if key not in section]
     if missing:
         raise ValueError(f"[{section.name}] lacks the settings {', '.join(missing)}")
-    readers = {bool: section.getboolean, int: section.getint, float: section.getfloat, str: section.get}
-    types = get_type_hints(settings_type)
-    return settings_type(**{key: readers[kind](key) for key, kind in types.items() if key in section})
+    readers = {bool: section.getboolean, int: section.getint, float: section.getfloat}
+    given = {key: kind for key, kind in get_type_hints(settings_type).items() if key in section}
+    values = {key: readers.get(kind, section.get)(key) for key, kind in given.items()}
+    return settings_type(**values)
 
 
 def launch(
@@ -85,10 +87,11 @@ def launch(
     chosen = environment(arguments.environment)
     section = read_section(arguments.config, chosen)
     settings, config = from_section(settings_type, section), from_section(MatchConfig, section)
-    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
 
     borrowed = SparkSession.getActiveSession()
-    run = Run(borrowed or build_session(f"firmweave-{job_name}"), as_utc(arguments.run_time), config)
+    spark = borrowed or build_session(f"firmweave-{job_name}")
+    run = Run(spark, as_utc(arguments.run_time), config)
     log.info("starting %s in %s with --run-time %s", job_name, chosen, run.time.isoformat())
     try:
         with scratch_scope(run.spark):

@@ -21,7 +21,7 @@ from firmweave.sources.upserts import UpsertTable
 
 @dataclass(frozen=True)
 class FeedSettings:
-    """``data_dir`` holds the feed, the raw registry and the cities; ``feed_dir`` gets the output."""
+    """``data_dir`` holds the feed, the raw registry and the cities; output goes to ``feed_dir``."""
 
     data_dir: str
     feed_dir: str
@@ -47,7 +47,7 @@ def _newest_rows(rows: DataFrame) -> DataFrame:
 
 
 class StoredRegistry:
-    """The prepared registry with its dates, which starts from ``raw_registry`` and takes deliveries.
+    """The dated prepared registry, which starts from ``raw_registry`` and takes deliveries.
 
     Per entry, a later date replaces the stored rows, an equal one adds to them and an earlier one
     is ignored. So neither the order of deliveries nor their repetition matters.

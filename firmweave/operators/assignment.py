@@ -73,7 +73,8 @@ def auction(pairs: DataFrame, tolerance: float = 0.01) -> DataFrame:
     by_gain = Window.partitionBy(CLIENT_ID).orderBy(F.desc("gain"), F.xxhash64(*PAIR), ENTRY_ID)
     sold = pairs.limit(0).withColumn("price", F.lit(0.0))
     while True:
-        offers = by_entry.join(pairs.join(sold, CLIENT_ID, "anti"), sold[[ENTRY_ID, "price"]], "left")
+        unplaced = pairs.join(sold, CLIENT_ID, "anti")
+        offers = by_entry.join(unplaced, sold.select(ENTRY_ID, "price"), "left")
         bids = materialize(
             offers.selectExpr(*SCORED_PAIR, "score - coalesce(price, 0) AS gain")
             .where("gain > 0")

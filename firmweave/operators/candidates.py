@@ -30,7 +30,7 @@ def usable_names(named: DataFrame, *columns: str) -> tuple[DataFrame, DataFrame]
 def similar_rows(
     left: DataFrame, right: DataFrame, config: MatchConfig, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Join two tables on similar ``cleaned`` names, which become ``left_name`` and ``right_name``."""
+    """Join two tables on similar ``cleaned`` names, renamed ``left_name`` and ``right_name``."""
     search = NameSearch(EncodedNames.of(left, right, within), config)
     name_pairs = materialize(search.pairs(), "name-pairs")
     left = left.withColumnRenamed("cleaned", "left_name")

@@ -47,7 +47,7 @@ def _page_cards(html: str = "html", wanted_name: str = "string(NULL)") -> Column
 
 
 def _card_fields() -> list[str]:
-    """SQL expressions for the typed fields of ``card``. Of several fitting items the last counts."""
+    """SQL expressions for the fields of ``card``. Of several fitting items the last counts."""
 
     def last(condition: str) -> str:
         return f"try_element_at(filter(card.items, item -> {condition}), -1)"
@@ -118,7 +118,7 @@ def closest_name_cards(pages: DataFrame) -> DataFrame:
 
 
 def directory_companies(pages: DataFrame) -> DataFrame:
-    """A local copy of the directory: per ICE its newest card, and when and how often it was seen."""
+    """A local directory: per ICE its newest card, and when and how often it was seen."""
     fields = [field for field in CARD_FIELDS if field != "ice"]
     return (
         company_cards(pages, "fetched_at")

@@ -24,7 +24,7 @@ from firmweave.sources.scratch import materialize
 
 
 def match_rate_by_court(waterfall: Waterfall, raw_clients: DataFrame) -> DataFrame:
-    """Per court of a client's latest rows: how many clients each stage linked and how many remain."""
+    """Per court of a client's latest rows: the clients that each stage linked, and the rest."""
     newest_then_least = "(-unix_micros(record_time), court = '', court)"
     courts = (
         raw_clients.where(f"{CLIENT_ID} IS NOT NULL AND record_time IS NOT NULL")
@@ -85,7 +85,8 @@ def _linked_entries(waterfall: Waterfall) -> DataFrame:
         CLIENT_ID, "stage", "1L AS size", f"{ENTRY_ID} AS least", f"xxhash64({ENTRY_ID}) AS digest"
     )
     links = waterfall.key_reach.unionByName(by_name)
-    return materialize(links.selectExpr(CLIENT_ID, "stage", "(size, least, digest) AS set"), "links")
+    entries = "(size, least, digest) AS entries"
+    return materialize(links.selectExpr(CLIENT_ID, "stage", entries), "links")
 
 
 def match_lift(before: Waterfall, after: Waterfall) -> DataFrame:

@@ -37,10 +37,12 @@ def search_answers(pages: DataFrame, routed: DataFrame) -> DataFrame:
 
     Pages are picked before they are parsed, so outdated and unneeded ones cost no parsing.
     """
-    newest = top_per_key(pages.where(USABLE_PAGE), SEARCH, [F.desc("fetched_at"), F.desc("page_id")])
+    newest_first = [F.desc("fetched_at"), F.desc("page_id")]
+    newest = top_per_key(pages.where(USABLE_PAGE), SEARCH, newest_first)
     needed = newest.join(routed.select(SEARCH).distinct(), SEARCH, "semi")
     keys = [f"{field} AS card_{key}" for key, field in OVERRIDDEN_KEYS.items()]
-    return chosen_cards(needed).selectExpr(*SEARCH, "page_id", "fetched_at", *keys, *DIRECTORY_FIELDS)
+    page = [*SEARCH, "page_id", "fetched_at"]
+    return chosen_cards(needed).selectExpr(*page, *keys, *DIRECTORY_FIELDS)
 
 
 def with_answers(clients: DataFrame, pages: DataFrame) -> DataFrame:
@@ -61,7 +63,7 @@ def enrich_clients(clients: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def key_overwrites(clients: DataFrame, pages: DataFrame) -> DataFrame:
-    """Every key that enrichment changes: ``filled``, ``erased``, ``replaced`` or ``reformatted``."""
+    """Every key that enrichment has ``filled``, ``erased``, ``replaced`` or ``reformatted``."""
     both_keys = ", ".join(f"'{key}', {key}, card_{key}" for key in OVERRIDDEN_KEYS)
     old, new = normalized_key("old_value"), normalized_key("new_value")
     kind = (
@@ -80,7 +82,7 @@ def key_overwrites(clients: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def fetch_queue(clients: DataFrame, pages: DataFrame, fresh_since: datetime) -> DataFrame:
-    """The searches without a usable page since ``fresh_since``: ``never``, ``failed``, ``stale``."""
+    """The searches without a usable page since ``fresh_since``, each with the reason why."""
     wanted = (
         route_lookups(clients)
         .where("search_type IS NOT NULL")

@@ -37,7 +37,7 @@ class EntityGraph:
         for side, id_column in SIDE_IDS.items():
             known = one_side(ids, side)
             matched = Tiling.for_lookup(self._history, [id_column]).join(matched, known, "semi")
-        ends = ", ".join(f"struct('{s}' AS side, {id_} AS record_id)" for s, id_ in SIDE_IDS.items())
+        ends = ", ".join(f"('{s}' AS side, {id_} AS record_id)" for s, id_ in SIDE_IDS.items())
         # An uncrowded key has at most ten holders on each side, which bounds the list.
         members = F.sort_array(F.collect_list(F.struct(RECORD))).alias("members")
         shared = self._holders.groupBy(KEY).agg(members).where("size(members) > 1")
@@ -96,11 +96,12 @@ class EntityGraph:
             "concat(side, ':', record_id) AS node", "key_value AS ice"
         )
         steps = (
-            self._links.selectExpr("transform(members, m -> concat(m.side, ':', m.record_id)) AS ends")
+            self._links.selectExpr("transform(members, m -> concat(m.side, ':', m.record_id)) ends")
             .selectExpr("ends", "explode(ends) AS node")
             .selectExpr("node", "explode(array_remove(ends, node)) AS neighbour")
         )
-        edges = materialize(rows_not_in(steps, offers.selectExpr("node AS neighbour"), ["neighbour"]), "edges")
+        sources = offers.selectExpr("node AS neighbour")
+        edges = materialize(rows_not_in(steps, sources, ["neighbour"]), "edges")
         seen = detail_join(offers, edges, ["node"]).selectExpr("neighbour AS label", "ice")
         seen = materialize(seen.distinct(), "seen")
 

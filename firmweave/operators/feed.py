@@ -19,7 +19,7 @@ _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def judge_lines(feed: DataFrame) -> DataFrame:
-    """Each distinct data line with its typed ``record`` and the ``reason``, if any, to reject it."""
+    """Each distinct data line with its typed ``record`` and any ``reason`` to reject it."""
     schema = StructType.fromDDL(RAW_REGISTRY)
     well_formed = F.col("line_text").rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
     fields = F.regexp_extract_all(F.concat("line_text", F.lit(",")), F.lit(f"({_FIELD}),"), 1)

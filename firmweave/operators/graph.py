@@ -62,7 +62,7 @@ def oversized_components(rows: DataFrame) -> DataFrame:
 
 
 def nearest_seeds(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each ``node`` that a seed reaches, once per nearest seed (``label``), with the ``hops`` to it.
+    """Each ``node`` that a seed reaches, once per nearest seed (``label``), with its ``hops``.
 
     ``edges`` holds both directions of every edge as ``node`` and ``neighbour``. The search spreads
     one hop per pass. If it runs long, each component that fits a task is finished there at once.
@@ -90,7 +90,8 @@ def _finish_in_tasks(
     """The rest of the search in the small components, and the frontier left in the large ones."""
     edges = rows_not_in(edges, behind, ["node"])
     edges = rows_not_in(edges, behind.selectExpr("node AS neighbour"), ["neighbour"])
-    components = connected_components(edges.selectExpr("node AS a", "neighbour AS b").where("a < b"))
+    one_way = edges.selectExpr("node AS a", "neighbour AS b").where("a < b")
+    components = connected_components(one_way)
     edges, seeds = (
         materialize(lookup_join(rows, components, ["node"], "inner"), "placed")
         for rows in (edges, frontier)
@@ -101,5 +102,6 @@ def _finish_in_tasks(
         for rows in (seeds, rows_in(edges, seeds, ["component"]))
     )
     send_with_tasks(spreading)
-    finished = small_seeds.cogroup(small_edges).applyInArrow(spreading.spread_labels, frontier.schema)
+    groups = small_seeds.cogroup(small_edges)
+    finished = groups.applyInArrow(spreading.spread_labels, frontier.schema)
     return finished, rows_in(seeds, oversized, ["component"]).select(frontier.columns)

@@ -29,7 +29,8 @@ def registry_is_recent(raw_registry: DataFrame, as_of: date) -> bool:
     start = datetime(as_of.year, as_of.month, 1, tzinfo=timezone.utc)
     end = (start + timedelta(days=31)).replace(day=1)
     delivered = F.col("date_technique")
-    return not raw_registry.where((delivered >= instant(start)) & (delivered < instant(end))).isEmpty()
+    in_month = (delivered >= instant(start)) & (delivered < instant(end))
+    return not raw_registry.where(in_month).isEmpty()
 
 
 def recency_gate(clients: DataFrame, trace: DataFrame, is_recent: bool) -> DataFrame:

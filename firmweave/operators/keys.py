@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from firmweave.functions.text import is_usable_key, normalized_key
 from firmweave.operators.records import both_sides, count_per_side
-from firmweave.operators.skew import detail_join, lookup_join, pair_join, rows_in, rows_not_in, spread
+from firmweave.operators.skew import (
+    detail_join,
+    lookup_join,
+    pair_join,
+    rows_in,
+    rows_not_in,
+    spread,
+)
 from firmweave.operators.summaries import union_summary
 from firmweave.schemas import CLIENT_ID, ENTRY_ID, KEY, PAIR, RECORD
 from firmweave.sources.scratch import materialize

@@ -94,7 +94,7 @@ def presence_features() -> dict[str, Column]:
 
 def evaluate(scored: DataFrame) -> dict[str, float | None]:
     """Area under the ROC curve and mean squared error of ``probability`` against ``is_match``."""
-    known = scored.where("probability IS NOT NULL").selectExpr("probability", "double(is_match) label")
+    known = scored.selectExpr("probability", "double(is_match) AS label").dropna()
     error, both_verdicts = known.selectExpr(
         "avg(pow(probability - label, 2))", "min(label) < max(label)"
     ).first()
@@ -102,7 +102,9 @@ def evaluate(scored: DataFrame) -> dict[str, float | None]:
     return {"auc": evaluator.evaluate(known) if both_verdicts else None, "mse": error}
 
 
-def likely_matches(features: DataFrame, model: PairModel, min_probability: float = 0.5) -> DataFrame:
+def likely_matches(
+    features: DataFrame, model: PairModel, min_probability: float = 0.5
+) -> DataFrame:
     """The one-to-one matches among the candidates that the model finds more likely than not."""
     likely = features.withColumn("probability", model.probability()).where(
         F.col("probability") >= min_probability

@@ -102,14 +102,15 @@ class NameSearch:
     def _narrow_blocks(self) -> None:
         """Decide depth by depth which blocks to narrow. Only counts are shuffled for this."""
         unchecked = Limit.COMPARISONS_UNCHECKED.of(self._spark)
-        is_heavy = f"{_COMPARISONS} > {unchecked} OR right_rows > {Limit.NAMES_PER_TILE.of(self._spark)}"
+        edge = Limit.NAMES_PER_TILE.of(self._spark)
+        is_heavy = f"{_COMPARISONS} > {unchecked} OR right_rows > {edge}"
         postings = self._first_postings(self._names)
         heavy = materialize(_block_loads(postings).where(is_heavy), "heavy-blocks")
         heavy_count, kept_whole = heavy.count(), []
         while heavy_count:
             parents = broadcast_if_short(heavy.selectExpr("block", "block AS parent"), heavy_count)
             children = _post_next_bigram(postings.join(parents, "block"))
-            verdicts = materialize(self._weigh_narrowing(heavy, children, is_heavy), "block-verdicts")
+            verdicts = materialize(self._weigh_narrowing(heavy, children, is_heavy), "verdicts")
             parted_count, heavy_count, any_dense = verdicts.selectExpr(
                 "count_if(pays)", "sum(if(pays, size(heavy), 0))", "bool_or(is_dense)"
             ).first()
@@ -133,7 +134,7 @@ class NameSearch:
                 F.expr(f"sum({_COMPARISONS}) AS comparisons"),
                 F.expr("sum(left_rows + right_rows) AS postings"),
                 # A block has at most one child per bigram, which bounds the list.
-                F.expr(f"collect_list((block, left_rows, right_rows)) FILTER (WHERE {is_heavy}) heavy"),
+                F.expr(f"collect_list(if({is_heavy}, (block, left_rows, right_rows), NULL)) heavy"),
             )
             .withColumnRenamed("parent", "block")
             .join(parents, "block")
@@ -152,7 +153,8 @@ class NameSearch:
             f"{side}_rows / if(is_dense, {dense_edge}, {edge}) AS {side}_slices"
             for side in ("left", "right")
         ]
-        return Tiling.from_slices(["block"], blocks.selectExpr("xxhash64(block) AS key_hash", *slices))
+        needs = blocks.selectExpr("xxhash64(block) AS key_hash", *slices)
+        return Tiling.from_slices(["block"], needs)
 
     def _compare(self, postings: DataFrame) -> DataFrame:
         # The details are one struct, since the JVM will not optimise code that passes many values.

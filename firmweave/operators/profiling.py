@@ -35,7 +35,7 @@ def key_overlap(sources: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame
     keys = reduce(
         DataFrame.union,
         (
-            values.toDF("value").selectExpr(f"'{key_type}' AS key_type", f"'{side}' AS side", "value")
+            values.toDF("value").selectExpr(f"'{key_type}' AS key_type", f"'{side}' AS side", "*")
             for key_type, both in sources.items()
             for side, values in zip(SIDE_IDS, both)
         ),
@@ -89,7 +89,8 @@ def hot_keys(columns: Mapping[str, DataFrame], min_share: float = 0.005) -> Data
         .agg(F.sum("n").alias("column_rows"), F.expr(f"{merged} AS sketch"))
         .selectExpr(
             "source_column",
-            f"inline(approx_top_k_estimate(sketch, {int(2 / cutoff)})) AS (key_value, estimated_rows)",
+            f"inline(approx_top_k_estimate(sketch, {int(2 / cutoff)})) "
+            "AS (key_value, estimated_rows)",
             "column_rows",
         )
         .where(f"estimated_rows >= column_rows * {cutoff!r}D")

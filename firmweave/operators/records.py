@@ -12,7 +12,7 @@ from firmweave.schemas import CLIENT, NAME, REGISTRY, SIDE_IDS
 
 
 def stack_sides(clients: DataFrame, registry: DataFrame) -> DataFrame:
-    """Rows of both sides under ``side`` and ``record_id``. A column that one lacks is null there."""
+    """Both sides under ``side`` and ``record_id``. A column that one lacks is null there."""
 
     def tagged(rows: DataFrame, side: str) -> DataFrame:
         values = [column for column in rows.columns if column != SIDE_IDS[side]]

@@ -99,7 +99,8 @@ def review_sample(waterfall: Waterfall, reviews: DataFrame, per_stratum: int = 5
     the exact pairs are formed, so the pairs of a filler key are never shuffled.
     """
     reviewed = reviews.select(PAIR).distinct()
-    strength = F.when(comparable("score") >= STRONG_NAME_SCORE, "name_strong").otherwise("name_weak")
+    is_strong = comparable("score") >= STRONG_NAME_SCORE
+    strength = F.when(is_strong, "name_strong").otherwise("name_weak")
     by_name = waterfall.name_matches.select(*PAIR, strength.alias("stratum"))
     by_name = materialize(by_name.join(reviewed, PAIR, "anti"), "name-strata")
     # One row per stratum, so at most four.
@@ -123,8 +124,9 @@ def review_sample(waterfall: Waterfall, reviews: DataFrame, per_stratum: int = 5
     expected_rank = 4 * per_stratum
     while True:
         finalists = matches.where(share_below * F.col("stratum_size") <= expected_rank).distinct()
-        drawn = top_per_key(finalists.join(reviewed, PAIR, "anti"), ["stratum"], [digest], per_stratum)
-        drawn = materialize(drawn, "drawn")
+        unreviewed = finalists.join(reviewed, PAIR, "anti")
+        drawn = materialize(top_per_key(unreviewed, ["stratum"], [digest], per_stratum), "drawn")
         if drawn.count() == wanted or expected_rank >= max(sizes.values()):
-            return drawn.selectExpr("*", f"stratum_size / least(stratum_size, {per_stratum}) AS sample_weight")
+            weight = f"stratum_size / least(stratum_size, {per_stratum})"
+            return drawn.selectExpr("*", f"{weight} AS sample_weight")
         expected_rank *= 4

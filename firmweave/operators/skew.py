@@ -89,7 +89,9 @@ class Tiling:
             return F.expr(f"count_if(side = '{own}') / {limit} * {partners} AS {own}_slices")
 
         key_hash = f"xxhash64({', '.join(keys)}) AS key_hash"
-        both = left.selectExpr(key_hash, "'left' AS side").union(right.selectExpr(key_hash, "'right'"))
+        both = left.selectExpr(key_hash, "'left' AS side").union(
+            right.selectExpr(key_hash, "'right' AS side")
+        )
         needs = both.groupBy("key_hash").agg(slices("left", "right"), slices("right", "left"))
         return cls.from_slices(keys, needs)
 

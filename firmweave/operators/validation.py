@@ -34,7 +34,7 @@ def warn_of_null_ids(clients: DataFrame, registry: DataFrame) -> Mapping[str, in
     ids = stack_sides(clients.select(CLIENT_ID), registry.select(ENTRY_ID))
     counts = dict(zip(SIDE_IDS, ids.where("record_id IS NULL").agg(*count_per_side("n")).first()))
     if any(counts.values()):
-        log.warning("rows without an id cannot be matched: %(client)d client, %(registry)d registry", counts)
+        log.warning("rows without an id: %(client)d client, %(registry)d registry", counts)
     return counts
 
 

@@ -66,7 +66,7 @@ class Waterfall:
 
     @property
     def key_reach(self) -> DataFrame:
-        """Each client matched by key with its stage and the :func:`union_summary` of its entries."""
+        """Each client matched by key, its stage and the :func:`union_summary` of its entries."""
         key = f"struct({', '.join(STAGE_KEY)}) AS key"
         clients, entries = self.key_holders
         holdings, members = clients.selectExpr("*", key), entries.selectExpr(ENTRY_ID, key)

@@ -1,4 +1,4 @@
-"""The batch jobs run from end to end on a folder of tables, in folders and a database of their own."""
+"""The batch jobs run end to end on a folder of tables, in folders and a database of their own."""
 
 from __future__ import annotations
 
@@ -55,7 +55,8 @@ def _lake_settings(inputs: Inputs, folder: str) -> LakeSettings:
         partial(_copy_as_orc, inputs, database, "match_history"),
         partial(_copy_as_orc, inputs, database, "match_trace"),
     )
-    return LakeSettings(database, database, f"{folder}/{database}_work", stop_words_table="stop_words")
+    work_dir = f"{folder}/{database}_work"
+    return LakeSettings(database, database, work_dir, stop_words_table="stop_words")
 
 
 def preparation_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

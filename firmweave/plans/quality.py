@@ -23,7 +23,8 @@ def unmatched_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 def accent_fix_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How matching changes when the shifted accent table gives way to the corrected one."""
     inputs = Inputs(spark, data_dir)
-    return coverage.match_lift(inputs.waterfall(MatchConfig(legacy_accents=True)), inputs.waterfall())
+    legacy = inputs.waterfall(MatchConfig(legacy_accents=True))
+    return coverage.match_lift(legacy, inputs.waterfall())
 
 
 def match_quality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,7 +59,7 @@ def match_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the trace update: each pair as new, retried, unchanged, or leaving as matched."""
+    """A dry run of the trace update: each pair as new, retried, unchanged or now matched."""
     inputs = Inputs(spark, data_dir)
     run = inputs.waterfall()
     return incremental.trace_changes(

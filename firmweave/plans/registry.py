@@ -25,7 +25,7 @@ def rejected_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def registry_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per delivered file: lines loaded twice, accepted and rejected, and entries not seen before."""
+    """Per file: lines loaded twice, accepted and rejected, and entries not seen before."""
     inputs = Inputs(spark, data_dir)
     lines = inputs["registry_feed"]
     judged = materialize(feed.judge_lines(lines), "judged")

@@ -23,7 +23,9 @@ _CHANGE_LIST = "_applied_changes"
 _VERSION_SUFFIX = re.compile(r"__v[0-9a-f]{32}$")
 
 
-def save_tables(tables: Mapping[str, DataFrame], database: str, fallback_dir: str) -> list[DataFrame]:
+def save_tables(
+    tables: Mapping[str, DataFrame], database: str, fallback_dir: str
+) -> list[DataFrame]:
     """Overwrite one ORC table per name and return them as stored.
 
     If the catalog refuses any of them, all are written as Parquet folders under ``fallback_dir``
@@ -59,8 +61,8 @@ def append_once(table: str, rows: DataFrame, written_by_this_run: Column) -> Non
 
 def table_location(spark: SparkSession, table: str) -> str:
     """The folder that a catalog table reads."""
-    description = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:table)", {"table": table}).collect()
-    return [row.data_type for row in description if row.col_name == "Location"][-1].rstrip("/")
+    facts = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    return [row.data_type for row in facts if row.col_name == "Location"][-1].rstrip("/")
 
 
 def applied_changes(spark: SparkSession, table: str) -> list[str]:

@@ -23,7 +23,10 @@ from firmweave.sources.scratch import materialize
 # The value of the directory's ``type`` parameter for each kind of search.
 TYPE_PARAMETER = {"ice": "ice", "rc": "rc", "name": ""}
 
-_RESPONSES = "search_type string, search_text string, fetched_at timestamp, http_status int, html string"
+_RESPONSES = (
+    "search_type string, search_text string, fetched_at timestamp, http_status int, html string"
+)
+_ADDED = {"fetched_at": pa.timestamp("us", "UTC"), "http_status": pa.int32(), "html": pa.string()}
 
 _PAGES_PER_BATCH = 500
 
@@ -59,7 +62,9 @@ class DirectoryClient:
         query = urlencode({"q": search_text, "type": TYPE_PARAMETER[search_type]})
         return f"{self.url}{'&' if urlsplit(self.url).query else '?'}{query}"
 
-    def request(self, search_type: str, search_text: str) -> tuple[datetime, int | None, str | None]:
+    def request(
+        self, search_type: str, search_text: str
+    ) -> tuple[datetime, int | None, str | None]:
         """Time, status and body of one search. Status and body are None if no response came."""
         url = self.search_url(search_type, search_text)
         try:
@@ -70,13 +75,12 @@ class DirectoryClient:
 
     def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Extend batches of searches by their responses."""
-        types = {"fetched_at": pa.timestamp("us", "UTC"), "http_status": pa.int32(), "html": pa.string()}
         with ThreadPoolExecutor(self.threads) as pool:
             for batch in batches:
                 for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
                     pages = batch.slice(start, _PAGES_PER_BATCH)
                     responses = zip(*pool.map(self.request, *pages.to_pydict().values()))
-                    for (name, kind), values in zip(types.items(), responses):
+                    for (name, kind), values in zip(_ADDED.items(), responses):
                         pages = pages.append_column(name, pa.array(values, kind))
                     yield pages
 

@@ -69,7 +69,7 @@ class Location:
 
 @contextmanager
 def new_folder(spark: SparkSession, prefix: str, keep: bool = True) -> Iterator[Location]:
-    """A path that nothing has used yet. It is removed on error, and without ``keep`` in any case."""
+    """A path that nothing has used yet. It is removed on error, or always without ``keep``."""
     own = Location(spark, prefix + uuid.uuid4().hex)
     succeeded = False
     try:

@@ -59,7 +59,8 @@ class ExactMatchStream(StreamJob):
             F.col("record_time").alias("last_seen"),
         )
         spans = _seen_span(versions, CLIENT_ID, "rc_key")
-        keyed = Tiling.for_lookup(batch, [CLIENT_ID]).join(spans, self._ice_hits, "left").selectExpr(
+        with_ice = Tiling.for_lookup(batch, [CLIENT_ID]).join(spans, self._ice_hits, "left")
+        keyed = with_ice.selectExpr(
             "* EXCEPT (stage, key_value)",
             "coalesce(stage, 'rc') AS stage",
             "coalesce(key_value, rc_key) AS key_value",
@@ -99,7 +100,10 @@ class TwoSidedMatchStream(StreamJob):
             _by_time,
         )
         self._meetings = UpsertTable(
-            self.spark, f"{state_dir}/meetings", f"{PAIR_IDS}, time bigint, entry_time bigint", _by_time
+            self.spark,
+            f"{state_dir}/meetings",
+            f"{PAIR_IDS}, time bigint, entry_time bigint",
+            _by_time,
         )
         self.table = UpsertTable(
             self.spark,
@@ -157,7 +161,9 @@ class TwoSidedMatchStream(StreamJob):
         window = self._window_micros
         periods = f"sequence({period(f'time - {window}')}, {period(f'time + {window}')})"
         clients = clients.selectExpr("*", f"explode({periods}) AS period")
-        entries = entries.selectExpr("* EXCEPT (time)", "time AS entry_time", f"{period('time')} period")
+        entries = entries.selectExpr(
+            "* EXCEPT (time)", "time AS entry_time", f"{period('time')} AS period"
+        )
         return (
             pair_join(clients, entries, ["key_value", "period", "for_new_client"])
             .where(f"abs(time - entry_time) <= {window}")
@@ -184,7 +190,8 @@ class NameScreeningStream(StreamJob):
         self.table = UpsertTable(
             self.spark,
             f"{state_dir}/hits",
-            f"file_name string, line_no int, {ENTRY_ID} bigint, {CLIENT_ID} bigint, jaccard_dist double",
+            f"file_name string, line_no int, {ENTRY_ID} bigint, {CLIENT_ID} bigint, "
+            "jaccard_dist double",
         )
 
     def changes(self, batch: DataFrame, version: int) -> DataFrame:

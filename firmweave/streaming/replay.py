@@ -30,8 +30,8 @@ def replay(job: StreamJob, data_dir: str, *tables: str, batches: int = 3) -> Dat
 
     if min(file_counts) >= batches:
         streams = [
-            stream(table, table_path(data_dir, table), maxFilesPerTrigger=math.ceil(count / batches))
-            for table, count in zip(tables, file_counts)
+            stream(table, table_path(data_dir, table), maxFilesPerTrigger=math.ceil(n / batches))
+            for table, n in zip(tables, file_counts)
         ]
         job.start(*streams).awaitTermination()
         return job.result()
@@ -48,7 +48,7 @@ def replay(job: StreamJob, data_dir: str, *tables: str, batches: int = 3) -> Dat
 
 
 def _cut_into_files(rows: DataFrame, batches: int) -> list[str]:
-    """Deal the rows out, so that each batch holds rows of all times and is as parallel as the scan."""
+    """Deal the rows out, so that a batch holds rows of all times and is as wide as the scan."""
     spark = rows.sparkSession
     folder = scratch_path(spark, "waiting")
     rows.repartition(batches * max(rows.rdd.getNumPartitions(), 1)).write.parquet(folder)

@@ -30,9 +30,20 @@ TIMES = [
     utc(2024, 12, 20),
 ]
 STOP_WORDS = ["the", "of", "and", "it's", "a"]
-ODD_NAMES = [None, "", " ", "x", "ab", "aaaa", "The OF", "it's", "شركة", "a\u00a0b", 'q"\\,\r\nz\rw']
+ODD_NAMES = [
+    *(None, "", " ", "x", "ab", "aaaa", "The OF", "it's"),
+    *("شركة", "a\u00a0b", 'q"\\,\r\nz\rw'),
+]
 ODD_KEYS = [None, None, "", " ", "\t", "null", " null ", "NULL", "0", "12\u00a0é"]
-CITIES = [("Arno", "10"), ("Arno", "10"), ("Belk", "20"), ("Belk", " 21"), ("Cyr", None), (None, "9")]
+BROKEN_FIELDS = ['"open', 'in"side', "a,b", "", "2024-02-30 00:00:00"]
+CITIES = [
+    ("Arno", "10"),
+    ("Arno", "10"),
+    ("Belk", "20"),
+    ("Belk", " 21"),
+    ("Cyr", None),
+    (None, "9"),
+]
 
 
 def card(name: str, ice: str | None, number: str | None) -> str:
@@ -69,10 +80,12 @@ class _Maker(random.Random):
     def ice(self) -> str | None:
         digits = f"{self.randrange(400):015d}"
         near = [digits, digits, digits[1:], digits + "1", f" {digits[:7]} {digits[7:]}"]
-        return self.choice([*self.choices(ODD_KEYS[:4], k=3), self.choice(ODD_KEYS), "9" * 15, self.choice(near)])
+        missing = self.choices(ODD_KEYS[:4], k=3)
+        return self.choice([*missing, self.choice(ODD_KEYS), "9" * 15, self.choice(near)])
 
     def number(self) -> str | None:
-        return self.choice([None, self.choice(ODD_KEYS), *(str(self.randrange(1000, 1150)) for _ in "ab")])
+        odd, numbers = self.choice(ODD_KEYS), [str(self.randrange(1000, 1150)) for _ in range(2)]
+        return self.choice([None, odd, *numbers])
 
     def sigle(self) -> str | None:
         return self.choice([None, "", " CM ", "cm", "ANS", "ÄNS", "OK"])
@@ -87,7 +100,7 @@ class _Maker(random.Random):
         time = f"{self.choice([*TIMES, utc(2024, 12, 25)]):%Y-%m-%d %H:%M:%S}"
         fields = [str(self.randrange(100, 140)), f'"{name}"', "", '""', "Belk", "007", time]
         if self.random() < 0.3:
-            fields[self.randrange(7)] = self.choice(['"open', 'in"side', "a,b", "", "2024-02-30 00:00:00"])
+            fields[self.randrange(7)] = self.choice(BROKEN_FIELDS)
         return ",".join(fields)
 
 
@@ -105,7 +118,9 @@ def build(seed: int = 11) -> dict[str, list[tuple]]:
         for id_, time in make.versions(HOT_ENTRY)
     ]
     registry += [(*row[:-1], row[-1] - timedelta(minutes=1)) for row in registry[::4] if row[-1]]
-    identifiers = [(id_, pick(["09", "09", "09", "9", None]), make.ice()) for id_ in [*IDS, *IDS[:20], None]]
+    identifiers = [
+        (id_, pick(["09", "09", "09", "9", None]), make.ice()) for id_ in [*IDS, *IDS[:20], None]
+    ]
 
     # A chain of earlier matches leads away from the only ICE among its records.
     clients += [(id_, f"Link {id_}", "", None, None, None, TIMES[0], "3") for id_ in CHAIN]
@@ -113,7 +128,8 @@ def build(seed: int = 11) -> dict[str, list[tuple]]:
     identifiers.append((CHAIN[0], "09", "555000555000555"))
     matched = [(id_, id_) for id_ in CHAIN] + [(id_ + 1, id_) for id_ in CHAIN]
     matched += [(3, id_) for id_ in IDS[60:90]] + [(id_, 5) for id_ in IDS[40:70]] + [(999, 1)]
-    history = [(*pair, pick([1.0, make.random()]), 0.0, *[""] * 4, *[None] * 4, pick(TIMES)) for pair in matched]
+    copied = [""] * 4 + [None] * 4
+    history = [(*pair, pick([1.0, make.random()]), 0.0, *copied, pick(TIMES)) for pair in matched]
 
     pairs = sorted({(pick(IDS), pick(IDS)) for _ in range(1500)})
     feed = [
@@ -122,7 +138,8 @@ def build(seed: int = 11) -> dict[str, list[tuple]]:
         for line in range(1, lines + 1)
     ]
     searches = [("ice", row[2]) for row in identifiers if row[2]]
-    searches += [("rc", f"{row[4]}10") for row in clients[::5]] + [("name", "comptoir maritime")] * 9
+    searches += [("rc", f"{row[4]}10") for row in clients[::5]]
+    searches += [("name", "comptoir maritime")] * 9
     pages = [
         (page_id, *search, pick(TIMES), pick([200, 200, 200, 302, 404, None]))
         + ("".join(card(make.name() or "", make.ice(), make.number()) for _ in range(page_id % 4)),)
@@ -137,9 +154,12 @@ def build(seed: int = 11) -> dict[str, list[tuple]]:
         "registry_feed": feed + feed[::3],
         "directory_pages": pages,
         "match_history": history + history[::7],
-        "match_trace": [(*pair, pick([1, 4]), pick([None, 0.9]), pick(TIMES)) for pair in pairs[::3]],
+        "match_trace": [
+            (*pair, pick([1, 4]), pick([None, 0.9]), pick(TIMES)) for pair in pairs[::3]
+        ],
         "pair_reviews": [
-            (review_id, *pick(pairs), pick([True, False, None]), pick(TIMES)) for review_id in range(2500)
+            (review_id, *pick(pairs), pick([True, False, None]), pick(TIMES))
+            for review_id in range(2500)
         ],
     }
 

@@ -74,14 +74,16 @@ def card_nodes(page: dict) -> list[Node]:
 
 
 def is_usable(page: dict) -> bool:
-    return page["http_status"] is not None and page["http_status"] < 400 and page["html"] is not None
+    status = page["http_status"]
+    return status is not None and status < 400 and page["html"] is not None
 
 
 def items(card: Node) -> list[tuple]:
     columns = [column for column in card.find("div.col-md-6") if column.parent.fits("div.row")]
     found = []
     for side, column in zip(["left", "right"], columns):
-        entries = [li for ul in column.find("ul.list-group") for li in ul.find("li.list-group-item")]
+        lists = column.find("ul.list-group")
+        entries = [li for ul in lists for li in ul.find("li.list-group-item")]
         for number, item in enumerate(entries, 1):
             label = _first_text(item.find("span.font-weight-semibold"))
             label = label and label.replace(":", "").lower()
@@ -96,7 +98,8 @@ def cards(page: dict) -> list[tuple]:
         values = {label: value for _, _, label, value, _ in items(card) if value is not None}
         bare = [text for side, _, label, _, text in items(card) if (side, label) == ("right", None)]
         name = _first_text([link for h3 in card.find("h3.card-title") for link in h3.find("a")])
-        header = [_first_text(card.find(s)) for s in ("span.d-block.font-size-base", "div.card-body")]
+        selectors = ("span.d-block.font-size-base", "div.card-body")
+        header = [_first_text(card.find(selector)) for selector in selectors]
         found.append((name, *header, *map(values.get, LABELS), [None, *filter(None, bare)][-1]))
     return found
 
@@ -124,7 +127,8 @@ def enriched(clients: list[tuple], pages: list[dict]) -> list[tuple]:
         if page and cards(page):
             card = cards(page)[chosen_card(page)[0] - 1]
         keys = [own if new is None else new for own, new in [(number, card[4]), (ice, card[3])]]
-        rows.append((client_id, name, sigle, *keys, *card[1:3], *card[5:], page and page["page_id"]))
+        page_id = page and page["page_id"]
+        rows.append((client_id, name, sigle, *keys, *card[1:3], *card[5:], page_id))
     return rows
 
 

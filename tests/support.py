@@ -48,7 +48,9 @@ def tuples(rows: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
         tuple(v.astimezone(timezone.utc) if isinstance(v, datetime) else v for v in row)
         for row in rows
     ]
-    return sorted(in_utc, key=lambda row: [f"{v:.7f}" if isinstance(v, float) else repr(v) for v in row])
+    return sorted(
+        in_utc, key=lambda row: [f"{v:.7f}" if isinstance(v, float) else repr(v) for v in row]
+    )
 
 
 def assert_same_rows(actual, expected) -> None:

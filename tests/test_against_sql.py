@@ -29,7 +29,8 @@ def results(request):
         return pool.submit(lambda: QUERIES[name](spark, folder).toArrow())
 
     pool = ThreadPoolExecutor(6)
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in selected]
     yield {(case["scenario"], case["name"]): start(**case) for case in cases}
     pool.shutdown(cancel_futures=True)
 

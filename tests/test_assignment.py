@@ -40,7 +40,7 @@ def test_a_group_is_solved_exactly(weights):
 
 def test_a_crowd_of_copies_is_pruned_without_loss(spark):
     rng = random.Random(5)
-    pairs = [(client, entry, rng.uniform(0.2, 1), 0.0) for client in range(200) for entry in range(4)]
+    pairs = [(c, entry, rng.uniform(0.2, 1), 0.0) for c in range(200) for entry in range(4)]
     chosen = tuples(optimal_assignment(frame(spark, SCORED, pairs), 10))
     assert checked_total(chosen, pairs) == pytest.approx(best_total(pairs))
 

@@ -63,7 +63,8 @@ def test_closest_name(source, pages):
     for page in pages:
         if page["search_type"] == "name" and (cards := brute_force.cards(page)):
             number, ratio = brute_force.chosen_card(page)
-            expected.append((page["page_id"], page["search_text"], number, cards[number - 1][0], ratio))
+            name = cards[number - 1][0]
+            expected.append((page["page_id"], page["search_text"], number, name, ratio))
     assert_same_rows(directory.closest_name_card(*source), expected)
 
 
@@ -86,7 +87,8 @@ def test_page_health(source, pages):
         usable, cards = brute_force.is_usable(page), brute_force.cards(page)
         bare = [sum(not fields[position] for fields in cards) for position in (0, 3)]
         day = tuples([(page["fetched_at"],)])[0][0].date()
-        totals[day, page["search_type"]] += [1, not usable, usable and not cards, bool(cards), len(cards), *bare]
+        outcomes = [not usable, usable and not cards, bool(cards)]
+        totals[day, page["search_type"]] += [1, *outcomes, len(cards), *bare]
     expected = [(*group, *counts.tolist()) for group, counts in totals.items()]
     assert_same_rows(directory.directory_page_health(*source), expected)
 
@@ -125,7 +127,8 @@ def stage_moves(clients, before, after):
 def test_match_lift(source, pages, clients):
     database = Database(source[1])
     before = database.query("match_waterfall")
-    database.put("prepare_clients", arrow_table(PREPARED_CLIENTS, brute_force.enriched(clients, pages)))
+    enriched = brute_force.enriched(clients, pages)
+    database.put("prepare_clients", arrow_table(PREPARED_CLIENTS, enriched))
     expected = stage_moves(clients, before, database.query("match_waterfall"))
     assert_same_rows(directory.enrichment_match_lift(*source), expected)
 
@@ -148,7 +151,7 @@ def test_lift_of_the_corrected_accent_table(spark, data_dir):
         (card("A", "1", None).replace('"', "'").replace("<div", "<DIV"), ["A"]),
         (card("A", "1", None).replace("<a>", '<a title="1 > 0" data-class="x">'), ["A"]),
         (card("1 < 2<!-- no --></b><script>'<a>'</script>", None, None), ["1 < 2"]),
-        (f"<!-- {card('A', '1', None)} -->{card('B', '2', None)}<!-- {card('C', '3', None)}", ["B"]),
+        (f"<!-- {card('A', '1', '')} -->{card('B', '2', '')}<!-- {card('C', '3', '')}", ["B"]),
         (card("A", "1", None).partition("</a>")[0], ["A"]),
         (card("A", "1", None).partition("<a>")[0] + '<a href="', [None]),
         (card("A", "1", None).replace(" rounded-bottom-0", ""), []),
@@ -176,7 +179,13 @@ def test_each_missing_search_is_sent_once_and_failures_are_kept(spark, tmp_path)
             raise TimeoutError
         return 200, "<html></html>"
 
-    rows = [(1, "x", "", "5", "9"), (2, "y", "", "", "9"), (3, "z", "", "5", ""), (4, "é & b", "", "", None), (5, None, "", "", "")]
+    rows = [
+        (1, "x", "", "5", "9"),
+        (2, "y", "", "", "9"),
+        (3, "z", "", "5", ""),
+        (4, "é & b", "", "", None),
+        (5, None, "", "", ""),
+    ]
     client = DirectoryClient("https://directory.example/search?cp=1", transport=transport)
     path = str(tmp_path / "pages")
     for _ in range(2):

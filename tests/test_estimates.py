@@ -42,7 +42,8 @@ def predicted(weights, pairs):
 
 def test_key_overlap_is_exact_while_the_sketches_are_not_full(spark, data_dir, database):
     def keys(query):
-        values = [v for (v,) in tuples(database.select(query)) if v and v.strip(" ") not in ("", "null")]
+        filled = database.select(query)[0].drop_null().to_pylist()
+        values = [value for value in filled if value.strip(" ") not in ("", "null")]
         return [re.sub(r"\s", "", value, flags=re.ASCII).lower() for value in values]
 
     ices = "SELECT valeur_identifiant FROM client_identifiers WHERE code_type_identifiant = '09'"
@@ -50,17 +51,22 @@ def test_key_overlap_is_exact_while_the_sketches_are_not_full(spark, data_dir, d
         "ice": (keys(ices), keys("SELECT ice FROM raw_registry")),
         "rc": (keys("SELECT no_rgcom FROM raw_clients"), keys("SELECT rc FROM raw_registry")),
     }
-    expected = [(kind, *map(len, (a, b, {*a}, {*b}, {*a} & {*b}))) for kind, (a, b) in sides.items()]
+    expected = [
+        (kind, len(a), len(b), len(set(a)), len(set(b)), len(set(a) & set(b)))
+        for kind, (a, b) in sides.items()
+    ]
     assert_same_rows(preparation.approx_key_overlap(spark, data_dir), expected)
 
 
 def test_full_sketches_stay_close(spark):
-    clients, registry = (spark.range(*ends).selectExpr("string(id)") for ends in ((400_000,), (300_000, 900_000)))
+    clients = spark.range(400_000).selectExpr("string(id)")
+    registry = spark.range(300_000, 900_000).selectExpr("string(id)")
     overlap = key_overlap({"rc": (clients, registry)}).first()
     assert overlap[3:] == pytest.approx((400_000, 600_000, 100_000), rel=0.05)
 
-    values = spark.range(1_000_000).selectExpr("CASE WHEN id % 200 = 0 THEN -1 WHEN id % 401 = 0 THEN -2 ELSE id END")
-    assert hot_keys({"ids": values}).collect() == [("ids", "-1", pytest.approx(5000, abs=300), 1_000_000)]
+    hot_warm_or_unique = "CASE WHEN id % 200 = 0 THEN -1 WHEN id % 401 = 0 THEN -2 ELSE id END"
+    found = hot_keys({"ids": spark.range(1_000_000).selectExpr(hot_warm_or_unique)})
+    assert found.collect() == [("ids", "-1", pytest.approx(5000, abs=300), 1_000_000)]
 
 
 def test_hot_keys(spark, data_dir, database):
@@ -68,17 +74,19 @@ def test_hot_keys(spark, data_dir, database):
     for label, value, estimate, total in tuples(preparation.approx_hot_keys(spark, data_dir)):
         found[label, total][value] = estimate
     for table, column in preparation.JOIN_COLUMNS:
-        counts = Counter(database.select(f"SELECT {column}::TEXT FROM {table}")[0].drop_null().to_pylist())
+        values = database.select(f"SELECT {column}::TEXT FROM {table}")[0]
+        counts = Counter(values.drop_null().to_pylist())
         total = counts.total()
         estimates = found[f"{table}.{column}", total]
-        assert {value for value, count in counts.items() if count >= total * 0.005} <= set(estimates)
+        assert {value for value in counts if counts[value] >= total * 0.005} <= set(estimates)
         for value, estimate in estimates.items():
             assert abs(estimate - counts[value]) <= total * 0.0025 <= counts[value]
 
 
 def test_score_quantiles(spark, data_dir, database):
     months = defaultdict(list)
-    for score, time in tuples(database.select("SELECT score, match_time FROM match_history WHERE score < 1")):
+    by_name = database.select("SELECT score, match_time FROM match_history WHERE score < 1")
+    for score, time in tuples(by_name):
         months[time.date().replace(day=1)].append(score)
     rows = tuples(quality.match_score_quantiles(spark, data_dir))
     assert {row[:2] for row in rows} == {(month, len(scores)) for month, scores in months.items()}
@@ -90,7 +98,8 @@ def test_score_quantiles(spark, data_dir, database):
 
 def test_learned_weights_minimise_the_penalised_loss(spark, data_dir, reviewed, tmp_path):
     rows = learning.learn_match_weights(spark, data_dir, str(tmp_path)).collect()
-    assert [(row.term, row.training_pairs) for row in rows] == [(term, len(reviewed)) for term in ("intercept", *SIMILARITIES)]
+    assert [row.term for row in rows] == ["intercept", *SIMILARITIES]
+    assert {row.training_pairs for row in rows} == {len(reviewed)}
     assert [row.coefficient for row in rows] == pytest.approx(fitted(reviewed), abs=5e-4)
     assert (tmp_path / "match_weights.json").exists()
 
@@ -114,7 +123,8 @@ def test_matching_with_learned_weights(spark, data_dir, database, reviewed):
     pairs["probability"] = predicted(fitted(reviewed), pairs).round(9)
     pairs = pairs[pairs.probability >= 0.5]
     for own, other in (PAIR, PAIR[::-1]):
-        pairs = pairs.sort_values(["probability", other], ascending=[False, True]).drop_duplicates(own)
+        best_first = pairs.sort_values(["probability", other], ascending=[False, True])
+        pairs = best_first.drop_duplicates(own)
     found = learning.learned_name_matching(spark, data_dir).toArrow().to_pandas()
     both = found.merge(pairs, on=[*PAIR, "jaccard_dist"])
     assert len(both) == len(found) == len(pairs)
@@ -134,8 +144,10 @@ def test_pattern_counts_give_the_fit_over_all_pairs(spark, data_dir, database):
 
 
 def test_nothing_is_learned_or_estimated_from_nothing(spark, empty_dir):
-    assert {row[1:] for row in tuples(learning.learn_match_weights(spark, empty_dir))} == {(None, 0)}
-    assert {row[1:] for row in tuples(preparation.approx_key_overlap(spark, empty_dir))} == {(0,) * 5}
+    weights = tuples(learning.learn_match_weights(spark, empty_dir))
+    assert [row[1:] for row in weights] == [(None, 0)] * 5
+    overlap = tuples(preparation.approx_key_overlap(spark, empty_dir))
+    assert overlap == [("ice", 0, 0, 0, 0, 0), ("rc", 0, 0, 0, 0, 0)]
     assert learning.learned_match_probability(spark, empty_dir).isEmpty()
     assert learning.learned_name_matching(spark, empty_dir).isEmpty()
     assert learning.unsupervised_match_weights(spark, empty_dir).isEmpty()

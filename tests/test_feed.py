@@ -39,7 +39,7 @@ VERDICTS = {
 
 
 def judged(spark, lines):
-    rows = [("f.csv", number, utc(2024, 12, 21), line) for number, line in enumerate(["head", *lines], 1)]
+    rows = [("f.csv", n, utc(2024, 12, 21), line) for n, line in enumerate(["head", *lines], 1)]
     return judge_lines(frame(spark, REGISTRY_FEED, rows * 2))
 
 

@@ -30,13 +30,13 @@ def test_keys_lose_ascii_white_space_and_case_only(spark):
         "NULL": "null",
         "\t": "",
         " 00 12\x0bAb\n": "0012ab",
-        "1 2-É": "1 2-é",
+        "1\u00a02-É": "1\u00a02-é",
     }
     assert applied(spark, normalized_key, expected) == expected
 
 
 def test_standardizing_trims_plain_spaces_only(spark):
-    expected = {" Été  A ": "été  a", "\tA ": "\ta ", "": "", None: None}
+    expected = {" Été  A ": "été  a", "\tA\u00a0": "\ta\u00a0", "": "", None: None}
     assert applied(spark, standardized, expected) == expected
 
 
@@ -54,7 +54,7 @@ def test_name_cleaning_with_an_inlined_and_a_joined_stop_list(spark, inline_word
     expected = {
         "The Café of\tParis": "cafeparis",
         "the, them": "thethem",
-        "the cafe": "thecafe",
+        "the\u00a0cafe": "thecafe",
         "it's a.b axb": "axb",
         "zz yy zz": "zzyyzz",
         "the of": None,
@@ -74,7 +74,8 @@ def test_the_default_stop_list_is_english(spark):
 def test_similarities_count_code_points_and_tolerate_gaps(spark):
     pairs = [("abcd", "abce"), ("été", "ete"), ("", "ab"), ("", ""), (None, "ab")]
     rows = frame(spark, "a string, b string", pairs)
-    edits, distances = zip(*rows.select(edit_similarity("a", "b"), bigram_distance("a", "b")).collect())
+    measured = rows.select(edit_similarity("a", "b"), bigram_distance("a", "b"))
+    edits, distances = zip(*measured.collect())
     assert edits == pytest.approx([0.75, 1 / 3, 0, 0, 0])
     assert distances == (0.5, 1.0, 1.0, None, None)
 
@@ -88,7 +89,7 @@ def test_a_field_exactly_at_the_threshold_adds_nothing(spark):
 
 
 def test_days_and_months_are_those_of_utc(spark):
-    times = frame(spark, "time timestamp", [(utc(2024, 2, 1),), (utc(1969, 12, 31, 23, 59, 59, 5),)])
+    times = frame(spark, "time timestamp", zip([utc(2024, 2, 1), utc(1969, 12, 31, 23, 59, 59, 5)]))
     assert times.select(utc_day("time"), utc_month("time")).collect() == [
         (date(2024, 2, 1), date(2024, 2, 1)),
         (date(1969, 12, 31), date(1969, 12, 1)),

@@ -11,14 +11,28 @@ import pytest
 
 from firmweave import __main__ as query_command
 from firmweave.config import MatchConfig
-from firmweave.jobs import file_matching, file_preparation, lake_matching, lake_preparation, registry_feed
+from firmweave.jobs import (
+    file_matching,
+    file_preparation,
+    lake_matching,
+    lake_preparation,
+    registry_feed,
+)
 from firmweave.jobs.directory_fetch import FetchSettings
 from firmweave.jobs.launcher import Run, environment, from_section, read_section
 from firmweave.jobs.settings import FileSettings, LakeSettings
 from firmweave.operators.validation import require_columns, warn_of_null_ids
 from firmweave.plans import jobs
 from firmweave.plans.inputs import DEFAULT_RUN_TIME, Inputs, new_database
-from firmweave.schemas import INPUT_TABLES, MATCH_HISTORY, MATCH_TRACE, PREPARED_CLIENTS, PREPARED_REGISTRY, STAGED_MATCHES
+from firmweave.schemas import (
+    INPUT_TABLES,
+    MATCH_HISTORY,
+    MATCH_TRACE,
+    PAIR,
+    PREPARED_CLIENTS,
+    PREPARED_REGISTRY,
+    STAGED_MATCHES,
+)
 from firmweave.sources.tables import read_csv, write_csv
 from tests import brute_force
 from tests.support import Database, arrow_table, assert_same_rows, frame, tuples, utc
@@ -45,7 +59,8 @@ def prepared_through_csv(data_dir):
     """A database whose prepared sides are what the file job writes, and the enriched clients."""
     database = Database(data_dir)
     for name in RAW_TABLES:
-        database.put(name, arrow_table(INPUT_TABLES[name], through_csv(database.select(f"FROM {name}"))))
+        rows = through_csv(database.select(f"FROM {name}"))
+        database.put(name, arrow_table(INPUT_TABLES[name], rows))
     pages = database.select("FROM directory_pages").to_pylist()
     clients = through_csv(brute_force.enriched(tuples(database.query("prepare_clients")), pages))
     registry = through_csv(database.query("prepare_registry"))
@@ -66,7 +81,8 @@ def lake_run(data_dir, run_time, history=None, trace=None):
 
     def restamped(name, schema):
         rows = tuples(database.query(name))
-        return arrow_table(schema, [[run_time if v == DEFAULT_RUN_TIME else v for v in r] for r in rows])
+        stamped = [[run_time if v == DEFAULT_RUN_TIME else v for v in row] for row in rows]
+        return arrow_table(schema, stamped)
 
     old = arrow_table(MATCH_HISTORY, tuples(database.select("FROM match_history")))
     matches = pa.concat_tables([old, restamped("match_waterfall", MATCH_HISTORY)])
@@ -82,7 +98,8 @@ def test_the_environment_is_the_variable_else_the_argument_else_production(monke
 @pytest.mark.parametrize("name", ["dev", "prd"])
 def test_the_example_configuration_serves_every_job(name):
     section = read_section(str(Path(__file__).parents[1] / "conf" / "firmweave.example.ini"), name)
-    for settings in (FileSettings, LakeSettings, FetchSettings, registry_feed.FeedSettings, MatchConfig):
+    kinds = (FileSettings, LakeSettings, FetchSettings, registry_feed.FeedSettings, MatchConfig)
+    for settings in kinds:
         assert "$" not in repr(from_section(settings, section))
 
 
@@ -149,7 +166,7 @@ def test_file_jobs_from_their_command_lines(spark, awkward_dir, tmp_path):
     assert all(files[0].exists() for files in written)
 
 
-def test_lake_jobs_recover_from_a_stop_between_their_writes(spark, awkward_dir, tmp_path, monkeypatch):
+def test_lake_jobs_recover_from_a_stop_between_writes(spark, awkward_dir, tmp_path, monkeypatch):
     inputs = Inputs(spark, awkward_dir)
     source, output = new_database(spark, str(tmp_path)), new_database(spark, str(tmp_path))
     inputs.register(source, *RAW_TABLES, "stop_words")
@@ -184,22 +201,25 @@ def test_lake_jobs_recover_from_a_stop_between_their_writes(spark, awkward_dir,
 @pytest.mark.parametrize("folder", ["data_dir", "empty_dir"])
 def test_lake_matching(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
-    assert_same_rows(jobs.lake_matching_job(spark, data_dir), lake_run(data_dir, DEFAULT_RUN_TIME)[0])
+    matches, _ = lake_run(data_dir, DEFAULT_RUN_TIME)
+    assert_same_rows(jobs.lake_matching_job(spark, data_dir), matches)
 
 
 def test_successive_runs_equal_undisturbed_ones(spark, data_dir):
-    tables = [Database(data_dir).select(f"FROM {name}") for name in ("match_history", "match_trace")]
+    database = Database(data_dir)
+    tables = database.select("FROM match_history"), database.select("FROM match_trace")
     for run_time in jobs.SUCCESSIVE_RUN_TIMES:
         tables = lake_run(data_dir, run_time, *tables)
     expected = [("match", *row[:3], None, row[-1]) for row in tuples(tables[0])]
-    expected += [("trace", a, b, score, count, time) for a, b, count, score, time in tuples(tables[1])]
+    expected += [("trace", *pair, score, n, time) for *pair, n, score, time in tuples(tables[1])]
     assert_same_rows(jobs.successive_runs_with_restart(spark, data_dir), expected)
 
 
 def test_trace_counts_each_run_once_and_is_never_emptied(spark, tmp_path):
     table = f"{new_database(spark, str(tmp_path))}.trace"
-    frame(spark, MATCH_TRACE, [(2**40, 1, 1, None, utc(2024, 1, 1))]).write.saveAsTable(table, "orc")
-    attempts = spark.table(table).selectExpr("numero_personne_host", "bilid", "0.25D AS jaccard_dist")
+    trace = frame(spark, MATCH_TRACE, [(2**40, 1, 1, None, utc(2024, 1, 1))])
+    trace.write.saveAsTable(table, "orc")
+    attempts = trace.selectExpr(*PAIR, "0.25D AS jaccard_dist")
     first = Run(spark, utc(2024, 2, 1))
     for run in (first, replace(first, time=utc(2024, 3, 1)), first):
         lake_matching.update_trace(run, table, attempts, attempts.limit(0))
@@ -213,14 +233,16 @@ def test_merging_the_feed_again_changes_nothing(spark, awkward_dir, tmp_path):
     merged_twice = registry_feed.run_job(Run(spark, DEFAULT_RUN_TIME), settings)
     database = Database(awkward_dir)
     assert_same_rows(merged_twice, database.query("registry_feed_upsert"))
-    assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")), database.query("rejected_feed_lines"))
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert_same_rows(quarantine, database.query("rejected_feed_lines"))
 
 
 def test_a_query_from_the_command_line(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(query_command, "build_session", lambda name: spark)
     query_command.main(["guarded_exact_match", awkward_dir, str(tmp_path)])
     database = Database(awkward_dir)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "result")), database.query("guarded_exact_match"))
+    result = spark.read.parquet(str(tmp_path / "result"))
+    assert_same_rows(result, database.query("guarded_exact_match"))
     crowded = [row for row in tuples(database.query("ambiguous_keys")) if max(row[2:4]) > 10]
     assert crowded
     assert_same_rows(spark.read.parquet(str(tmp_path / "crowded_keys")), crowded)

@@ -51,7 +51,9 @@ def test_narrowed_and_tiled_blocks_give_each_pair_once(strained_spark, max_dista
     assert_same_rows(found, similar(max_distance))
 
 
-@pytest.mark.parametrize(("postings", "join"), [(250_000, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("postings", "join"), [(250_000, "BroadcastHashJoin"), (10, "SortMergeJoin")]
+)
 def test_only_few_left_names_are_broadcast(spark, capsys, postings, join):
     session = spark.newSession()
     session.conf.set(Limit.BROADCAST_POSTINGS.setting, postings)

@@ -24,7 +24,8 @@ def largest_share(rows) -> float:
 def test_lookup_equals_a_plain_join(strained_spark, how):
     keys = [1] * 300 + [None] * 200 + [2] * 100 + list(range(50))
     rows = frame(strained_spark, "key bigint, n bigint", [(k, n % 7) for n, k in enumerate(keys)])
-    lookup = frame(strained_spark, "key bigint, label string", [(1, "a"), (1, "b"), (None, "c"), (9, "d")])
+    labels = [(1, "a"), (1, "b"), (None, "c"), (9, "d")]
+    lookup = frame(strained_spark, "key bigint, label string", labels)
     assert_same_rows(lookup_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
 
@@ -60,15 +61,17 @@ def test_unions_are_summarised_without_being_listed(strained_spark):
     rng = random.Random(3)
     sets = {key: set(rng.sample(range(60), 50 if key == 0 else 3)) for key in range(12)}
     owned = {owner: {0, *rng.sample(range(12), owner % 4)} - {owner % 3} for owner in range(80)}
+    holdings = [(owner, key) for owner, keys in owned.items() for key in keys]
     summary = union_summary(
-        frame(strained_spark, "owner bigint, key bigint", [(o, k) for o in owned for k in owned[o]]),
+        frame(strained_spark, "owner bigint, key bigint", holdings),
         frame(strained_spark, "key bigint, member bigint", [(k, m) for k in sets for m in sets[k]]),
         ["owner"],
         ["key"],
         "member",
     ).collect()
     unions = {o: frozenset().union(*map(sets.get, keys)) for o, keys in owned.items() if keys}
-    assert {r.owner: (r.size, r.least) for r in summary} == {o: (len(u), min(u)) for o, u in unions.items()}
+    expected = [(owner, len(union), min(union)) for owner, union in unions.items()]
+    assert_same_rows([(row.owner, row.size, row.least) for row in summary], expected)
     digests = {(row.digest, unions[row.owner]) for row in summary}
     assert len(digests) == len(set(unions.values())) == len({row.digest for row in summary})
 
@@ -89,5 +92,6 @@ def test_nearest_seeds_along_a_chain_with_a_hub(request, session, length):
         frame(spark, "node bigint", [(0,), (length,)]),
         frame(spark, "node bigint, neighbour bigint", edges + [edge[::-1] for edge in edges]),
     )
-    expected = [(abs(seed - hops), seed, hops) for seed in (0, length) for hops in range(middle + 1)]
-    assert_same_rows(found, expected + [(leaf, seed, middle + 1) for leaf in leaves for seed in (0, length)])
+    expected = [(abs(seed - n), seed, n) for seed in (0, length) for n in range(middle + 1)]
+    expected += [(leaf, seed, middle + 1) for leaf in leaves for seed in (0, length)]
+    assert_same_rows(found, expected)

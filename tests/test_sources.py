@@ -20,12 +20,16 @@ from firmweave.sources.upserts import UpsertTable
 from tests.support import assert_same_rows, frame, tuples, utc
 
 SCHEMA = "id bigint, text string, time timestamp"
-TEXTS = [" a ", " ", "\t", 'q"q', '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\n", "007", "null", "#,;", "\0", "é ش", None]
+TEXTS = [
+    *(" a ", " ", "\t", "a\nb", "a\r\nb", "a\rb", "\n"),
+    *('q"q', '"', '""', "\\", '\\"'),
+    *("007", "null", "#,;", "\0", "é\u00a0ش", None),
+]
 ROWS = [(2**62 + n, text, utc(2024, 11, 3, 8, 30, 0, n)) for n, text in enumerate(TEXTS)]
 
 
 def failing(rows):
-    return rows.withColumn("text", F.when(F.col("text") == "007", F.raise_error("broken")).otherwise("x"))
+    return rows.withColumn("text", F.expr("if(text = '007', raise_error('broken'), 'x')"))
 
 
 @pytest.mark.parametrize("single_file", [False, True])
@@ -43,8 +47,9 @@ def test_an_empty_table_keeps_its_header(spark, tmp_path):
 
 
 def test_a_failed_csv_write_leaves_no_folder(spark, tmp_path):
+    rows = materialize(frame(spark, SCHEMA, ROWS), "rows")
     with pytest.raises(Exception, match="broken"):
-        write_csv(failing(materialize(frame(spark, SCHEMA, ROWS), "rows")).coalesce(1), str(tmp_path / "out"))
+        write_csv(failing(rows).coalesce(1), str(tmp_path / "out"))
     assert list(tmp_path.iterdir()) == []
 
 

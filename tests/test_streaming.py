@@ -36,16 +36,20 @@ def run_with_a_crash(spark, awkward_dir, tmp_path, monkeypatch):
                 rows = pq.read_table(table_path(awkward_dir, name))
                 third = rows.num_rows // 3
                 (tmp_path / name).mkdir(exist_ok=True)
-                pq.write_table((rows[third:], rows[: 2 * third])[part], tmp_path / name / f"{part}.parquet")
+                parts = rows[third:], rows[: 2 * third]
+                pq.write_table(parts[part], tmp_path / name / f"{part}.parquet")
 
         def drain():
             job = new_job(str(tmp_path / "state"))
-            streams = [spark.readStream.schema(INPUT_TABLES[t]).parquet(str(tmp_path / t)) for t in tables]
+            streams = [
+                spark.readStream.schema(INPUT_TABLES[name]).parquet(str(tmp_path / name))
+                for name in tables
+            ]
             job.start(*streams).awaitTermination()
             return job
 
         deliver(0)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crashed"):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="crash"):
             patch.setattr(UpsertTable, "upsert", upsert_then_crash)
             drain()
         deliver(1)
@@ -75,6 +79,7 @@ def test_registry_and_quarantine(inputs, run_with_a_crash, awkward_dir):
 
 
 def test_screening_hits(inputs, run_with_a_crash, awkward_dir):
-    static = rows_not_in(inputs.clients(), inputs["match_history"], [CLIENT_ID]), inputs["stop_words"]
+    unmatched = rows_not_in(inputs.clients(), inputs["match_history"], [CLIENT_ID])
+    static = unmatched, inputs["stop_words"]
     job = run_with_a_crash(lambda state: NameScreeningStream(state, *static), "registry_feed")
     assert_same_rows(job.result(), Database(awkward_dir).query("stream_name_screening"))
