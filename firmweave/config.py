@@ -59,8 +59,8 @@ class Limit(Enum):
     COMPARISONS_PER_ROW = ("spark.firmweave.comparisonsPerRow", 1_500)
     # Names of each side that one tile of a block may hold.
     NAMES_PER_TILE = ("spark.firmweave.namesPerTile", 25_000)
-    # Partners under one key that are compared directly; more are found through an index.
-    PARTNERS_COMPARED = ("spark.firmweave.partnersCompared", 200)
+    # Pairs of names under one key that are measured directly; for more, the name search is used.
+    PAIRS_MEASURED = ("spark.firmweave.pairsMeasured", 200_000)
     # Rows of a list of fixed-width keys that may be broadcast.
     BROADCAST_ROWS = ("spark.firmweave.broadcastRows", 2_000_000)
     # Postings of the left names, at most one per bigram, that may be broadcast.

@@ -1 +1 @@
-"""Scheduled batch jobs. Each module runs as ``python -m firmweave.jobs.<name> [environment]``."""
+"""Jobs with a command line: ``python -m firmweave.jobs.<name> [environment]``."""

@@ -14,7 +14,7 @@ from firmweave.operators.enrichment import fetch_queue
 from firmweave.operators.preparation import prepare_clients
 from firmweave.sources.directory import DirectoryClient, fetch_pages
 from firmweave.sources.files import Location
-from firmweave.sources.tables import read_csv
+from firmweave.sources.tables import read_export
 
 
 @dataclass(frozen=True)
@@ -47,8 +47,8 @@ def refresh_pages(
 def run_job(run: Run, settings: FetchSettings) -> None:
     """Look up the clients whose directory page is missing, failed or outdated."""
     clients = prepare_clients(
-        read_csv(run.spark, settings.clients_csv, schemas.RAW_CLIENTS),
-        read_csv(run.spark, settings.identifiers_csv, schemas.CLIENT_IDENTIFIERS),
+        read_export(run.spark, settings.clients_csv, schemas.RAW_CLIENTS),
+        read_export(run.spark, settings.identifiers_csv, schemas.CLIENT_IDENTIFIERS),
     )
     directory = DirectoryClient(
         settings.directory_url,

@@ -13,7 +13,7 @@ from firmweave.operators.enrichment import enrich_clients
 from firmweave.operators.preparation import prepare_clients, prepare_registry
 from firmweave.session import concurrently
 from firmweave.sources.scratch import materialize
-from firmweave.sources.tables import read_csv, write_csv
+from firmweave.sources.tables import read_csv, read_export, write_csv
 
 
 def run_job(run: Run, settings: FileSettings) -> None:
@@ -21,15 +21,15 @@ def run_job(run: Run, settings: FileSettings) -> None:
     spark = run.spark
 
     def clients() -> DataFrame:
-        raw_clients = read_csv(spark, settings.clients_csv, schemas.RAW_CLIENTS)
-        identifiers = read_csv(spark, settings.identifiers_csv, schemas.CLIENT_IDENTIFIERS)
+        raw_clients = read_export(spark, settings.clients_csv, schemas.RAW_CLIENTS)
+        identifiers = read_export(spark, settings.identifiers_csv, schemas.CLIENT_IDENTIFIERS)
         pages = spark.read.schema(schemas.DIRECTORY_PAGES).parquet(settings.directory_pages)
         prepared = prepare_clients(raw_clients, identifiers)
         return materialize(enrich_clients(prepared, pages), "clients")
 
     def registry() -> DataFrame:
-        raw_registry = read_csv(spark, settings.registry_csv, schemas.RAW_REGISTRY)
-        cities = read_csv(spark, settings.cities_csv, schemas.CITIES)
+        raw_registry = read_export(spark, settings.registry_csv, schemas.RAW_REGISTRY)
+        cities = read_export(spark, settings.cities_csv, schemas.CITIES)
         return materialize(prepare_registry(raw_registry, cities), "registry")
 
     # Both sides are complete before either folder is touched, so bad input leaves both as they are.

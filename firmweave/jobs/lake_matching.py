@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from firmweave.functions.dates import instant
 from firmweave.jobs.launcher import Run, launch
 from firmweave.jobs.settings import LakeSettings
-from firmweave.operators.incremental import merge_trace
+from firmweave.operators.incremental import exclude_matched, merge_trace
 from firmweave.operators.names import english_stop_words
 from firmweave.operators.validation import require_columns, warn_of_null_ids
 from firmweave.operators.waterfall import Waterfall
@@ -61,6 +61,9 @@ def _validated_waterfall(run: Run, settings: LakeSettings) -> Waterfall:
     registry = run.spark.table(settings.output(settings.prepared_registry_table))
     require_columns(clients, registry)
     warn_of_null_ids(clients, registry)
+    # Prepared tables left over from an earlier run must not lead to its matches a second time.
+    history = run.spark.table(settings.output(settings.match_table))
+    clients, registry = exclude_matched(clients, registry, history)
     if settings.stop_words_table:
         stop_words = run.spark.table(settings.source(settings.stop_words_table))
     else:

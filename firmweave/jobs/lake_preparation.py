@@ -12,6 +12,7 @@ from firmweave.jobs.launcher import Run, launch
 from firmweave.jobs.settings import LakeSettings
 from firmweave.operators.incremental import exclude_matched, recency_gate, registry_is_recent
 from firmweave.operators.preparation import company_rows, prepare_clients, prepare_registry
+from firmweave.schemas import SOURCE_COLUMN_NAMES
 from firmweave.sources.catalog import save_tables
 
 log = logging.getLogger(__name__)
@@ -23,8 +24,9 @@ def run_job(run: Run, settings: LakeSettings) -> list[DataFrame]:
     Returns the clients and the registry as they were stored.
     """
     table = run.spark.table
+    clients = table(settings.source(settings.clients_table)).withColumnsRenamed(SOURCE_COLUMN_NAMES)
     raw_clients, raw_registry = exclude_matched(
-        company_rows(table(settings.source(settings.clients_table))),
+        company_rows(clients),
         table(settings.source(settings.registry_table)),
         table(settings.output(settings.match_table)),
     )

@@ -6,17 +6,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from firmweave.jobs.launcher import Run, launch
 from firmweave.operators.feed import accepted_records, judge_lines, rejected_lines
-from firmweave.operators.preparation import prepare_registry
-from firmweave.operators.ranking import at_latest_time
-from firmweave.schemas import ENTRY_ID, PREPARED_REGISTRY, PREPARED_VALUES
 from firmweave.session import concurrently
 from firmweave.sources.scratch import materialize
 from firmweave.sources.tables import read_table, write_table
-from firmweave.sources.upserts import UpsertTable
+from firmweave.stores.registry import StoredRegistry
 
 
 @dataclass(frozen=True)
@@ -38,39 +34,6 @@ def ingest(feed: DataFrame, output_dir: str) -> DataFrame:
     return accepted
 
 
-def _newest_rows(rows: DataFrame) -> DataFrame:
-    return (
-        at_latest_time(rows, ENTRY_ID, "date_technique")
-        .groupBy(ENTRY_ID, *PREPARED_VALUES, "date_technique")
-        .agg(F.bool_or("from_feed").alias("from_feed"))
-    )
-
-
-class StoredRegistry:
-    """The dated prepared registry, which starts from ``raw_registry`` and takes deliveries.
-
-    Per entry, a later date replaces the stored rows, an equal one adds to them and an earlier one
-    is ignored. So neither the order of deliveries nor their repetition matters.
-    """
-
-    def __init__(self, path: str, raw_registry: DataFrame, cities: DataFrame) -> None:
-        self._cities = cities
-        schema = f"{PREPARED_REGISTRY}, date_technique timestamp, from_feed boolean"
-        self.table = UpsertTable(cities.sparkSession, path, schema, _newest_rows)
-        self.table.initialize(lambda: self.changes(raw_registry, from_feed=False))
-
-    def changes(self, records: DataFrame, from_feed: bool = True) -> DataFrame:
-        """Raw records as rows of the table."""
-        prepared = prepare_registry(records, self._cities, "date_technique")
-        return prepared.withColumn("from_feed", F.lit(from_feed))
-
-    def merge(self, records: DataFrame) -> DataFrame:
-        """Upsert raw records, and return the table after it has been written out in merged form."""
-        self.table.upsert(self.changes(records))
-        self.table.compact()
-        return self.table.read().drop("from_feed")
-
-
 def run_job(run: Run, settings: FeedSettings) -> DataFrame:
     """Ingest the feed and merge it. Returns the stored registry."""
     feed, raw_registry, cities = (

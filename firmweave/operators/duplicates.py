@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmweave.config import MatchConfig
-from firmweave.functions.similarity import comparable
+from firmweave.functions.similarity import SCORE_DECIMALS
 from firmweave.operators.candidates import similar_rows
 from firmweave.operators.scoring import fields_of, name_field_combinations, with_scores
 from firmweave.schemas import CLIENT, CLIENT_ID, REGISTRY
@@ -24,7 +24,8 @@ def duplicate_clients(
     second = rows.selectExpr(f"{CLIENT_ID} AS client_b", "cleaned", *fields_of(REGISTRY))
     return (
         with_scores(similar_rows(first, second, config).where("client_a < client_b"), config)
-        .where(comparable("score") >= min_score)
+        # The same as comparing the rounded score, but rounding every pair would be slow.
+        .where(F.col("score") >= min_score - 0.5 * 10**-SCORE_DECIMALS)
         .groupBy("client_a", "client_b")
         .agg(F.min("jaccard_dist").alias("jaccard_dist"), F.max("score").alias("score"))
     )

@@ -1,4 +1,4 @@
-"""Match weights learned from the clerks' verdicts, or from the candidates alone."""
+"""Match weights learned from the clerks' verdicts."""
 
 from __future__ import annotations
 
@@ -19,7 +19,6 @@ from firmweave.functions.text import normalized_key
 from firmweave.operators.scoring import SIMILARITIES, SUPPORTING_FIELDS
 from firmweave.operators.selection import one_to_one
 from firmweave.schemas import PAIR
-from firmweave.sources.files import Location
 
 INTERCEPT = "intercept"
 
@@ -55,11 +54,11 @@ class PairModel:
         return cls(dict(zip(terms, values.tolist())), total)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> PairModel:
-        return cls(**json.loads(Location(spark, path).read_text()))
+    def from_json(cls, text: str) -> PairModel:
+        return cls(**json.loads(text))
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        Location(spark, path).write_text(json.dumps(asdict(self), indent=2))
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), indent=2)
 
     def probability(self) -> Column:
         """The match probability as a plain expression over the input columns."""

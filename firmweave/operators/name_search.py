@@ -103,7 +103,7 @@ class NameSearch:
         """Decide depth by depth which blocks to narrow. Only counts are shuffled for this."""
         unchecked = Limit.COMPARISONS_UNCHECKED.of(self._spark)
         edge = Limit.NAMES_PER_TILE.of(self._spark)
-        is_heavy = f"{_COMPARISONS} > {unchecked} OR right_rows > {edge}"
+        is_heavy = f"{_COMPARISONS} > {unchecked} OR greatest(left_rows, right_rows) > {edge}"
         postings = self._first_postings(self._names)
         heavy = materialize(_block_loads(postings).where(is_heavy), "heavy-blocks")
         heavy_count, kept_whole = heavy.count(), []

@@ -31,17 +31,25 @@ def at_latest_time(
 ) -> DataFrame:
     """All rows at their key's greatest time, repeats included. Null keys and times are dropped.
 
-    The greatest time is a map-side aggregate that is joined back, so the versions of a hot key
-    never meet in one task, as they would in a window. The columns of ``per_key``, a table with at
-    most one row per key, are attached by that same join.
+    Each input partition passes on only its own latest rows. Those of a heavy key could still be
+    too many for a task, so they are cut down to its greatest time first and then stay spread.
+    The columns of ``per_key``, a table with at most one row per key, are attached to the result.
     """
     dated = rows.where(f"{key} IS NOT NULL AND {time} IS NOT NULL")
-    latest = dated.groupBy(key).agg(F.expr(f"max({time}) AS latest_time"))
-    if per_key is not None:
-        latest = latest.join(per_key, key, "left")
-    joined = Tiling.for_lookup(dated, [key]).join(dated, latest)
-    # An equality would become a second join key and cost another shuffle.
-    return joined.where(f"{time} >= latest_time").drop("latest_time")
+    by_key = Tiling.for_lookup(dated, [key])
+    group = [key]
+    if by_key.is_needed:
+        greatest = by_key.heavy_rows(dated).groupBy(key).agg(F.max(time).alias("greatest_time"))
+        dated = (
+            # One row per heavy key, of which there are at most MAX_HEAVY_KEYS.
+            dated.join(F.broadcast(greatest), key, "left")
+            .where(f"greatest_time IS NULL OR {time} = greatest_time")
+            .selectExpr("*", "if(greatest_time IS NULL, 0, spark_partition_id()) AS slice")
+        )
+        group = [key, "slice"]
+    rank = F.rank().over(Window.partitionBy(group).orderBy(F.desc(time)))
+    latest = dated.withColumn("_rank", rank).where("_rank = 1").selectExpr(*rows.columns)
+    return latest if per_key is None else by_key.join(latest, per_key, "left")
 
 
 def latest_rows(rows: DataFrame, key: str, time: str) -> DataFrame:

@@ -126,12 +126,19 @@ class Tiling:
         """Shuffle once ahead of several steps on the keys, unless a heavy key forbids that."""
         return rows if self.is_needed else rows.repartition(*self.keys)
 
-    def _tiled(self, rows: DataFrame, own: str, other: str) -> DataFrame:
+    def heavy_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows of the heavy keys."""
+        return self._join_heavy(rows, "semi")
+
+    def _join_heavy(self, rows: DataFrame, how: str) -> DataFrame:
         heavy = F.broadcast(rows.sparkSession.createDataFrame(self.heavy))
+        return rows.join(heavy, F.xxhash64(*self.keys) == F.col("key_hash"), how)
+
+    def _tiled(self, rows: DataFrame, own: str, other: str) -> DataFrame:
         # The partition id deals out exact copies too. Unlike a random number it does not depend
         # on the order of rows, so a retried task sends each row where its first attempt did.
         salt = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        return rows.join(heavy, F.xxhash64(*self.keys) == F.col("key_hash"), "left").select(
+        return self._join_heavy(rows, "left").select(
             *rows.columns,
             F.pmod(salt, F.expr(f"coalesce({own}_slices, 1)")).cast("int").alias(f"{own}_tile"),
             F.expr(f"explode(sequence(0, coalesce({other}_slices, 1) - 1)) AS {other}_tile"),

@@ -20,6 +20,9 @@ from firmweave.operators.waterfall import Waterfall
 from firmweave.schemas import CLIENT_ID, ENTRY_ID, PAIR, RECORD
 from firmweave.sources.scratch import materialize
 
+# Measuring a name against this many others costs less than entering it into a search.
+_FEW_PARTNERS = 5
+
 # A client of a crowded key is searched for at each distance only if the last one found nothing.
 _WIDENING_DISTANCES = (0.5, 0.75, 1.0)
 
@@ -35,8 +38,10 @@ def unique_matches(waterfall: Waterfall) -> DataFrame:
     names = matched.select(*RECORD, "cleaned").distinct()
     holders = materialize(detail_join(rows_in(keys, shared, STAGE_KEY), names, RECORD), "holders")
 
-    limit = Limit.PARTNERS_COMPARED.of(shared.sparkSession)
-    crowded = shared.where(f"least(client_ids, registry_ids) > {limit}")
+    limit = Limit.PAIRS_MEASURED.of(shared.sparkSession)
+    crowded = shared.where(
+        f"client_ids * registry_ids > {limit} AND least(client_ids, registry_ids) > {_FEW_PARTNERS}"
+    )
     options = [waterfall.name_matches, _compare_directly(rows_not_in(holders, crowded, STAGE_KEY))]
     if not crowded.isEmpty():
         crowds = materialize(rows_in(holders, crowded, STAGE_KEY), "crowds")

@@ -4,10 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmweave.operators.skew import rows_not_in
-from firmweave.plans.inputs import Inputs
-from firmweave.schemas import CLIENT_ID
-from firmweave.sources.scratch import scratch_path
 from firmweave.streaming.clients import EnrichmentStream, PreparedClientStream
 from firmweave.streaming.matching import ExactMatchStream, NameScreeningStream, TwoSidedMatchStream
 from firmweave.streaming.registry import FreshnessStream, RegistryFeedStream
@@ -16,49 +12,34 @@ from firmweave.streaming.replay import replay
 
 def stream_prepare_clients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared clients, kept current from client versions that arrive late and repeated."""
-    inputs = Inputs(spark, data_dir)
-    job = PreparedClientStream(scratch_path(spark, "state"), inputs["client_identifiers"])
-    return replay(job, data_dir, "raw_clients")
+    return replay(PreparedClientStream, spark, data_dir)
 
 
 def stream_directory_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The enriched clients, kept current as directory pages are fetched."""
-    inputs = Inputs(spark, data_dir)
-    job = EnrichmentStream(scratch_path(spark, "state"), inputs.clients())
-    return replay(job, data_dir, "directory_pages")
+    return replay(EnrichmentStream, spark, data_dir)
 
 
 def stream_registry_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prepared registry, kept current as delivered lines land; bad ones are quarantined."""
-    inputs = Inputs(spark, data_dir)
-    job = RegistryFeedStream(scratch_path(spark, "state"), inputs["raw_registry"], inputs["cities"])
-    return replay(job, data_dir, "registry_feed")
+    return replay(RegistryFeedStream, spark, data_dir)
 
 
 def stream_registry_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the registry has delivered per month, counted as the rows arrive."""
-    job = FreshnessStream(scratch_path(spark, "state"), spark)
-    return replay(job, data_dir, "raw_registry")
+    return replay(FreshnessStream, spark, data_dir)
 
 
 def stream_exact_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links from each arriving client version to the registry, by ICE or else register number."""
-    inputs = Inputs(spark, data_dir)
-    state_dir = scratch_path(spark, "state")
-    job = ExactMatchStream(state_dir, inputs["client_identifiers"], inputs.registry())
-    return replay(job, data_dir, "raw_clients")
+    return replay(ExactMatchStream, spark, data_dir)
 
 
 def stream_two_sided_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links between client and registry updates with the same register number within 31 days."""
-    inputs = Inputs(spark, data_dir)
-    job = TwoSidedMatchStream(scratch_path(spark, "state"), inputs["cities"])
-    return replay(job, data_dir, "raw_clients", "raw_registry")
+    return replay(TwoSidedMatchStream, spark, data_dir)
 
 
 def stream_name_screening(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each delivered record, the still unmatched client with the nearest name."""
-    inputs = Inputs(spark, data_dir)
-    unmatched = rows_not_in(inputs.clients(), inputs["match_history"], [CLIENT_ID])
-    job = NameScreeningStream(scratch_path(spark, "state"), unmatched, inputs["stop_words"])
-    return replay(job, data_dir, "registry_feed")
+    return replay(NameScreeningStream, spark, data_dir)

@@ -70,6 +70,9 @@ PREPARED_REGISTRY = f"{ENTRY_ID} bigint, {_strings(*PREPARED_VALUES)}"
 ENRICHED_CLIENTS = f"{PREPARED_CLIENTS}, {_strings(*DIRECTORY_FIELDS)}"
 STAGED_MATCHES = f"{MATCH_HISTORY}, stage string"
 
+# Columns that a source system may deliver under another name, and their name here.
+SOURCE_COLUMN_NAMES = {"time": "record_time"}
+
 INPUT_TABLES = {
     "raw_clients": RAW_CLIENTS,
     "raw_registry": RAW_REGISTRY,

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from firmweave.schemas import INPUT_TABLES
+from firmweave.schemas import INPUT_TABLES, SOURCE_COLUMN_NAMES
 from firmweave.sources.files import Location, new_folder
 
 # RFC 4180 quoting, with nothing trimmed, so that any text survives a write and a read.
@@ -31,6 +32,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
+def read_stream(spark: SparkSession, folder: str, name: str, **options: int) -> DataFrame:
+    """The Parquet files that arrive in ``folder``, as a stream of one of the input tables."""
+    return spark.readStream.schema(INPUT_TABLES[name]).options(**options).parquet(folder)
+
+
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the Parquet table at ``path`` and return it as stored."""
     rows.write.mode("overwrite").parquet(path)
@@ -44,6 +50,17 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     )
 
 
+def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a source system's CSV export, whose header may have more columns and any order."""
+    declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+    header = spark.read.options(**_CSV_FORMAT).csv(path, multiLine=True).columns or list(declared)
+    known_as = [SOURCE_COLUMN_NAMES.get(column, column) for column in header]
+    if missing := [name for name in declared if name not in known_as]:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
+    columns = [f"`{c}` {declared.get(name, 'string')}" for c, name in zip(header, known_as)]
+    return read_csv(spark, path, ", ".join(columns)).toDF(*known_as).selectExpr(*declared)
+
+
 def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
     """Write the header-CSV folder at ``path``, replacing an old one.
 

@@ -16,7 +16,7 @@ from firmweave.operators.ranking import at_latest_time, top_per_key
 from firmweave.operators.skew import rows_in
 from firmweave.schemas import ENTRY_ID, PAIR, PAIR_IDS
 from firmweave.sources.scratch import materialize
-from firmweave.sources.upserts import UpsertTable
+from firmweave.stores.upserts import UpsertTable
 
 
 def _current_pairs(rows: DataFrame) -> DataFrame:

@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from typing import Any
+from collections.abc import Callable
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from firmweave.config import MatchConfig
 from firmweave.sources.scratch import scratch_scope
-from firmweave.sources.upserts import UpsertTable
+from firmweave.stores.upserts import UpsertTable
+
+# Gives an input table by its name, as ``spark.table`` does.
+StaticTables = Callable[[str], DataFrame]
 
 
 class StreamJob(ABC):
@@ -19,11 +24,24 @@ class StreamJob(ABC):
     the last one stopped. No job sets a watermark, since a row counts however late it arrives.
     """
 
-    table: UpsertTable
+    # The input tables that arrive as streams, in the order in which ``start`` takes them.
+    sources: ClassVar[tuple[str, ...]]
 
-    def __init__(self, spark: SparkSession, state_dir: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        state_dir: str,
+        static: StaticTables,
+        config: MatchConfig = MatchConfig(),
+    ) -> None:
         self.spark = spark
         self.state_dir = state_dir
+        self.config = config
+        self.table = self.set_up(static)
+
+    @abstractmethod
+    def set_up(self, static: StaticTables) -> UpsertTable:
+        """Prepare what every batch needs of the static inputs; return the table to keep current."""
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the plan, ahead of the batch function."""

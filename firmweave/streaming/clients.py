@@ -8,24 +8,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmweave.operators.enrichment import enriched, route_lookups, search_answers
-from firmweave.operators.preparation import client_ice, latest_clients
+from firmweave.operators.preparation import client_ice, latest_clients, prepare_clients
 from firmweave.operators.ranking import latest_rows, top_per_key
 from firmweave.operators.skew import Tiling
 from firmweave.schemas import CLIENT_ID, ENRICHED_CLIENTS, PREPARED_CLIENTS, PREPARED_VALUES, SEARCH
 from firmweave.sources.scratch import materialize
-from firmweave.sources.upserts import UpsertTable
-from firmweave.streaming.base import StreamJob
+from firmweave.stores.upserts import UpsertTable
+from firmweave.streaming.base import StaticTables, StreamJob
 
 
 class PreparedClientStream(StreamJob):
     """Keeps the prepared clients current from raw client versions that come late and repeated."""
 
-    def __init__(self, state_dir: str, identifiers: DataFrame) -> None:
-        super().__init__(identifiers.sparkSession, state_dir)
-        self._ices = materialize(client_ice(identifiers).select(CLIENT_ID, "ice"), "ices")
-        self.table = UpsertTable(
+    sources = ("raw_clients",)
+
+    def set_up(self, static: StaticTables) -> UpsertTable:
+        ices = client_ice(static("client_identifiers"))
+        self._ices = materialize(ices.select(CLIENT_ID, "ice"), "ices")
+        return UpsertTable(
             self.spark,
-            f"{state_dir}/clients",
+            f"{self.state_dir}/clients",
             f"{PREPARED_CLIENTS}, record_time timestamp",
             partial(latest_rows, key=CLIENT_ID, time="record_time"),
         )
@@ -41,13 +43,15 @@ class EnrichmentStream(StreamJob):
     enrichment entirely and a page without cards restores the prepared values.
     """
 
-    def __init__(self, state_dir: str, clients: DataFrame) -> None:
-        super().__init__(clients.sparkSession, state_dir)
+    sources = ("directory_pages",)
+
+    def set_up(self, static: StaticTables) -> UpsertTable:
+        clients = prepare_clients(static("raw_clients"), static("client_identifiers"))
         self._routed = materialize(route_lookups(clients), "routed")
         self._by_search = Tiling.for_lookup(self._routed, SEARCH)
-        self.table = UpsertTable(
+        table = UpsertTable(
             self.spark,
-            f"{state_dir}/enriched",
+            f"{self.state_dir}/enriched",
             f"{ENRICHED_CLIENTS}, card_rc_and_ct string, card_ice string, "
             "page_id bigint, fetched_at timestamp",
             partial(
@@ -56,7 +60,8 @@ class EnrichmentStream(StreamJob):
                 order=[F.desc_nulls_last("fetched_at"), F.desc("page_id")],
             ),
         )
-        self.table.initialize(lambda: self._routed.drop(*SEARCH))
+        table.initialize(lambda: self._routed.drop(*SEARCH))
+        return table
 
     def changes(self, batch: DataFrame, version: int) -> DataFrame:
         return self._by_search.join(self._routed, search_answers(batch, self._routed)).drop(*SEARCH)

@@ -8,20 +8,25 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmweave.config import MatchConfig
 from firmweave.functions.text import normalized_key
 from firmweave.operators.exact import KEY_STAGES, STAGE_KEY
 from firmweave.operators.feed import accepted_records, judge_lines
 from firmweave.operators.name_encoding import EncodedNames
 from firmweave.operators.names import NameCleaner
 from firmweave.operators.nearest import nearest
-from firmweave.operators.preparation import client_ice, standardize_clients, standardize_registry
+from firmweave.operators.preparation import (
+    client_ice,
+    prepare_clients,
+    prepare_registry,
+    standardize_clients,
+    standardize_registry,
+)
 from firmweave.operators.records import both_sides, stack_sides
-from firmweave.operators.skew import Tiling, pair_join, rows_in
+from firmweave.operators.skew import Tiling, pair_join, rows_in, rows_not_in
 from firmweave.schemas import CLIENT_ID, ENTRY_ID, FEED_LINE, NAME, PAIR, PAIR_IDS, RECORD
 from firmweave.sources.scratch import materialize
-from firmweave.sources.upserts import UpsertTable
-from firmweave.streaming.base import StreamJob
+from firmweave.stores.upserts import UpsertTable
+from firmweave.streaming.base import StaticTables, StreamJob
 
 
 def _seen_span(rows: DataFrame, *keys: str) -> DataFrame:
@@ -33,20 +38,22 @@ def _seen_span(rows: DataFrame, *keys: str) -> DataFrame:
 class ExactMatchStream(StreamJob):
     """Links every arriving client version to the registry by ICE, else by register number."""
 
-    def __init__(self, state_dir: str, identifiers: DataFrame, registry: DataFrame) -> None:
-        super().__init__(registry.sparkSession, state_dir)
+    sources = ("raw_clients",)
+
+    def set_up(self, static: StaticTables) -> UpsertTable:
+        registry = prepare_registry(static("raw_registry"), static("cities"))
         keys = [normalized_key(column).alias(stage) for stage, column in KEY_STAGES.items()]
         entry_keys = registry.unpivot(ENTRY_ID, keys, *STAGE_KEY).dropna().distinct()
         self._entry_keys = materialize(entry_keys, "entry-keys")
 
         # A client's ICE is the same in all its versions, so whether it hits is known in advance.
-        ices = client_ice(identifiers).select(
+        ices = client_ice(static("client_identifiers")).select(
             CLIENT_ID, F.lit("ice").alias("stage"), normalized_key("ice").alias("key_value")
         )
         self._ice_hits = materialize(rows_in(ices, self._entry_keys, STAGE_KEY), "ice-hits")
-        self.table = UpsertTable(
+        return UpsertTable(
             self.spark,
-            f"{state_dir}/links",
+            f"{self.state_dir}/links",
             f"{PAIR_IDS}, stage string, first_seen timestamp, last_seen timestamp",
             lambda links: _seen_span(links, *PAIR, "stage"),
         )
@@ -87,27 +94,27 @@ class TwoSidedMatchStream(StreamJob):
     can meet, and a hot number is cut into tiles like anywhere else.
     """
 
-    def __init__(
-        self, state_dir: str, cities: DataFrame, window: timedelta = timedelta(days=31)
-    ) -> None:
-        super().__init__(cities.sparkSession, state_dir)
-        self._cities = cities
-        self._window_micros = window // timedelta(microseconds=1)
+    sources = ("raw_clients", "raw_registry")
+    window = timedelta(days=31)
+
+    def set_up(self, static: StaticTables) -> UpsertTable:
+        self._cities = static("cities")
+        self._window_micros = self.window // timedelta(microseconds=1)
         self._updates = UpsertTable(
             self.spark,
-            f"{state_dir}/updates",
+            f"{self.state_dir}/updates",
             "side string, record_id bigint, key_value string, time bigint",
             _by_time,
         )
         self._meetings = UpsertTable(
             self.spark,
-            f"{state_dir}/meetings",
+            f"{self.state_dir}/meetings",
             f"{PAIR_IDS}, time bigint, entry_time bigint",
             _by_time,
         )
-        self.table = UpsertTable(
+        return UpsertTable(
             self.spark,
-            f"{state_dir}/links",
+            f"{self.state_dir}/links",
             f"{PAIR_IDS}, meetings bigint, linked_at timestamp",
             _link_totals,
         )
@@ -173,23 +180,19 @@ class TwoSidedMatchStream(StreamJob):
 
 
 class NameScreeningStream(StreamJob):
-    """Screens each delivered record against the clients' names and raises the nearest client."""
-
-    def __init__(
-        self,
-        state_dir: str,
-        clients: DataFrame,
-        stop_words: DataFrame,
-        config: MatchConfig = MatchConfig(),
-    ) -> None:
-        super().__init__(clients.sparkSession, state_dir)
-        self._config = replace(config, max_candidates=1)
-        self._cleaner = NameCleaner(stop_words, config.legacy_accents)
+    """Screens each delivered record against the unmatched clients and raises the nearest."""
+
+    sources = ("registry_feed",)
+
+    def set_up(self, static: StaticTables) -> UpsertTable:
+        self._cleaner = NameCleaner(static("stop_words"), self.config.legacy_accents)
+        prepared = prepare_clients(static("raw_clients"), static("client_identifiers"))
+        clients = rows_not_in(prepared, static("match_history"), [CLIENT_ID])
         self._clients = materialize(self._with_bigrams(clients, CLIENT_ID), "client-names")
         self._encoded = EncodedNames.of(self._clients.limit(0), self._clients)
-        self.table = UpsertTable(
+        return UpsertTable(
             self.spark,
-            f"{state_dir}/hits",
+            f"{self.state_dir}/hits",
             f"file_name string, line_no int, {ENTRY_ID} bigint, {CLIENT_ID} bigint, "
             "jaccard_dist double",
         )
@@ -199,7 +202,8 @@ class NameScreeningStream(StreamJob):
         unseen = records.join(self.table.read(version), FEED_LINE, "anti")
         lines = materialize(self._with_bigrams(unseen, *FEED_LINE, ENTRY_ID), "line-names")
         names = self._encoded.with_left(lines)
-        return nearest(lines, self._clients, self._config, names=names).drop("candidate_rank")
+        rules = replace(self.config, max_candidates=1)
+        return nearest(lines, self._clients, rules, names=names).drop("candidate_rank")
 
     def _with_bigrams(self, rows: DataFrame, *ids: str) -> DataFrame:
         return self._cleaner.add_cleaned(rows).where("cleaned IS NOT NULL").select(*ids, "cleaned")

@@ -2,31 +2,33 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmweave.functions.dates import utc_month
 from firmweave.functions.text import is_usable_key
-from firmweave.jobs.registry_feed import StoredRegistry
 from firmweave.operators.feed import accepted_records, judge_lines, rejected_lines
 from firmweave.schemas import FEED_LINE
 from firmweave.sources.scratch import materialize
-from firmweave.sources.upserts import UpsertTable
-from firmweave.streaming.base import StreamJob
+from firmweave.stores.registry import StoredRegistry
+from firmweave.stores.upserts import UpsertTable
+from firmweave.streaming.base import StaticTables, StreamJob
 
 
 class RegistryFeedStream(StreamJob):
     """Validates delivered lines, quarantines each bad one once and upserts the good ones."""
 
-    def __init__(self, state_dir: str, raw_registry: DataFrame, cities: DataFrame) -> None:
-        super().__init__(raw_registry.sparkSession, state_dir)
-        self._registry = StoredRegistry(f"{state_dir}/registry", raw_registry, cities)
-        self.table = self._registry.table
+    sources = ("registry_feed",)
+
+    def set_up(self, static: StaticTables) -> UpsertTable:
+        path = f"{self.state_dir}/registry"
+        self._registry = StoredRegistry(path, static("raw_registry"), static("cities"))
         self.quarantine = UpsertTable(
             self.spark,
-            f"{state_dir}/quarantine",
+            f"{self.state_dir}/quarantine",
             "file_name string, line_no int, line_text string, reason string",
         )
+        return self._registry.table
 
     def changes(self, batch: DataFrame, version: int) -> DataFrame:
         judged = materialize(judge_lines(batch), "judged")
@@ -47,11 +49,12 @@ class FreshnessStream(StreamJob):
     can therefore simply be added to the month's totals.
     """
 
-    def __init__(self, state_dir: str, spark: SparkSession) -> None:
-        super().__init__(spark, state_dir)
-        self.table = UpsertTable(
-            spark,
-            f"{state_dir}/months",
+    sources = ("raw_registry",)
+
+    def set_up(self, static: StaticTables) -> UpsertTable:
+        return UpsertTable(
+            self.spark,
+            f"{self.state_dir}/months",
             "month_start date, records bigint, entries bigint, usable_ice bigint, newest timestamp",
             _monthly_totals,
         )

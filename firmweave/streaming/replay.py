@@ -1,49 +1,51 @@
-"""Feed stored tables to a streaming job, to backfill it or to rehearse it."""
+"""Feed stored tables to a streaming job, to rehearse it on data whose result is known."""
 
 from __future__ import annotations
 
-import math
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from firmweave.schemas import INPUT_TABLES
 from firmweave.session import concurrently
 from firmweave.sources.files import Location
 from firmweave.sources.scratch import scratch_path
-from firmweave.sources.tables import read_table, table_path
+from firmweave.sources.tables import read_stream, read_table, table_path
 from firmweave.streaming.base import StreamJob
 
 
-def replay(job: StreamJob, data_dir: str, *tables: str, batches: int = 3) -> DataFrame:
-    """Stream all rows of the named input tables in several batches; return the job's result.
+def replay(
+    job_type: type[StreamJob],
+    spark: SparkSession,
+    data_dir: str,
+    batches: int = 3,
+) -> DataFrame:
+    """Run a new job on all rows of its source tables, in several batches; return its result.
 
     Tables of many files are read where they lie. Others are first cut into files, which are then
     delivered in instalments, the job being stopped after each and resumed for the next.
     """
-    spark = job.spark
-    frames = [read_table(spark, data_dir, table) for table in tables]
+    table = partial(read_table, spark, data_dir)
+    job = job_type(spark, scratch_path(spark, "state"), table)
+    frames = [table(name) for name in job.sources]
     file_counts = [len(rows.inputFiles()) for rows in frames]
 
-    def stream(table: str, folder: str, **options: int) -> DataFrame:
-        return spark.readStream.schema(INPUT_TABLES[table]).options(**options).parquet(folder)
-
     if min(file_counts) >= batches:
         streams = [
-            stream(table, table_path(data_dir, table), maxFilesPerTrigger=math.ceil(n / batches))
-            for table, n in zip(tables, file_counts)
+            read_stream(spark, table_path(data_dir, name), name, maxFilesPerTrigger=n // batches)
+            for name, n in zip(job.sources, file_counts)
         ]
         job.start(*streams).awaitTermination()
         return job.result()
 
     waiting = concurrently(spark, *(partial(_cut_into_files, rows, batches) for rows in frames))
-    inboxes = [scratch_path(spark, "inbox") for _ in tables]
+    inboxes = [scratch_path(spark, "inbox") for _ in frames]
     for instalment in range(batches):
         for files, inbox in zip(waiting, inboxes):
             Location(spark, inbox).make_folder()
             for file in files[instalment::batches]:
                 Location(spark, file).move_to(f"{inbox}/{file.rpartition('/')[2]}")
-        job.start(*map(stream, tables, inboxes)).awaitTermination()
+        streams = (read_stream(spark, inbox, name) for inbox, name in zip(inboxes, job.sources))
+        job.start(*streams).awaitTermination()
     return job.result()
 
 

@@ -17,7 +17,7 @@ TINY_LIMITS = {
     Limit.COMPARISONS_UNCHECKED: 100,
     Limit.NAMES_PER_TILE: 10,
     Limit.COMPARISONS_PER_ROW: 1,
-    Limit.PARTNERS_COMPARED: 3,
+    Limit.PAIRS_MEASURED: 10,
     Limit.BROADCAST_ROWS: 5,
     Limit.BROADCAST_POSTINGS: 0,
     Limit.BROADCAST_BYTES: 0,

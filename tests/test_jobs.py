@@ -17,6 +17,7 @@ from firmweave.jobs import (
     lake_matching,
     lake_preparation,
     registry_feed,
+    stream,
 )
 from firmweave.jobs.directory_fetch import FetchSettings
 from firmweave.jobs.launcher import Run, environment, from_section, read_section
@@ -99,7 +100,7 @@ def test_the_environment_is_the_variable_else_the_argument_else_production(monke
 def test_the_example_configuration_serves_every_job(name):
     section = read_section(str(Path(__file__).parents[1] / "conf" / "firmweave.example.ini"), name)
     kinds = (FileSettings, LakeSettings, FetchSettings, registry_feed.FeedSettings, MatchConfig)
-    for settings in kinds:
+    for settings in (*kinds, stream.StreamSettings):
         assert "$" not in repr(from_section(settings, section))
 
 
@@ -198,6 +199,21 @@ def test_lake_jobs_recover_from_a_stop_between_writes(spark, awkward_dir, tmp_pa
         assert_same_rows(spark.table(f"{output}.match_trace"), trace)
 
 
+def test_stale_prepared_tables_repeat_no_match(spark, tmp_path):
+    database = new_database(spark, str(tmp_path))
+    rows = [(1, "okapi", "", "", "5"), (2, "kivu", "", "", "6")]
+    for name, schema, content in (
+        ("prepared_clients", PREPARED_CLIENTS, rows),
+        ("prepared_registry", PREPARED_REGISTRY, rows),
+        ("match_history", MATCH_HISTORY, [(1, 1)]),
+        ("match_trace", MATCH_TRACE, []),
+    ):
+        frame(spark, schema, content).write.saveAsTable(f"{database}.{name}", "orc")
+    settings = LakeSettings(database, database, str(tmp_path / "work"))
+    lake_matching.run_job(Run(spark, DEFAULT_RUN_TIME), settings)
+    assert tuples(spark.table(f"{database}.match_history").select(PAIR)) == [(1, 1), (2, 2)]
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "empty_dir"])
 def test_lake_matching(request, spark, folder):
     data_dir = request.getfixturevalue(folder)
@@ -237,6 +253,14 @@ def test_merging_the_feed_again_changes_nothing(spark, awkward_dir, tmp_path):
     assert_same_rows(quarantine, database.query("rejected_feed_lines"))
 
 
+def test_a_stream_from_the_command_line(spark, awkward_dir, tmp_path):
+    Inputs(spark, awkward_dir)["raw_clients"].write.parquet(str(tmp_path / "raw_clients"))
+    folders = {"data_dir": awkward_dir, "inbox_dir": tmp_path, "state_dir": tmp_path}
+    stream.main(arguments(tmp_path, stream="prepare_clients", **folders))
+    stored = spark.read.parquet(str(tmp_path / "prepare_clients" / "clients" / "batch-00000001"))
+    assert_same_rows(stored, Database(awkward_dir).query("stream_prepare_clients"))
+
+
 def test_a_query_from_the_command_line(spark, awkward_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(query_command, "build_session", lambda name: spark)
     query_command.main(["guarded_exact_match", awkward_dir, str(tmp_path)])

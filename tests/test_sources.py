@@ -15,8 +15,8 @@ from firmweave.operators.ranking import latest_rows
 from firmweave.plans.inputs import new_database
 from firmweave.sources.catalog import append_once, applied_changes, replace_table, save_tables
 from firmweave.sources.scratch import materialize, scratch_scope, shared_folder
-from firmweave.sources.tables import read_csv, write_csv
-from firmweave.sources.upserts import UpsertTable
+from firmweave.sources.tables import read_csv, read_export, write_csv
+from firmweave.stores.upserts import UpsertTable
 from tests.support import assert_same_rows, frame, tuples, utc
 
 SCHEMA = "id bigint, text string, time timestamp"
@@ -127,3 +127,11 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_an_export_is_read_by_its_column_names(spark, tmp_path):
+    (tmp_path / "export.csv").write_text("branch name,time,id\nNorth,2024-03-10 02:30:00,7\n")
+    rows = read_export(spark, str(tmp_path), "id bigint, record_time timestamp")
+    assert tuples(rows) == [(7, utc(2024, 3, 10, 2, 30))]
+    with pytest.raises(ValueError, match="sigle, ice"):
+        read_export(spark, str(tmp_path), "id bigint, sigle string, ice string")

@@ -2,25 +2,20 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from firmweave.operators.skew import rows_not_in
-from firmweave.plans.inputs import Inputs
-from firmweave.schemas import CLIENT_ID, INPUT_TABLES
-from firmweave.sources.tables import table_path
-from firmweave.sources.upserts import UpsertTable
+from firmweave.plans.streams import stream_registry_freshness
+from firmweave.sources.tables import read_stream, read_table, table_path
+from firmweave.stores.upserts import UpsertTable
 from firmweave.streaming.matching import NameScreeningStream, TwoSidedMatchStream
 from firmweave.streaming.registry import FreshnessStream, RegistryFeedStream
 from tests.support import Database, assert_same_rows
 
 
-@pytest.fixture
-def inputs(spark, awkward_dir):
-    return Inputs(spark, awkward_dir)
-
-
 @pytest.fixture
 def run_with_a_crash(spark, awkward_dir, tmp_path, monkeypatch):
     """Deliver two overlapping parts of each table; the first batch dies after its first write."""
@@ -30,9 +25,9 @@ def run_with_a_crash(spark, awkward_dir, tmp_path, monkeypatch):
         upsert(*args)
         raise RuntimeError("crashed")
 
-    def run(new_job, *tables):
+    def run(job_type):
         def deliver(part):
-            for name in tables:
+            for name in job_type.sources:
                 rows = pq.read_table(table_path(awkward_dir, name))
                 third = rows.num_rows // 3
                 (tmp_path / name).mkdir(exist_ok=True)
@@ -40,11 +35,8 @@ def run_with_a_crash(spark, awkward_dir, tmp_path, monkeypatch):
                 pq.write_table(parts[part], tmp_path / name / f"{part}.parquet")
 
         def drain():
-            job = new_job(str(tmp_path / "state"))
-            streams = [
-                spark.readStream.schema(INPUT_TABLES[name]).parquet(str(tmp_path / name))
-                for name in tables
-            ]
+            job = job_type(spark, str(tmp_path / "state"), partial(read_table, spark, awkward_dir))
+            streams = [read_stream(spark, str(tmp_path / name), name) for name in job.sources]
             job.start(*streams).awaitTermination()
             return job
 
@@ -58,28 +50,30 @@ def run_with_a_crash(spark, awkward_dir, tmp_path, monkeypatch):
     return run
 
 
-def test_monthly_counts(spark, run_with_a_crash, awkward_dir):
-    job = run_with_a_crash(lambda state: FreshnessStream(state, spark), "raw_registry")
+def test_monthly_counts(run_with_a_crash, awkward_dir):
+    job = run_with_a_crash(FreshnessStream)
     assert_same_rows(job.result(), Database(awkward_dir).query("stream_registry_freshness"))
 
 
-def test_meeting_counts(inputs, run_with_a_crash, awkward_dir):
-    job = run_with_a_crash(
-        lambda state: TwoSidedMatchStream(state, inputs["cities"]), "raw_clients", "raw_registry"
-    )
+def test_meeting_counts(run_with_a_crash, awkward_dir):
+    job = run_with_a_crash(TwoSidedMatchStream)
     assert_same_rows(job.result(), Database(awkward_dir).query("stream_two_sided_match"))
 
 
-def test_registry_and_quarantine(inputs, run_with_a_crash, awkward_dir):
-    static = inputs["raw_registry"], inputs["cities"]
-    job = run_with_a_crash(lambda state: RegistryFeedStream(state, *static), "registry_feed")
+def test_registry_and_quarantine(run_with_a_crash, awkward_dir):
+    job = run_with_a_crash(RegistryFeedStream)
     database = Database(awkward_dir)
     assert_same_rows(job.result(), database.query("stream_registry_feed"))
     assert_same_rows(job.quarantine.read(), database.query("rejected_feed_lines"))
 
 
-def test_screening_hits(inputs, run_with_a_crash, awkward_dir):
-    unmatched = rows_not_in(inputs.clients(), inputs["match_history"], [CLIENT_ID])
-    static = unmatched, inputs["stop_words"]
-    job = run_with_a_crash(lambda state: NameScreeningStream(state, *static), "registry_feed")
+def test_screening_hits(run_with_a_crash, awkward_dir):
+    job = run_with_a_crash(NameScreeningStream)
     assert_same_rows(job.result(), Database(awkward_dir).query("stream_name_screening"))
+
+
+def test_a_table_of_many_files_is_streamed_in_place(spark, awkward_dir, tmp_path):
+    rows = read_table(spark, awkward_dir, "raw_registry")
+    rows.repartition(7).write.parquet(table_path(str(tmp_path), "raw_registry"))
+    expected = Database(awkward_dir).query("stream_registry_freshness")
+    assert_same_rows(stream_registry_freshness(spark, str(tmp_path)), expected)
