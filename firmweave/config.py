@@ -59,7 +59,9 @@ class Limit(Enum):
     COMPARISONS_PER_ROW = ("spark.firmweave.comparisonsPerRow", 1_500)
     # Names of each side that one tile of a block may hold.
     NAMES_PER_TILE = ("spark.firmweave.namesPerTile", 25_000)
-    # Pairs of names under one key that are measured directly; for more, the name search is used.
+    # Prepared rows up to which an id's names and fields are simply combined with each other.
+    ROWS_PER_ID = ("spark.firmweave.rowsPerId", 16)
+    # Pairs under one key whose names a single task may measure one by one.
     PAIRS_MEASURED = ("spark.firmweave.pairsMeasured", 200_000)
     # Rows of a list of fixed-width keys that may be broadcast.
     BROADCAST_ROWS = ("spark.firmweave.broadcastRows", 2_000_000)

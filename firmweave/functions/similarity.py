@@ -10,11 +10,15 @@ from firmweave.functions.text import bigrams
 SCORE_DECIMALS = 9
 
 
+def jaccard_distance(left: Column | str, right: Column | str) -> Column:
+    """Jaccard distance between two arrays without repeats; null if either is null."""
+    in_both = F.array_size(F.array_intersect(left, right))
+    return 1.0 - F.try_divide(in_both, F.array_size(left) + F.array_size(right) - in_both)
+
+
 def bigram_distance(left: Column | str, right: Column | str) -> Column:
     """Jaccard distance between the bigram sets of two cleaned names; null if either is null."""
-    a, b = bigrams(left), bigrams(right)
-    in_both, in_either = F.array_intersect(a, b), F.array_union(a, b)
-    return 1.0 - F.try_divide(F.array_size(in_both), F.array_size(in_either))
+    return jaccard_distance(bigrams(left), bigrams(right))
 
 
 def edit_similarity(left: Column | str, right: Column | str) -> Column:

@@ -14,9 +14,9 @@ from firmweave.operators.name_encoding import EncodedNames
 from firmweave.operators.name_search import NameSearch
 from firmweave.operators.names import bigram_frequencies
 from firmweave.operators.ranking import in_sequence
-from firmweave.operators.records import both_sides
+from firmweave.operators.records import both_sides, wide_ids
 from firmweave.operators.scoring import with_name_distance
-from firmweave.operators.skew import detail_join, pair_join
+from firmweave.operators.skew import detail_join, pair_join, rows_in, rows_not_in
 from firmweave.operators.summaries import counts_for_each
 from firmweave.schemas import CLIENT_ID, ENTRY_ID, PAIR, RECORD
 from firmweave.sources.scratch import materialize
@@ -52,27 +52,46 @@ def name_candidates(named: DataFrame, config: MatchConfig) -> DataFrame:
     return pairs
 
 
-def blocked_candidates(named: DataFrame, config: MatchConfig) -> DataFrame:
-    """The candidates whose ids share a first letter or an acronym; no others are compared."""
-    keys = (
-        named.selectExpr(
-            *RECORD,
-            "stack(2, 'initial', left(cleaned, 1), 'sigle', sigle) AS (blocked_by, shared_value)",
-        )
-        .where("shared_value != ''")
-        .distinct()
+def split_off_wide_ids(named: DataFrame, config: MatchConfig) -> tuple[DataFrame, DataFrame | None]:
+    """The records of the ordinary ids, and the candidates that involve a wide id, if any is wide.
+
+    Some searches combine each name of an id with each of its other values. That would square the
+    rows of a wide id, whose candidates are therefore found by its names alone.
+    """
+    wide = wide_ids(named)
+    if wide.isEmpty():
+        return named, None
+    wide = materialize(wide, "wide-ids")
+    ordinary = materialize(rows_not_in(named, wide, RECORD), "ordinary")
+    wide_clients, wide_entries = usable_names(materialize(rows_in(named, wide, RECORD), "wide"))
+    (ordinary_clients, _), (_, all_entries) = usable_names(ordinary), usable_names(named)
+    found = similar_rows(wide_clients, all_entries, config).unionByName(
+        similar_rows(ordinary_clients, wide_entries, config)
     )
-    names = named.where("cleaned IS NOT NULL").select(*RECORD, "cleaned")
-    blocked = materialize(detail_join(names, keys, RECORD), "blocked")
-    within = ["blocked_by", "shared_value"]
-    return (
-        similar_rows(*usable_names(blocked, *within), config, within)
-        .groupBy(PAIR)
-        .agg(
-            _least_distance(),
-            F.expr("bool_or(blocked_by = 'initial') AS same_initial"),
-            F.expr("bool_or(blocked_by = 'sigle') AS same_sigle"),
-        )
+    return ordinary, materialize(found.groupBy(PAIR).agg(_least_distance()), "wide-pairs")
+
+
+def _blocking_keys(named: DataFrame) -> DataFrame:
+    both = "stack(2, 'initial', left(cleaned, 1), 'sigle', sigle) AS (blocked_by, shared_value)"
+    return named.selectExpr(*RECORD, both).where("shared_value != ''").distinct()
+
+
+def blocked_candidates(named: DataFrame, config: MatchConfig) -> DataFrame:
+    """The candidates whose ids share a first letter or an acronym, searched within those blocks."""
+    block = ["blocked_by", "shared_value"]
+    ordinary, wide_pairs = split_off_wide_ids(named, config)
+    names = ordinary.where("cleaned IS NOT NULL").select(*RECORD, "cleaned")
+    blocked = materialize(names.join(_blocking_keys(ordinary), RECORD), "blocked")
+    found = similar_rows(*usable_names(blocked, *block), config, block)
+    if wide_pairs is not None:
+        client_keys, entry_keys = both_sides(materialize(_blocking_keys(named), "keys"), *block)
+        with_keys = pair_join(wide_pairs, client_keys, [CLIENT_ID])
+        sharing = with_keys.join(entry_keys, [ENTRY_ID, *block], "semi")
+        found = found.select(sharing.columns).union(sharing)
+    return found.groupBy(PAIR).agg(
+        _least_distance(),
+        F.expr("bool_or(blocked_by = 'initial') AS same_initial"),
+        F.expr("bool_or(blocked_by = 'sigle') AS same_sigle"),
     )
 
 

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmweave.config import MatchConfig
-from firmweave.functions.similarity import bigram_distance
 from firmweave.functions.text import normalized_key, standardized
 from firmweave.operators.candidates import usable_names
 from firmweave.operators.exact import KEY_STAGES
 from firmweave.operators.nearest import nearest
 from firmweave.operators.records import one_side
-from firmweave.operators.scoring import row_pairs
+from firmweave.operators.scoring import name_distance, row_pairs
 from firmweave.operators.selection import best_matches, best_per_client
 from firmweave.operators.skew import lookup_join, rows_not_in
 from firmweave.operators.waterfall import NAME_STAGE, Waterfall
@@ -117,7 +116,7 @@ def recheck_history(history: DataFrame, named: DataFrame, config: MatchConfig) -
         F.bool_or(normalized_key(f"{c}_client") == normalized_key(f"{c}_registry")).alias(stage)
         for stage, c in KEY_STAGES.items()
     ]
-    distance = F.min(bigram_distance("cleaned_client", "cleaned_registry")).alias("jaccard_dist")
+    distance = F.min(name_distance()).alias("jaccard_dist")
     evidence = row_pairs(pairs, named).groupBy(PAIR).agg(distance, *shared_keys)
     verdicts = evidence.selectExpr(
         *PAIR,

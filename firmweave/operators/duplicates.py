@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from firmweave.config import MatchConfig
 from firmweave.functions.similarity import SCORE_DECIMALS
-from firmweave.operators.candidates import similar_rows
-from firmweave.operators.scoring import fields_of, name_field_combinations, with_scores
-from firmweave.schemas import CLIENT, CLIENT_ID, REGISTRY
+from firmweave.operators.candidates import similar_rows, split_off_wide_ids
+from firmweave.operators.records import one_side, stack_sides
+from firmweave.operators.scoring import fields_of, name_field_combinations, row_pairs, with_scores
+from firmweave.schemas import CLIENT_ID, COPIED_FIELDS, ENTRY_ID, PAIR, SIDE_IDS
 from firmweave.sources.scratch import materialize
 
 MIN_DUPLICATE_SCORE = 0.5
@@ -18,14 +19,21 @@ MIN_DUPLICATE_SCORE = 0.5
 def duplicate_clients(
     named_clients: DataFrame, config: MatchConfig, min_score: float = MIN_DUPLICATE_SCORE
 ) -> DataFrame:
-    """Pairs of client ids with similar names whose weighted score reaches ``min_score``."""
-    rows = materialize(name_field_combinations(named_clients, [CLIENT_ID]), "combinations")
-    first = rows.selectExpr(f"{CLIENT_ID} AS client_a", "cleaned", *fields_of(CLIENT))
-    second = rows.selectExpr(f"{CLIENT_ID} AS client_b", "cleaned", *fields_of(REGISTRY))
+    """Pairs of client ids with similar names whose weighted score reaches ``min_score``.
+
+    The clients take the registry's part as well, so the rules are those of ordinary matching.
+    """
+    named = stack_sides(named_clients, named_clients.withColumnRenamed(CLIENT_ID, ENTRY_ID))
+    ordinary, wide_pairs = split_off_wide_ids(named, config)
+    combinations = materialize(name_field_combinations(ordinary), "combinations")
+    sides = (one_side(combinations, side, "cleaned", *fields_of(side)) for side in SIDE_IDS)
+    compared = similar_rows(*sides, config).select(*PAIR, "jaccard_dist", *COPIED_FIELDS)
+    if wide_pairs is not None:
+        compared = compared.union(row_pairs(wide_pairs, named).select(compared.columns))
     return (
-        with_scores(similar_rows(first, second, config).where("client_a < client_b"), config)
+        with_scores(compared.where(f"{CLIENT_ID} < {ENTRY_ID}"), config)
         # The same as comparing the rounded score, but rounding every pair would be slow.
         .where(F.col("score") >= min_score - 0.5 * 10**-SCORE_DECIMALS)
-        .groupBy("client_a", "client_b")
+        .groupBy(F.col(CLIENT_ID).alias("client_a"), F.col(ENTRY_ID).alias("client_b"))
         .agg(F.min("jaccard_dist").alias("jaccard_dist"), F.max("score").alias("score"))
     )

@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmweave.schemas import CLIENT, NAME, REGISTRY, SIDE_IDS
+from firmweave.config import Limit
+from firmweave.schemas import CLIENT, NAME, RECORD, REGISTRY, SIDE_IDS
 
 
 def stack_sides(clients: DataFrame, registry: DataFrame) -> DataFrame:
@@ -42,3 +43,9 @@ def copied_values(side: str) -> list[str]:
 def count_per_side(suffix: str) -> list[Column]:
     """Aggregates that count the rows of each side, as ``client_<suffix>`` and the like."""
     return [F.expr(f"count_if(side = '{side}') AS {side}_{suffix}") for side in SIDE_IDS]
+
+
+def wide_ids(records: DataFrame) -> DataFrame:
+    """The ids with unusually many rows, such as a shared account that ties at its latest time."""
+    limit = Limit.ROWS_PER_ID.of(records.sparkSession)
+    return records.groupBy(RECORD).count().where(f"count > {limit}").drop("count")

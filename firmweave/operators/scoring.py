@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firmweave.config import MatchConfig
-from firmweave.functions.similarity import bigram_distance, comparable, edit_similarity
-from firmweave.operators.records import copied_values, one_side
-from firmweave.operators.skew import detail_join
-from firmweave.schemas import COPIED_FIELDS, COPIED_NAMES, PAIR, SIDE_IDS
+from firmweave.config import Limit, MatchConfig
+from firmweave.functions.similarity import comparable, edit_similarity, jaccard_distance
+from firmweave.functions.text import bigrams
+from firmweave.operators.records import copied_values, one_side, wide_ids
+from firmweave.operators.skew import Tiling, pair_join
+from firmweave.schemas import COPIED_FIELDS, COPIED_NAMES, PAIR, RECORD, SIDE_IDS
 
 # The fields that support a similar name, by their short name and their prepared column.
 SUPPORTING_FIELDS = {"rc": "rc_and_ct", "sigle": "sigle", "ice": "ice"}
@@ -20,21 +21,30 @@ SCORES = ["score_name", *(f"score_{field}" for field in SUPPORTING_FIELDS), "sco
 
 def row_pairs(pairs: DataFrame, named: DataFrame) -> DataFrame:
     """Each pair of ids once for every combination of its prepared rows; most have just one."""
+    has_wide_ids = not wide_ids(named).isEmpty()
+    sets = {side: bigrams(f"cleaned_{side}").alias(f"bigrams_{side}") for side in SIDE_IDS}
+    joined = pairs
     for side, id_column in SIDE_IDS.items():
         rows = one_side(named, side, *copied_values(side), f"cleaned AS cleaned_{side}")
-        pairs = detail_join(pairs, rows, [id_column])
-    return pairs
+        if has_wide_ids:
+            # Rows multiply here, so bigrams are taken ahead of the join rather than per pair.
+            rows = rows.select("*", sets[side])
+            joined = pair_join(joined, rows, [id_column], Limit.PAIRS_MEASURED)
+        else:
+            joined = Tiling.for_lookup(pairs, [id_column]).join(joined, rows)
+    return joined if has_wide_ids else joined.select("*", *sets.values())
 
 
-def name_field_combinations(named: DataFrame, id_columns: list[str]) -> DataFrame:
+def name_field_combinations(named: DataFrame) -> DataFrame:
     """Each usable name of an id with the supporting fields of each of its rows.
 
     Name and fields are scored independently, so joining these on similar names brings together
     all that a pair is scored on, and most pairs can be dropped or counted before any shuffle.
+    The result is quadratic in an id's rows, so ``named`` should hold no wide ids.
     """
-    names = named.where("cleaned IS NOT NULL").select(*id_columns, "cleaned")
-    fields = named.select(*id_columns, *SUPPORTING_FIELDS.values())
-    return detail_join(names, fields, id_columns).distinct()
+    names = named.where("cleaned IS NOT NULL").select(*RECORD, "cleaned")
+    fields = named.select(*RECORD, *SUPPORTING_FIELDS.values())
+    return names.join(fields, RECORD).distinct()
 
 
 def fields_of(side: str) -> list[str]:
@@ -42,8 +52,9 @@ def fields_of(side: str) -> list[str]:
     return [f"{column} AS {column}_{side}" for column in SUPPORTING_FIELDS.values()]
 
 
-def _name_distance() -> Column:
-    return bigram_distance("cleaned_client", "cleaned_registry")
+def name_distance() -> Column:
+    """The distance between the two names of a row from :func:`row_pairs`."""
+    return jaccard_distance("bigrams_client", "bigrams_registry")
 
 
 def field_similarities() -> dict[str, Column]:
@@ -59,14 +70,14 @@ def with_name_distance(pairs: DataFrame, named: DataFrame) -> DataFrame:
 
     Pairs with an id that has no prepared row are dropped.
     """
-    distance = F.min(_name_distance()).alias("jaccard_dist")
+    distance = F.min(name_distance()).alias("jaccard_dist")
     return row_pairs(pairs, named).groupBy(pairs.columns).agg(distance)
 
 
 def with_similarities(pairs: DataFrame, named: DataFrame, **extra: Column) -> DataFrame:
     """Add the four similarities and any ``extra`` ones, each the greatest over the ids' rows."""
     similarities = {
-        "sim_name": F.coalesce(1.0 - _name_distance(), F.lit(0.0)),
+        "sim_name": F.coalesce(1.0 - name_distance(), F.lit(0.0)),
         **field_similarities(),
         **extra,
     }
@@ -94,7 +105,7 @@ def score_candidates(candidates: DataFrame, named: DataFrame, config: MatchConfi
     """One scored row per candidate: its nearest names, and the fields of its best-scoring rows."""
     pair = [*PAIR, "jaccard_dist"]
     best_fields = F.struct((-comparable("score")).alias("rank"), *COPIED_FIELDS, *SCORES)
-    distance = F.coalesce(_name_distance(), F.lit(float("inf")))
+    distance = F.coalesce(name_distance(), F.lit(float("inf")))
     nearest_names = F.struct(distance.alias("rank"), *COPIED_NAMES)
     return (
         with_scores(row_pairs(candidates.select(pair), named), config)

@@ -79,9 +79,10 @@ class Tiling:
         return cls.from_slices(keys, needs)
 
     @classmethod
-    def for_pairs(cls, left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Tiling:
-        """Tiles for an inner join in which either side may repeat a key."""
-        limit = Limit.ROWS_PER_TASK.of(left.sparkSession)
+    def for_pairs(
+        cls, left: DataFrame, right: DataFrame, keys: Sequence[str], limit: int
+    ) -> Tiling:
+        """Tiles of at most ``limit`` pairs, for an inner join in which both sides repeat keys."""
 
         def slices(own: str, other: str) -> Column:
             """Square tiles, except that a side with few partners can be cut more coarsely."""
@@ -170,9 +171,11 @@ def _key_list(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.select(*keys) if is_small(rows) else rows.select(*keys).distinct()
 
 
-def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+def pair_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], per_tile: Limit = Limit.ROWS_PER_TASK
+) -> DataFrame:
     """Inner many-to-many join. Keys are always counted, since small inputs can give vast output."""
-    return Tiling.for_pairs(left, right, keys).join(left, right)
+    return Tiling.for_pairs(left, right, keys, per_tile.of(left.sparkSession)).join(left, right)
 
 
 def detail_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

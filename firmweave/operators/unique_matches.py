@@ -15,7 +15,7 @@ from firmweave.operators.exact import STAGE_KEY
 from firmweave.operators.nearest import nearest
 from firmweave.operators.records import both_sides, count_per_side
 from firmweave.operators.selection import one_to_one
-from firmweave.operators.skew import detail_join, lookup_join, pair_join, rows_in, rows_not_in
+from firmweave.operators.skew import lookup_join, pair_join, rows_in, rows_not_in
 from firmweave.operators.waterfall import Waterfall
 from firmweave.schemas import CLIENT_ID, ENTRY_ID, PAIR, RECORD
 from firmweave.sources.scratch import materialize
@@ -36,7 +36,7 @@ def unique_matches(waterfall: Waterfall) -> DataFrame:
         "shared-keys",
     )
     names = matched.select(*RECORD, "cleaned").distinct()
-    holders = materialize(detail_join(rows_in(keys, shared, STAGE_KEY), names, RECORD), "holders")
+    holders = materialize(pair_join(rows_in(keys, shared, STAGE_KEY), names, RECORD), "holders")
 
     limit = Limit.PAIRS_MEASURED.of(shared.sparkSession)
     crowded = shared.where(
@@ -55,7 +55,8 @@ def unique_matches(waterfall: Waterfall) -> DataFrame:
 def _compare_directly(holders: DataFrame) -> DataFrame:
     """Measure each name against the few on the other side of its key."""
     clients, entries = both_sides(holders, *STAGE_KEY, "cleaned")
-    pairs = pair_join(clients, entries.withColumnRenamed("cleaned", "entry_name"), STAGE_KEY)
+    entries = entries.withColumnRenamed("cleaned", "entry_name")
+    pairs = pair_join(clients, entries, STAGE_KEY, Limit.PAIRS_MEASURED)
     return pairs.withColumn("jaccard_dist", bigram_distance("cleaned", "entry_name"))
 
 

@@ -131,7 +131,10 @@ def test_matching_with_learned_weights(spark, data_dir, database, reviewed):
     assert both.probability_x.tolist() == pytest.approx(both.probability_y.tolist(), abs=1e-3)
 
 
-def test_pattern_counts_give_the_fit_over_all_pairs(spark, data_dir, database):
+@pytest.mark.parametrize("folder", ["data_dir", "awkward_dir"])
+def test_pattern_counts_give_the_fit_over_all_pairs(request, spark, folder):
+    data_dir = request.getfixturevalue(folder)
+    database = Database(data_dir)
     agrees = similarities_of(database, "name_candidates")[SIMILARITIES].to_numpy() > 0.65
     share, m, u = 0.5, 0.9, 0.1
     for _ in range(50):
