@@ -54,7 +54,7 @@ class Limit(Enum):
     # Rows that one key may bring to, or produce in, a single task.
     ROWS_PER_TASK = ("spark.firmweave.rowsPerTask", 1_000_000)
     # Name comparisons up to which a block is taken as it is, without trying to narrow it.
-    COMPARISONS_UNCHECKED = ("spark.firmweave.comparisonsUnchecked", 16_000_000)
+    COMPARISONS_UNCHECKED = ("spark.firmweave.comparisonsUnchecked", 8_000_000)
     # Name comparisons that take as long as shuffling one more row.
     COMPARISONS_PER_ROW = ("spark.firmweave.comparisonsPerRow", 1_500)
     # Names of each side that one tile of a block may hold.

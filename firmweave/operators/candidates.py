@@ -46,10 +46,24 @@ def _least_distance() -> Column:
 def name_candidates(named: DataFrame, config: MatchConfig) -> DataFrame:
     """Every client and entry with similar names, and the least distance between their names."""
     pairs = similar_rows(*usable_names(named), config).groupBy(PAIR).agg(_least_distance())
-    if config.approximate:
-        # Of an id's several names, the search may have found one and missed a nearer one.
-        return with_name_distance(materialize(pairs.select(PAIR), "found"), named)
-    return pairs
+    return remeasured(materialize(pairs, "found"), named) if config.approximate else pairs
+
+
+def remeasured(pairs: DataFrame, named: DataFrame) -> DataFrame:
+    """The pairs of an approximate search with their true ``jaccard_dist``.
+
+    Of an id's several names, the search may have found one and missed a nearer one. The pairs of
+    all other ids are right as they are.
+    """
+    differ = F.expr("min(xxhash64(cleaned)) < max(xxhash64(cleaned)) AS names_differ")
+    several = materialize(named.groupBy(RECORD).agg(differ).where("names_differ"), "several-names")
+    clients, entries = both_sides(several)
+    of_other_clients = rows_not_in(pairs, clients, [CLIENT_ID])
+    certain = rows_not_in(of_other_clients, entries, [ENTRY_ID])
+    doubtful = rows_in(pairs, clients, [CLIENT_ID]).union(
+        rows_in(of_other_clients, entries, [ENTRY_ID])
+    )
+    return certain.unionByName(with_name_distance(doubtful.drop("jaccard_dist"), named))
 
 
 def split_off_wide_ids(named: DataFrame, config: MatchConfig) -> tuple[DataFrame, DataFrame | None]:

@@ -1,4 +1,4 @@
-"""Graph searches whose number of passes does not grow with the length of a chain."""
+"""Connected components and nearest seeds in graphs that may have hubs and long chains."""
 
 from __future__ import annotations
 
@@ -21,10 +21,10 @@ _HOPS_BY_JOINS = 4
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every end of the edges (``a``, ``b``) a ``component``: one of its component's nodes.
 
-    This is randomised contraction (Bögeholz, Brand and Todor 2020).
-    In each pass a node merges into whichever of itself and its neighbours has the least hash.
-    The hash orders nodes as if at random, so even a long chain shrinks by a constant factor per
-    pass, and a hub's neighbours are only ever aggregated, never gathered.
+    This is randomised contraction (Bögeholz, Brand and Todor 2020). In each pass a node merges
+    into whichever of itself and its neighbours has the least hash. The hash orders nodes as if at
+    random, so even a long chain shrinks by a constant factor per pass, and a hub's neighbours are
+    only ever aggregated, never gathered.
     """
     edges = materialize(edges.select("a", "b"), "edges")
     merges: list[DataFrame] = []

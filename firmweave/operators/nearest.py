@@ -12,7 +12,7 @@ from firmweave.config import Limit, MatchConfig
 from firmweave.operators.name_encoding import EncodedNames
 from firmweave.operators.name_search import NameSearch
 from firmweave.operators.ranking import top_per_key
-from firmweave.operators.skew import Tiling, lookup_join
+from firmweave.operators.skew import Tiling, lookup_join, rows_in
 from firmweave.sources.scratch import materialize
 
 _TIGHTEST_DISTANCE = 0.05
@@ -39,20 +39,26 @@ def nearest(
     count = config.max_candidates
     names = names or EncodedNames.of(seekers, targets, within)
     few_targets = names.right_counts.total() <= Limit.ROWS_PER_TASK.of(targets.sparkSession)
-
-    # The holders of one name tie with each other, so only those with the smallest ids can rank.
     holders = targets.withColumnRenamed("cleaned", "right_name")
-    holders = holders.repartition(*right_name) if few_targets else holders
-    first_holders = top_per_key(holders.distinct(), right_name, target_id, count)
+
+    def first_holders(rows: DataFrame) -> DataFrame:
+        """The holders of one name tie with each other, so only the smallest ids can rank."""
+        return top_per_key(rows.distinct(), right_name, target_id, count)
 
     def ranked(pairs: DataFrame, per: list[str]) -> DataFrame:
         least = pairs.groupBy(*per, *target_id).agg(F.expr("min(jaccard_dist) AS jaccard_dist"))
         return top_per_key(least, per, ["jaccard_dist", *target_id], count, "candidate_rank")
 
     def ranked_per_name(search: NameSearch, served: DataFrame | None = None) -> DataFrame:
-        pairs = search.pairs(served).join(first_holders, right_name)
-        # One shuffle serves both ranking steps if no name can have too many targets for a task.
-        return ranked(pairs.repartition(*left_name) if few_targets else pairs, left_name)
+        if few_targets:
+            # No name can overload a task, so one shuffle serves each pair of keyed steps.
+            first = first_holders(holders.repartition(*right_name))
+            found = search.pairs(served).join(first, right_name).repartition(*left_name)
+        else:
+            pairs = materialize(search.pairs(served), "name-pairs")
+            first = first_holders(rows_in(holders, pairs, right_name))
+            found = lookup_join(pairs, first, right_name, "inner")
+        return ranked(found, left_name)
 
     def nearest_per_name(distance: float) -> DataFrame:
         search = NameSearch(names, replace(config, max_distance=distance))

@@ -3,7 +3,7 @@
 Adaptive execution splits a skewed join only by its input bytes, and only when neither side is
 an aggregate on the join key. Shared accounts and filler keys defeat both conditions, so heavy
 keys are counted here and cut into tiles: each side is dealt into slices, and every left slice
-meets every right slice in a task of its own. No row is lost or doubled.
+meets every right slice under a join key of its own. No row is lost or doubled.
 """
 
 from __future__ import annotations

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from firmweave.config import MatchConfig
 from firmweave.functions.dates import instant
-from firmweave.operators.candidates import usable_names
+from firmweave.operators.candidates import remeasured, usable_names
 from firmweave.operators.exact import STAGE_KEY, assign_stages, key_matches
 from firmweave.operators.names import NameCleaner
 from firmweave.operators.nearest import nearest
 from firmweave.operators.records import both_sides, one_side, stack_sides
-from firmweave.operators.scoring import score_candidates, with_name_distance
+from firmweave.operators.scoring import score_candidates
 from firmweave.operators.selection import best_matches
 from firmweave.operators.summaries import union_summary
 from firmweave.schemas import CLIENT, CLIENT_ID, ENTRY_ID, MATCH_COLUMNS, PREPARED_VALUES
@@ -79,9 +79,7 @@ class Waterfall:
         found = materialize(nearest(*usable_names(self.remainder), self.config), "candidates")
         if not self.config.approximate:
             return found
-        # Of an id's several names, the search may have found one and missed a nearer one.
-        measured = with_name_distance(found.drop("jaccard_dist"), self.remainder)
-        return materialize(measured.select(found.columns), "measured")
+        return materialize(remeasured(found, self.remainder), "measured")
 
     @property
     def scored(self) -> DataFrame:

@@ -31,7 +31,8 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
 def new_database(spark: SparkSession, folder: str) -> str:
     """Create a database of a fresh name whose tables lie under ``folder``."""
     name = f"firmweave_{uuid.uuid4().hex}"
-    spark.sql(f"CREATE DATABASE {name} LOCATION {{folder}}", folder=f"{folder}/{name}")
+    location = Location(spark, f"{folder}/{name}").absolute()
+    spark.sql(f"CREATE DATABASE {name} LOCATION {{location}}", location=location)
     return name
 
 

@@ -22,7 +22,7 @@ from firmweave.operators.preparation import (
     standardize_registry,
 )
 from firmweave.operators.records import both_sides, stack_sides
-from firmweave.operators.skew import Tiling, pair_join, rows_in, rows_not_in
+from firmweave.operators.skew import Tiling, is_small, pair_join, rows_in, rows_not_in
 from firmweave.schemas import CLIENT_ID, ENTRY_ID, FEED_LINE, NAME, PAIR, PAIR_IDS, RECORD
 from firmweave.sources.scratch import materialize
 from firmweave.stores.upserts import UpsertTable
@@ -73,7 +73,8 @@ class ExactMatchStream(StreamJob):
             "coalesce(key_value, rc_key) AS key_value",
         )
         probes = materialize(_seen_span(keyed, CLIENT_ID, *STAGE_KEY).dropna(), "probes")
-        return pair_join(probes, self._entry_keys, STAGE_KEY).drop("key_value")
+        probed = rows_in(self._entry_keys, probes, STAGE_KEY)
+        return pair_join(probes, probed, STAGE_KEY).drop("key_value")
 
 
 def _by_time(rows: DataFrame) -> DataFrame:
@@ -136,6 +137,8 @@ class TwoSidedMatchStream(StreamJob):
         arrived = materialize(updates.dropna().distinct(), "arrived")
         within_reach = self._within_reach_of(arrived)
         old = self._updates.read(version).where(within_reach)
+        if old.inputFiles() and not is_small(old):
+            old = materialize(rows_in(old, arrived, ["key_value"]), "earlier-updates")
         new = self._updates.upsert(arrived.join(old, arrived.columns, "anti"), version)
 
         met = self._meet(old, new)

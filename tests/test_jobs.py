@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import os
 from dataclasses import replace
 from pathlib import Path
 
@@ -221,6 +222,11 @@ def test_lake_matching(request, spark, folder):
     assert_same_rows(jobs.lake_matching_job(spark, data_dir), matches)
 
 
+def test_tables_land_under_a_relative_output_folder(spark, tmp_path):
+    database = new_database(spark, os.path.relpath(tmp_path))
+    assert (tmp_path / database).is_dir()
+
+
 def test_successive_runs_equal_undisturbed_ones(spark, data_dir):
     database = Database(data_dir)
     tables = database.select("FROM match_history"), database.select("FROM match_trace")

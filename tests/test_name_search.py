@@ -10,10 +10,12 @@ import numpy as np
 import pytest
 
 from firmweave.config import Limit, MatchConfig
+from firmweave.operators.candidates import remeasured
 from firmweave.operators.name_encoding import EncodedNames
 from firmweave.operators.name_search import NameSearch
 from firmweave.operators.nearest import nearest
 from firmweave.plans import names as queries
+from firmweave.schemas import PAIR_IDS, PREPARED_VALUES, SIDE_IDS
 from tests.brute_force import distance
 from tests.support import Database, assert_same_rows, frame, tuples
 
@@ -106,6 +108,16 @@ def test_approximate_candidates_and_their_recall_report(spark, data_dir):
     assert_same_rows(queries.candidate_recall_report(spark, data_dir), report)
 
 
+def test_a_missed_nearer_name_of_either_id_is_measured_afterwards(spark):
+    names = {1: ["abcde"], 2: ["abcdx", "abcde"]}
+    rows = [(side, id_, name) for side in SIDE_IDS for id_ in names for name in names[id_]]
+    values = ", ".join(f"{column} string" for column in PREPARED_VALUES)
+    named = frame(spark, f"side string, record_id bigint, cleaned string, {values}", rows)
+    found = [(1, 1, 0.0), (1, 2, 0.4), (2, 1, 0.4), (2, 2, 0.4)]
+    pairs = frame(spark, f"{PAIR_IDS}, jaccard_dist double", found)
+    assert_same_rows(remeasured(pairs, named), [(*pair[:2], 0.0) for pair in found])
+
+
 def test_signatures_agree_as_often_as_names_are_similar(spark, data_dir, tmp_path):
     database = Database(data_dir)
     rows = tuples(queries.name_signature_index(spark, data_dir, str(tmp_path)))
