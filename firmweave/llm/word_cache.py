@@ -20,6 +20,8 @@ from firmweave.llm import arrays
 BATCH_BYTES = 6 << 20
 
 ANY_BYTE = bytes(range(256))
+# UTF-8 never uses this byte, so it can stand for those of a space outside ASCII.
+_WIDE_SPACE = b"\xff"
 
 _MAX_WORDS = 1_500_000
 _MAX_BYTES = 24 << 20
@@ -37,7 +39,7 @@ class Cuts:
         self._by_byte_pair = np.zeros((256, 256), bool)
         for after, before in rules:
             self._by_byte_pair[np.ix_(list(before), list(after))] = True
-        self._by_byte_pair[:, [ord(space) for space in spaces if space.isascii()]] = False
+        self._by_byte_pair[:, list(spaces.encode("ascii", "ignore") + _WIDE_SPACE)] = False
         self._wide_spaces = [space.encode() for space in spaces if not space.isascii()]
 
     def words(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -46,7 +48,7 @@ class Cuts:
         plain = b"\0" + data + b"\0"
         for space in self._wide_spaces:
             if space[:1] in plain:
-                plain = plain.replace(space, b" ".rjust(len(space), b"\0"))
+                plain = plain.replace(space, _WIDE_SPACE * len(space))
         is_cut = self._by_byte_pair.ravel()[np.ndarray(len(data) + 1, "<u2", plain, strides=1)]
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
