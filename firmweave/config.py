@@ -18,9 +18,12 @@ class MatchConfig:
         field_threshold: A supporting field counts only if its similarity is strictly above this.
         name_weight, rc_weight, sigle_weight, ice_weight: Shares of the total score.
         approximate: Search names through MinHash buckets, which may miss candidates.
-        recall: Chance that the approximate search finds a pair lying right at ``max_distance``.
+        hash_tables, band_width: The approximate search compares two names if they agree in all
+            ``band_width`` MinHash slots of one table. Names of similarity ``s`` do so with the
+            chance ``1 - (1 - s ** band_width) ** hash_tables``. Wider bands give smaller buckets.
         seed: Seed of the MinHash functions.
         legacy_accents: Fold accents with the shifted table, to reproduce earlier runs.
+        exclude_test_accounts: Match no client row that lacks a name or has a test account's.
     """
 
     max_distance: float = 0.5
@@ -31,9 +34,11 @@ class MatchConfig:
     sigle_weight: float = 0.05
     ice_weight: float = 0.3
     approximate: bool = False
-    recall: float = 0.95
+    hash_tables: int = 16
+    band_width: int = 3
     seed: int = 42
     legacy_accents: bool = False
+    exclude_test_accounts: bool = False
 
     def __post_init__(self) -> None:
         if not 0 < self.max_distance <= 1:
@@ -42,8 +47,8 @@ class MatchConfig:
             raise ValueError("the approximate search needs a max_distance below 1")
         if self.max_candidates < 1:
             raise ValueError("max_candidates must be at least 1")
-        if not 0 < self.recall < 1:
-            raise ValueError("recall must lie strictly between 0 and 1")
+        if min(self.hash_tables, self.band_width) < 1 or self.seed < 0:
+            raise ValueError("hash_tables and band_width must be positive, and seed not negative")
         if min(self.name_weight, self.rc_weight, self.sigle_weight, self.ice_weight) < 0:
             raise ValueError("weights must not be negative")
 
@@ -67,9 +72,10 @@ class Limit(Enum):
     BROADCAST_ROWS = ("spark.firmweave.broadcastRows", 2_000_000)
     # Postings of the left names, at most one per bigram, that may be broadcast.
     BROADCAST_POSTINGS = ("spark.firmweave.broadcastPostings", 250_000)
-    # File size of a lookup table that may be broadcast.
+    # Rows and file size of a lookup table with values of any width that may be broadcast.
+    LOOKUP_ROWS = ("spark.firmweave.lookupRows", 100_000)
     BROADCAST_BYTES = ("spark.firmweave.broadcastBytes", 4 << 20)
-    # File size below which a table cannot overload a task, so its keys are not counted.
+    # File size below which a scan has too few tasks, so that costly work is spread by a shuffle.
     SMALL_INPUT_BYTES = ("spark.firmweave.smallInputBytes", 32 << 20)
     # Stop words that may be written into an expression instead of being joined.
     INLINE_WORDS = ("spark.firmweave.inlineWords", 1_000)

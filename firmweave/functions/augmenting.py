@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain, groupby, islice
 from operator import itemgetter
 
@@ -11,8 +11,8 @@ import pyarrow as pa
 
 _OUTPUT_BATCH_ROWS = 10_000
 
-# Client id, entry id, score and name distance.
-Pair = tuple[int, int, float, float]
+# Client id, entry id, score, and whatever else is carried along.
+Pair = tuple[int, int, float, *tuple[object, ...]]
 
 
 def best_assignment(pairs: Iterable[Pair]) -> list[Pair]:
@@ -41,7 +41,7 @@ def best_assignment(pairs: Iterable[Pair]) -> list[Pair]:
                 break
             entry = pair[1]
             reached[entry] = (cost, pair, left)
-            client, _, held_score, _ = holder[entry]
+            client, _, held_score, *_ = holder[entry]
             loss, left = cost + held_score - price.get(entry, 0), (entry,)
 
         for entry, (entry_cost, _, _) in reached.items():
@@ -54,15 +54,16 @@ def best_assignment(pairs: Iterable[Pair]) -> list[Pair]:
     return list(holder.values())
 
 
-def assign_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Solve each run of rows with an equal first column; the other four make a :data:`Pair`."""
+def assign_components(
+    solve: Callable[[Iterable[Pair]], list[Pair]], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Solve each run of rows with an equal first column; the others make a :data:`Pair`."""
     first = next(batches, None)
     if first is None:
         return
     rows = chain.from_iterable(zip(*b.to_pydict().values()) for b in chain([first], batches))
     chosen = chain.from_iterable(
-        best_assignment(row[1:] for row in component)
-        for _, component in groupby(rows, itemgetter(0))
+        solve(row[1:] for row in component) for _, component in groupby(rows, itemgetter(0))
     )
     while pairs := list(islice(chosen, _OUTPUT_BATCH_ROWS)):
         yield pa.record_batch(list(map(list, zip(*pairs))), schema=first.schema.remove(0))

@@ -1,55 +1,43 @@
-"""MinHash signatures of bigram sets, and their grouping into bands (Broder 1997)."""
+"""MinHash signatures of names' bigram sets, and their grouping into hash tables (Broder 1997)."""
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-HASH_FAMILY = "min over bigrams of xxhash64(seed, slot, bigram)"
-
-
-def signature(bigram_set: Column | str, slot: Column, seed: int) -> Column:
-    """The least hash of a set. Two sets agree in a slot as often as their Jaccard similarity."""
-    return F.array_min(F.transform(bigram_set, lambda gram: F.xxhash64(F.lit(seed), slot, gram)))
-
+from firmweave.functions.text import ALL_BIGRAMS
 
-@dataclass(frozen=True)
-class Banding:
-    """Two names share a bucket if all ``width`` slots of one of the ``bands`` agree."""
+HASH_FAMILY = "least place of a bigram in the order of 1,296 draws from PCG64([seed, slot])"
 
-    bands: int
-    width: int
-    seed: int
 
-    @classmethod
-    def sized_for(cls, names: int, max_distance: float, recall: float, seed: int) -> Banding:
-        """Enough bands to find a pair at ``max_distance`` with probability ``recall``.
+def signature(cleaned: Column | str, slots: int, seed: int) -> Column:
+    """The first ``slots`` MinHash values of a cleaned name of two or more characters.
 
-        One more slot per band makes chance collisions about ten times rarer, so bands widen as
-        the number of names grows tenfold and buckets keep their size.
-        """
-        width = min(max(round(math.log10(names + 1)) - 4, 2), 5)
-        band_agrees = (1 - max_distance) ** width
-        return cls(math.ceil(math.log1p(-recall) / math.log1p(-band_agrees)), width, seed)
+    Two names agree in a slot as often as their Jaccard similarity says. A value depends only on
+    the name, the slot and the seed, so a longer signature begins with the shorter one. Dozens of
+    slots per name are too slow as Spark lambdas, so this looks them up in numpy.
+    """
+    spellings = np.frombuffer("".join(ALL_BIGRAMS).encode(), "<u2")
+    draws = [np.random.PCG64([seed, slot]).random_raw(len(spellings)) for slot in range(slots)]
+    places = np.argsort(np.argsort(draws)).astype(np.int16)
 
-    def buckets(self, members: Column | str, universe: int) -> Column:
-        """The buckets, one per band, of a non-empty set of integers below ``universe``.
+    def sign(names: pa.Array) -> pa.Array:
+        code_of = np.zeros(1 << 16, np.intp)
+        code_of[spellings] = np.arange(len(spellings))
+        text, lengths = "".join(names.to_pylist()).encode(), pc.binary_length(names).to_numpy()
+        byte_pairs = np.ndarray(len(text), "<u2", text + b" ", strides=1)
+        codes = code_of[np.delete(byte_pairs, np.cumsum(lengths) - 1)]
+        starts = np.cumsum(lengths - 1) - (lengths - 1)
+        least = np.column_stack([np.minimum.reduceat(order[codes], starts) for order in places])
+        return pa.ListArray.from_arrays(np.arange(len(names) + 1) * slots, least.ravel())
 
-        Dozens of slots per set are too slow as Spark lambdas, so this looks hashes up in numpy.
-        """
-        shape, seed = (self.bands, universe, self.width), self.seed
+    return F.arrow_udf(sign, "array<smallint>")(cleaned)
 
-        def bucket_batch(sets: pa.Array) -> pa.Array:
-            hashes = np.random.PCG64(seed).random_raw(shape)
-            starts = sets.offsets.to_numpy()[:-1] - sets.offsets[0].as_py()
-            flat = sets.flatten().to_numpy()
-            bands = [np.minimum.reduceat(band[flat], starts).sum(axis=1) for band in hashes]
-            values = np.column_stack(bands).ravel().view(np.int64)
-            return pa.ListArray.from_arrays(np.arange(0, len(values) + 1, len(bands)), values)
 
-        return F.arrow_udf(bucket_batch, "array<bigint>")(members)
+def bucket(signatures: str, table: str, band_width: int) -> str:
+    """SQL for a signature's bucket in the numbered ``table``, which has ``band_width`` slots."""
+    slots = (f"{signatures}[{table} * {band_width} + {slot}]" for slot in range(band_width))
+    return f"xxhash64({', '.join(slots)})"

@@ -6,28 +6,45 @@ from collections import defaultdict
 
 import pyarrow as pa
 
+# Begins the label of a set that is the union of other labelled sets.
+UNION_MARK = "+"
+
+SPREAD = "node string, label string, hops int, part string"
+
 
 def spread_labels(seeds: pa.Table, edges: pa.Table) -> pa.Table:
-    """Carry each seed's label along the edges (``node``, ``neighbour``) to the nodes nearest it.
+    """Carry the seeds' labels along the edges (``node``, ``neighbour``) to the nodes nearest them.
 
-    ``seeds`` has the columns ``node``, ``label`` and ``hops``, the last being equal in all rows.
-    The result has the same columns, for the nodes that are reached and are no seeds.
+    ``seeds`` has one row per ``node`` with its ``label`` and ``hops``, the last being equal in all.
+    The result has a row with those columns for each other node that is reached. Where several
+    labels arrive at once, their set gets a new one, and a row without a node lists each ``part``.
     """
-    neighbours, frontier = defaultdict(list), defaultdict(set)
+    neighbours = defaultdict(list)
     for node, neighbour in zip(edges["node"].to_pylist(), edges["neighbour"].to_pylist()):
         neighbours[node].append(neighbour)
-    for node, label in zip(seeds["node"].to_pylist(), seeds["label"].to_pylist()):
-        frontier[node].add(label)
+    frontier = dict(zip(seeds["node"].to_pylist(), seeds["label"].to_pylist()))
+    set_of = {label: frozenset([label]) for label in frontier.values()}
+    label_of = {parts: label for label, parts in set_of.items()}
 
     hops = seeds["hops"][0].as_py() if frontier else 0
     visited, rows = set(frontier), []
     while frontier:
-        ahead = defaultdict(set)
-        for node, labels in frontier.items():
+        arriving = defaultdict(set)
+        for node, label in frontier.items():
             for neighbour in neighbours[node]:
                 if neighbour not in visited:
-                    ahead[neighbour] |= labels
-        hops, frontier = hops + 1, ahead
-        visited.update(ahead)
-        rows += [{"node": n, "label": label, "hops": hops} for n in ahead for label in ahead[n]]
-    return pa.Table.from_pylist(rows, seeds.select(["node", "label", "hops"]).schema)
+                    arriving[neighbour].add(label)
+        hops, frontier = hops + 1, {}
+        for node, labels in sorted(arriving.items()):
+            label = min(labels)
+            if len(labels) > 1:
+                parts = frozenset().union(*map(set_of.get, labels))
+                label = label_of.setdefault(parts, UNION_MARK + node)
+                if label not in set_of:
+                    set_of[label] = parts
+                    rows += [{"label": label, "part": part} for part in parts]
+            frontier[node] = label
+            rows.append({"node": node, "label": label, "hops": hops})
+        visited.update(frontier)
+    columns = {"node": pa.string(), "label": pa.string(), "hops": pa.int32(), "part": pa.string()}
+    return pa.Table.from_pylist(rows, pa.schema(columns))

@@ -1,63 +1,141 @@
-"""Crawl job: send the directory searches that are missing or outdated, and store the pages."""
+"""Crawl job: send the directory searches that are due, store the pages and enrich the clients."""
 
 from __future__ import annotations
 
+import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from firmweave import schemas
+from firmweave.functions.dates import instant
 from firmweave.jobs.launcher import Run, launch
-from firmweave.operators.enrichment import fetch_queue
+from firmweave.operators.cards import USABLE_PAGE
+from firmweave.operators.enrichment import enriched, fetch_queue, with_answers
 from firmweave.operators.preparation import prepare_clients
-from firmweave.sources.directory import DirectoryClient, fetch_pages
+from firmweave.operators.skew import lookup_join
+from firmweave.schemas import SEARCH
+from firmweave.sources.directory import DirectoryClient, Fetcher
 from firmweave.sources.files import Location
-from firmweave.sources.tables import read_export
+from firmweave.sources.scratch import PassTables, materialize
+from firmweave.sources.tables import read_export, write_table
+
+log = logging.getLogger(__name__)
+
+SEARCHES_PER_COMMIT = 20_000
 
 
 @dataclass(frozen=True)
 class FetchSettings:
-    """The clients to look up, the page table to extend, and how hard to press the directory."""
+    """The clients to look up, the tables to write, and how hard to press the directory.
+
+    Attributes:
+        enriched_clients: Parquet table to replace after the crawl. Left empty, none is written.
+        searches_per_commit: About how many requests a stop can cost.
+    """
 
     clients_csv: str
     identifiers_csv: str
     directory_pages: str
     directory_url: str
+    enriched_clients: str = ""
     page_max_age_days: int = 90
     fetch_timeout_seconds: float = 10.0
     fetch_tasks: int = 8
     fetch_threads: int = 4
+    searches_per_commit: int = SEARCHES_PER_COMMIT
+
+
+class Crawl:
+    """One run's additions to the page table at ``path``. A restart takes up where it stopped.
+
+    The run's first start notes the greatest page id beside the table. Its own pages are those with
+    a greater id and its run time, so it can tell which searches it has already stored.
+    """
+
+    def __init__(self, run: Run, path: str) -> None:
+        self._run = run
+        self._path = path
+        Location(run.spark, path).make_folder()
+        # Spark skips folders whose name starts with an underscore.
+        note = Location(run.spark, f"{path}/_crawls/{run.name}")
+        if not (note.exists() and note.read_text()):
+            note.write_text(str(_greatest_id(self.pages())))
+        self._last_old_id = int(note.read_text())
 
+    def pages(self) -> DataFrame:
+        """The page table as it stands."""
+        return self._run.spark.read.schema(schemas.DIRECTORY_PAGES).parquet(self._path)
 
-def refresh_pages(
-    clients: DataFrame, pages_path: str, directory: DirectoryClient, fresh_since: datetime
-) -> DataFrame:
-    """Append and return a page for each lookup without a usable one since ``fresh_since``."""
-    spark = clients.sparkSession
-    Location(spark, pages_path).make_folder()
-    stored = spark.read.schema(schemas.DIRECTORY_PAGES).parquet(pages_path)
-    last_page_id = stored.selectExpr("max(page_id)").first()[0] or 0
-    fetched = fetch_pages(fetch_queue(clients, stored, fresh_since), directory, last_page_id + 1)
-    fetched.write.parquet(pages_path, mode="append")
-    return fetched
+    def new_pages(self) -> DataFrame:
+        """The pages that this run has stored, in any of its starts."""
+        is_own = F.col("fetched_at") == instant(self._run.time)
+        return self.pages().where(is_own & (F.col("page_id") > self._last_old_id))
+
+    def send_due(
+        self,
+        clients: DataFrame,
+        fetch: Fetcher,
+        fresh_since: datetime,
+        searches_per_commit: int = SEARCHES_PER_COMMIT,
+    ) -> None:
+        """Append a page, failed or not, per lookup with no usable one since ``fresh_since``."""
+        queue = fetch_queue(clients, self.pages(), fresh_since)
+        due = materialize(queue.select(SEARCH).join(self.new_pages(), SEARCH, "anti"), "due")
+        chunks = math.ceil(due.count() / searches_per_commit)
+        due = due.withColumn("chunk", F.pmod(F.xxhash64(*SEARCH), F.lit(chunks)))
+        if chunks > 1:
+            # Sorted, so that a chunk reads only its own part of the table.
+            due = materialize(due.orderBy("chunk"), "chunks")
+
+        last_id, tables = _greatest_id(self.pages()), PassTables()
+        for chunk in range(chunks):
+            pages = fetch(due.where(F.col("chunk") == chunk).select(SEARCH)).select(
+                (F.monotonically_increasing_id() + last_id + 1).alias("page_id"),
+                *SEARCH,
+                instant(self._run.time).alias("fetched_at"),
+                *["http_status", "html"],
+            )
+            pages = tables.store(pages, "pages")
+            pages.write.parquet(self._path, mode="append")
+            last_id = max(last_id, _greatest_id(pages))
+            log.info("stored the pages of chunk %d of %d", chunk + 1, chunks)
+
+    def enriched_clients(self, clients: DataFrame) -> DataFrame:
+        """The clients enriched from the whole table, each with its search's ``fetch_outcome``."""
+        outcome = f"if({USABLE_PAGE}, 'fetched', 'failed') AS outcome"
+        outcomes = self.new_pages().selectExpr(*SEARCH, outcome)
+        answered = materialize(with_answers(clients, self.pages()), "answered")
+        unsent = "if(search_type IS NULL, 'no_lookup', 'not_due')"
+        return enriched(
+            lookup_join(answered, outcomes, SEARCH), f"coalesce(outcome, {unsent}) AS fetch_outcome"
+        )
+
+
+def _greatest_id(pages: DataFrame) -> int:
+    return pages.selectExpr("max(page_id)").first()[0] or 0
 
 
 def run_job(run: Run, settings: FetchSettings) -> None:
     """Look up the clients whose directory page is missing, failed or outdated."""
-    clients = prepare_clients(
-        read_export(run.spark, settings.clients_csv, schemas.RAW_CLIENTS),
-        read_export(run.spark, settings.identifiers_csv, schemas.CLIENT_IDENTIFIERS),
-    )
+    raw_clients = read_export(run.spark, settings.clients_csv, schemas.RAW_CLIENTS)
+    identifiers = read_export(run.spark, settings.identifiers_csv, schemas.CLIENT_IDENTIFIERS)
+    clients = materialize(prepare_clients(materialize(raw_clients, "raw"), identifiers), "clients")
     directory = DirectoryClient(
         settings.directory_url,
         settings.fetch_timeout_seconds,
         settings.fetch_tasks,
         settings.fetch_threads,
     )
+    crawl = Crawl(run, settings.directory_pages)
     fresh_since = run.time - timedelta(days=settings.page_max_age_days)
-    refresh_pages(clients, settings.directory_pages, directory, fresh_since)
+    crawl.send_due(clients, directory.fetch, fresh_since, settings.searches_per_commit)
+    if settings.enriched_clients:
+        write_table(crawl.enriched_clients(clients), settings.enriched_clients)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -10,7 +10,6 @@ from firmweave.jobs.launcher import Run, launch
 from firmweave.jobs.settings import FileSettings
 from firmweave.operators.names import english_stop_words
 from firmweave.operators.waterfall import Waterfall
-from firmweave.sources.scratch import materialize
 from firmweave.sources.tables import write_csv
 
 
@@ -21,12 +20,11 @@ def run_job(run: Run, settings: FileSettings) -> None:
     else:
         stop_words = english_stop_words(run.spark)
     waterfall = Waterfall(*read_prepared(run.spark, settings), stop_words, run.time, run.config)
-    # The matches are complete before the folder is touched, so a failed run leaves the last ones.
-    write_csv(materialize(waterfall.matches, "matches"), settings.matches_csv, settings.single_file)
+    write_csv(waterfall.matches, settings.matches_csv, settings.single_file)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    launch("file-matching", FileSettings, run_job, argv)
+    launch("file-matching", FileSettings, run_job, argv, may_miss_names=True)
 
 
 if __name__ == "__main__":

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,37 +14,40 @@ from firmweave.operators.enrichment import enrich_clients
 from firmweave.operators.preparation import prepare_clients, prepare_registry
 from firmweave.session import concurrently
 from firmweave.sources.scratch import materialize
-from firmweave.sources.tables import read_csv, read_export, write_csv
+from firmweave.sources.tables import read_committed_csv, read_export, write_csv_folders
 
 
 def run_job(run: Run, settings: FileSettings) -> None:
     """Standardise both sides, keep their latest rows, enrich the clients and write two folders."""
     spark = run.spark
 
+    def parsed(path: str, schema: str) -> DataFrame:
+        """An export as a scratch table, so that later steps do not parse it again."""
+        return materialize(read_export(spark, path, schema, settings.csv_line_breaks), "export")
+
     def clients() -> DataFrame:
-        raw_clients = read_export(spark, settings.clients_csv, schemas.RAW_CLIENTS)
-        identifiers = read_export(spark, settings.identifiers_csv, schemas.CLIENT_IDENTIFIERS)
+        raw_clients, identifiers = concurrently(
+            spark,
+            partial(parsed, settings.clients_csv, schemas.RAW_CLIENTS),
+            partial(parsed, settings.identifiers_csv, schemas.CLIENT_IDENTIFIERS),
+        )
         pages = spark.read.schema(schemas.DIRECTORY_PAGES).parquet(settings.directory_pages)
-        prepared = prepare_clients(raw_clients, identifiers)
-        return materialize(enrich_clients(prepared, pages), "clients")
+        return enrich_clients(prepare_clients(raw_clients, identifiers), pages)
 
     def registry() -> DataFrame:
-        raw_registry = read_export(spark, settings.registry_csv, schemas.RAW_REGISTRY)
-        cities = read_export(spark, settings.cities_csv, schemas.CITIES)
-        return materialize(prepare_registry(raw_registry, cities), "registry")
+        raw_registry = parsed(settings.registry_csv, schemas.RAW_REGISTRY)
+        return prepare_registry(raw_registry, parsed(settings.cities_csv, schemas.CITIES))
 
-    # Both sides are complete before either folder is touched, so bad input leaves both as they are.
-    finished = concurrently(spark, clients, registry)
     paths = settings.prepared_clients_csv, settings.prepared_registry_csv
-    for rows, path in zip(finished, paths):
-        write_csv(rows, path, settings.single_file)
+    sides = concurrently(spark, clients, registry)
+    write_csv_folders(dict(zip(paths, sides)), settings.single_file)
 
 
 def read_prepared(spark: SparkSession, settings: FileSettings) -> tuple[DataFrame, DataFrame]:
-    """The enriched clients and the prepared registry, as this job wrote them."""
+    """The enriched clients and the prepared registry, provided this job wrote them to the end."""
     return (
-        read_csv(spark, settings.prepared_clients_csv, schemas.ENRICHED_CLIENTS),
-        read_csv(spark, settings.prepared_registry_csv, schemas.PREPARED_REGISTRY),
+        read_committed_csv(spark, settings.prepared_clients_csv, schemas.ENRICHED_CLIENTS),
+        read_committed_csv(spark, settings.prepared_registry_csv, schemas.PREPARED_REGISTRY),
     )
 
 

@@ -22,9 +22,13 @@ from firmweave.operators.names import english_stop_words
 from firmweave.operators.validation import require_columns, warn_of_null_ids
 from firmweave.operators.waterfall import Waterfall
 from firmweave.schemas import PAIR_IDS, STAGED_MATCHES
-from firmweave.sources.catalog import append_once, applied_changes, replace_table
+from firmweave.sources.catalog import (
+    append_once,
+    applied_changes,
+    read_saved_together,
+    replace_table,
+)
 from firmweave.sources.files import Location
-from firmweave.sources.scratch import materialize
 from firmweave.sources.tables import write_table
 
 log = logging.getLogger(__name__)
@@ -57,8 +61,8 @@ def journaled_results(run: Run, settings: LakeSettings) -> Results:
 
 
 def _validated_waterfall(run: Run, settings: LakeSettings) -> Waterfall:
-    clients = run.spark.table(settings.output(settings.prepared_clients_table))
-    registry = run.spark.table(settings.output(settings.prepared_registry_table))
+    prepared = settings.prepared_clients_table, settings.prepared_registry_table
+    clients, registry = read_saved_together(run.spark, [settings.output(t) for t in prepared])
     require_columns(clients, registry)
     warn_of_null_ids(clients, registry)
     # Prepared tables left over from an earlier run must not lead to its matches a second time.
@@ -80,12 +84,9 @@ def update_trace(run: Run, trace_table: str, attempts: DataFrame, matches: DataF
     """Count a run's attempts into the trace table, once. An empty result leaves the old table."""
     if run.name in applied_changes(run.spark, trace_table):
         return
-    trace = run.spark.table(trace_table)
-    merged = materialize(merge_trace(trace, attempts, matches, run.time), "trace")
-    if merged.isEmpty():
+    merged = merge_trace(run.spark.table(trace_table), attempts, matches, run.time)
+    if not replace_table(trace_table, merged, run.name):
         log.info("nothing is left to trace, so %s stays as it is", trace_table)
-    else:
-        replace_table(trace_table, merged, run.name)
 
 
 def run_job(run: Run, settings: LakeSettings) -> None:

@@ -7,7 +7,7 @@ import logging
 import os
 from collections.abc import Callable, Sequence
 from configparser import ConfigParser, ExtendedInterpolation, SectionProxy
-from dataclasses import MISSING, dataclass, fields
+from dataclasses import MISSING, dataclass, fields, replace
 from datetime import datetime, timezone
 from typing import TypeVar, get_type_hints
 
@@ -71,8 +71,12 @@ def launch(
     settings_type: type[Settings],
     job: Callable[[Run, Settings], object],
     argv: Sequence[str] | None = None,
+    may_miss_names: bool = False,
 ) -> None:
-    """Run ``job`` as the command line asks. Any error is logged and fails the process."""
+    """Run ``job`` as the command line asks. Any error is logged and fails the process.
+
+    The setting ``approximate`` reaches only a job that ``may_miss_names``.
+    """
     parser = argparse.ArgumentParser(prog=job_name, description=job.__doc__)
     parser.add_argument("environment", nargs="?", help="section to use unless ENV is set")
     parser.add_argument("--config", default=DEFAULT_CONFIG_FILE, help="INI file with the settings")
@@ -87,6 +91,7 @@ def launch(
     chosen = environment(arguments.environment)
     section = read_section(arguments.config, chosen)
     settings, config = from_section(settings_type, section), from_section(MatchConfig, section)
+    config = replace(config, approximate=config.approximate and may_miss_names)
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(message)s")
 
     borrowed = SparkSession.getActiveSession()

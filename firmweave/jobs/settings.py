@@ -13,6 +13,8 @@ class FileSettings:
         directory_pages: Parquet table of fetched pages.
         stop_words: Parquet table of stop words. Left empty, Spark's English list is used.
         single_file: Write one data file per output folder.
+        csv_line_breaks: Values of the raw exports may hold line breaks. Only if they cannot is a
+            large file read by several tasks.
     """
 
     clients_csv: str
@@ -25,6 +27,7 @@ class FileSettings:
     matches_csv: str
     stop_words: str = ""
     single_file: bool = False
+    csv_line_breaks: bool = True
 
 
 @dataclass(frozen=True)

@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import SparkSession
 
-from firmweave.llm.arrays import binary_array, run_offsets, text_bytes
+from firmweave.llm.arrays import binary_array, offsets_of, ranges, run_offsets, text_bytes
 
 
 def part_count(spark: SparkSession, total: int, per_part: int) -> int:
@@ -20,15 +20,13 @@ def part_count(spark: SparkSession, total: int, per_part: int) -> int:
     return max(math.ceil(total / per_part), spark.sparkContext.defaultParallelism)
 
 
-def parcel_column(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
-    """One parcel per row of a ragged array."""
-    return binary_array(np.ascontiguousarray(values).view(np.uint8), offsets * values.itemsize)
-
-
 def pack(buckets: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
     """One row per ``bucket`` with its share of each column. ``buckets`` must be sorted."""
     offsets = run_offsets(buckets)
-    parcels = {name: parcel_column(values, offsets) for name, values in columns.items()}
+    parcels = {
+        name: binary_array(values.tobytes(), offsets * values.itemsize)
+        for name, values in columns.items()
+    }
     return pa.record_batch({"bucket": buckets[offsets[:-1]].astype(np.int64), **parcels})
 
 
@@ -36,3 +34,22 @@ def unpack(parcels: pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarra
     """A column of parcels as a ragged array."""
     data, offsets = text_bytes(parcels.combine_chunks())
     return np.frombuffer(data, dtype), offsets // np.dtype(dtype).itemsize
+
+
+def pack_flags(flags: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The answers to parcels with the given offsets, at one bit per number."""
+    places, byte_offsets = _bit_places(offsets)
+    bits = np.zeros(8 * byte_offsets[-1], bool)
+    bits[places] = flags
+    return binary_array(np.packbits(bits), byte_offsets)
+
+
+def unpack_flags(answers: pa.ChunkedArray, buckets: np.ndarray) -> np.ndarray:
+    """The flag of each number that was packed for ``buckets``, from answers in bucket order."""
+    bits = np.unpackbits(unpack(answers, np.uint8)[0]).view(bool)
+    return bits[_bit_places(run_offsets(buckets))[0]]
+
+
+def _bit_places(offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    byte_offsets = offsets_of((np.diff(offsets) + 7) // 8)
+    return ranges(8 * byte_offsets[:-1], np.diff(offsets)), byte_offsets

@@ -6,7 +6,7 @@ window of 20 words the levels are 5, 10 and 20. Where no candidate survives a le
 is sent. Doubling beyond the window is not needed, since longer repeats cover no further words.
 
 Documents are shuffled once, into blocks. At each level a block sends the fingerprints of its
-candidates to the buckets that own them and hears back which repeat. It sends no fingerprint more
+candidates to the buckets that own them and gets one bit back for each. It sends no fingerprint more
 than twice, so a passage that fills a third of the corpus burdens its bucket no more than that.
 """
 
@@ -24,12 +24,13 @@ from pyspark.sql.types import StructType
 
 from firmweave.llm import arrays
 from firmweave.llm.frames import text_size
-from firmweave.llm.parcels import pack, parcel_column, part_count, unpack
+from firmweave.llm.parcels import pack, pack_flags, part_count, unpack, unpack_flags
 from firmweave.llm.words import Words, shifted, window_hashes
 from firmweave.operators.skew import task_count
 
-_QUESTIONS = "bucket long, prints binary, block long"
-_CLAIMS = "bucket long, head binary, tail binary, doc_ids binary, places binary, block long"
+_QUESTIONS = "bucket long, prints binary, block long, memo binary"
+_CLAIMS = "bucket long, prints binary, hashes binary, doc_ids binary, block long, memo binary"
+_ANSWERS = "bucket long, block long, memo binary, flags binary"
 _RESULTS = "text string, n_words long, n_removed long, removed array<struct<start:long,end:long>>"
 
 _BUCKETS_PER_TASK = 8
@@ -71,9 +72,9 @@ def find_repeated_passages(
 
     Words are cut at ASCII white space and compared unchanged. Earlier means in a document with a
     smaller id, or further up in the same one. Windows are judged on the input and equated by
-    128-bit fingerprints. A removed word takes the white space after it along; the rest of the
-    layout stays. Besides the new ``text`` a row has ``n_words``, ``n_removed`` and ``removed``,
-    the half-open ranges of the word numbers that went.
+    96-bit fingerprints within a bucket. A removed word takes the white space after it along; the
+    rest of the layout stays. Besides the new ``text`` a row has ``n_words``, ``n_removed`` and
+    ``removed``, the half-open ranges of the word numbers that went.
 
     Null and empty texts stay as they are. A row without an id is left whole and hides nothing.
     Rows that share an id count in the order of their texts, so a repeated row loses its passages.
@@ -107,21 +108,19 @@ def _search(rows: DataFrame, config: SubstringConfig) -> DataFrame:
         answers = answers.repartition(tasks, "block").groupBy("block")
         return blocks.groupBy("block").cogroup(answers).applyInArrow(step, schema)
 
-    def in_buckets(step: Callable, parcels: DataFrame, schema: str) -> DataFrame:
-        return parcels.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(step, schema)
+    def in_buckets(step: Callable, parcels: DataFrame) -> DataFrame:
+        return parcels.repartition(tasks, "bucket").groupBy("bucket").applyInArrow(step, _ANSWERS)
 
-    def cut(block: pa.Table, beaten: pa.Table) -> pa.Table:
-        block, results = levels.cut(block, beaten)
+    def cut(block: pa.Table, answers: pa.Table) -> pa.Table:
+        block, results = levels.cut(block, answers)
         return pa.table({**{name: block[name] for name in carried.names}, **results})
 
-    questions = blocks.groupBy("block").applyInArrow(lambda b: levels.ask(0, b, None), _QUESTIONS)
-    repeated = in_buckets(_repeated_prints, questions, _QUESTIONS)
-    for level in range(1, len(levels.lengths) - 1):
-        questions = in_blocks(levels.asking_at(level), repeated, _QUESTIONS)
-        repeated = in_buckets(_repeated_prints, questions, _QUESTIONS)
-    claims = in_blocks(lambda block, answers: levels.claim(block, answers), repeated, _CLAIMS)
-    beaten = in_buckets(_beaten_claims, claims, "places binary, block long")
-    return in_blocks(cut, beaten, StructType([*carried, *StructType.fromDDL(_RESULTS)]))
+    parcels = blocks.groupBy("block").applyInArrow(lambda block: levels.begin(block), _QUESTIONS)
+    for level in range(1, levels.last + 1):
+        schema = _CLAIMS if level == levels.last else _QUESTIONS
+        parcels = in_blocks(levels.doubling_to(level), in_buckets(_flag_repeated, parcels), schema)
+    results = StructType([*carried, *StructType.fromDDL(_RESULTS)])
+    return in_blocks(cut, in_buckets(_flag_beaten, parcels), results)
 
 
 class _Block:
@@ -133,17 +132,20 @@ class _Block:
         has_id = self.rows["doc_id"].is_valid().to_numpy()
         self.remaining = self.words.remaining() * np.repeat(has_id, self.words.counts)
 
-    def windows(self, lengths: list[int]) -> np.ndarray:
-        """For each word, the hash of the window of the last of ``lengths`` that starts there."""
-        hashes = window_hashes(self.words.hashes(), lengths[0])
+    def windows(self, lengths: list[int]) -> list[np.ndarray]:
+        """For each length and word, the hash of the window that starts there."""
+        levels = [window_hashes(self.words.hashes(), lengths[0])]
         for half, whole in pairwise(lengths):
-            hashes = arrays.mix(hashes * arrays.GOLDEN + shifted(hashes, whole - half))
-        return hashes
+            tails = shifted(levels[-1], whole - half)
+            levels.append(arrays.mix(levels[-1] * arrays.GOLDEN + tails))
+        return levels
 
-    def signed(self, parcels: pa.RecordBatch) -> pa.Table:
-        """Parcels with this block as their sender."""
-        sender = pa.repeat(self.rows["block"][0], parcels.num_rows)
-        return pa.table(parcels.append_column("block", sender))
+    def signed(self, parcels: pa.RecordBatch, is_candidate: np.ndarray) -> pa.Table:
+        """Parcels from this block. They share a memo of its candidates, which is sent back."""
+        memo, count = np.packbits(is_candidate), parcels.num_rows
+        shares = arrays.binary_array(memo, np.arange(count + 1) * len(memo) // max(count, 1))
+        sender = pa.repeat(self.rows["block"][0], count)
+        return pa.table(parcels.append_column("block", sender).append_column("memo", shares))
 
 
 @dataclass(frozen=True)
@@ -153,67 +155,83 @@ class _Levels:
     lengths: list[int]
     buckets: int
 
-    def asking_at(self, level: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-        return lambda rows, repeated: self.ask(level, rows, repeated)
+    @property
+    def last(self) -> int:
+        return len(self.lengths) - 1
 
-    def ask(self, level: int, rows: pa.Table, repeated: pa.Table | None) -> pa.Table:
-        """Short prints of the level's candidates. A chance match only adds a candidate."""
-        block = _Block(rows)
-        if level == 0:
-            hashes = block.windows(self.lengths[:1])[block.remaining >= self.lengths[0]]
-        else:
-            _, head, tail = self._candidates(level, block, repeated)
-            hashes = arrays.mix(head * arrays.GOLDEN + tail)
-        keys = np.sort(self._keys(hashes))
-        keys = np.delete(keys, np.flatnonzero(keys[2:] == keys[:-2]))
-        return block.signed(pack(keys >> 32, prints=keys.astype(np.uint32)))
-
-    def claim(self, rows: pa.Table, repeated: pa.Table) -> pa.Table:
-        """The block's first occurrence of each candidate of full length, with its full print."""
-        block = _Block(rows)
-        places, head, tail = self._candidates(len(self.lengths) - 1, block, repeated)
-        buckets = self._keys(head * arrays.GOLDEN + tail) >> 32
-        first = np.flatnonzero(~_seen_before(head, tail))
-        first = first[np.argsort(buckets[first], kind="stable")]
-        ids = block.rows["doc_id"].cast(pa.int64()).fill_null(0).to_numpy()
-        parcels = pack(
-            buckets[first],
-            head=head[first],
-            tail=tail[first],
-            doc_ids=np.repeat(ids, block.words.counts)[places[first]],
-            places=places[first].astype(np.uint32),
-        )
-        return block.signed(parcels)
-
-    def cut(self, rows: pa.Table, beaten: pa.Table) -> tuple[pa.Table, dict[str, pa.Array]]:
-        """The block's rows and their results, given the windows that another block had first."""
+    def begin(self, rows: pa.Table) -> pa.Table:
+        """Ask about all windows of the first length."""
         block = _Block(rows)
-        half, window = self.lengths[-2:]
-        halves = block.windows(self.lengths[:-1])
-        places = np.flatnonzero(block.remaining >= window)
-        is_repeat = np.zeros(len(halves), bool)
-        is_repeat[places] = _seen_before(halves[places], halves[places + window - half])
-        is_repeat[unpack(beaten["places"], np.uint32)[0]] = True
+        (hashes,), fits = block.windows(self.lengths[:1]), block.remaining >= self.lengths[0]
+        return block.signed(self._questions(hashes[fits]), fits)
+
+    def doubling_to(self, level: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        """The step that asks about the level's windows whose halves were both found to repeat."""
+        half, whole = self.lengths[level - 1 : level + 1]
+
+        def double(rows: pa.Table, answers: pa.Table) -> pa.Table:
+            block = _Block(rows)
+            windows, (places, flags) = block.windows(self.lengths[: level + 1]), _recalled(answers)
+            keys = self._keys(windows[-2][places])
+            sent, repeats = _at_most_twice(keys), np.zeros(len(block.remaining), bool)
+            repeats[places] = arrays.positions_in(keys, sent[unpack_flags(flags, sent >> 32)]) >= 0
+            doubled = repeats & shifted(repeats, whole - half) & (block.remaining >= whole)
+            if level < self.last:
+                return block.signed(self._questions(windows[-1][doubled]), doubled)
+            return block.signed(self._claims(block, windows, np.flatnonzero(doubled)), doubled)
+
+        return double
+
+    def cut(self, rows: pa.Table, answers: pa.Table) -> tuple[pa.Table, dict[str, pa.Array]]:
+        """The block's rows and their results. Every candidate is a repeat unless its claim held."""
+        block, (places, flags) = _Block(rows), _recalled(answers)
+        claimed, keys = self._first_occurrences(block.windows(self.lengths), places)
+        is_repeat = np.zeros(len(block.remaining), bool)
+        is_repeat[places] = True
+        is_repeat[claimed] = unpack_flags(flags, keys >> 32)
         begun = np.cumsum(is_repeat)
-        ended = np.concatenate([np.zeros(window, int), begun])[: len(begun)]
+        ended = np.concatenate([np.zeros(self.lengths[-1], int), begun])[: len(begun)]
         return block.rows, _without_words(block, begun > ended)
 
     def _keys(self, hashes: np.ndarray) -> np.ndarray:
-        """The bucket in the upper 32 bits, and the short print in the lower."""
+        """The bucket in the upper 32 bits, and a short print in the lower."""
         return (hashes >> 32) * self.buckets & 0xFFFFFFFF00000000 | hashes & 0xFFFFFFFF
 
-    def _candidates(
-        self, level: int, block: _Block, repeated: pa.Table
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The places of the level's windows whose halves both repeat, and the halves' hashes."""
-        half, whole = self.lengths[level - 1 : level + 1]
-        prints, offsets = unpack(repeated["prints"], np.uint32)
-        buckets = np.repeat(repeated["bucket"].to_numpy().view(np.uint64), np.diff(offsets))
-        halves = block.windows(self.lengths[:level])
-        repeats = arrays.positions_in(self._keys(halves), buckets << 32 | prints) >= 0
-        both_repeat = repeats & shifted(repeats, whole - half)
-        places = np.flatnonzero(both_repeat & (block.remaining >= whole))
-        return places, halves[places], halves[places + whole - half]
+    def _questions(self, hashes: np.ndarray) -> pa.RecordBatch:
+        """Short prints are enough below the last level: a chance match only adds a candidate."""
+        keys = _at_most_twice(self._keys(hashes))
+        return pack(keys >> 32, prints=keys.astype(np.uint32))
+
+    def _claims(
+        self, block: _Block, windows: list[np.ndarray], places: np.ndarray
+    ) -> pa.RecordBatch:
+        claimed, keys = self._first_occurrences(windows, places)
+        ids = block.rows["doc_id"].cast(pa.int64()).fill_null(0).to_numpy()
+        doc_ids = np.repeat(ids, block.words.counts)[claimed]
+        prints = keys.astype(np.uint32)
+        return pack(keys >> 32, prints=prints, hashes=windows[-1][claimed], doc_ids=doc_ids)
+
+    def _first_occurrences(
+        self, windows: list[np.ndarray], places: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Where each full window first occurs, and keys from a second hash of it, by bucket."""
+        halves, wholes = windows[-2:]
+        tails = halves[places + self.lengths[-1] - self.lengths[-2]]
+        keys = self._keys(arrays.mix(tails) + halves[places])
+        first = np.flatnonzero(~_seen_before(wholes[places], keys))
+        first = first[np.argsort(keys[first] >> 32, kind="stable")]
+        return places[first], keys[first]
+
+
+def _recalled(answers: pa.Table) -> tuple[np.ndarray, pa.ChunkedArray]:
+    """The places of the candidates that a block asked about, and the flags in bucket order."""
+    answers = answers.sort_by("bucket")
+    return np.flatnonzero(np.unpackbits(unpack(answers["memo"], np.uint8)[0])), answers["flags"]
+
+
+def _at_most_twice(keys: np.ndarray) -> np.ndarray:
+    ordered = np.sort(keys)
+    return np.delete(ordered, np.flatnonzero(ordered[2:] == ordered[:-2]))
 
 
 def _occurs_twice(values: np.ndarray) -> np.ndarray:
@@ -221,30 +239,29 @@ def _occurs_twice(values: np.ndarray) -> np.ndarray:
     return arrays.positions_in(values, ordered[1:][ordered[1:] == ordered[:-1]]) >= 0
 
 
-def _seen_before(head: np.ndarray, tail: np.ndarray, *rank: np.ndarray) -> np.ndarray:
-    """Whether each (head, tail) also occurs with a lower ``rank``, or else at an earlier place."""
-    suspects = np.flatnonzero(_occurs_twice(head * arrays.GOLDEN + tail))
-    suspects = suspects[np.lexsort([column[suspects] for column in (*rank, tail, head)])]
-    seen = np.zeros(len(head), bool)
-    seen[np.delete(suspects, arrays.run_offsets(head[suspects], tail[suspects])[:-1])] = True
+def _seen_before(hashes: np.ndarray, prints: np.ndarray, *rank: np.ndarray) -> np.ndarray:
+    """Whether each (hash, print) also occurs with a lower ``rank``, or else at an earlier place."""
+    suspects = np.flatnonzero(_occurs_twice(hashes))
+    suspects = suspects[np.lexsort([column[suspects] for column in (*rank, prints, hashes)])]
+    seen = np.zeros(len(hashes), bool)
+    seen[np.delete(suspects, arrays.run_offsets(hashes[suspects], prints[suspects])[:-1])] = True
     return seen
 
 
-def _returned(values: np.ndarray, offsets: np.ndarray, chosen: np.ndarray) -> pa.Array:
-    """Each sender's parcel with only the chosen values left in it."""
-    return parcel_column(values[chosen], np.searchsorted(np.flatnonzero(chosen), offsets))
+def _answers(parcels: pa.Table, flags: np.ndarray, offsets: np.ndarray) -> pa.Table:
+    returned = parcels.select(["bucket", "block", "memo"])
+    return returned.append_column("flags", pack_flags(flags, offsets))
 
 
-def _repeated_prints(questions: pa.Table) -> pa.Table:
+def _flag_repeated(questions: pa.Table) -> pa.Table:
     prints, offsets = unpack(questions["prints"], np.uint32)
-    return questions.set_column(1, "prints", _returned(prints, offsets, _occurs_twice(prints)))
+    return _answers(questions, _occurs_twice(prints), offsets)
 
 
-def _beaten_claims(claims: pa.Table) -> pa.Table:
-    places, offsets = unpack(claims["places"], np.uint32)
-    head, tail = (unpack(claims[half], np.uint64)[0] for half in ("head", "tail"))
-    beaten = _seen_before(head, tail, unpack(claims["doc_ids"], np.int64)[0])
-    return pa.table({"places": _returned(places, offsets, beaten), "block": claims["block"]})
+def _flag_beaten(claims: pa.Table) -> pa.Table:
+    prints, offsets = unpack(claims["prints"], np.uint32)
+    hashes, doc_ids = unpack(claims["hashes"], np.uint64)[0], unpack(claims["doc_ids"], np.int64)[0]
+    return _answers(claims, _seen_before(hashes, prints, doc_ids), offsets)
 
 
 def _without_words(block: _Block, is_removed: np.ndarray) -> dict[str, pa.Array]:

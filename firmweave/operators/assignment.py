@@ -2,25 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+from typing import Literal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmweave.functions import augmenting
+from firmweave.functions import augmenting, bidding
 from firmweave.operators.graph import connected_components, oversized_components
 from firmweave.operators.ranking import top_per_key
 from firmweave.operators.selection import SCORED_PAIR
-from firmweave.operators.skew import Tiling, lookup_join, rows_in, rows_not_in
+from firmweave.operators.skew import Tiling, broadcast_if_short, lookup_join, rows_in, rows_not_in
 from firmweave.schemas import CLIENT_ID, ENTRY_ID, PAIR
 from firmweave.session import send_with_tasks
-from firmweave.sources.scratch import materialize
+from firmweave.sources.scratch import PassTables, materialize
+
+Method = Literal["auction", "exact"]
+
+AUCTION_TOLERANCE = 0.01
 
 
-def optimal_assignment(scored: DataFrame, max_candidates: int) -> DataFrame:
-    """A one-to-one subset of the candidates within 1% of the best total in every connected group.
+def optimal_assignment(
+    scored: DataFrame, max_candidates: int, method: Method = "auction"
+) -> DataFrame:
+    """A one-to-one subset of the candidates with nearly the best total in every connected group.
 
-    A group that fits a task is solved exactly there. A larger one goes to :func:`auction`.
-    Scores must be positive, and no client may have more than ``max_candidates`` pairs.
+    The ``auction`` comes within 1% of it. A group that fits a task is auctioned there, and a larger
+    one by joins, with the same outcome. The ``exact`` method reaches it, but refuses a group that
+    fits no task. Scores must be positive, and no client may have over ``max_candidates`` pairs.
     """
+    solve = {
+        "auction": partial(bidding.auction_group, tolerance=AUCTION_TOLERANCE),
+        "exact": augmenting.best_assignment,
+    }[method]
     pairs = materialize(_without_hopeless_rivals(scored, max_candidates), "pairs")
     # Clients are the only ties between entries, so groups are found on the entries alone.
     anchored = pairs.withColumn("node", F.min(ENTRY_ID).over(Window.partitionBy(CLIENT_ID)))
@@ -33,9 +48,11 @@ def optimal_assignment(scored: DataFrame, max_candidates: int) -> DataFrame:
     )
     oversized = oversized_components(grouped)
     if oversized.isEmpty():
-        return _solve_in_tasks(grouped)
+        return _solve_in_tasks(grouped, solve)
+    if method == "exact":
+        raise ValueError("a group of candidates does not fit a task; use the auction")
     small, large = (part(grouped, oversized, ["component"]) for part in (rows_not_in, rows_in))
-    return _solve_in_tasks(small).unionByName(auction(large.select(SCORED_PAIR)))
+    return _solve_in_tasks(small, solve).unionByName(auction(large.select(SCORED_PAIR)))
 
 
 def _without_hopeless_rivals(scored: DataFrame, max_candidates: int) -> DataFrame:
@@ -51,40 +68,45 @@ def _without_hopeless_rivals(scored: DataFrame, max_candidates: int) -> DataFram
     return ranked.where("rank <= size(wanted)").select(SCORED_PAIR)
 
 
-def _solve_in_tasks(grouped: DataFrame) -> DataFrame:
+def _solve_in_tasks(grouped: DataFrame, solve: Callable) -> DataFrame:
     send_with_tasks(augmenting)
+    send_with_tasks(bidding)
+    lots = grouped.withColumn("tie_break", F.xxhash64(*PAIR))
     return (
-        grouped.repartition("component")
+        lots.repartition("component")
         .sortWithinPartitions("component", CLIENT_ID, ENTRY_ID)
-        .mapInArrow(augmenting.assign_components, grouped.select(SCORED_PAIR).schema)
+        .mapInArrow(partial(augmenting.assign_components, solve), lots.drop("component").schema)
+        .drop("tie_break")
     )
 
 
-def auction(pairs: DataFrame, tolerance: float = 0.01) -> DataFrame:
+def auction(pairs: DataFrame, tolerance: float = AUCTION_TOLERANCE) -> DataFrame:
     """A matching whose total is within ``tolerance`` of the best, by joins alone (Bertsekas 1988).
 
     In each pass, every client without an entry bids for the one with the greatest score net of
     its price, and each entry goes to its highest bidder. A bid overshoots by ``tolerance`` times
-    the score, which bounds both the number of passes and the loss. Bidding ends when no client
-    can gain, so no pair is left with both ids free.
+    the score, which bounds both the number of passes and the loss. Prices only rise, so a client
+    that cannot gain leaves for good, and only those who were outbid go on to the next pass.
+    Bidding ends when nobody can gain, so no pair is left with both ids free.
     """
-    pairs = materialize(pairs, "lots")
+    offered = pairs = materialize(pairs, "lots")
     by_entry = Tiling.for_lookup(pairs, [ENTRY_ID])
     by_gain = Window.partitionBy(CLIENT_ID).orderBy(F.desc("gain"), F.xxhash64(*PAIR), ENTRY_ID)
-    sold = pairs.limit(0).withColumn("price", F.lit(0.0))
+    highest_first = [F.desc("price"), CLIENT_ID]
+    sold, tables = pairs.limit(0).withColumn("price", F.lit(0.0)), PassTables()
     while True:
-        unplaced = pairs.join(sold, CLIENT_ID, "anti")
-        offers = by_entry.join(unplaced, sold.select(ENTRY_ID, "price"), "left")
-        bids = materialize(
-            offers.selectExpr(*SCORED_PAIR, "score - coalesce(price, 0) AS gain")
+        bids = (
+            by_entry.join(offered, sold.select(ENTRY_ID, "price"), "left")
+            .selectExpr(*SCORED_PAIR, "score - coalesce(price, 0) AS gain")
             .where("gain > 0")
             .withColumn("choice", F.row_number().over(by_gain))
             .withColumn("next_gain", F.lead("gain", default=0.0).over(by_gain))
             .where("choice = 1")
-            .selectExpr(*SCORED_PAIR, f"score * {1 + tolerance!r}D - next_gain AS price"),
-            "bids",
+            .selectExpr(*SCORED_PAIR, f"score * {1 + tolerance!r}D - next_gain AS price")
         )
-        if bids.isEmpty():
+        contest = tables.store(sold.unionByName(bids), "contest")
+        sold = top_per_key(contest, [ENTRY_ID], highest_first)
+        outbid = tables.store(contest.select(CLIENT_ID).join(sold, CLIENT_ID, "anti"), "outbid")
+        if not (count := outbid.count()):
             return sold.drop("price")
-        highest = top_per_key(sold.unionByName(bids), [ENTRY_ID], [F.desc("price"), CLIENT_ID])
-        sold = materialize(highest, "sold")
+        offered = pairs.join(broadcast_if_short(outbid, count), CLIENT_ID, "semi")

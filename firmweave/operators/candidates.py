@@ -31,8 +31,15 @@ def similar_rows(
     left: DataFrame, right: DataFrame, config: MatchConfig, within: Sequence[str] = ()
 ) -> DataFrame:
     """Join two tables on similar ``cleaned`` names, renamed ``left_name`` and ``right_name``."""
-    search = NameSearch(EncodedNames.of(left, right, within), config)
-    name_pairs = materialize(search.pairs(), "name-pairs")
+    search = NameSearch(EncodedNames.of(left, right, config, within), config)
+    return attach_rows(search.pairs(), left, right, within)
+
+
+def attach_rows(
+    name_pairs: DataFrame, left: DataFrame, right: DataFrame, within: Sequence[str] = ()
+) -> DataFrame:
+    """Pairs of names, each with all rows of the two tables that hold them as ``cleaned``."""
+    name_pairs = materialize(name_pairs, "name-pairs")
     left = left.withColumnRenamed("cleaned", "left_name")
     right = right.withColumnRenamed("cleaned", "right_name")
     with_left = detail_join(left, name_pairs, [*within, "left_name"])

@@ -7,10 +7,19 @@ from pyspark.sql import functions as F
 
 from firmweave.config import MatchConfig
 from firmweave.functions.similarity import SCORE_DECIMALS
-from firmweave.operators.candidates import similar_rows, split_off_wide_ids
-from firmweave.operators.records import one_side, stack_sides
-from firmweave.operators.scoring import fields_of, name_field_combinations, row_pairs, with_scores
-from firmweave.schemas import CLIENT_ID, COPIED_FIELDS, ENTRY_ID, PAIR, SIDE_IDS
+from firmweave.operators.candidates import attach_rows, split_off_wide_ids
+from firmweave.operators.name_encoding import EncodedNames
+from firmweave.operators.name_search import NameSearch
+from firmweave.operators.records import stack_sides
+from firmweave.operators.scoring import (
+    SUPPORTING_FIELDS,
+    fields_of,
+    name_field_combinations,
+    row_pairs,
+    with_scores,
+)
+from firmweave.operators.skew import pair_join
+from firmweave.schemas import CLIENT, CLIENT_ID, ENTRY_ID, PAIR, SIDE_IDS
 from firmweave.sources.scratch import materialize
 
 MIN_DUPLICATE_SCORE = 0.5
@@ -22,18 +31,44 @@ def duplicate_clients(
     """Pairs of client ids with similar names whose weighted score reaches ``min_score``.
 
     The clients take the registry's part as well, so the rules are those of ordinary matching.
+    Ids with the same name and fields share a *profile*. Each two profiles are scored once, in one
+    order, and only those that reach the score are expanded to their ids.
     """
     named = stack_sides(named_clients, named_clients.withColumnRenamed(CLIENT_ID, ENTRY_ID))
     ordinary, wide_pairs = split_off_wide_ids(named, config)
-    combinations = materialize(name_field_combinations(ordinary), "combinations")
-    sides = (one_side(combinations, side, "cleaned", *fields_of(side)) for side in SIDE_IDS)
-    compared = similar_rows(*sides, config).select(*PAIR, "jaccard_dist", *COPIED_FIELDS)
+
+    def good_enough(compared: DataFrame, *keys: str) -> DataFrame:
+        # The same as comparing the rounded score, but rounding every pair would be slow.
+        is_good = F.col("score") >= min_score - 0.5 * 10**-SCORE_DECIMALS
+        return with_scores(compared, config).where(is_good).select(*keys, "jaccard_dist", "score")
+
+    values = ["cleaned", *SUPPORTING_FIELDS.values()]
+    members = name_field_combinations(ordinary.where(F.col("side") == CLIENT))
+    digest = F.unhex(F.md5(F.to_json(F.struct(values))))
+    members = materialize(members.withColumn("profile", digest), "members")
+    profiles = materialize(members.select("profile", *values).distinct(), "profiles")
+    found = good_enough(_profile_pairs(profiles, config), *(f"profile_{s}" for s in SIDE_IDS))
+    for side, id_column in SIDE_IDS.items():
+        ids = members.selectExpr(f"profile AS profile_{side}", f"record_id AS {id_column}")
+        found = pair_join(materialize(found, "alike"), ids, [f"profile_{side}"])
+
+    found = found.select(*PAIR, "jaccard_dist", "score")
     if wide_pairs is not None:
-        compared = compared.union(row_pairs(wide_pairs, named).select(compared.columns))
+        one_order = wide_pairs.where(f"{CLIENT_ID} < {ENTRY_ID}")
+        found = found.union(good_enough(row_pairs(one_order, named), *PAIR))
     return (
-        with_scores(compared.where(f"{CLIENT_ID} < {ENTRY_ID}"), config)
-        # The same as comparing the rounded score, but rounding every pair would be slow.
-        .where(F.col("score") >= min_score - 0.5 * 10**-SCORE_DECIMALS)
-        .groupBy(F.col(CLIENT_ID).alias("client_a"), F.col(ENTRY_ID).alias("client_b"))
+        found.where(f"{CLIENT_ID} != {ENTRY_ID}")
+        .groupBy(F.least(*PAIR).alias("client_a"), F.greatest(*PAIR).alias("client_b"))
         .agg(F.min("jaccard_dist").alias("jaccard_dist"), F.max("score").alias("score"))
     )
+
+
+def _profile_pairs(profiles: DataFrame, config: MatchConfig) -> DataFrame:
+    """Each profile with itself and, in one order, with every other that has a similar name."""
+    names = NameSearch(EncodedNames.of(profiles, profiles, config), config).pairs()
+    sides = (
+        profiles.selectExpr(f"profile AS profile_{side}", "cleaned", *fields_of(side))
+        for side in SIDE_IDS
+    )
+    compared = attach_rows(names.where("left_name <= right_name"), *sides)
+    return compared.where("left_name < right_name OR profile_client <= profile_registry")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from firmweave.operators.graph import connected_components, nearest_seeds
 from firmweave.operators.keys import key_holders, plausible_holders
 from firmweave.operators.records import count_per_side, one_side
-from firmweave.operators.skew import Tiling, detail_join, lookup_join, rows_not_in
+from firmweave.operators.skew import Tiling, detail_join, lookup_join, rows_in, rows_not_in
 from firmweave.operators.summaries import union_summary
 from firmweave.schemas import KEY, NAME, PAIR, PREPARED_VALUES, RECORD, SIDE_IDS
 from firmweave.sources.scratch import materialize
@@ -89,12 +89,13 @@ class EntityGraph:
     def propagate_ice(self) -> DataFrame:
         """For each record without a credible ICE, those of the nearest linked records with one.
 
-        The search starts from the *gateways*, the records right next to a source, and hands on
-        their names rather than the values they see, which are looked up once at the end.
+        The search hands on one label for each set of nearest sources. The values are looked up
+        at the end, once per label, so a hub between many sources and many records costs their sum.
         """
         offers = self._holders.where("key_type = 'ice' AND key_value != ''").selectExpr(
             "concat(side, ':', record_id) AS node", "key_value AS ice"
         )
+        offers = materialize(offers, "offers")
         steps = (
             self._links.selectExpr("transform(members, m -> concat(m.side, ':', m.record_id)) ends")
             .selectExpr("ends", "explode(ends) AS node")
@@ -102,14 +103,16 @@ class EntityGraph:
         )
         sources = offers.selectExpr("node AS neighbour")
         edges = materialize(rows_not_in(steps, sources, ["neighbour"]), "edges")
-        seen = detail_join(offers, edges, ["node"]).selectExpr("neighbour AS label", "ice")
-        seen = materialize(seen.distinct(), "seen")
 
-        reached = nearest_seeds(seen.selectExpr("label AS node").distinct(), edges)
-        return union_summary(reached, seen, ["node", "hops"], ["label"], "ice").selectExpr(
+        nearest = nearest_seeds(rows_in(edges, offers, ["node"]).select("node").distinct(), edges)
+        parts = materialize(nearest.parts(), "parts")
+        seeds = materialize(nearest.seeds_of(parts).toDF("part", "node"), "seeds")
+        values = detail_join(seeds, offers, ["node"]).select("part", "ice").distinct()
+        options = union_summary(parts, materialize(values, "values"), ["label"], ["part"], "ice")
+        return lookup_join(nearest.nodes.where("hops > 0"), options, ["label"], "inner").selectExpr(
             "split_part(node, ':', 1) AS side",
             "bigint(split_part(node, ':', 2)) AS record_id",
             "least AS ice",
-            "hops + 1 AS hops",
+            "hops",
             "size AS ice_options",
         )

@@ -29,13 +29,11 @@ def assign_stages(records: DataFrame) -> DataFrame:
     """
     keys = {f"{stage}_key": normalized_key(column) for stage, column in KEY_STAGES.items()}
     keyed = materialize(records.where("record_id IS NOT NULL").withColumns(keys), "keyed")
-    by_record = Tiling.for_lookup(keyed, RECORD)
+    by_record, *by_keys = Tiling.for_lookups(keyed, RECORD, *(["side", key] for key in keys))
     unmatched, matched = keyed, []
-    for stage in KEY_STAGES:
-        key, usable = f"{stage}_key", f"{stage}_key IS NOT NULL"
-        holders = unmatched.where(usable)
+    for stage, key, by_key in zip(KEY_STAGES, keys, by_keys):
+        holders = unmatched.where(f"{key} IS NOT NULL")
         opposite = holders.selectExpr("if(side = 'client', 'registry', 'client') AS side", key)
-        by_key = Tiling.for_lookup(keyed.where(usable), ["side", key])
         hits = by_key.filter(holders, opposite, "semi")
         matched.append(hits.selectExpr(*RECORD, f"'{stage}' AS stage"))
         unmatched = by_record.filter(unmatched, hits, "anti")

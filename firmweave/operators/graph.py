@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firmweave.config import Limit
 from firmweave.functions import spreading
 from firmweave.operators.skew import Tiling, detail_join, lookup_join, rows_in, rows_not_in
 from firmweave.session import send_with_tasks
-from firmweave.sources.scratch import materialize
+from firmweave.sources.scratch import PassTables, materialize
 
 # Nearly all searches end within this many hops, and up to here joins are the cheaper way.
 _HOPS_BY_JOINS = 4
@@ -26,7 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     random, so even a long chain shrinks by a constant factor per pass, and a hub's neighbours are
     only ever aggregated, never gathered.
     """
-    edges = materialize(edges.select("a", "b"), "edges")
+    tables = PassTables()
+    edges = tables.store(edges.select("a", "b"), "edges")
     merges: list[DataFrame] = []
     while not merges or not edges.isEmpty():
         first = "if((xxhash64(a), a) < (xxhash64(b), b), a, b)"
@@ -38,13 +40,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         merges.append(merge)
         contracted = edges
-        for end in ("a", "b"):
+        for end, by_end in zip("ab", Tiling.for_lookups(edges, ["a"], ["b"])):
             renamed = merge.selectExpr(f"node AS {end}", f"component AS new_{end}")
-            contracted = Tiling.for_lookup(edges, [end]).join(contracted, renamed)
+            contracted = by_end.join(contracted, renamed)
         remaining = contracted.where("new_a != new_b").selectExpr(
             "least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b"
         )
-        edges = materialize(remaining.distinct(), "edges")
+        edges = tables.store(remaining.distinct(), "edges")
 
     components = merges.pop()
     for merge in reversed(merges):
@@ -61,27 +63,76 @@ def oversized_components(rows: DataFrame) -> DataFrame:
     return materialize(rows.groupBy("component").count().where(f"count > {limit}"), "oversized")
 
 
-def nearest_seeds(seeds: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each ``node`` that a seed reaches, once per nearest seed (``label``), with its ``hops``.
+@dataclass(frozen=True)
+class NearestSeeds:
+    """Each reached node's nearest seeds, as a label for their set rather than as a row per seed.
+
+    Attributes:
+        nodes: One row per ``node`` with its ``hops`` and the ``label`` of its set.
+        unions: A label is a seed, or else stands for the union of the labels listed here as its
+            ``part``. Nodes with the same parts have the same label.
+    """
+
+    nodes: DataFrame
+    unions: DataFrame
+
+    def parts(self) -> DataFrame:
+        """Each label of a node with its parts. A seed is its own only part."""
+        seeds = self.nodes.where(~_is_union("label")).selectExpr("label", "label AS part")
+        return self.unions.union(seeds.distinct())
+
+    def seeds_of(self, parts: DataFrame) -> DataFrame:
+        """Each ``part`` with every ``seed`` in its set."""
+        opened, found = parts.selectExpr("part", "part AS seed").distinct(), []
+        inner = self.unions.selectExpr("label AS seed", "part AS inner")
+        while True:
+            opened = materialize(opened, "opened")
+            found.append(opened.where(~_is_union("seed")))
+            if (unions := opened.where(_is_union("seed"))).isEmpty():
+                return reduce(DataFrame.union, found).distinct()
+            opened = detail_join(unions, inner, ["seed"]).selectExpr("part", "inner AS seed")
+            opened = opened.distinct()
+
+
+def nearest_seeds(seeds: DataFrame, edges: DataFrame) -> NearestSeeds:
+    """The nearest of the ``seeds`` for each ``node`` that one of them reaches. Nodes are strings.
 
     ``edges`` holds both directions of every edge as ``node`` and ``neighbour``. The search spreads
-    one hop per pass. If it runs long, each component that fits a task is finished there at once.
+    one hop per pass, and a node hands on one label however many seeds are nearest to it. If the
+    search runs long, each component that fits a task is finished there at once.
     """
-    behind = frontier = seeds.selectExpr("node", "node AS label", "0 AS hops")
-    levels = [frontier]
+    behind = frontier = materialize(seeds.selectExpr("node", "node label", "0 hops"), "frontier")
+    levels, unions = [frontier], [frontier.selectExpr("label", "label AS part").limit(0)]
     for hops in count(1):
-        stepped = detail_join(frontier, edges, ["node"]).selectExpr(
-            "neighbour AS node", "label", f"{hops} AS hops"
-        )
+        stepped = detail_join(frontier, edges, ["node"]).selectExpr("neighbour node", "label part")
+        stepped = materialize(stepped.distinct(), "stepped")
         # A neighbour of the frontier lies at most one level behind it.
-        ahead = rows_not_in(stepped.distinct(), behind.union(frontier), ["node"])
-        behind, frontier = frontier, materialize(ahead, "frontier")
+        arriving = rows_not_in(stepped, behind.union(frontier), ["node"])
+        labelled = arriving.groupBy("node").agg(_set_label(), F.lit(hops).alias("hops"))
+        behind, frontier = frontier, materialize(labelled, "frontier")
         if frontier.isEmpty():
-            return reduce(DataFrame.union, levels)
+            break
         levels.append(frontier)
+        # One node of each new label tells what its parts are.
+        speakers = frontier.where(_is_union("label")).groupBy("label").agg(F.expr("min(node) node"))
+        unions.append(lookup_join(arriving, speakers, ["node"], "inner").select("label", "part"))
         if hops == _HOPS_BY_JOINS:
             finished, frontier = _finish_in_tasks(frontier, behind, edges)
-            levels.append(finished)
+            levels.append(finished.where("node IS NOT NULL").drop("part"))
+            unions.append(finished.where("node IS NULL").select("label", "part"))
+    all_unions = materialize(reduce(DataFrame.union, unions).distinct(), "unions")
+    return NearestSeeds(materialize(reduce(DataFrame.union, levels), "reached"), all_unions)
+
+
+def _is_union(label: str) -> Column:
+    return F.col(label).startswith(spreading.UNION_MARK)
+
+
+def _set_label() -> Column:
+    """Aggregate: the only ``part``, or else a 128-bit digest of all, marked as a union."""
+    halves = [f"hex(bit_xor(xxhash64({half}, part)))" for half in range(2)]
+    digest = f"concat_ws('{spreading.UNION_MARK}', '', {', '.join(halves)})"
+    return F.expr(f"if(count(*) = 1, min(part), {digest}) AS label")
 
 
 def _finish_in_tasks(
@@ -103,5 +154,5 @@ def _finish_in_tasks(
     )
     send_with_tasks(spreading)
     groups = small_seeds.cogroup(small_edges)
-    finished = groups.applyInArrow(spreading.spread_labels, frontier.schema)
+    finished = materialize(groups.applyInArrow(spreading.spread_labels, spreading.SPREAD), "spread")
     return finished, rows_in(seeds, oversized, ["component"]).select(frontier.columns)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmweave.functions.dates import instant
-from firmweave.operators.skew import Tiling, lookup_join, rows_not_in
+from firmweave.operators.skew import Tiling, rows_not_in
 from firmweave.schemas import CLIENT_ID, ENTRY_ID, PAIR
 
 
@@ -69,8 +69,10 @@ def trace_changes(
     attempts = candidates.groupBy(PAIR).agg(F.expr("max(1 - jaccard_dist) AS new_score"))
     matched = matched_clients.selectExpr(CLIENT_ID, "true AS is_matched").distinct()
     attempted = F.col("new_score").isNotNull()
+    # A run adds only a few attempts per client, so the trace alone tells which clients are heavy.
     return (
-        lookup_join(trace.join(attempts, PAIR, "full"), matched, [CLIENT_ID])
+        Tiling.for_lookup(trace, [CLIENT_ID])
+        .join(trace.join(attempts, PAIR, "full"), matched, "left")
         .withColumn("run_time", F.when(attempted, instant(run_time)))
         .selectExpr(
             *PAIR,

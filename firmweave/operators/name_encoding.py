@@ -9,6 +9,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firmweave.config import MatchConfig
+from firmweave.functions.minhash import signature
 from firmweave.functions.text import ALL_BIGRAMS, bigram_code, bigram_lookup, bigrams
 from firmweave.operators.skew import spread
 from firmweave.sources.scratch import materialize
@@ -23,30 +25,36 @@ class EncodedNames:
 
     Attributes:
         rows: Per side, scope and distinct ``name``: the ascending ``ranks`` of its bigrams, their
-            number ``size``, and the sketch words.
+            number ``size``, and the sketch words. For an approximate search also a ``name_id``
+            that is unique on its side, and the MinHash ``signature``.
+        config: The rules for which the names were encoded.
         rank_of: The place of each bigram in the order from rare to common.
         left_counts, right_counts: How many input rows of that side hold each bigram.
     """
 
     rows: DataFrame
     within: list[str]
+    config: MatchConfig
     rank_of: Mapping[str, int]
     left_counts: Counter[str]
     right_counts: Counter[str]
 
     @classmethod
-    def of(cls, left: DataFrame, right: DataFrame, within: Sequence[str] = ()) -> EncodedNames:
+    def of(
+        cls, left: DataFrame, right: DataFrame, config: MatchConfig, within: Sequence[str] = ()
+    ) -> EncodedNames:
         """Encode the column ``cleaned`` of both inputs: two or more characters in a-z and 0-9."""
         names = _tagged(left, True, within).union(_tagged(right, False, within))
         on_left, on_right = _count_bigrams(names)
         rare_first = sorted(ALL_BIGRAMS, key=lambda b: (on_left[b] + 1) * (on_right[b] + 1))
         rank_of = {bigram: rank for rank, bigram in enumerate(rare_first)}
-        return cls(_encode(names, rank_of), list(within), rank_of, on_left, on_right)
+        rows = _encode(names, rank_of, config)
+        return cls(rows, list(within), config, rank_of, on_left, on_right)
 
     def with_left(self, left: DataFrame) -> EncodedNames:
         """The same right side, which is not encoded again, against other left names."""
         names = _tagged(left, True, self.within)
-        rows = _encode(names, self.rank_of).union(self.rows.where("NOT is_left"))
+        rows = _encode(names, self.rank_of, self.config).union(self.rows.where("NOT is_left"))
         return replace(self, rows=rows, left_counts=_count_bigrams(names)[0])
 
 
@@ -63,7 +71,7 @@ def _count_bigrams(names: DataFrame) -> tuple[Counter[str], Counter[str]]:
     return counts[True], counts[False]
 
 
-def _encode(names: DataFrame, rank_of: Mapping[str, int]) -> DataFrame:
+def _encode(names: DataFrame, rank_of: Mapping[str, int], config: MatchConfig) -> DataFrame:
     lookup = bigram_lookup(rank_of, "smallint")
     ranks = F.transform(bigrams("name"), lambda bigram: lookup[bigram_code(bigram)])
     sketch = [
@@ -77,4 +85,8 @@ def _encode(names: DataFrame, rank_of: Mapping[str, int]) -> DataFrame:
         .withColumn("ranks", F.sort_array(ranks))
         .selectExpr("*", "size(ranks) AS size", *sketch)
     )
+    if config.approximate:
+        signed = signature("name", config.hash_tables * config.band_width, config.seed)
+        encoded = encoded.withColumn("signature", signed)
+        encoded = encoded.withColumn("name_id", F.monotonically_increasing_id())
     return materialize(encoded, "names")

@@ -14,7 +14,8 @@ pairs. This search instead narrows its blocks until comparing is cheaper than na
    A pair is measured only in the block of its first shared bigrams, hence only once.
 
 None of these steps loses a pair. The approximate search starts from MinHash buckets instead of
-step 2, which may; its crowded buckets are narrowed in the same lossless way.
+step 2, which may. Only ids, sizes and sketches go to an ordinary bucket, and a pair that passes in
+any of them is measured once. Crowded buckets are narrowed in the lossless way of steps 3 to 5.
 """
 
 from __future__ import annotations
@@ -26,14 +27,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firmweave.config import Limit, MatchConfig
-from firmweave.functions.minhash import Banding
-from firmweave.functions.text import ALL_BIGRAMS
+from firmweave.functions.barrier import computed_once
+from firmweave.functions.minhash import bucket
 from firmweave.operators.name_encoding import SKETCH_WORDS, EncodedNames
 from firmweave.operators.skew import Tiling, broadcast_if_short
 from firmweave.sources.scratch import materialize
 
 _LONG_NAME_BIGRAMS = 48
 _COMPARISONS = "double(left_rows) * right_rows"
+_SIDES = {"a": "is_left", "b": "NOT is_left"}
+_DIFFERING_BITS = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in SKETCH_WORDS)
+_SKETCHES_ARE_CLOSE = f"{_DIFFERING_BITS} <= tolerance"
 
 
 class NameSearch:
@@ -48,8 +52,7 @@ class NameSearch:
         self._config = config
         self._within = names.within
         self._names = _with_slack(names.rows, config.max_distance)
-        if config.approximate:
-            self._names = _with_buckets(self._names, config)
+        self._crowded_roots: DataFrame | None = None
         self._parted_blocks: list[DataFrame] = []
         self._tiling = Tiling(["block"])
         self.is_dense = False
@@ -74,26 +77,36 @@ class NameSearch:
             skipped = served.selectExpr("true AS is_left", "left_name AS name", *self._within)
             names = names.join(skipped, skipped.columns, "anti")
         postings = self._first_postings(names)
+        if not self._config.approximate:
+            return self._compare(self._narrowed(postings))
+        if self._crowded_roots is None:
+            return self._compare_by_id(postings, names)
+        ordinary = postings.join(self._crowded_roots, "block", "anti")
+        crowded = postings.join(self._crowded_roots, "block", "semi")
+        found = self._compare_by_id(ordinary, names).union(self._compare(self._narrowed(crowded)))
+        return found.distinct()
+
+    def _narrowed(self, postings: DataFrame) -> DataFrame:
         for blocks in self._parted_blocks:
             marked = postings.join(blocks, "block", "left")
             postings = _post_next_bigram(marked, "pays").drop("pays")
-        found = self._compare(postings)
-        # A pair may share several MinHash buckets.
-        return found.distinct() if self._config.approximate else found
+        return postings
 
     def _first_postings(self, names: DataFrame) -> DataFrame:
         if self._config.approximate:
-            return self._post(names, "buckets", is_guest="false").drop("buckets")
+            tables = f"sequence(0, {self._config.hash_tables - 1})"
+            band = bucket("signature", "root", self._config.band_width)
+            return self._post(names, tables, "false", band).drop("signature")
         # Long names have much slack and multiply quickly when their blocks are narrowed, so they
         # have blocks of their own and visit those of short names only if one could be similar.
         is_long, needs_long = (f"{n} >= {_LONG_NAME_BIGRAMS}" for n in ("size", "size - slack"))
         classes = f"array_distinct(array({is_long}, {needs_long}))"
         return _post_next_bigram(self._post(names, classes, is_guest=f"{is_long} AND NOT root"))
 
-    def _post(self, names: DataFrame, roots: str, is_guest: str) -> DataFrame:
+    def _post(self, names: DataFrame, roots: str, is_guest: str, *key: str) -> DataFrame:
         return names.selectExpr("*", f"explode({roots}) AS root").selectExpr(
             "* EXCEPT (root)",
-            f"xxhash64({', '.join(['root', *self._within])}) AS block",
+            f"xxhash64({', '.join(['root', *key, *self._within])}) AS block",
             f"{is_guest} AS is_guest",
             "0 AS position",
             "CAST(array() AS array<smallint>) AS skipped",
@@ -107,6 +120,8 @@ class NameSearch:
         postings = self._first_postings(self._names)
         heavy = materialize(_block_loads(postings).where(is_heavy), "heavy-blocks")
         heavy_count, kept_whole = heavy.count(), []
+        if heavy_count:
+            self._crowded_roots = broadcast_if_short(heavy.select("block"), heavy_count)
         while heavy_count:
             parents = broadcast_if_short(heavy.selectExpr("block", "block AS parent"), heavy_count)
             children = _post_next_bigram(postings.join(parents, "block"))
@@ -156,24 +171,29 @@ class NameSearch:
         needs = blocks.selectExpr("xxhash64(block) AS key_hash", *slices)
         return Tiling.from_slices(["block"], needs)
 
-    def _compare(self, postings: DataFrame) -> DataFrame:
-        # The details are one struct, since the JVM will not optimise code that passes many values.
-        details = ["name", "is_guest", "skipped", "slice(ranks, position + 1, size) AS rest"]
-        details = ", ".join([*details, *SKETCH_WORDS, *self._within])
-        left, right = (
-            postings.where(condition).selectExpr(
-                "block",
-                f"size AS {side}_size",
-                f"{' | '.join(SKETCH_WORDS)} AS {side}_sketch",
-                f"struct({details}) AS {side}",
-            )
-            for side, condition in (("a", "is_left"), ("b", "NOT is_left"))
+    def _compare_by_id(self, postings: DataFrame, names: DataFrame) -> DataFrame:
+        """Compare slim postings of uncrowded blocks, then look up each distinct pair's names."""
+        left, right = _sides(postings, ["name_id"], skipped="0")
+        partner = f"if({_SKETCHES_ARE_CLOSE}, array(b.name_id), NULL)"
+        found = (
+            self._with_close_sketches(left, right, Tiling(["block"]))
+            .selectExpr("a.name_id AS a_id", f"explode({partner}) AS b_id")
+            .distinct()
         )
+        details = ", ".join(["name", "ranks", *self._within])
+        for side, condition in _SIDES.items():
+            columns = f"name_id AS {side}_id", f"size AS {side}_size", f"({details}) AS {side}"
+            found = found.join(names.where(condition).selectExpr(*columns), f"{side}_id")
+        in_scope = " AND ".join(["true", *(f"a.{column} = b.{column}" for column in self._within)])
+        shared = computed_once(F.size(F.array_intersect("a.ranks", "b.ranks")))
+        return self._within_distance(found.where(in_scope).withColumn("shared", shared))
 
-        differing = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in SKETCH_WORDS)
+    def _compare(self, postings: DataFrame) -> DataFrame:
+        details = ["name", "is_guest", "skipped", "slice(ranks, position + 1, size) AS rest"]
+        left, right = _sides(postings, [*details, *self._within], skipped="size(skipped)")
         measure_here = " AND ".join(
             [
-                f"{differing} <= tolerance",
+                _SKETCHES_ARE_CLOSE,
                 "NOT (a.is_guest AND b.is_guest)",
                 "NOT arrays_overlap(a.skipped, b.skipped)",
                 *(f"a.{column} = b.{column}" for column in self._within),
@@ -181,20 +201,21 @@ class NameSearch:
         )
         in_block_key = "a_size - size(a.skipped) - size(a.rest)"
         shared = f"{in_block_key} + size(array_intersect(a.rest, b.rest))"
-        return (
-            self._with_close_sketches(left, right)
-            # As a generator, the dearer checks stay out of the join's inner loop and run once.
-            .selectExpr("*", f"explode(if({measure_here}, array({shared}), NULL)) AS shared")
-            .selectExpr(
-                *(f"a.{column}" for column in self._within),
-                "a.name AS left_name",
-                "b.name AS right_name",
-                "1 - shared / (a_size + b_size - shared) AS jaccard_dist",
-            )
-            .where(f"jaccard_dist < {self._config.max_distance!r}D")
+        close = self._with_close_sketches(left, right, self._tiling)
+        # As a generator, the dearer checks stay out of the join's inner loop and run once.
+        return self._within_distance(
+            close.selectExpr("*", f"explode(if({measure_here}, array({shared}), NULL)) AS shared")
         )
 
-    def _with_close_sketches(self, left: DataFrame, right: DataFrame) -> DataFrame:
+    def _within_distance(self, pairs: DataFrame) -> DataFrame:
+        return pairs.selectExpr(
+            *(f"a.{column}" for column in self._within),
+            "a.name AS left_name",
+            "b.name AS right_name",
+            "1 - shared / (a_size + b_size - shared) AS jaccard_dist",
+        ).where(f"jaccard_dist < {self._config.max_distance!r}D")
+
+    def _with_close_sketches(self, left: DataFrame, right: DataFrame, tiling: Tiling) -> DataFrame:
         """Pair the postings of a block whose sketches differ in at most ``tolerance`` bits.
 
         That is the most bigrams that only one of two similar names of their sizes can hold.
@@ -207,7 +228,7 @@ class NameSearch:
 
         # The right names of one tile and size travel as one row. Running over an array of their
         # sketches is several times faster than over rows, and a size that cannot fit is skipped.
-        left, right, tile = self._tiling.cut(left, right)
+        left, right, tile = tiling.cut(left, right)
         packs = (
             right.groupBy(*tile, "b_size")
             .agg(F.expr("collect_list((b_sketch, b)) AS pack"))
@@ -215,9 +236,8 @@ class NameSearch:
         )
         least_apart = "greatest(a_size - b_size, b_size - a_size + 2 * a_skipped)"
         return (
-            left.selectExpr("*", "size(a.skipped) AS a_skipped")
             # Size estimates ignore how postings multiply the names, so a broadcast is ruled out.
-            .join(packs.hint("merge"), tile)
+            left.join(packs.hint("merge"), tile)
             .selectExpr("*", tolerance)
             .where(f"{least_apart} <= tolerance")
             .selectExpr("*", "posexplode(sketches) AS (place, b_sketch)")
@@ -233,10 +253,20 @@ def _with_slack(names: DataFrame, max_distance: float) -> DataFrame:
     return names.selectExpr("*", f"{bound} - int({on_limit}) AS slack")
 
 
-def _with_buckets(names: DataFrame, config: MatchConfig) -> DataFrame:
-    banding = Banding.sized_for(names.count(), config.max_distance, config.recall, config.seed)
-    buckets = banding.buckets("ranks", len(ALL_BIGRAMS))
-    return materialize(names.withColumn("buckets", buckets), "buckets")
+def _sides(postings: DataFrame, details: list[str], skipped: str) -> tuple[DataFrame, DataFrame]:
+    """The left and the right postings as they are compared, with columns named ``a`` and ``b``."""
+    # The details are one struct, since the JVM will not optimise code that passes many values.
+    left, right = (
+        postings.where(condition).selectExpr(
+            "block",
+            f"size AS {side}_size",
+            f"{skipped} AS {side}_skipped",
+            f"{' | '.join(SKETCH_WORDS)} AS {side}_sketch",
+            f"struct({', '.join([*details, *SKETCH_WORDS])}) AS {side}",
+        )
+        for side, condition in _SIDES.items()
+    )
+    return left, right.drop("b_skipped")
 
 
 def _post_next_bigram(postings: DataFrame, condition: str = "true") -> DataFrame:

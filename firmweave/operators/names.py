@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from firmweave.config import Limit
 from firmweave.functions.barrier import computed_once
-from firmweave.functions.minhash import signature
 from firmweave.functions.text import alphanumeric, bigrams, fold_accents, words
 from firmweave.operators.records import count_per_side
 from firmweave.operators.skew import Tiling, lookup_join, rows_not_in
@@ -76,15 +75,6 @@ def name_features(named: DataFrame) -> DataFrame:
     )
 
 
-def name_signatures(named: DataFrame, slots: int, seed: int) -> DataFrame:
-    """One MinHash value per usable name and slot, comparable across runs with the same seed."""
-    return (
-        name_features(named)
-        .withColumn("slot", F.explode(F.sequence(F.lit(1), F.lit(slots))))
-        .select(*RECORD, NAME, "slot", signature("bigrams", F.col("slot"), seed).alias("signature"))
-    )
-
-
 def bigram_frequencies(named: DataFrame) -> DataFrame:
     """Per bigram: the ids of each side that hold it, the pairs they make, and a rarity weight."""
     usable = named.where("cleaned IS NOT NULL")

@@ -37,7 +37,7 @@ def nearest(
     )
     left_name, right_name = [*within, "left_name"], [*within, "right_name"]
     count = config.max_candidates
-    names = names or EncodedNames.of(seekers, targets, within)
+    names = names or EncodedNames.of(seekers, targets, config, within)
     few_targets = names.right_counts.total() <= Limit.ROWS_PER_TASK.of(targets.sparkSession)
     holders = targets.withColumnRenamed("cleaned", "right_name")
 
@@ -71,5 +71,6 @@ def nearest(
         return close.join(served, left_name, "semi").unionByName(ranked_per_name(search, served))
 
     named_seekers = seekers.withColumnRenamed("cleaned", "left_name")
-    found = lookup_join(named_seekers, nearest_per_name(config.max_distance), left_name, "inner")
-    return ranked(Tiling.for_lookup(seekers, seeker_id).cluster(found), [*within, *seeker_id])
+    by_name, by_seeker = Tiling.for_lookups(named_seekers, left_name, seeker_id)
+    found = by_name.join(named_seekers, nearest_per_name(config.max_distance))
+    return ranked(by_seeker.cluster(found), [*within, *seeker_id])

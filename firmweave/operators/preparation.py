@@ -62,10 +62,14 @@ def prepare_clients(raw_clients: DataFrame, identifiers: DataFrame) -> DataFrame
     return latest_clients(raw_clients, client_ice(identifiers))
 
 
+def without_test_accounts(clients: DataFrame) -> DataFrame:
+    """The prepared rows that have a name, unless it marks them as a test account."""
+    return clients.where(~F.col(NAME).like(TEST_ACCOUNT_PATTERN))
+
+
 def company_clients(raw_clients: DataFrame, identifiers: DataFrame) -> DataFrame:
-    """The prepared companies that have a name, unless it marks them as a test account."""
-    companies = prepare_clients(company_rows(raw_clients), identifiers)
-    return companies.where(~F.col(NAME).like(TEST_ACCOUNT_PATTERN))
+    """The prepared companies, without nameless rows and test accounts."""
+    return without_test_accounts(prepare_clients(company_rows(raw_clients), identifiers))
 
 
 def recover_partial_names(raw_clients: DataFrame, identifiers: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firmweave.operators.skew import Tiling, task_count
+from firmweave.operators.skew import Tiling, broadcast_if_short, task_count
 from firmweave.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -41,8 +41,7 @@ def at_latest_time(
     if by_key.is_needed:
         greatest = by_key.heavy_rows(dated).groupBy(key).agg(F.max(time).alias("greatest_time"))
         dated = (
-            # One row per heavy key, of which there are at most MAX_HEAVY_KEYS.
-            dated.join(F.broadcast(greatest), key, "left")
+            dated.join(broadcast_if_short(greatest, by_key.heavy_count), key, "left")
             .where(f"greatest_time IS NULL OR {time} = greatest_time")
             .selectExpr("*", "if(greatest_time IS NULL, 0, spark_partition_id()) AS slice")
         )

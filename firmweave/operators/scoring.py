@@ -21,18 +21,16 @@ SCORES = ["score_name", *(f"score_{field}" for field in SUPPORTING_FIELDS), "sco
 
 def row_pairs(pairs: DataFrame, named: DataFrame) -> DataFrame:
     """Each pair of ids once for every combination of its prepared rows; most have just one."""
-    has_wide_ids = not wide_ids(named).isEmpty()
-    sets = {side: bigrams(f"cleaned_{side}").alias(f"bigrams_{side}") for side in SIDE_IDS}
-    joined = pairs
-    for side, id_column in SIDE_IDS.items():
-        rows = one_side(named, side, *copied_values(side), f"cleaned AS cleaned_{side}")
-        if has_wide_ids:
-            # Rows multiply here, so bigrams are taken ahead of the join rather than per pair.
-            rows = rows.select("*", sets[side])
-            joined = pair_join(joined, rows, [id_column], Limit.PAIRS_MEASURED)
-        else:
-            joined = Tiling.for_lookup(pairs, [id_column]).join(joined, rows)
-    return joined if has_wide_ids else joined.select("*", *sets.values())
+    sets = [bigrams(f"cleaned_{side}").alias(f"bigrams_{side}") for side in SIDE_IDS]
+    sides = [one_side(named, s, *copied_values(s), f"cleaned AS cleaned_{s}") for s in SIDE_IDS]
+    if wide_ids(named).isEmpty():
+        for by_id, rows in zip(Tiling.for_lookups(pairs, *([id_] for id_ in PAIR)), sides):
+            pairs = by_id.join(pairs, rows)
+        return pairs.select("*", *sets)
+    # Rows multiply here, so bigrams are taken ahead of the join rather than per pair.
+    for id_column, rows, bigram_set in zip(PAIR, sides, sets):
+        pairs = pair_join(pairs, rows.select("*", bigram_set), [id_column], Limit.PAIRS_MEASURED)
+    return pairs
 
 
 def name_field_combinations(named: DataFrame) -> DataFrame:

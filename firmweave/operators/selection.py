@@ -11,7 +11,7 @@ from firmweave.functions.similarity import comparable
 from firmweave.operators.ranking import Order, top_per_key
 from firmweave.operators.skew import Tiling
 from firmweave.schemas import CLIENT_ID, ENTRY_ID, PAIR
-from firmweave.sources.scratch import materialize
+from firmweave.sources.scratch import PassTables, materialize
 
 SCORED_PAIR = [*PAIR, "score", "jaccard_dist"]
 
@@ -47,12 +47,13 @@ def matches_with_second_choices(scored: DataFrame) -> DataFrame:
     A client that loses also loses that candidate for good, so there are no more passes than a
     client has candidates.
     """
-    free = materialize(scored.select(SCORED_PAIR), "free-pairs")
+    tables = PassTables()
+    free = tables.store(scored.select(SCORED_PAIR), "free-pairs")
     by_entry = Tiling.for_lookup(free, [ENTRY_ID])
     passes = []
     while not passes or not free.isEmpty():
         won = materialize(best_matches(free), "won-pairs")
         passes.append(won.withColumn("match_round", F.lit(len(passes) + 1)))
         losers = free.join(won, CLIENT_ID, "anti")
-        free = materialize(by_entry.join(losers, won.select(ENTRY_ID), "anti"), "free-pairs")
+        free = tables.store(by_entry.join(losers, won.select(ENTRY_ID), "anti"), "free-pairs")
     return reduce(DataFrame.unionByName, passes)

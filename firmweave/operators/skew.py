@@ -12,15 +12,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firmweave.config import Limit
-from firmweave.sources.files import reads_at_most
-
-# Bounds the broadcast list of heavy keys. Keys beyond it are the lightest and are joined uncut.
-MAX_HEAVY_KEYS = 200_000
+from firmweave.sources.scratch import materialize
+from firmweave.sources.sizes import file_bytes, row_bound
 
 _TILE = ["left_tile", "right_tile"]
 
@@ -33,13 +30,15 @@ def task_count(spark: SparkSession) -> int:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal a small input over all cores before costly per-row work. A large one already is."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if is_small(rows) else rows
+    spark = rows.sparkSession
+    if file_bytes(rows) > Limit.SMALL_INPUT_BYTES.of(spark):
+        return rows
+    return rows.repartition(spark.sparkContext.defaultParallelism, *keys)
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether one task could take all the files behind ``rows``."""
-    return reads_at_most(rows, Limit.SMALL_INPUT_BYTES.of(rows.sparkSession))
+    """Whether ``rows`` are provably so few that one task could take them all."""
+    return row_bound(rows) <= Limit.ROWS_PER_TASK.of(rows.sparkSession)
 
 
 def broadcast_if_short(rows: DataFrame, count: int) -> DataFrame:
@@ -49,34 +48,46 @@ def broadcast_if_short(rows: DataFrame, count: int) -> DataFrame:
 
 @dataclass(frozen=True)
 class Tiling:
-    """The heavy values of ``keys``, with the number of slices that each side is cut into."""
+    """The heavy values of ``keys``, with the number of slices that each side is cut into.
+
+    ``heavy`` is a stored table of all ``heavy_count`` of them, which is broadcast if it is short.
+    """
 
     keys: Sequence[str]
-    heavy: pa.Table | None = None
+    heavy: DataFrame | None = None
+    heavy_count: int = 0
 
     @classmethod
     def from_slices(cls, keys: Sequence[str], needs: DataFrame) -> Tiling:
         """Tiles from each ``key_hash`` with its fractional ``left_slices`` and ``right_slices``."""
-        whole = [f"int(greatest(ceil({n}), 1)) AS {n}" for n in ("left_slices", "right_slices")]
-        heavy = (
-            needs.selectExpr("key_hash", *whole)
-            .where("left_slices > 1 OR right_slices > 1")
-            .orderBy(F.expr("bigint(left_slices) * right_slices").desc(), "key_hash")
-            .limit(MAX_HEAVY_KEYS)
-            .toArrow()
-        )
-        return cls(keys, heavy if heavy.num_rows else None)
+        return cls._of_stored(keys, _heavy_keys(needs))
+
+    @classmethod
+    def _of_stored(cls, keys: Sequence[str], heavy: DataFrame) -> Tiling:
+        count = row_bound(heavy) and heavy.count()
+        return cls(keys, heavy, count) if count else cls(keys)
 
     @classmethod
     def for_lookup(cls, rows: DataFrame, keys: Sequence[str]) -> Tiling:
         """Tiles for joining ``rows``, or any part of them, to a table with few rows per key."""
+        return cls.for_lookups(rows, keys)[0]
+
+    @classmethod
+    def for_lookups(cls, rows: DataFrame, *key_lists: Sequence[str]) -> list[Tiling]:
+        """What :meth:`for_lookup` gives for each list of keys, counted in a single pass."""
         if is_small(rows):
-            return cls(keys)
+            return [cls(keys) for keys in key_lists]
         limit = Limit.ROWS_PER_TASK.of(rows.sparkSession)
-        needs = rows.groupBy(F.xxhash64(*keys).alias("key_hash")).agg(
-            F.expr(f"count(*) / {limit} AS left_slices"), F.expr("1 AS right_slices")
+        hashes = F.array([F.xxhash64(*keys) for keys in key_lists])
+        heavy = _heavy_keys(
+            rows.select(F.posexplode(hashes).alias("key_list", "key_hash"))
+            .groupBy("key_list", "key_hash")
+            .agg(F.expr(f"count(*) / {limit} AS left_slices"), F.expr("1 AS right_slices"))
         )
-        return cls.from_slices(keys, needs)
+        return [
+            cls._of_stored(keys, heavy.where(f"key_list = {number}").drop("key_list"))
+            for number, keys in enumerate(key_lists)
+        ]
 
     @classmethod
     def for_pairs(
@@ -132,7 +143,7 @@ class Tiling:
         return self._join_heavy(rows, "semi")
 
     def _join_heavy(self, rows: DataFrame, how: str) -> DataFrame:
-        heavy = F.broadcast(rows.sparkSession.createDataFrame(self.heavy))
+        heavy = broadcast_if_short(self.heavy, self.heavy_count)
         return rows.join(heavy, F.xxhash64(*self.keys) == F.col("key_hash"), how)
 
     def _tiled(self, rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -146,13 +157,22 @@ class Tiling:
         )
 
 
+def _heavy_keys(needs: DataFrame) -> DataFrame:
+    """The keys that need more than one slice, stored with their slices rounded up."""
+    whole = {n: F.expr(f"int(greatest(ceil({n}), 1))") for n in ("left_slices", "right_slices")}
+    heavy = needs.withColumns(whole).where("left_slices > 1 OR right_slices > 1")
+    return materialize(heavy, "heavy-keys")
+
+
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join ``rows``, in which a key or null may be hot, to a table with few rows per key."""
     if is_small(rows):
         return rows.join(lookup, list(keys), how)
-    if reads_at_most(lookup, Limit.BROADCAST_BYTES.of(rows.sparkSession)):
+    spark = rows.sparkSession
+    is_short = row_bound(lookup) <= Limit.LOOKUP_ROWS.of(spark)
+    if is_short and file_bytes(lookup) <= Limit.BROADCAST_BYTES.of(spark):
         return rows.join(F.broadcast(lookup), list(keys), how)
     return Tiling.for_lookup(rows, keys).join(rows, lookup, how)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 from functools import cached_property, partial
 
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 from firmweave.config import MatchConfig
 from firmweave.functions.dates import instant
 from firmweave.operators.candidates import remeasured, usable_names
-from firmweave.operators.exact import STAGE_KEY, assign_stages, key_matches
+from firmweave.operators.exact import KEY_STAGES, STAGE_KEY, assign_stages, key_matches
 from firmweave.operators.names import NameCleaner
 from firmweave.operators.nearest import nearest
+from firmweave.operators.preparation import without_test_accounts
 from firmweave.operators.records import both_sides, one_side, stack_sides
 from firmweave.operators.scoring import score_candidates
 from firmweave.operators.selection import best_matches
@@ -22,6 +24,8 @@ from firmweave.schemas import CLIENT, CLIENT_ID, ENTRY_ID, MATCH_COLUMNS, PREPAR
 from firmweave.session import concurrently
 from firmweave.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 NAME_STAGE = "name"
 
 
@@ -29,6 +33,7 @@ class Waterfall:
     """Matches prepared clients to a prepared registry by ICE, register number and name.
 
     Each step is computed when it is first asked for, and stored if several others read it.
+    Stored steps are logged as they complete; their rows are counted only if the log is read.
     """
 
     def __init__(
@@ -43,6 +48,8 @@ class Waterfall:
         self.run_time = run_time
         self.config = config
         self._stop_words = stop_words
+        if config.exclude_test_accounts:
+            clients = without_test_accounts(clients)
         self._prepared = stack_sides(
             clients.select(CLIENT_ID, *PREPARED_VALUES), registry.select(ENTRY_ID, *PREPARED_VALUES)
         )
@@ -51,7 +58,11 @@ class Waterfall:
     def records(self) -> DataFrame:
         """All prepared rows with their id's exact ``stage``, their key for it and ``cleaned``."""
         cleaner = NameCleaner(self._stop_words, self.config.legacy_accents)
-        return materialize(cleaner.add_cleaned(assign_stages(self._prepared)), "records")
+        records = materialize(cleaner.add_cleaned(assign_stages(self._prepared)), "records")
+        _log_rows("matching %d prepared rows", records)
+        for stage in KEY_STAGES:
+            _log_rows(f"the {stage} stage matched %d rows", records.where(F.col("stage") == stage))
+        return records
 
     @property
     def remainder(self) -> DataFrame:
@@ -77,6 +88,7 @@ class Waterfall:
     def candidates(self) -> DataFrame:
         """The nearest remaining entries of each remaining client, with their rank."""
         found = materialize(nearest(*usable_names(self.remainder), self.config), "candidates")
+        _log_rows("the name stage found %d candidates", found)
         if not self.config.approximate:
             return found
         return materialize(remeasured(found, self.remainder), "measured")
@@ -103,3 +115,8 @@ class Waterfall:
         """Each matched client once, with its stage. No exact pairs are formed for this."""
         by_key = one_side(self.records.where("stage IS NOT NULL"), CLIENT, "stage").distinct()
         return by_key.unionByName(self.name_matches.select(CLIENT_ID, "stage"))
+
+
+def _log_rows(message: str, rows: DataFrame) -> None:
+    if log.isEnabledFor(logging.INFO):
+        log.info(message, rows.count())

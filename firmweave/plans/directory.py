@@ -6,16 +6,28 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firmweave.config import MatchConfig
+from firmweave.jobs.directory_fetch import Crawl
+from firmweave.jobs.launcher import Run
 from firmweave.operators import cards, enrichment
 from firmweave.operators.coverage import match_lift
+from firmweave.operators.linking import MatchColumns, link_tables
+from firmweave.operators.skew import lookup_join, rows_not_in, task_count
 from firmweave.operators.waterfall import Waterfall
 from firmweave.plans.inputs import DEFAULT_RUN_TIME, Inputs, output_folder
+from firmweave.schemas import ENTRY_ID
 from firmweave.session import concurrently
+from firmweave.sources.directory import DirectoryClient
+from firmweave.sources.files import Location
+from firmweave.sources.recordings import replaying
 from firmweave.sources.scratch import materialize
 from firmweave.sources.tables import write_table
 
 DEFAULT_FRESH_SINCE = datetime(2024, 10, 1, tzinfo=timezone.utc)
 
+# Recordings answer at once and need no sparing, so a replayed crawl takes far larger steps.
+_REPLAYED_PER_TASK = 20_000
+
 
 def extract_card_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every list item of every company card, as label and value."""
@@ -83,3 +95,59 @@ def enrichment_match_lift(spark: SparkSession, data_dir: str) -> DataFrame:
         for side in (clients, enrichment.enrich_clients(clients, inputs["directory_pages"]))
     )
     return match_lift(before, after)
+
+
+def fetch_directory_pages(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Search the directory once per distinct lookup, answered from recordings; store the pages."""
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    return _replayed_crawl(inputs, inputs.clients(), f"{folder}/fetched_pages").new_pages()
+
+
+def directory_refresh_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Extend a copy of the pages by the searches that are due, and store the clients enriched anew.
+
+    Answers come from recordings. Called again with the same ``output_dir``, it resumes the crawl.
+    """
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, output_dir)
+    pages = f"{folder}/directory_pages"
+    if not Location(spark, pages).exists():
+        write_table(inputs["directory_pages"], pages)
+    clients = materialize(inputs.clients(), "clients")
+    crawl = _replayed_crawl(inputs, clients, pages)
+    return write_table(crawl.enriched_clients(clients), f"{folder}/enriched_clients")
+
+
+def link_directory_to_registry(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: MatchConfig = MatchConfig(),
+) -> DataFrame:
+    """Store each directory company's links to registry entries, or that it has none."""
+    inputs = Inputs(spark, data_dir)
+    companies = materialize(cards.directory_companies(inputs["directory_pages"]), "companies")
+    links = link_tables(
+        companies.selectExpr("ice_key", "lower(name) AS name", "lower(registre_du_commerce) AS rc"),
+        MatchColumns(id="ice_key", name="name", register_number="rc", acronym=None, ice="ice_key"),
+        inputs.registry(),
+        MatchColumns(id=ENTRY_ID),
+        inputs["stop_words"],
+        config,
+    ).withColumnsRenamed({"left_id": "ice_key", "right_id": ENTRY_ID})
+    links, shown = materialize(links, "links"), companies.select("ice_key", "name", "status")
+    unlinked = rows_not_in(shown, links, ["ice_key"]).selectExpr("*", "'none' AS stage")
+    listed = lookup_join(links, shown, ["ice_key"]).unionByName(unlinked, allowMissingColumns=True)
+    return write_table(listed, f"{output_folder(spark, output_dir)}/directory_links")
+
+
+def _replayed_crawl(inputs: Inputs, clients: DataFrame, pages_path: str) -> Crawl:
+    tasks = task_count(inputs.spark)
+    client = DirectoryClient("https://directory.example/search", tasks=tasks, threads=1)
+    fetch = replaying(client, inputs["directory_responses"])
+    crawl = Crawl(Run(inputs.spark, DEFAULT_RUN_TIME), pages_path)
+    crawl.send_due(clients, fetch, DEFAULT_FRESH_SINCE, tasks * _REPLAYED_PER_TASK)
+    return crawl

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from firmweave.config import MatchConfig
 from firmweave.operators import assignment, exact, selection
+from firmweave.operators.run_report import run_report
 from firmweave.operators.unique_matches import unique_matches
-from firmweave.plans.inputs import DEFAULT_RUN_TIME, Inputs
+from firmweave.operators.waterfall import Waterfall
+from firmweave.plans.inputs import DEFAULT_RUN_TIME, Inputs, output_folder
 from firmweave.schemas import PREPARED_VALUES, RECORD
 from firmweave.sources.scratch import materialize
+from firmweave.sources.tables import write_table
 
 
 def match_waterfall(
@@ -85,11 +88,14 @@ def second_choice_matching(
 
 
 def optimal_assignment(
-    spark: SparkSession, data_dir: str, config: MatchConfig = MatchConfig()
+    spark: SparkSession,
+    data_dir: str,
+    config: MatchConfig = MatchConfig(),
+    method: assignment.Method = "auction",
 ) -> DataFrame:
-    """One-to-one name matches with the greatest total score."""
+    """One-to-one name matches with the greatest total score, or within 1% of it by auction."""
     scored = score_candidates(spark, data_dir, config)
-    return assignment.optimal_assignment(scored, config.max_candidates)
+    return assignment.optimal_assignment(scored, config.max_candidates, method)
 
 
 def one_to_one_matches(
@@ -97,3 +103,18 @@ def one_to_one_matches(
 ) -> DataFrame:
     """The matches of all stages, cut to one entry per client and one client per entry by name."""
     return unique_matches(Inputs(spark, data_dir).waterfall(config))
+
+
+def matching_run_report(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    config: MatchConfig = MatchConfig(exclude_test_accounts=True),
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Store the matches of a run without test accounts, and account for each of its steps."""
+    inputs = Inputs(spark, data_dir)
+    clients = materialize(inputs.clients(), "clients")
+    run = Waterfall(clients, inputs.registry(), inputs["stop_words"], run_time, config)
+    matches = write_table(run.matches, f"{output_folder(spark, output_dir)}/matches")
+    return run_report(clients, run, matches)

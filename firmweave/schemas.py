@@ -56,6 +56,10 @@ DIRECTORY_PAGES = (
     "page_id bigint, search_type string, search_text string, fetched_at timestamp, "
     "http_status int, html string"
 )
+DIRECTORY_RESPONSES = (
+    "response_id bigint, request_type string, request_q string, delay_ms int, http_status int, "
+    "charset string, body string"
+)
 MATCH_HISTORY = (
     f"{PAIR_IDS}, score double, jaccard_dist double, "
     f"{_strings(*COPIED_FIELDS, *COPIED_NAMES)}, match_time timestamp"
@@ -81,6 +85,7 @@ INPUT_TABLES = {
     "stop_words": STOP_WORDS,
     "registry_feed": REGISTRY_FEED,
     "directory_pages": DIRECTORY_PAGES,
+    "directory_responses": DIRECTORY_RESPONSES,
     "match_history": MATCH_HISTORY,
     "match_trace": MATCH_TRACE,
     "pair_reviews": PAIR_REVIEWS,

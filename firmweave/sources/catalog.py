@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -12,36 +13,51 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from firmweave.session import concurrently
-from firmweave.sources.files import Location, new_folder
+from firmweave.sources.files import Location, NewFolder, replacing_folders
 from firmweave.sources.scratch import materialize
-from firmweave.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
 # Spark skips files whose name starts with an underscore, so this one can lie among the data.
 _CHANGE_LIST = "_applied_changes"
 _VERSION_SUFFIX = re.compile(r"__v[0-9a-f]{32}$")
+# The storage property that names the run which saved a table.
+_SAVED_BY = "firmweave.run"
 
 
 def save_tables(
     tables: Mapping[str, DataFrame], database: str, fallback_dir: str
 ) -> list[DataFrame]:
-    """Overwrite one ORC table per name and return them as stored.
+    """Overwrite one ORC table per name, stamp them all alike and return them as stored.
 
     If the catalog refuses any of them, all are written as Parquet folders under ``fallback_dir``
     instead, so that a metastore outage does not cost the run its work.
     """
-    spark = next(iter(tables.values())).sparkSession
+    spark, stamp = next(iter(tables.values())).sparkSession, uuid.uuid4().hex
 
     def save(name: str) -> DataFrame:
-        tables[name].write.saveAsTable(f"{database}.{name}", format="orc", mode="overwrite")
+        writer = tables[name].write.option(_SAVED_BY, stamp)
+        writer.saveAsTable(f"{database}.{name}", format="orc", mode="overwrite")
         return spark.table(f"{database}.{name}")
 
     try:
         return concurrently(spark, *(partial(save, name) for name in tables))
     except (PySparkException, Py4JJavaError) as error:
         log.warning("cannot save to %s, writing to %s instead: %s", database, fallback_dir, error)
-        return [write_table(rows, f"{fallback_dir}/{name}") for name, rows in tables.items()]
+    paths = [f"{fallback_dir}/{name}" for name in tables]
+    with replacing_folders(spark, paths) as staged:
+        for rows, path in zip(tables.values(), staged):
+            rows.write.parquet(path)
+    return [spark.read.parquet(path) for path in paths]
+
+
+def read_saved_together(spark: SparkSession, tables: Sequence[str]) -> list[DataFrame]:
+    """The tables, unless :func:`save_tables` has replaced some of them without the others."""
+    properties = (_facts(spark, table).get("Storage Properties", "") for table in tables)
+    stamps = {tuple(re.findall(rf"{re.escape(_SAVED_BY)}=(\w+)", text)) for text in properties}
+    if len(stamps) > 1:
+        raise ValueError(f"{' and '.join(tables)} come from different runs; prepare them again")
+    return [spark.table(table) for table in tables]
 
 
 def append_once(table: str, rows: DataFrame, written_by_this_run: Column) -> None:
@@ -59,10 +75,14 @@ def append_once(table: str, rows: DataFrame, written_by_this_run: Column) -> Non
     missing.write.insertInto(table)
 
 
+def _facts(spark: SparkSession, table: str) -> dict[str, str]:
+    described = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
+    return {row.col_name: row.data_type for row in described}
+
+
 def table_location(spark: SparkSession, table: str) -> str:
     """The folder that a catalog table reads."""
-    facts = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
-    return [row.data_type for row in facts if row.col_name == "Location"][-1].rstrip("/")
+    return _facts(spark, table)["Location"].rstrip("/")
 
 
 def applied_changes(spark: SparkSession, table: str) -> list[str]:
@@ -71,18 +91,45 @@ def applied_changes(spark: SparkSession, table: str) -> list[str]:
     return listing.read_text().splitlines() if listing.exists() else []
 
 
-def replace_table(table: str, rows: DataFrame, change: str) -> None:
+def replace_table(table: str, rows: DataFrame, change: str) -> bool:
     """Replace the content of an ORC table by ``rows``, which may be derived from that table.
 
     The rows go to a new folder beside the old one, and a single catalog update then points the
     table there. Readers never see it missing or half written, and the same update records
-    ``change`` as applied. The old folder stays for readers still at work and as a way back.
+    ``change`` as applied. The old files stay as a way back. If there are no rows, or anything
+    fails, the table is left as it was and no folder remains. Returns whether it was replaced.
+
+    Partitioned and bucketed tables are refused, as they would not read the new folder.
     """
     spark = rows.sparkSession
-    base = _VERSION_SUFFIX.sub("", table_location(spark, table))
+    facts = _facts(spark, table)
+    if "# Partition Information" in facts or "Bucket Columns" in facts:
+        raise ValueError(f"{table} is partitioned or bucketed, so it cannot be replaced at once")
+    if "orc" not in f"{facts.get('Provider')} {facts.get('Serde Library')}".lower():
+        raise ValueError(f"{table} is no ORC table")
+    old = facts["Location"].rstrip("/")
+    home = _VERSION_SUFFIX.sub("", old)
     changes = "\n".join([*applied_changes(spark, table), change])
-    with new_folder(spark, f"{base}__v") as version:
-        rows.to(spark.table(table).schema).write.orc(version.path)
+
+    with NewFolder(spark, f"{home}__v") as version:
+        schema = spark.table(table).schema
+        rows.to(schema).write.orc(version.path)
+        if spark.read.schema(schema).orc(version.path).isEmpty():
+            return False
         Location(spark, f"{version.path}/{_CHANGE_LIST}").write_text(changes)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION {{folder}}", folder=version.path)
+        version.keep = True
+        try:
+            _point_at(spark, table, version.path)
+        except Exception:
+            # An update can take effect although its answer is lost.
+            version.keep = table_location(spark, table) != old
+            raise
+    if old == home and facts["Type"] == "MANAGED":
+        # Spark creates a managed table anew only where its first folder is gone.
+        Location(spark, home).move_to(f"{home}__v{uuid.uuid4().hex}")
+    return True
+
+
+def _point_at(spark: SparkSession, table: str, folder: str) -> None:
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {{folder}}", folder=folder)
     spark.catalog.refreshTable(table)

@@ -1,48 +1,89 @@
-"""Send searches to the web directory from the executors, and keep every outcome as a page row."""
+"""Send searches to the web directory from the executors, and keep every outcome as a row."""
 
 from __future__ import annotations
 
 import sys
+import time
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
-from datetime import datetime, timezone
 from http.client import HTTPException
+from threading import Thread
+from typing import Any
 from urllib.error import HTTPError
 from urllib.parse import urlencode, urlsplit
 from urllib.request import urlopen
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from firmweave.schemas import SEARCH
 from firmweave.session import send_with_tasks
-from firmweave.sources.scratch import materialize
 
 # The value of the directory's ``type`` parameter for each kind of search.
 TYPE_PARAMETER = {"ice": "ice", "rc": "rc", "name": ""}
 
-_RESPONSES = (
-    "search_type string, search_text string, fetched_at timestamp, http_status int, html string"
-)
-_ADDED = {"fetched_at": pa.timestamp("us", "UTC"), "http_status": pa.int32(), "html": pa.string()}
-
+_OUTCOMES = "search_type string, search_text string, http_status int, html string"
 _PAGES_PER_BATCH = 500
 
-# Takes a URL and a timeout in seconds; returns the HTTP status and the body.
-Transport = Callable[[str, float], tuple[int, str]]
+
+@dataclass(frozen=True)
+class Response:
+    """What came back for a request, with the encoding that it declared, if any."""
+
+    status: int
+    body: bytes | None
+    charset: str | None = None
+
+    def text(self) -> str | None:
+        """The body in its declared encoding, or in UTF-8 if that is missing or unknown."""
+        if self.body is None:
+            return None
+        try:
+            return self.body.decode(self.charset or "utf-8", errors="replace")
+        except (LookupError, ValueError):
+            return self.body.decode("utf-8", errors="replace")
 
 
-def http_get(url: str, timeout: float) -> tuple[int, str]:
-    """The default transport. An error status is a response like any other."""
+# Takes a URL, the seconds that the whole response may take, and any further columns of the search.
+Transport = Callable[..., Response]
+
+# Takes distinct searches and returns each with its ``http_status`` and ``html``.
+Fetcher = Callable[[DataFrame], DataFrame]
+
+
+def http_get(url: str, timeout: float) -> Response:
+    """The default transport. An error status is a response like any other.
+
+    A socket's timeout starts anew with every byte. So the download runs in a thread of its own,
+    which is waited for only ``timeout`` seconds and stops reading after that.
+    """
+    deadline, outcome = time.monotonic() + timeout, Future()
+
+    def download() -> None:
+        try:
+            outcome.set_result(_download(url, timeout, deadline))
+        except Exception as error:
+            outcome.set_exception(error)
+
+    Thread(target=download, daemon=True).start()
+    return outcome.result(timeout)
+
+
+def _download(url: str, timeout: float, deadline: float) -> Response:
     try:
         response = urlopen(url, timeout=timeout)
     except HTTPError as error:
         response = error
     with response:
-        charset = response.headers.get_content_charset() or "utf-8"
-        return response.status, response.read().decode(charset, errors="replace")
+        chunks = []
+        while chunk := response.read1():
+            if time.monotonic() > deadline:
+                raise TimeoutError(f"no whole answer within {timeout} seconds")
+            chunks.append(chunk)
+        if getattr(response, "length", None):
+            raise ConnectionError("the answer broke off")
+        return Response(response.status, b"".join(chunks), response.headers.get_content_charset())
 
 
 @dataclass(frozen=True)
@@ -63,40 +104,30 @@ class DirectoryClient:
         return f"{self.url}{'&' if urlsplit(self.url).query else '?'}{query}"
 
     def request(
-        self, search_type: str, search_text: str
-    ) -> tuple[datetime, int | None, str | None]:
-        """Time, status and body of one search. Status and body are None if no response came."""
+        self, search_type: str, search_text: str, *further: Any
+    ) -> tuple[int | None, str | None]:
+        """Status and body of one search. Both are None if no whole response came in time."""
         url = self.search_url(search_type, search_text)
         try:
-            status, body = self.transport(url, self.timeout_seconds)
-        except (OSError, HTTPException, LookupError):
-            status, body = None, None
-        return datetime.now(timezone.utc), status, body
-
-    def answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Extend batches of searches by their responses."""
+            response = self.transport(url, self.timeout_seconds, *further)
+        except (OSError, HTTPException, ValueError):
+            return None, None
+        return response.status, response.text()
+
+    def fetch(self, searches: DataFrame) -> DataFrame:
+        """The searches with their outcomes. Every action on the result sends them again."""
+        send_with_tasks(sys.modules[__name__])
+        ordered = searches.select(*SEARCH, *searches.drop(*SEARCH).columns)
+        return ordered.repartition(self.tasks, *SEARCH).mapInArrow(self._answer, _OUTCOMES)
+
+    def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(self.threads) as pool:
             for batch in batches:
                 for start in range(0, batch.num_rows, _PAGES_PER_BATCH):
-                    pages = batch.slice(start, _PAGES_PER_BATCH)
-                    responses = zip(*pool.map(self.request, *pages.to_pydict().values()))
-                    for (name, kind), values in zip(_ADDED.items(), responses):
-                        pages = pages.append_column(name, pa.array(values, kind))
-                    yield pages
-
-
-def fetch_pages(searches: DataFrame, client: DirectoryClient, first_page_id: int = 1) -> DataFrame:
-    """Send each distinct search once and return the pages, with unique ids from ``first_page_id``.
-
-    The pages are stored before they are returned, so reading them again sends nothing.
-    """
-    send_with_tasks(sys.modules[__name__])
-    pages = (
-        searches.select(SEARCH)
-        .dropna()
-        .distinct()
-        .repartition(client.tasks, *SEARCH)
-        .mapInArrow(client.answer, _RESPONSES)
-        .select((F.monotonically_increasing_id() + first_page_id).alias("page_id"), "*")
-    )
-    return materialize(pages, "pages")
+                    sent = batch.slice(start, _PAGES_PER_BATCH)
+                    statuses, bodies = zip(*pool.map(self.request, *sent.to_pydict().values()))
+                    yield (
+                        sent.select(SEARCH)
+                        .append_column("http_status", pa.array(statuses, pa.int32()))
+                        .append_column("html", pa.array(bodies, pa.string()))
+                    )

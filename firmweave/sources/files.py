@@ -3,16 +3,21 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from functools import lru_cache
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.java_gateway import JavaClass, JVMView
+from pyspark.sql import SparkSession
 
 # The write option that decides whether a committed folder gets a ``_SUCCESS`` file.
 SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
-_MAX_FILES_MEASURED = 64
+
+@lru_cache(maxsize=32)
+def _java_class(jvm: JVMView, name: str) -> JavaClass:
+    return getattr(jvm, name)
 
 
 class Location:
@@ -21,7 +26,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self.hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self.hadoop_path = self.java("org.apache.hadoop.fs.Path")(path)
         self.file_system = self.hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     @classmethod
@@ -29,6 +34,10 @@ class Location:
         """The location behind a percent-encoded URI, which is how Spark reports its files."""
         return cls(spark, unquote(uri))
 
+    def java(self, class_name: str) -> JavaClass:
+        """A class of the JVM in which the file system lives."""
+        return _java_class(self.spark._jvm, class_name)
+
     def absolute(self) -> str:
         """The path with its scheme, resolved against the working folder."""
         return self.file_system.makeQualified(self.hadoop_path).toString()
@@ -59,6 +68,16 @@ class Location:
         finally:
             stream.close()
 
+    def read_start(self, size: int) -> bytes:
+        """The file's first bytes, decompressed if its suffix names a codec."""
+        codecs = self.java("org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self.file_system.getConf()).getCodec(self.hadoop_path)
+        stream = self.file_system.open(self.hadoop_path)
+        try:
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(size))
+        finally:
+            stream.close()
+
     def write_text(self, text: str) -> None:
         stream = self.file_system.create(self.hadoop_path)
         try:
@@ -67,22 +86,44 @@ class Location:
             stream.close()
 
 
+class NewFolder(Location):
+    """A folder under a name that nothing has used yet. Only such a folder is ever removed.
+
+    As a context manager it is removed at the end of the block, unless ``keep`` has been set.
+    """
+
+    def __init__(self, spark: SparkSession, prefix: str) -> None:
+        super().__init__(spark, prefix + uuid.uuid4().hex)
+        self.keep = False
+
+    def remove(self) -> None:
+        self.file_system.delete(self.hadoop_path, True)
+
+    def __enter__(self) -> NewFolder:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        if not self.keep:
+            self.remove()
+
+
 @contextmanager
-def new_folder(spark: SparkSession, prefix: str, keep: bool = True) -> Iterator[Location]:
-    """A path that nothing has used yet. It is removed on error, or always without ``keep``."""
-    own = Location(spark, prefix + uuid.uuid4().hex)
-    succeeded = False
-    try:
-        yield own
-        succeeded = True
-    finally:
-        if not (succeeded and keep):
-            own.file_system.delete(own.hadoop_path, True)
-
-
-def reads_at_most(rows: DataFrame, limit: int) -> bool:
-    """Whether ``rows`` comes from files that provably hold no more than ``limit`` bytes."""
-    files = rows.inputFiles()
-    if not 0 < len(files) <= _MAX_FILES_MEASURED:
-        return False
-    return sum(Location.from_uri(rows.sparkSession, file).size() for file in files) <= limit
+def replacing_folders(spark: SparkSession, paths: Sequence[str]) -> Iterator[list[str]]:
+    """Give a staging path for each of ``paths``, and swap them all in when the block succeeds.
+
+    On any error the old folders stay or are put back. If the process dies during the swap, a
+    folder may be missing, but none is partial and no new one stands beside an old one. An old
+    folder is kept as ``<path>.replaced-<id>``, for the storage's retention policy to expire.
+    """
+    targets = [Location(spark, path.rstrip("/")) for path in paths]
+    with ExitStack() as staging, ExitStack() as undo:
+        staged = [staging.enter_context(NewFolder(spark, f"{t.path}.unfinished-")) for t in targets]
+        yield [folder.path for folder in staged]
+
+        suffix = f".replaced-{uuid.uuid4().hex}"
+        moves = [(target, target.path + suffix) for target in targets if target.exists()]
+        moves += [(folder, target.path) for folder, target in zip(staged, targets)]
+        for source, destination in moves:
+            source.move_to(destination)
+            undo.callback(Location(spark, destination).move_to, source.path)
+        undo.pop_all()

@@ -15,7 +15,7 @@ from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firmweave.sources.files import SUCCESS_MARKER_OPTION, Location, new_folder
+from firmweave.sources.files import SUCCESS_MARKER_OPTION, Location, NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -43,16 +43,19 @@ def _application_folder(spark: SparkSession, parent: str) -> str:
     return own.path
 
 
+def _scratch_prefix(spark: SparkSession, label: str) -> str:
+    return f"{_scope_folder.get() or _application_folder(spark, shared_folder(spark))}/{label}-"
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path. What is written there goes when the scope or the application ends."""
-    parent = _scope_folder.get() or _application_folder(spark, shared_folder(spark))
-    return f"{parent}/{label}-{uuid.uuid4().hex}"
+    return _scratch_prefix(spark, label) + uuid.uuid4().hex
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch tables made inside the block, so that a long stream leaves none behind."""
-    with new_folder(spark, f"{shared_folder(spark)}/firmweave-scope-", keep=False) as folder:
+    with NewFolder(spark, f"{shared_folder(spark)}/firmweave-scope-") as folder:
         token = _scope_folder.set(folder.path)
         try:
             yield
@@ -62,7 +65,25 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` now and return them as a scratch table."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    return _stored(rows, scratch_path(rows.sparkSession, label))
+
+
+class PassTables:
+    """The scratch tables of a loop, in which each pass supersedes those of the one before."""
+
+    def __init__(self) -> None:
+        self._folders: dict[str, NewFolder] = {}
+
+    def store(self, rows: DataFrame, label: str) -> DataFrame:
+        """Compute ``rows`` as a scratch table, then remove the last one stored under ``label``."""
+        folder = NewFolder(rows.sparkSession, _scratch_prefix(rows.sparkSession, label))
+        stored = _stored(rows, folder.path)
+        if label in self._folders:
+            self._folders[label].remove()
+        self._folders[label] = folder
+        return stored
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.option(SUCCESS_MARKER_OPTION, False).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

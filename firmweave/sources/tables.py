@@ -2,11 +2,19 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import re
+from collections import defaultdict
+from collections.abc import Mapping
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from firmweave.schemas import INPUT_TABLES, SOURCE_COLUMN_NAMES
-from firmweave.sources.files import Location, new_folder
+from firmweave.session import concurrently
+from firmweave.sources.files import SUCCESS_MARKER_OPTION, Location, replacing_folders
 
 # RFC 4180 quoting, with nothing trimmed, so that any text survives a write and a read.
 _CSV_FORMAT = {
@@ -20,6 +28,7 @@ _CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 # A file whose values may hold line breaks cannot be split, so each has to fit one reading task.
 _CSV_ROWS_PER_FILE = 1_000_000
+_MAX_HEADER_BYTES = 64 << 10
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,46 +47,83 @@ def read_stream(spark: SparkSession, folder: str, name: str, **options: int) ->
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Replace the Parquet table at ``path`` and return it as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    """Replace the Parquet table at ``path`` once the new one is whole, and return it as stored."""
+    with replacing_folders(rows.sparkSession, [path]) as (staged,):
+        rows.write.parquet(staged)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read header-CSV files. Empty fields are null; a wrong header or a bad value is an error."""
+def read_csv(
+    spark: SparkSession, path: str | list[str], schema: str, line_breaks: bool = True
+) -> DataFrame:
+    """Read header-CSV files. Empty fields are null; a wrong header or a bad value is an error.
+
+    If values may hold ``line_breaks``, a file cannot be split and is read by a single task.
+    """
     return spark.read.schema(schema).options(**_CSV_FORMAT).csv(
-        path, multiLine=True, enforceSchema=False, mode="FAILFAST"
+        path, multiLine=line_breaks, enforceSchema=False, mode="FAILFAST"
     )
 
 
-def read_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a source system's CSV export, whose header may have more columns and any order."""
+def read_committed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a folder of :func:`write_csv`, refusing one that no finished write has left."""
+    if not Location(spark, f"{path}/_SUCCESS").exists():
+        raise FileNotFoundError(f"{path} is missing or was not written to the end")
+    return read_csv(spark, path, schema)
+
+
+def read_export(spark: SparkSession, path: str, schema: str, line_breaks: bool = True) -> DataFrame:
+    """Read a source system's CSV export, each file of which may have more columns and any order.
+
+    Every header is checked before any row is read, and the error names a file that lacks columns.
+    """
     declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
-    header = spark.read.options(**_CSV_FORMAT).csv(path, multiLine=True).columns or list(declared)
-    known_as = [SOURCE_COLUMN_NAMES.get(column, column) for column in header]
-    if missing := [name for name in declared if name not in known_as]:
-        raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    columns = [f"`{c}` {declared.get(name, 'string')}" for c, name in zip(header, known_as)]
-    return read_csv(spark, path, ", ".join(columns)).toDF(*known_as).selectExpr(*declared)
+    as_declared = read_csv(spark, path, schema)
+    files_by_header = defaultdict(list)
+    for uri in sorted(as_declared.inputFiles()):
+        file = Location.from_uri(spark, uri)
+        if header := _header(file):
+            files_by_header[header].append(file.path)
+
+    parts = [as_declared.limit(0)]
+    for header, files in files_by_header.items():
+        known_as = [SOURCE_COLUMN_NAMES.get(column, column) for column in header]
+        if missing := [name for name in declared if name not in known_as]:
+            raise ValueError(f"{files[0]} lacks the columns {', '.join(missing)}")
+        columns = [f"`{c}` {declared.get(name, 'string')}" for c, name in zip(header, known_as)]
+        literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", file) for file in files]
+        rows = read_csv(spark, literal_paths, ", ".join(columns), line_breaks)
+        parts.append(rows.toDF(*known_as).selectExpr(*declared))
+    return reduce(DataFrame.union, parts)
+
+
+def _header(file: Location) -> tuple[str, ...]:
+    """The column names in a file's first line that is not blank."""
+    start = file.read_start(_MAX_HEADER_BYTES).decode("utf-8-sig", errors="replace")
+    return tuple(next(filter(None, csv.reader(io.StringIO(start, newline=""))), ()))
 
 
 def write_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write the header-CSV folder at ``path``, replacing an old one.
+    """Write one header-CSV folder as :func:`write_csv_folders` does."""
+    write_csv_folders({path: rows}, single_file)
+
 
-    A new folder is written under another name and appears only when it is complete. Spark empties
-    an old one first and publishes the new files together, so pass rows that are already computed.
-    ``single_file`` sends the rows through one task and is meant for small extracts.
+def write_csv_folders(tables: Mapping[str, DataFrame], single_file: bool = False) -> None:
+    """Write a header-CSV folder at each path. Old ones give way only when all new ones are whole.
+
+    ``single_file`` sends a table's rows through one task and is meant for small extracts.
     """
-    writer = (rows.repartition(1) if single_file else rows).write.options(
-        **_CSV_FORMAT,
-        quoteAll=True,
-        lineSep="\n",
-        timestampFormat=_CSV_TIMESTAMP,
-        maxRecordsPerFile=0 if single_file else _CSV_ROWS_PER_FILE,
-    )
-    if Location(rows.sparkSession, path).exists():
-        writer.csv(path, mode="overwrite")
-        return
-    with new_folder(rows.sparkSession, f"{path.rstrip('/')}.unfinished-") as unfinished:
-        writer.csv(unfinished.path)
-        unfinished.move_to(path)
+    spark = next(iter(tables.values())).sparkSession
+
+    def write(rows: DataFrame, path: str) -> None:
+        writer = (rows.repartition(1) if single_file else rows).write.options(
+            **_CSV_FORMAT,
+            quoteAll=True,
+            lineSep="\n",
+            timestampFormat=_CSV_TIMESTAMP,
+            maxRecordsPerFile=0 if single_file else _CSV_ROWS_PER_FILE,
+        )
+        writer.option(SUCCESS_MARKER_OPTION, True).csv(path)
+
+    with replacing_folders(spark, list(tables)) as staged:
+        concurrently(spark, *(partial(write, *job) for job in zip(tables.values(), staged)))

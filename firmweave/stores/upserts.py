@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from firmweave.sources.files import SUCCESS_MARKER_OPTION, Location
 
@@ -24,6 +24,9 @@ class UpsertTable:
     ``merge`` must not care in what groups or order rows reach it. Each piece is a folder that
     counts only once Spark has committed it, so a failed write changes nothing, and a version that
     is stored already is not written again. Superseded folders are left to the retention policy.
+
+    With ``period``, an integer computed from a row, pieces are partitioned by it, and a reader can
+    ask for some periods only.
     """
 
     def __init__(
@@ -32,11 +35,13 @@ class UpsertTable:
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        period: Column | None = None,
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
         self._merge = merge
+        self._period = period
 
     def initialize(self, rows: Callable[[], DataFrame]) -> None:
         """Store the table's first state, already merged, unless it has one."""
@@ -58,10 +63,10 @@ class UpsertTable:
                 self.compact()
         return self._read([self._folder(_BATCH, version)])
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before a version."""
+    def read(self, before: int | None = None, periods: Collection[int] | None = None) -> DataFrame:
+        """The table now, or as it was before a version; all of it, or only some periods."""
         snapshot, batches = self._current_folders(before)
-        rows = self._read(snapshot + batches)
+        rows = self._read(snapshot + batches, periods)
         return self._merge(rows) if batches else rows
 
     def compact(self) -> None:
@@ -94,8 +99,15 @@ class UpsertTable:
         return f"{self._path}/{kind}-{version:08d}"
 
     def _write(self, rows: DataFrame, kind: str, version: int) -> None:
-        writer = rows.write.option(SUCCESS_MARKER_OPTION, True)
+        writer = rows.write
+        if self._period is not None:
+            by_period = rows.withColumn("period", self._period).hint("rebalance", "period")
+            writer = by_period.write.partitionBy("period")
+        writer = writer.option(SUCCESS_MARKER_OPTION, True)
         writer.parquet(self._folder(kind, version), mode="overwrite")
 
-    def _read(self, folders: list[str]) -> DataFrame:
+    def _read(self, folders: list[str], periods: Collection[int] | None = None) -> DataFrame:
+        if self._period is not None:
+            stored = (path for f in folders for path in Location(self._spark, f"{f}/*=*").matches())
+            folders = [p for p in stored if periods is None or int(p.rpartition("=")[2]) in periods]
         return self._spark.read.schema(self._schema).parquet(*folders)

@@ -22,7 +22,7 @@ from firmweave.operators.preparation import (
     standardize_registry,
 )
 from firmweave.operators.records import both_sides, stack_sides
-from firmweave.operators.skew import Tiling, is_small, pair_join, rows_in, rows_not_in
+from firmweave.operators.skew import Tiling, pair_join, rows_in, rows_not_in
 from firmweave.schemas import CLIENT_ID, ENTRY_ID, FEED_LINE, NAME, PAIR, PAIR_IDS, RECORD
 from firmweave.sources.scratch import materialize
 from firmweave.stores.upserts import UpsertTable
@@ -77,10 +77,6 @@ class ExactMatchStream(StreamJob):
         return pair_join(probes, probed, STAGE_KEY).drop("key_value")
 
 
-def _by_time(rows: DataFrame) -> DataFrame:
-    return rows.repartitionByRange("time").sortWithinPartitions("time")
-
-
 def _link_totals(links: DataFrame) -> DataFrame:
     return links.groupBy(PAIR).agg(
         F.sum("meetings").alias("meetings"), F.min("linked_at").alias("linked_at")
@@ -91,8 +87,9 @@ class TwoSidedMatchStream(StreamJob):
     """Links client and registry updates that carry the same register number close in time.
 
     Spark's stream-stream join would hold all rows of a filler number in one task's state for
-    ever. Earlier updates are kept in a table instead: a batch reads only the span of time that it
-    can meet, and a hot number is cut into tiles like anywhere else.
+    ever. Earlier updates are kept in a table instead, partitioned by period: a batch reads only
+    the periods that it can meet, and a hot number is cut into tiles like anywhere else. Meetings
+    are counted, not stored.
     """
 
     sources = ("raw_clients", "raw_registry")
@@ -105,13 +102,7 @@ class TwoSidedMatchStream(StreamJob):
             self.spark,
             f"{self.state_dir}/updates",
             "side string, record_id bigint, key_value string, time bigint",
-            _by_time,
-        )
-        self._meetings = UpsertTable(
-            self.spark,
-            f"{self.state_dir}/meetings",
-            f"{PAIR_IDS}, time bigint, entry_time bigint",
-            _by_time,
+            period=self._period(),
         )
         return UpsertTable(
             self.spark,
@@ -135,48 +126,45 @@ class TwoSidedMatchStream(StreamJob):
             F.unix_micros(F.coalesce("record_time", "date_technique")).alias("time"),
         )
         arrived = materialize(updates.dropna().distinct(), "arrived")
-        within_reach = self._within_reach_of(arrived)
-        old = self._updates.read(version).where(within_reach)
-        if old.inputFiles() and not is_small(old):
-            old = materialize(rows_in(old, arrived, ["key_value"]), "earlier-updates")
-        new = self._updates.upsert(arrived.join(old, arrived.columns, "anti"), version)
-
-        met = self._meet(old, new)
-        known = self._meetings.read(version).where(within_reach)
-        unseen = self._meetings.upsert(met.join(known, met.columns, "anti"), version)
+        # One number per period of the history at most.
+        periods = {row[0] for row in arrived.select(self._reach()).distinct().collect()}
+        old = self._updates.read(version, periods)
+        same_key = materialize(rows_in(old, arrived, ["key_value"]), "earlier-updates")
+        new = self._updates.upsert(arrived.join(same_key, arrived.columns, "anti"), version)
+        met = self._meetings(new, same_key)
+
+        # Two updates have met before only if one of them was already known under another number.
+        renumbered = materialize(rows_in(old, new, [*RECORD, "time"]), "renumbered")
+        if not renumbered.isEmpty():
+            partners = materialize(rows_in(old, renumbered, ["key_value"]), "partners")
+            met = met.join(self._meetings(renumbered, partners), met.columns, "anti")
         linked_at = "timestamp_micros(greatest(time, entry_time)) AS linked_at"
-        return _link_totals(unseen.selectExpr(*PAIR, "1 AS meetings", linked_at))
-
-    def _within_reach_of(self, updates: DataFrame) -> Column:
-        first, last = updates.selectExpr("min(time)", "max(time)").first()
-        if first is None:
-            return F.lit(False)
-        return F.col("time").between(first - self._window_micros, last + self._window_micros)
-
-    def _meet(self, old: DataFrame, new: DataFrame) -> DataFrame:
-        """The distinct meetings in which at least one of the two updates is new."""
-        old_clients, old_entries = both_sides(old, "key_value", "time")
-        new_clients, new_entries = both_sides(new, "key_value", "time")
-        clients = new_clients.selectExpr("*", "true AS for_new_client").union(
-            old_clients.selectExpr("*", "false")
+        return _link_totals(met.selectExpr(*PAIR, "1 AS meetings", linked_at))
+
+    def _period(self, shift: int = 0) -> Column:
+        return F.expr(f"(time + {shift}) DIV {2 * self._window_micros + 1}")
+
+    def _reach(self) -> Column:
+        """The periods that an update can meet, a row each: two at most, of two windows each."""
+        first, last = self._period(-self._window_micros), self._period(self._window_micros)
+        return F.explode(F.sequence(first, last)).alias("period")
+
+    def _meetings(self, updates: DataFrame, others: DataFrame) -> DataFrame:
+        """The distinct meetings of the ``updates`` with each other and with the ``others``."""
+        own_clients, own_entries = both_sides(updates, "key_value", "time")
+        other_clients, other_entries = both_sides(others, "key_value", "time")
+        clients = own_clients.selectExpr("*", "true AS for_own_client").union(
+            other_clients.selectExpr("*", "false")
         )
-        entries = old_entries.selectExpr("*", "true AS for_new_client").union(
-            new_entries.selectExpr("*", "explode(array(true, false))")
-        )
-
-        # With periods of twice the window, the times that a client can meet span two at most.
-        def period(time: str) -> str:
-            return f"({time}) DIV {2 * self._window_micros + 1}"
-
-        window = self._window_micros
-        periods = f"sequence({period(f'time - {window}')}, {period(f'time + {window}')})"
-        clients = clients.selectExpr("*", f"explode({periods}) AS period")
-        entries = entries.selectExpr(
-            "* EXCEPT (time)", "time AS entry_time", f"{period('time')} AS period"
+        entries = other_entries.selectExpr("*", "true AS for_own_client").union(
+            own_entries.selectExpr("*", "explode(array(true, false))")
         )
+        clients = clients.select("*", self._reach())
+        entries = entries.withColumn("period", self._period())
+        entries = entries.withColumnRenamed("time", "entry_time")
         return (
-            pair_join(clients, entries, ["key_value", "period", "for_new_client"])
-            .where(f"abs(time - entry_time) <= {window}")
+            pair_join(clients, entries, ["key_value", "period", "for_own_client"])
+            .where(f"abs(time - entry_time) <= {self._window_micros}")
             .select(*PAIR, "time", "entry_time")
             .distinct()
         )
@@ -192,7 +180,7 @@ class NameScreeningStream(StreamJob):
         prepared = prepare_clients(static("raw_clients"), static("client_identifiers"))
         clients = rows_not_in(prepared, static("match_history"), [CLIENT_ID])
         self._clients = materialize(self._with_bigrams(clients, CLIENT_ID), "client-names")
-        self._encoded = EncodedNames.of(self._clients.limit(0), self._clients)
+        self._encoded = EncodedNames.of(self._clients.limit(0), self._clients, self.config)
         return UpsertTable(
             self.spark,
             f"{self.state_dir}/hits",
@@ -200,10 +188,15 @@ class NameScreeningStream(StreamJob):
             "jaccard_dist double",
         )
 
+    def transform(self, *streams: DataFrame) -> DataFrame:
+        """Each line once, by Spark's state store, so that no batch reads the earlier hits."""
+        (feed,) = streams
+        return feed.dropDuplicates(FEED_LINE)
+
     def changes(self, batch: DataFrame, version: int) -> DataFrame:
-        records = accepted_records(judge_lines(batch)).withColumnRenamed("denomination", NAME)
-        unseen = records.join(self.table.read(version), FEED_LINE, "anti")
-        lines = materialize(self._with_bigrams(unseen, *FEED_LINE, ENTRY_ID), "line-names")
+        records = accepted_records(judge_lines(materialize(batch, "lines")))
+        records = records.withColumnRenamed("denomination", NAME)
+        lines = materialize(self._with_bigrams(records, *FEED_LINE, ENTRY_ID), "line-names")
         names = self._encoded.with_left(lines)
         rules = replace(self.config, max_candidates=1)
         return nearest(lines, self._clients, rules, names=names).drop("candidate_rank")

@@ -45,8 +45,8 @@ def _monthly_totals(rows: DataFrame) -> DataFrame:
 class FreshnessStream(StreamJob):
     """Counts per month what the registry has delivered: the signal behind the recency gate.
 
-    Spark's state store lets each row, and each entry within a month, through once. What passes
-    can therefore simply be added to the month's totals.
+    Spark's state store lets each row, known by its digest, and each entry within a month through
+    once. What passes can therefore simply be added to the month's totals.
     """
 
     sources = ("raw_registry",)
@@ -61,20 +61,19 @@ class FreshnessStream(StreamJob):
 
     def transform(self, *streams: DataFrame) -> DataFrame:
         (raw_registry,) = streams
-        rows = raw_registry.where("date_technique IS NOT NULL").withColumn(
-            "month_start", utc_month("date_technique")
+        dated = raw_registry.where("date_technique IS NOT NULL")
+        month = utc_month("date_technique").alias("month_start")
+        values = [*dated.drop("date_technique").columns, F.unix_micros("date_technique")]
+        rows = dated.select(
+            month,
+            F.unhex(F.md5(F.to_json(F.struct(values)))).alias("digest"),
+            is_usable_key("ice").cast("int").alias("usable_ice"),
+            F.col("date_technique").alias("newest"),
         )
-        entries = rows.where("bilid IS NOT NULL").select("month_start", "bilid")
-        return rows.unionByName(entries, allowMissingColumns=True).dropDuplicates()
+        entries = dated.where("bilid IS NOT NULL").select(month, "bilid")
+        both = rows.unionByName(entries, allowMissingColumns=True)
+        return both.dropDuplicates(["month_start", "digest", "bilid"])
 
     def changes(self, batch: DataFrame, version: int) -> DataFrame:
-        is_row = F.col("date_technique").isNotNull()
-        return _monthly_totals(
-            batch.select(
-                "month_start",
-                is_row.cast("int").alias("records"),
-                (~is_row).cast("int").alias("entries"),
-                is_usable_key("ice").cast("int").alias("usable_ice"),
-                F.col("date_technique").alias("newest"),
-            )
-        )
+        kinds = "int(digest IS NOT NULL) AS records", "int(bilid IS NOT NULL) AS entries"
+        return _monthly_totals(batch.selectExpr("*", *kinds))

@@ -5,11 +5,12 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firmweave.session import concurrently
 from firmweave.sources.files import Location
 from firmweave.sources.scratch import scratch_path
-from firmweave.sources.tables import read_stream, read_table, table_path
+from firmweave.sources.tables import read_stream, read_table
 from firmweave.streaming.base import StreamJob
 
 
@@ -21,37 +22,27 @@ def replay(
 ) -> DataFrame:
     """Run a new job on all rows of its source tables, in several batches; return its result.
 
-    Tables of many files are read where they lie. Others are first cut into files, which are then
-    delivered in instalments, the job being stopped after each and resumed for the next.
+    The rows are delivered in instalments, however they lie in files. The job stops after each
+    instalment and resumes from its saved progress for the next.
     """
     table = partial(read_table, spark, data_dir)
     job = job_type(spark, scratch_path(spark, "state"), table)
-    frames = [table(name) for name in job.sources]
-    file_counts = [len(rows.inputFiles()) for rows in frames]
-
-    if min(file_counts) >= batches:
-        streams = [
-            read_stream(spark, table_path(data_dir, name), name, maxFilesPerTrigger=n // batches)
-            for name, n in zip(job.sources, file_counts)
-        ]
-        job.start(*streams).awaitTermination()
-        return job.result()
-
-    waiting = concurrently(spark, *(partial(_cut_into_files, rows, batches) for rows in frames))
-    inboxes = [scratch_path(spark, "inbox") for _ in frames]
-    for instalment in range(batches):
-        for files, inbox in zip(waiting, inboxes):
+    waiting = concurrently(spark, *(partial(_deal, table(name), batches) for name in job.sources))
+    inboxes = [scratch_path(spark, "inbox") for _ in job.sources]
+    for number in range(batches):
+        for folder, inbox in zip(waiting, inboxes):
             Location(spark, inbox).make_folder()
-            for file in files[instalment::batches]:
-                Location(spark, file).move_to(f"{inbox}/{file.rpartition('/')[2]}")
-        streams = (read_stream(spark, inbox, name) for inbox, name in zip(inboxes, job.sources))
+            instalment = Location(spark, f"{folder}/instalment={number}")
+            instalment.make_folder()
+            instalment.move_to(f"{inbox}/{number}")
+        streams = [read_stream(spark, f"{box}/*", name) for box, name in zip(inboxes, job.sources)]
         job.start(*streams).awaitTermination()
     return job.result()
 
 
-def _cut_into_files(rows: DataFrame, batches: int) -> list[str]:
-    """Deal the rows out, so that a batch holds rows of all times and is as wide as the scan."""
-    spark = rows.sparkSession
-    folder = scratch_path(spark, "waiting")
-    rows.repartition(batches * max(rows.rdd.getNumPartitions(), 1)).write.parquet(folder)
-    return Location(spark, f"{folder}/*.parquet").matches()
+def _deal(rows: DataFrame, batches: int) -> str:
+    """Deal the rows into folders in turn, so that each instalment holds rows of all times."""
+    folder = scratch_path(rows.sparkSession, "waiting")
+    dealt = rows.withColumn("instalment", F.monotonically_increasing_id() % batches)
+    dealt.write.partitionBy("instalment").parquet(folder)
+    return folder

@@ -145,6 +145,12 @@ def build(seed: int = 11) -> dict[str, list[tuple]]:
         + ("".join(card(make.name() or "", make.ice(), make.number()) for _ in range(page_id % 4)),)
         for page_id, search in enumerate(searches)
     ]
+    responses = [
+        (number, kind.replace("name", ""), text, pick([5, 10_000, 10_001]))
+        + (pick([200, 200, 200, 503, None]), pick(["utf-8", "x-made-up", None]))
+        + (pick([None, "", card("Café", make.ice(), None)]),)
+        for number, (kind, text) in enumerate(searches[::2] + searches[::3])
+    ]
     return {
         "raw_clients": clients + clients[::7],
         "raw_registry": registry + registry[::7],
@@ -153,6 +159,7 @@ def build(seed: int = 11) -> dict[str, list[tuple]]:
         "stop_words": [(word,) for word in STOP_WORDS],
         "registry_feed": feed + feed[::3],
         "directory_pages": pages,
+        "directory_responses": responses,
         "match_history": history + history[::7],
         "match_trace": [
             (*pair, pick([1, 4]), pick([None, 0.9]), pick(TIMES)) for pair in pairs[::3]

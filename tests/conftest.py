@@ -20,6 +20,7 @@ TINY_LIMITS = {
     Limit.PAIRS_MEASURED: 10,
     Limit.BROADCAST_ROWS: 5,
     Limit.BROADCAST_POSTINGS: 0,
+    Limit.LOOKUP_ROWS: 0,
     Limit.BROADCAST_BYTES: 0,
     Limit.SMALL_INPUT_BYTES: 0,
 }

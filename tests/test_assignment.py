@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 
 from firmweave.config import Limit
 from firmweave.functions.augmenting import best_assignment
+from firmweave.functions.bidding import auction_group
 from firmweave.operators.assignment import optimal_assignment
 from firmweave.plans import matching
 from firmweave.schemas import PAIR_IDS
@@ -38,14 +39,22 @@ def test_a_group_is_solved_exactly(weights):
     assert checked_total(best_assignment(pairs), pairs) == pytest.approx(best_total(pairs))
 
 
+@settings(max_examples=400, deadline=None, database=None)
+@given(st.dictionaries(st.tuples(ids, ids), scores, max_size=30))
+def test_an_auction_comes_within_its_tolerance(weights):
+    lots = sorted((*pair, score, 0.0, hash(pair)) for pair, score in weights.items())
+    best = best_total([lot[:4] for lot in lots])
+    assert checked_total(auction_group(lots, 0.01), lots) >= 0.99 * best
+
+
 def test_a_crowd_of_copies_is_pruned_without_loss(spark):
     rng = random.Random(5)
     pairs = [(c, entry, rng.uniform(0.2, 1), 0.0) for c in range(200) for entry in range(4)]
-    chosen = tuples(optimal_assignment(frame(spark, SCORED, pairs), 10))
+    chosen = tuples(optimal_assignment(frame(spark, SCORED, pairs), 10, "exact"))
     assert checked_total(chosen, pairs) == pytest.approx(best_total(pairs))
 
 
-def test_a_group_too_large_for_a_task_is_auctioned(spark):
+def test_a_group_too_large_for_a_task_is_auctioned_to_the_same_rows(spark):
     session = spark.newSession()
     session.conf.set(Limit.ROWS_PER_TASK.setting, 3)
     rng = random.Random(8)
@@ -53,12 +62,18 @@ def test_a_group_too_large_for_a_task_is_auctioned(spark):
     pairs = [*large, (50, 50, 0.3, 0.0)]
     chosen = tuples(optimal_assignment(frame(session, SCORED, pairs), 10))
     assert checked_total(chosen, pairs) >= 0.99 * best_total(pairs)
+    assert chosen == tuples(optimal_assignment(frame(spark, SCORED, pairs), 10))
+    with pytest.raises(ValueError, match="does not fit a task"):
+        optimal_assignment(frame(session, SCORED, pairs[:9]), 10, "exact")
 
 
 def test_the_query_beats_greedy_choice(spark, data_dir):
     database = Database(data_dir)
     columns = ["numero_personne_host", "bilid", "score", "jaccard_dist"]
     pairs = sorted(tuples(database.query("score_candidates").select(columns)))
-    total = checked_total(tuples(matching.optimal_assignment(spark, data_dir)), pairs)
+    exact = matching.optimal_assignment(spark, data_dir, method="exact")
+    total = checked_total(tuples(exact), pairs)
     assert total == pytest.approx(sum(pair[2] for pair in best_assignment(pairs)))
     assert total > checked_total(tuples(database.query("second_choice_matching")), pairs)
+    by_auction = checked_total(tuples(matching.optimal_assignment(spark, data_dir)), pairs)
+    assert by_auction >= 0.99 * total

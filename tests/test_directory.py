@@ -1,12 +1,9 @@
-"""Card extraction, enrichment and fetching, against a full HTML tree and a row-by-row lookup."""
+"""Card extraction, enrichment and linking, against a full HTML tree and a row-by-row lookup."""
 
 from __future__ import annotations
 
-import io
 import re
 from collections import defaultdict
-from email.message import Message
-from urllib.error import HTTPError
 
 import numpy as np
 import pytest
@@ -14,13 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from firmweave.functions.markup import CardReader
-from firmweave.jobs.directory_fetch import refresh_pages
 from firmweave.plans import directory, quality, streams
-from firmweave.schemas import DIRECTORY_PAGES, PREPARED_CLIENTS
-from firmweave.sources.directory import DirectoryClient, http_get
+from firmweave.schemas import PREPARED_CLIENTS
 from tests import brute_force
 from tests.awkward_tables import card
-from tests.support import Database, arrow_table, assert_same_rows, frame, tuples, utc
+from tests.support import Database, arrow_table, assert_same_rows, tuples
 
 
 @pytest.fixture(scope="module", params=[("spark", "data_dir"), ("strained_spark", "awkward_dir")])
@@ -81,6 +76,25 @@ def test_local_directory(source, pages):
     assert_same_rows(directory.directory_companies(*source), expected)
 
 
+def test_directory_companies_are_linked_like_clients(source):
+    columns = ["ice_key", "name", "status", "registre_du_commerce"]
+    companies = sorted(tuples(directory.directory_companies(*source).select(columns)))
+    as_clients = [
+        (number, name and name.lower(), None, rc and rc.lower(), ice)
+        for number, (ice, name, _, rc) in enumerate(companies)
+    ]
+    database, links = Database(source[1]), defaultdict(set)
+    database.put("prepare_clients", arrow_table(PREPARED_CLIENTS, as_clients))
+    for number, entry, score, apart, *_, stage in tuples(database.query("match_waterfall")):
+        links[number].add((entry, stage, score, apart))
+    expected = [
+        (ice, *link, name, status)
+        for number, (ice, name, status, _) in enumerate(companies)
+        for link in links[number] or [(None, "none", None, None)]
+    ]
+    assert_same_rows(directory.link_directory_to_registry(*source), expected)
+
+
 def test_page_health(source, pages):
     totals = defaultdict(lambda: np.zeros(7, int))
     for page in pages:
@@ -166,44 +180,3 @@ def test_untidy_markup(html, names):
 @given(st.lists(st.sampled_from([*re.split("(?=<)", card("A", "1", "2")), "<", "'", "<!--", "</"])))
 def test_no_jumble_of_tags_fails(parts):
     CardReader().read("".join(parts), "a")
-
-
-def test_each_missing_search_is_sent_once_and_failures_are_kept(spark, tmp_path):
-    request_log = tmp_path / "requests"
-
-    # Stands in for the directory; its answers are made up for the test.
-    def transport(url, timeout):
-        with open(request_log, "a") as log:
-            log.write(f"{url} {timeout}\n")
-        if "type=rc" in url:
-            raise TimeoutError
-        return 200, "<html></html>"
-
-    rows = [
-        (1, "x", "", "5", "9"),
-        (2, "y", "", "", "9"),
-        (3, "z", "", "5", ""),
-        (4, "é & b", "", "", None),
-        (5, None, "", "", ""),
-    ]
-    client = DirectoryClient("https://directory.example/search?cp=1", transport=transport)
-    path = str(tmp_path / "pages")
-    for _ in range(2):
-        refresh_pages(frame(spark, PREPARED_CLIENTS, rows), path, client, utc(2024, 1, 1))
-
-    stored = spark.read.schema(DIRECTORY_PAGES).parquet(path)
-    assert stored.select("page_id").distinct().count() == 4
-    outcomes = [("ice", "9", 200), ("name", "é & b", 200), ("rc", "5", None), ("rc", "5", None)]
-    assert_same_rows(stored.select("search_type", "search_text", "http_status"), outcomes)
-    sent = sorted(line.partition("cp=1&")[2] for line in request_log.read_text().splitlines())
-    assert sent == ["q=%C3%A9+%26+b&type= 10.0", *["q=5&type=rc 10.0"] * 2, "q=9&type=ice 10.0"]
-
-
-def test_an_error_status_is_a_response(monkeypatch):
-    def refuse(url, timeout):
-        headers = Message()
-        headers["Content-Type"] = "text/html; charset=latin-1"
-        raise HTTPError(url, 429, "slow down", headers, io.BytesIO("réessayez".encode("latin-1")))
-
-    monkeypatch.setattr("firmweave.sources.directory.urlopen", refuse)
-    assert http_get("https://directory.example/", 10) == (429, "réessayez")

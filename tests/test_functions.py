@@ -97,7 +97,7 @@ def test_days_and_months_are_those_of_utc(spark):
 
 
 @pytest.mark.parametrize(
-    "wrong", [{"max_distance": 0}, {"max_candidates": 0}, {"recall": 1}, {"ice_weight": -1}]
+    "wrong", [{"max_distance": 0}, {"max_candidates": 0}, {"band_width": 0}, {"ice_weight": -1}]
 )
 def test_senseless_rules_are_refused(wrong):
     with pytest.raises(ValueError):

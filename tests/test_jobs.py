@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import os
-from dataclasses import replace
+from dataclasses import fields, replace
 from pathlib import Path
 
 import pyarrow as pa
@@ -24,10 +24,11 @@ from firmweave.jobs.directory_fetch import FetchSettings
 from firmweave.jobs.launcher import Run, environment, from_section, read_section
 from firmweave.jobs.settings import FileSettings, LakeSettings
 from firmweave.operators.validation import require_columns, warn_of_null_ids
-from firmweave.plans import jobs
+from firmweave.plans import jobs, matching
 from firmweave.plans.inputs import DEFAULT_RUN_TIME, Inputs, new_database
 from firmweave.schemas import (
     INPUT_TABLES,
+    MATCH_COLUMNS,
     MATCH_HISTORY,
     MATCH_TRACE,
     PAIR,
@@ -131,11 +132,31 @@ def test_file_preparation(request, spark, folder):
 
 
 def test_file_matching_with_the_approximate_search(spark, data_dir):
-    expected = set(tuples(prepared_through_csv(data_dir)[0].query("match_waterfall")))
-    found = set(tuples(jobs.matching_job(spark, data_dir)))
-    by_name = {row for row in expected if row[-1] == "name"}
-    assert {row for row in found if row[-1] != "name"} == expected - by_name
-    assert len(found & by_name) >= 0.95 * len(by_name)
+    database = prepared_through_csv(data_dir)[0]
+    expected = tuples(database.query("match_waterfall"))
+    found = tuples(jobs.matching_job(spark, data_dir))
+    by_key = [row for row in found if row[-1] != "name"]
+    by_name = [row for row in found if row[-1] == "name"]
+    assert by_key == [row for row in expected if row[-1] != "name"]
+    assert len(set(by_name) & set(expected)) >= 0.95 * (len(expected) - len(by_key))
+
+    for side in (0, 1):
+        ids = {row[side] for row in by_name}
+        assert len(ids) == len(by_name) and ids.isdisjoint(row[side] for row in by_key)
+    database.put("top_candidates", database.query("name_candidates"))
+    scored = database.query("score_candidates").select(MATCH_COLUMNS[:-1])
+    scored = {row[:2]: row for row in tuples(scored)}
+    assert_same_rows([row[:-2] for row in by_name], [scored[row[:2]] for row in by_name])
+
+
+def test_only_file_matching_searches_approximately(spark, tmp_path, monkeypatch):
+    required = [f.name for kind in (FileSettings, LakeSettings) for f in fields(kind)]
+    argv = arguments(tmp_path, **dict.fromkeys(required, "no"), approximate="yes", hash_tables=7)
+    seen = []
+    for job in (file_matching, lake_matching):
+        monkeypatch.setattr(job, "run_job", lambda run, _: seen.append(run.config))
+        job.main(argv)
+    assert seen == [MatchConfig(approximate=True, hash_tables=7), MatchConfig(hash_tables=7)]
 
 
 def test_file_jobs_from_their_command_lines(spark, awkward_dir, tmp_path):
@@ -163,8 +184,11 @@ def test_file_jobs_from_their_command_lines(spark, awkward_dir, tmp_path):
     assert [len(files) for files in written] == [1, 1, 1]
 
     (tmp_path / "raw_registry" / "bad.csv").write_text("a made-up file without the header\n1\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(ValueError, match="raw_registry/bad.csv lacks the columns bilid"):
         file_preparation.main(argv)
+    (tmp_path / "clients" / "_SUCCESS").unlink()
+    with pytest.raises(FileNotFoundError, match="clients is missing or was not written to the end"):
+        file_matching.main(argv)
     assert all(files[0].exists() for files in written)
 
 
@@ -215,6 +239,23 @@ def test_stale_prepared_tables_repeat_no_match(spark, tmp_path):
     assert tuples(spark.table(f"{database}.match_history").select(PAIR)) == [(1, 1), (2, 2)]
 
 
+@pytest.mark.parametrize("folder", ["data_dir", "empty_dir"])
+def test_a_run_without_test_accounts_is_reported_and_logged(
+    request, spark, folder, tmp_path, caplog
+):
+    data_dir = request.getfixturevalue(folder)
+    database = Database(data_dir)
+    database.put("prepared_records", database.query("prepared_records"))
+    real = "side = 'registry' OR NOT regexp_matches(raison_sociale, '(?s)specimen raison.socia2')"
+    database.put("prepared_records", database.select(f"FROM prepared_records WHERE {real}"))
+    with caplog.at_level(logging.INFO, "firmweave"):
+        report = matching.matching_run_report(spark, data_dir, str(tmp_path))
+    assert_same_rows(report, database.query("run_steps"))
+    stored = spark.read.parquet(str(tmp_path / "matches"))
+    assert_same_rows(stored, database.query("match_waterfall"))
+    assert "the rc stage matched" in caplog.text and "step 4 (name)" in caplog.text
+
+
 @pytest.mark.parametrize("folder", ["data_dir", "empty_dir"])
 def test_lake_matching(request, spark, folder):
     data_dir = request.getfixturevalue(folder)

@@ -16,6 +16,7 @@ from firmweave.operators.name_search import NameSearch
 from firmweave.operators.nearest import nearest
 from firmweave.plans import names as queries
 from firmweave.schemas import PAIR_IDS, PREPARED_VALUES, SIDE_IDS
+from firmweave.stores.signatures import SignatureIndex
 from tests.brute_force import distance
 from tests.support import Database, assert_same_rows, frame, tuples
 
@@ -39,7 +40,7 @@ LEFT, RIGHT = varied_names(1), varied_names(2)
 
 def search(spark, config, left=LEFT, right=RIGHT):
     sides = (frame(spark, "cleaned string", zip(names)) for names in (left, right))
-    return NameSearch(EncodedNames.of(*sides), config)
+    return NameSearch(EncodedNames.of(*sides, config), config)
 
 
 def similar(max_distance):
@@ -73,6 +74,15 @@ def test_approximate_search_is_a_large_and_repeatable_subset(spark, strained_spa
     assert tuples(search(strained_spark, config, LEFT[::-1], RIGHT[::-1]).pairs()) == found
 
 
+def test_other_names_do_not_decide_which_pairs_are_missed(spark):
+    config = MatchConfig(approximate=True, hash_tables=2)
+    among_all = tuples(search(spark, config).pairs())
+    left, right = LEFT[:200], RIGHT[100:400]
+    expected = [pair for pair in among_all if pair[0] in left and pair[1] in right]
+    assert len(among_all) < len(similar(0.5))
+    assert tuples(search(spark, config, left, right).pairs()) == expected
+
+
 def test_nearest_is_exact_among_copies_and_near_copies(strained_spark):
     seekers = [(n % 550, name) for n, name in enumerate(LEFT + ["comptoirmaritime"] * 40)]
     targets = [(n % 570, name) for n, name in enumerate(RIGHT + ["comptoirmaritime"] * 40)]
@@ -122,7 +132,7 @@ def test_signatures_agree_as_often_as_names_are_similar(spark, data_dir, tmp_pat
     database = Database(data_dir)
     rows = tuples(queries.name_signature_index(spark, data_dir, str(tmp_path)))
     assert len(rows) == 3 * database.query("name_features").num_rows
-    assert '"seed": 42' in (tmp_path / "parameters.json").read_text()
+    assert '"seed": 42' in (tmp_path / "name_index" / "parameters.json").read_text()
 
     signatures = defaultdict(set)
     for _, _, name, slot, signature in rows:
@@ -132,6 +142,32 @@ def test_signatures_agree_as_often_as_names_are_similar(spark, data_dir, tmp_pat
     agreement = np.mean([len(signatures[a] & signatures[b]) / 3 for _, _, a, b, _ in pairs])
     assert agreement == pytest.approx(np.mean([1 - pair[-1] for pair in pairs]), abs=0.05)
 
+    sets = {row[2]: set(row[4]) for row in tuples(database.query("name_features"))[::10]}
+    unrelated = [(a, b) for a in sets for b in sets if sets[a].isdisjoint(sets[b])]
+    assert unrelated and not any(signatures[a] & signatures[b] for a, b in unrelated)
+
+
+def test_more_tables_of_the_stored_index_find_more_true_hits(spark, data_dir, tmp_path):
+    true = set(tuples(Database(data_dir).query("delivered_name_hits")))
+    rows = tuples(queries.search_name_index(spark, data_dir, str(tmp_path)))
+    few, many = ({row[1:] for row in rows if row[0] == tables} for tables in (3, 24))
+    assert len(few) + len(many) == len(rows)
+    assert {hit for hit in true if hit[-1] == 0} <= few < many <= true
+    assert len(few) >= 0.3 * len(true) and len(many) >= 0.9 * len(true)
+
+
+def test_a_stored_index_is_searched_by_a_later_run(spark, tmp_path):
+    records = [("client", 1, name) for name in ("the okapi trading", "okapi tradings", None)]
+    records = frame(spark, "side string, record_id bigint, raison_sociale string", records)
+    stop_words, folder = frame(spark, "word string", [("the",)]), str(tmp_path / "index")
+    SignatureIndex.write(records, stop_words, folder, MatchConfig(hash_tables=2, seed=7))
+
+    index = SignatureIndex(spark, folder)
+    seekers = frame(spark, "line int, raison_sociale string", [(5, "Okapi The Trading"), (6, "x")])
+    assert tuples(index.search(seekers, 1)) == [(5, "client", 1, 0.0)]
+    with pytest.raises(ValueError, match="only 2 hash tables"):
+        index.search(seekers, 3)
+
 
 def test_a_delivery_changes_the_stored_candidates_once(spark, awkward_dir, tmp_path):
     assert not queries.incremental_name_candidates(spark, awkward_dir, str(tmp_path)).isEmpty()

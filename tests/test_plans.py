@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 import pytest
 
+from firmweave.config import MatchConfig
 from firmweave.plans import directory, matching, preparation
+from firmweave.sources import scratch
 
 
 @pytest.fixture
@@ -37,3 +40,20 @@ def test_pages_are_parsed_once_and_in_batches(plan_of, query):
 def test_matches_are_chosen_without_python_loops_or_a_single_partition(plan_of):
     plan = plan_of(matching.match_waterfall)
     assert not re.search("Python|CartesianProduct|NestedLoop|SinglePartition", plan)
+
+
+@pytest.mark.parametrize("approximate", [False, True])
+def test_no_stored_step_of_the_waterfall_has_a_plan_that_cannot_scale(
+    plan_of, monkeypatch, approximate
+):
+    store = scratch._stored
+
+    def explain_and_store(rows, path):
+        rows.explain("formatted")
+        return store(rows, path)
+
+    monkeypatch.setattr(scratch, "_stored", explain_and_store)
+    plans = plan_of(partial(matching.match_waterfall, config=MatchConfig(approximate=approximate)))
+    assert "bit_count" in plans
+    assert not re.search("BatchEvalPython|CartesianProduct|NestedLoop|SinglePartition", plans)
+    assert ("ArrowEvalPython" in plans) == approximate

@@ -8,10 +8,15 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from firmweave.config import Limit
+from firmweave.operators.entities import EntityGraph
 from firmweave.operators.graph import connected_components, nearest_seeds
 from firmweave.operators.ranking import in_sequence
-from firmweave.operators.skew import lookup_join, pair_join
+from firmweave.operators.skew import Tiling, is_small, lookup_join, pair_join
 from firmweave.operators.summaries import union_summary
+from firmweave.schemas import PAIR_IDS
+from firmweave.sources import scratch
+from firmweave.sources.sizes import file_bytes, row_bound
 from tests.support import assert_same_rows, frame, tuples
 
 
@@ -35,6 +40,23 @@ def test_exact_copies_of_one_row_are_spread_too(strained_spark):
     assert largest_share(lookup_join(copies, lookup, ["key"])) < 0.4
 
 
+def test_smallness_rests_on_rows_rather_than_on_file_size(spark):
+    many = scratch.materialize(spark.range(3_000_000).selectExpr("1 AS key"), "many")
+    assert file_bytes(many) < 100_000 and not is_small(many)
+    assert Tiling.for_lookup(many, ["key"]).is_needed
+    few = scratch.materialize(many.limit(5_000), "few")
+    assert is_small(few.where("key > 0").union(few).distinct().join(few, "key", "semi"))
+    assert not is_small(few.join(few, "key"))
+    assert not is_small(few.selectExpr("explode(sequence(1, 1000))"))
+
+
+def test_every_heavy_key_is_tiled_even_if_they_are_too_many_to_broadcast(strained_spark):
+    rows = strained_spark.range(3000).selectExpr("id % 100 AS key", "id")
+    tiling, lookup = Tiling.for_lookup(rows, ["key"]), strained_spark.range(90).toDF("key")
+    assert tiling.heavy_count == 100 > Limit.BROADCAST_ROWS.of(strained_spark)
+    assert_same_rows(tiling.join(rows, lookup), rows.where("key < 90"))
+
+
 def test_a_key_that_is_hot_on_both_sides_is_tiled(strained_spark):
     left, right = (
         frame(strained_spark, f"key bigint, {side} bigint", [(max(n, 90), n) for n in range(size)])
@@ -88,10 +110,35 @@ def test_components_of_a_long_chain_and_a_hub(spark):
 def test_nearest_seeds_along_a_chain_with_a_hub(request, session, length):
     spark, middle, leaves = request.getfixturevalue(session), length // 2, range(5000, 5030)
     edges = [(n, n + 1) for n in range(length)] + [(middle, leaf) for leaf in leaves] + [(-1, -2)]
+    edges = [(str(a), str(b)) for edge in edges for a, b in (edge, edge[::-1])]
     found = nearest_seeds(
-        frame(spark, "node bigint", [(0,), (length,)]),
-        frame(spark, "node bigint, neighbour bigint", edges + [edge[::-1] for edge in edges]),
+        frame(spark, "node string", [("0",), (str(length),)]),
+        frame(spark, "node string, neighbour string", edges),
     )
     expected = [(abs(seed - n), seed, n) for seed in (0, length) for n in range(middle + 1)]
     expected += [(leaf, seed, middle + 1) for leaf in leaves for seed in (0, length)]
-    assert_same_rows(found, expected)
+    listed = found.nodes.join(found.parts(), "label").join(found.seeds_of(found.parts()), "part")
+    assert_same_rows(listed.selectExpr("bigint(node)", "bigint(seed)", "hops"), expected)
+
+
+def test_a_hub_between_many_sources_and_many_records_costs_their_sum(spark, monkeypatch):
+    """Each source client has an entry, all of which meet in client 0, behind which lie leaves."""
+    size, stored_rows, store = 10_000, [], scratch._stored
+
+    def store_and_count(rows, path):
+        stored = store(rows, path)
+        stored_rows.append(row_bound(stored))
+        return stored
+
+    monkeypatch.setattr(scratch, "_stored", store_and_count)
+    sources, entries = range(1, size + 1), range(1, 2 * size + 1)
+    records = [("client", n, None, f"{n // 2:06d}") for n in sources] + [("client", 0, None, None)]
+    records += [("registry", n, None, None) for n in entries]
+    graph = EntityGraph(
+        frame(spark, "side string, record_id bigint, rc_and_ct string, ice string", records),
+        frame(spark, PAIR_IDS, [(n, n) for n in sources] + [(0, n) for n in entries]),
+    )
+    expected = [("registry", n, f"{n // 2:06d}", 1, 1) for n in sources]
+    expected += [("registry", n, "000000", 3, size // 2 + 1) for n in entries[size:]]
+    assert_same_rows(graph.propagate_ice(), [*expected, ("client", 0, "000000", 2, size // 2 + 1)])
+    assert max(stored_rows) <= 6 * size

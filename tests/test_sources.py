@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import logging
 from functools import partial
 from pathlib import Path
@@ -13,9 +14,23 @@ from pyspark.sql import functions as F
 
 from firmweave.operators.ranking import latest_rows
 from firmweave.plans.inputs import new_database
-from firmweave.sources.catalog import append_once, applied_changes, replace_table, save_tables
-from firmweave.sources.scratch import materialize, scratch_scope, shared_folder
-from firmweave.sources.tables import read_csv, read_export, write_csv
+from firmweave.sources import catalog
+from firmweave.sources.catalog import (
+    append_once,
+    applied_changes,
+    read_saved_together,
+    replace_table,
+    save_tables,
+)
+from firmweave.sources.files import Location
+from firmweave.sources.scratch import PassTables, materialize, scratch_scope, shared_folder
+from firmweave.sources.tables import (
+    read_committed_csv,
+    read_csv,
+    read_export,
+    write_csv,
+    write_csv_folders,
+)
 from firmweave.stores.upserts import UpsertTable
 from tests.support import assert_same_rows, frame, tuples, utc
 
@@ -53,6 +68,41 @@ def test_a_failed_csv_write_leaves_no_folder(spark, tmp_path):
     assert list(tmp_path.iterdir()) == []
 
 
+@pytest.fixture
+def old_pair(spark, tmp_path):
+    paths = [str(tmp_path / name) for name in ("a", "b")]
+    write_csv_folders(dict.fromkeys(paths, frame(spark, SCHEMA, ROWS[:2])))
+    return paths
+
+
+def assert_only_the_old_pair_is_there(spark, paths):
+    assert sorted(map(str, Path(paths[0]).parent.iterdir())) == paths
+    for path in paths:
+        assert_same_rows(read_committed_csv(spark, path, SCHEMA), ROWS[:2])
+
+
+@pytest.mark.parametrize("side", [0, 1])
+def test_a_failure_on_either_side_keeps_the_old_pair(spark, old_pair, side):
+    rows = materialize(frame(spark, SCHEMA, ROWS), "rows").coalesce(1)
+    with pytest.raises(Exception, match="broken"):
+        write_csv_folders(dict.fromkeys(old_pair, rows) | {old_pair[side]: failing(rows)})
+    assert_only_the_old_pair_is_there(spark, old_pair)
+
+
+def test_a_failed_swap_puts_the_old_pair_back(spark, old_pair, monkeypatch):
+    move_to = Location.move_to
+
+    def fail_the_last_move(self, path):
+        if path == old_pair[1] and "unfinished" in self.path:
+            raise OSError("refused")
+        move_to(self, path)
+
+    monkeypatch.setattr(Location, "move_to", fail_the_last_move)
+    with pytest.raises(OSError, match="refused"):
+        write_csv_folders(dict.fromkeys(old_pair, frame(spark, SCHEMA, ROWS)))
+    assert_only_the_old_pair_is_there(spark, old_pair)
+
+
 @pytest.mark.parametrize("content", ["text,id,time\n1,2,\n", "id,text,time\none,a,\n"])
 def test_a_wrong_header_or_value_is_an_error(spark, tmp_path, content):
     (tmp_path / "in.csv").write_text(content)
@@ -92,6 +142,42 @@ def test_a_failed_replacement_keeps_the_old_table(spark, table, tmp_path):
     assert [folder.name for folder in tmp_path.glob("*/*/*")] == ["kept"]
 
 
+def test_a_refused_catalog_update_leaves_no_folder(spark, table, tmp_path, monkeypatch):
+    def refuse(*_):
+        raise RuntimeError("refused")
+
+    monkeypatch.setattr(catalog, "_point_at", refuse)
+    with pytest.raises(RuntimeError, match="refused"):
+        replace_table(table, spark.table(table).limit(1), "first")
+    assert not replace_table(table, spark.table(table).limit(0), "empty")
+    assert_same_rows(spark.table(table), ROWS)
+    assert [folder.name for folder in tmp_path.glob("*/*/*")] == ["kept"]
+
+
+def test_a_replaced_table_can_be_overwritten(spark, table):
+    replace_table(table, spark.table(table), "first")
+    frame(spark, SCHEMA, ROWS[:1]).write.saveAsTable(table, "orc", mode="overwrite")
+    assert_same_rows(spark.table(table), ROWS[:1])
+
+
+def test_a_partitioned_table_is_refused_before_anything_is_written(spark, table, tmp_path):
+    frame(spark, SCHEMA, ROWS[:2]).write.saveAsTable(table, "orc", "overwrite", partitionBy="id")
+    with pytest.raises(ValueError, match="partitioned"):
+        replace_table(table, spark.table(table).limit(1), "first")
+    assert spark.table(table).count() == 2 and applied_changes(spark, table) == []
+    assert [folder.name for folder in tmp_path.glob("*/*/*")] == ["kept"]
+
+
+def test_tables_of_different_runs_are_refused(spark, tmp_path):
+    database, rows = new_database(spark, str(tmp_path)), frame(spark, SCHEMA, ROWS[:1])
+    names = [f"{database}.a", f"{database}.b"]
+    save_tables({"a": rows, "b": rows}, database, str(tmp_path))
+    assert len(read_saved_together(spark, names)) == 2
+    save_tables({"a": rows}, database, str(tmp_path))
+    with pytest.raises(ValueError, match="different runs"):
+        read_saved_together(spark, names)
+
+
 def test_an_interrupted_append_is_completed_not_repeated(spark, table):
     new = [(1, "twice", None), (1, "twice", None), (2, None, None)]
     for rows in (new[:1], new, new):
@@ -116,6 +202,22 @@ def test_upserts_survive_failure_repetition_and_compaction(spark, tmp_path):
     assert [row[1] for row in tuples(table.read(before=4))] == ["2", "3"]
 
 
+def test_a_reader_of_some_periods_opens_no_others(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "id bigint", period=F.expr("id DIV 10"))
+    table.upsert(spark.range(0, 50, 5))
+    rows = table.read(periods={0, 4})
+    assert tuples(rows) == tuples([(0,), (5,), (40,), (45,)])
+    assert {Path(file).parent.name for file in rows.inputFiles()} == {"period=0", "period=4"}
+
+
+def test_a_loop_keeps_only_its_latest_table(spark):
+    tables = PassTables()
+    first = tables.store(spark.range(3), "numbers")
+    files = [Path(urlsplit(file).path) for file in first.inputFiles()]
+    assert tuples(tables.store(first.where("id > 1"), "numbers")) == [(2,)]
+    assert not any(file.exists() for file in files)
+
+
 def test_scratch_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     with scratch_scope(spark):
         file = Path(urlsplit(materialize(spark.range(3), "numbers").inputFiles()[0]).path)
@@ -135,3 +237,20 @@ def test_an_export_is_read_by_its_column_names(spark, tmp_path):
     assert tuples(rows) == [(7, utc(2024, 3, 10, 2, 30))]
     with pytest.raises(ValueError, match="sigle, ice"):
         read_export(spark, str(tmp_path), "id bigint, sigle string, ice string")
+
+
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_files_of_an_export_may_order_their_columns_differently(spark, tmp_path, line_breaks):
+    (tmp_path / "a [1].csv").write_text("id,text\n1,x\n")
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'"text",more,id\r\ny,z,2\r\n'))
+    (tmp_path / "empty.csv").touch()
+    rows = read_export(spark, str(tmp_path), "id bigint, text string", line_breaks)
+    assert tuples(rows) == [(1, "x"), (2, "y")]
+
+
+@pytest.mark.parametrize("name", ["a.csv", "z.csv"])
+def test_a_bad_file_is_named_wherever_it_is_listed(spark, tmp_path, name):
+    (tmp_path / "m.csv").write_text("id,text\n1,x\n")
+    (tmp_path / name).write_text("a made-up file without the header\n1\n")
+    with pytest.raises(ValueError, match=f"/{name} lacks the columns id, text"):
+        read_export(spark, str(tmp_path), "id bigint, text string")

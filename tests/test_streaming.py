@@ -8,12 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from firmweave.plans.streams import stream_registry_freshness
 from firmweave.sources.tables import read_stream, read_table, table_path
 from firmweave.stores.upserts import UpsertTable
-from firmweave.streaming.matching import NameScreeningStream, TwoSidedMatchStream
+from firmweave.streaming.clients import EnrichmentStream, PreparedClientStream
+from firmweave.streaming.matching import ExactMatchStream, NameScreeningStream, TwoSidedMatchStream
 from firmweave.streaming.registry import FreshnessStream, RegistryFeedStream
-from tests.support import Database, assert_same_rows
+from firmweave.streaming.replay import replay
+from tests.brute_force import enriched
+from tests.support import Database, assert_same_rows, tuples
 
 
 @pytest.fixture
@@ -72,8 +74,32 @@ def test_screening_hits(run_with_a_crash, awkward_dir):
     assert_same_rows(job.result(), Database(awkward_dir).query("stream_name_screening"))
 
 
-def test_a_table_of_many_files_is_streamed_in_place(spark, awkward_dir, tmp_path):
+def test_prepared_clients(run_with_a_crash, awkward_dir):
+    job = run_with_a_crash(PreparedClientStream)
+    assert_same_rows(job.result(), Database(awkward_dir).query("stream_prepare_clients"))
+
+
+def test_exact_links(run_with_a_crash, awkward_dir):
+    job = run_with_a_crash(ExactMatchStream)
+    assert_same_rows(job.result(), Database(awkward_dir).query("stream_exact_match"))
+
+
+def test_enriched_clients(run_with_a_crash, awkward_dir):
+    job, database = run_with_a_crash(EnrichmentStream), Database(awkward_dir)
+    pages = database.select("FROM directory_pages").to_pylist()
+    assert_same_rows(job.result(), enriched(tuples(database.query("prepare_clients")), pages))
+
+
+def test_a_table_of_many_files_is_also_replayed_with_stops(spark, awkward_dir, tmp_path):
+    starts = []
+
+    class CountedStream(FreshnessStream):
+        def start(self, *streams):
+            starts.append(self.table.next_version())
+            return super().start(*streams)
+
     rows = read_table(spark, awkward_dir, "raw_registry")
     rows.repartition(7).write.parquet(table_path(str(tmp_path), "raw_registry"))
     expected = Database(awkward_dir).query("stream_registry_freshness")
-    assert_same_rows(stream_registry_freshness(spark, str(tmp_path)), expected)
+    assert_same_rows(replay(CountedStream, spark, str(tmp_path)), expected)
+    assert starts == [1, 2, 3]
