@@ -6,7 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from firmweave.llm import queries
 from firmweave.llm.embeddings import PivotConfig, link_recall, similar_vectors
+from firmweave.llm.tables import CORPUS_TABLES
+from firmweave.sources.tables import table_path
 from tests.llm.corpus import least_reachable, with_clashing_columns
 from tests.support import assert_same_rows, tuples
 
@@ -49,6 +52,22 @@ def test_recall_is_high_right_at_the_threshold_and_no_link_is_false(spark):
     assert measured == pytest.approx(links[::3].sum() / true[::3].sum())
 
 
+def test_the_query_finds_noisy_copies_of_the_stored_vectors(spark, corpus, tmp_path):
+    rows = corpus.rows("SELECT vec_id, embedding, label FROM embeddings ORDER BY vec_id")
+    rng = np.random.default_rng(3)
+    rows += [(n + 10**9, rng.normal(v, 0.15 * np.std(v)).tolist(), label) for n, v, label in rows]
+    table = spark.createDataFrame(rows, CORPUS_TABLES["embeddings"])
+    table.write.parquet(table_path(str(tmp_path), "embeddings"))
+
+    ids, points, labels = map(np.array, zip(*rows))
+    _, true_links, true_groups, _ = np.array(brute_force(points, labels)).T
+    found = sorted(tuples(queries.near_duplicate_vectors(spark, str(tmp_path))))
+    found_ids, links, components, kept = np.array(found).T
+    assert np.array_equal(found_ids, ids) and np.array_equal(kept, components == ids)
+    assert (links <= true_links).all() and links.sum() >= 0.95 * true_links.sum() > 0
+    assert np.array_equal(true_groups[np.searchsorted(ids, components)], true_groups)
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [1.0, float("inf")]]
     rows = [(n, vector, 1) for n, vector in enumerate(unusable * 2)]
