@@ -115,7 +115,9 @@ def nearest_seeds(seeds: DataFrame, edges: DataFrame) -> NearestSeeds:
         levels.append(frontier)
         # One node of each new label tells what its parts are.
         speakers = frontier.where(_is_union("label")).groupBy("label").agg(F.expr("min(node) node"))
-        unions.append(lookup_join(arriving, speakers, ["node"], "inner").select("label", "part"))
+        told = lookup_join(arriving, speakers, ["node"], "inner").select("label", "part")
+        # A label that was only handed on is no part of itself, or opening it would never end.
+        unions.append(told.where("label != part"))
         if hops == _HOPS_BY_JOINS:
             finished, frontier = _finish_in_tasks(frontier, behind, edges)
             levels.append(finished.where("node IS NOT NULL").drop("part"))
