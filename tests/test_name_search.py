@@ -7,9 +7,12 @@ import string
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from firmweave.config import Limit, MatchConfig
+from firmweave.functions import narrowing
+from firmweave.functions.text import ALL_BIGRAMS
 from firmweave.operators.candidates import remeasured
 from firmweave.operators.name_encoding import EncodedNames
 from firmweave.operators.name_search import NameSearch
@@ -66,6 +69,59 @@ def test_only_few_left_names_are_broadcast(spark, capsys, postings, join):
     assert_same_rows(found, similar(0.5))
 
 
+@pytest.fixture
+def crowded_spark(spark):
+    """A session in which small blocks count as crowded, but still fit in a task."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set(Limit.COMPARISONS_UNCHECKED.setting, 100)
+    session.conf.set(Limit.COMPARISONS_PER_ROW.setting, 1)
+    return session
+
+
+def shuffled_rows(plan) -> int:
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(n)) for n in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_crowded_blocks_shuffle_a_name_once_per_rare_bigram(crowded_spark):
+    rng = random.Random(3)
+    left, right = ({"".join(rng.choices("abcdefghij", k=10)) for _ in range(900)} for _ in "lr")
+    found = search(crowded_spark, MatchConfig(), left, right).pairs()
+    pairs = ((a, b, distance(a, b)) for a in left for b in right)
+    assert_same_rows(found.collect(), [pair for pair in pairs if pair[2] < 0.5])
+    # Of at most nine bigrams, one of the five rarest is the first that a similar name shares.
+    assert 0 < shuffled_rows(found._jdf.queryExecution().executedPlan()) <= 5 * 1800
+
+
+def test_crowded_blocks_pair_names_only_within_a_known_scope(crowded_spark):
+    sides = (
+        frame(crowded_spark, "cleaned string, town int", [(n, t) for n in names for t in towns])
+        for names, towns in ((LEFT, (1, 2, None)), (RIGHT, (1, 3, None)))
+    )
+    found = NameSearch(EncodedNames.of(*sides, MatchConfig(), ["town"]), MatchConfig()).pairs()
+    assert_same_rows(found, [(1, *pair) for pair in similar(0.5)])
+
+
+@pytest.mark.parametrize("posting_cost", [0, 1, 10**6])
+@pytest.mark.parametrize("max_distance", [0.1, 0.5, 0.75, 1.0])
+def test_narrowing_in_a_task_gives_each_pair_once(monkeypatch, max_distance, posting_cost):
+    monkeypatch.setattr(narrowing, "_COMPARISONS_PER_POSTING", posting_cost)
+    monkeypatch.setattr(narrowing, "_PORTION", 2048)
+
+    def posting(name, is_left):
+        slack = int(len(set(zip(name, name[1:]))) * max_distance)
+        return dict(name=name, is_left=is_left, is_guest=False, position=0, slack=slack, skips=0)
+
+    postings = [posting(n, False) for n in set(RIGHT)] + [posting(n, True) for n in set(LEFT)]
+    ranks = narrowing.rank_table({bigram: rank for rank, bigram in enumerate(ALL_BIGRAMS)})
+    share = max_distance / (2 - max_distance) + 1e-9
+    batches = narrowing.CrowdedBlock(pa.Table.from_pylist(postings), ranks, share)
+    found = pa.concat_tables(map(pa.table, batches.pairs(max_distance)))
+    assert_same_rows(found, similar(max_distance))
+
+
 def test_approximate_search_is_a_large_and_repeatable_subset(spark, strained_spark):
     config = MatchConfig(approximate=True)
     found, wanted = tuples(search(spark, config).pairs()), set(similar(0.5))
