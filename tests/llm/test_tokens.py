@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import random
 import struct
+import tracemalloc
 import zlib
 from itertools import accumulate, chain
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +18,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from firmweave.llm import piece_model, queries, word_cache
+from firmweave.llm import arrays, piece_model, pieces, queries, word_cache
 from firmweave.llm.piece_model import PieceModel
 from firmweave.llm.pieces import decode_pieces, encode_pieces
 from firmweave.llm.token_files import (
@@ -78,6 +80,29 @@ def test_a_full_cache_forgets_words_but_stays_right(encoders, monkeypatch):
         assert_cache_is_exact(*encoders, TEXTS[start : start + 200])
 
 
+def test_freed_memory_is_handed_back_around_each_batch(monkeypatch):
+    pool = Mock()
+    monkeypatch.setattr(pa, "default_memory_pool", lambda: pool)
+    batches = arrays.text_batches([pa.record_batch({"text": ["a", "b"]})], 1)
+    assert [pool.release_unused.call_count for _ in batches] == [1, 2]
+    assert pool.release_unused.call_count == 3
+
+
+def test_a_large_batch_is_encoded_into_pieces_in_little_memory(monkeypatch, piece_path):
+    monkeypatch.setattr(pieces, "texts_of", lambda _: Mock(mapInArrow=lambda task, _: task))
+    task, text = encode_pieces(None, piece_path), " ".join(prose(0, 300))
+    count = (8 << 20) // len(text)
+    batch = pa.record_batch({"doc_id": np.arange(count), "text": [text] * count})
+    tracemalloc.start()
+    try:
+        restored = sum(encoded["round_trip"].true_count for encoded in task([batch]))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert restored == count
+    assert peak < 32 << 20
+
+
 def summaries(ids_by_document):
     starts = accumulate((len(ids) for _, ids in ids_by_document), initial=0)
     return [
