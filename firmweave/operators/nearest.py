Compute the shared steps of the enrichment lift once

Symptom: enrichment_match_lift encoded and searched nearly the same names twice, once before enrichment and once after.
Evidence: The two searches shuffled 158 and 159 MB of the query's 695 MB for 172 k and 198 k names, of which only 201 k are distinct. Each summary of key matches also ran the same join twice, to count its keys and to use it.
Fix: One stored search serves both runs, and each run still ranks only its own clients and entries. Crowds of near copies are searched per run as before, so their pairs are never listed. The summary stores its small join result.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2022 -> 1787 s, shuffle 5.57 -> 4.67 GB, spill 0.00 -> 0.00 GB, read 4.45 -> 3.71 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 279 -> 279 MB; at 6 GB of input CPU 10775 -> 7445 s, shuffle 36.68 -> 32.05 GB, spill 0.00 -> 0.00 GB, read 29.02 -> 26.50 GB, longest task 61 -> 50 s, peak JVM execution memory of a task 654 -> 654 MB; with hot keys, at 1 GB of input CPU 1989 -> 1630 s, shuffle 5.34 -> 4.44 GB, spill 0.00 -> 0.00 GB, read 4.35 -> 3.55 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 279 -> 279 MB.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,18 +19,32 @@ from firmweave.sources.scratch import materialize
 _TIGHTEST_DISTANCE = 0.05
 
 
+def shared_name_pairs(
+    inputs: Sequence[tuple[DataFrame, DataFrame]], config: MatchConfig
+) -> DataFrame | None:
+    """One stored search for the seekers and targets of several calls of :func:`nearest`.
+
+    There is none if the names hold a crowd of near copies, whose pairs are too many to list.
+    """
+    seekers, targets = (reduce(DataFrame.union, side) for side in zip(*inputs))
+    search = NameSearch(EncodedNames.of(seekers, targets, config), config)
+    return None if search.is_dense else materialize(search.pairs(), "name-pairs")
+
+
 def nearest(
     seekers: DataFrame,
     targets: DataFrame,
     config: MatchConfig,
     within: Sequence[str] = (),
     names: EncodedNames | None = None,
+    name_pairs: DataFrame | None = None,
 ) -> DataFrame:
     """For each seeker its ``config.max_candidates`` nearest targets; the smaller id wins a tie.
 
     Besides ``cleaned`` and ``within``, both inputs hold only the columns that identify them.
     Ranking is done per distinct name before any seeker is attached, so copies of a name never
-    multiply each other. ``names`` may pass in the two inputs already encoded.
+    multiply each other. ``names`` may pass in the two inputs already encoded, or ``name_pairs``
+    already searched, by :func:`shared_name_pairs`.
     """
     seeker_id, target_id = (
         [column for column in rows.columns if column not in ("cleaned", *within)]
@@ -37,8 +52,8 @@ def nearest(
     )
     left_name, right_name = [*within, "left_name"], [*within, "right_name"]
     count = config.max_candidates
-    names = names or EncodedNames.of(seekers, targets, config, within)
-    few_targets = names.right_counts.total() <= Limit.ROWS_PER_TASK.of(targets.sparkSession)
+    if names is None and name_pairs is None:
+        names = EncodedNames.of(seekers, targets, config, within)
     holders = targets.withColumnRenamed("cleaned", "right_name")
 
     def first_holders(rows: DataFrame) -> DataFrame:
@@ -49,18 +64,21 @@ def nearest(
         least = pairs.groupBy(*per, *target_id).agg(F.expr("min(jaccard_dist) AS jaccard_dist"))
         return top_per_key(least, per, ["jaccard_dist", *target_id], count, "candidate_rank")
 
+    def ranked_from_stored(pairs: DataFrame) -> DataFrame:
+        first = first_holders(rows_in(holders, pairs, right_name))
+        return ranked(lookup_join(pairs, first, right_name, "inner"), left_name)
+
     def ranked_per_name(search: NameSearch, served: DataFrame | None = None) -> DataFrame:
-        if few_targets:
-            # No name can overload a task, so one shuffle serves each pair of keyed steps.
-            first = first_holders(holders.repartition(*right_name))
-            found = search.pairs(served).join(first, right_name).repartition(*left_name)
-        else:
-            pairs = materialize(search.pairs(served), "name-pairs")
-            first = first_holders(rows_in(holders, pairs, right_name))
-            found = lookup_join(pairs, first, right_name, "inner")
+        if names.right_counts.total() > Limit.ROWS_PER_TASK.of(targets.sparkSession):
+            return ranked_from_stored(materialize(search.pairs(served), "name-pairs"))
+        # No name can overload a task, so one shuffle serves each pair of keyed steps.
+        first = first_holders(holders.repartition(*right_name))
+        found = search.pairs(served).join(first, right_name).repartition(*left_name)
         return ranked(found, left_name)
 
     def nearest_per_name(distance: float) -> DataFrame:
+        if name_pairs is not None:
+            return ranked_from_stored(name_pairs)
         search = NameSearch(names, replace(config, max_distance=distance))
         if not search.is_dense or distance / 2 < _TIGHTEST_DISTANCE:
             return ranked_per_name(search)

@@ -42,7 +42,7 @@ def union_summary(
         held.select(*owner, *key), largest.select(*owner, F.struct(*key).alias("largest")), owner
     ).where(F.struct(*key) != F.col("largest"))
     added = (
-        detail_join(smaller, members, key)
+        detail_join(materialize(smaller, "smaller-sets"), members, key)
         .select(*owner, "largest.*", member)
         .distinct()
         .join(members, [*key, member], "anti")

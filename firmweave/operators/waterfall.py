@@ -14,7 +14,7 @@ from firmweave.functions.dates import instant
 from firmweave.operators.candidates import remeasured, usable_names
 from firmweave.operators.exact import KEY_STAGES, STAGE_KEY, assign_stages, key_matches
 from firmweave.operators.names import NameCleaner
-from firmweave.operators.nearest import nearest
+from firmweave.operators.nearest import nearest, shared_name_pairs
 from firmweave.operators.preparation import without_test_accounts
 from firmweave.operators.records import both_sides, one_side, stack_sides
 from firmweave.operators.scoring import score_candidates
@@ -48,6 +48,7 @@ class Waterfall:
         self.run_time = run_time
         self.config = config
         self._stop_words = stop_words
+        self._name_pairs: DataFrame | None = None
         if config.exclude_test_accounts:
             clients = without_test_accounts(clients)
         self._prepared = stack_sides(
@@ -86,10 +87,22 @@ class Waterfall:
         owner = [CLIENT_ID, "stage"]
         return union_summary(holdings.select(*owner, "key"), members, owner, ["key"], ENTRY_ID)
 
+    def share_name_search(self, other: Waterfall) -> None:
+        """Search the remaining names of two runs at once, which pays if most are the same.
+
+        Each run still ranks only its own clients and entries, so its candidates do not change.
+        """
+        if self.config != other.config or self.config.approximate:
+            raise ValueError("only exact searches under the same rules can be shared")
+        remainders = concurrently(self.spark, lambda: self.remainder, lambda: other.remainder)
+        names = [usable_names(remainder) for remainder in remainders]
+        self._name_pairs = other._name_pairs = shared_name_pairs(names, self.config)
+
     @cached_property
     def candidates(self) -> DataFrame:
         """The nearest remaining entries of each remaining client, with their rank."""
-        found = materialize(nearest(*usable_names(self.remainder), self.config), "candidates")
+        found = nearest(*usable_names(self.remainder), self.config, name_pairs=self._name_pairs)
+        found = materialize(found, "candidates")
         _log_rows("the name stage found %d candidates", found)
         if not self.config.approximate:
             return found

@@ -94,6 +94,8 @@ def enrichment_match_lift(spark: SparkSession, data_dir: str) -> DataFrame:
         Waterfall(side, registry, inputs["stop_words"], DEFAULT_RUN_TIME)
         for side in (clients, enrichment.enrich_clients(clients, inputs["directory_pages"]))
     )
+    # Enrichment changes keys but no names, so both runs leave largely the same names to search.
+    before.share_name_search(after)
     return match_lift(before, after)
 
 

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
 from firmweave.config import MatchConfig
 from firmweave.operators.exact import assign_stages
+from firmweave.operators.name_search import NameSearch
+from firmweave.operators.nearest import shared_name_pairs
 from firmweave.operators.records import stack_sides
 from firmweave.operators.waterfall import Waterfall
+from firmweave.plans import directory
 from firmweave.schemas import PAIR, PREPARED_CLIENTS, PREPARED_REGISTRY, STOP_WORDS
 from tests.support import assert_same_rows, frame, tuples, utc
 
@@ -68,3 +73,30 @@ def test_the_rows_left_by_the_ice_stage_are_scanned_once(strained_spark, capsys)
     executed = capsys.readouterr().out.partition("== Initial Plan ==")[0]
     scans = [line for line in executed.splitlines() if "FileScan" in line]
     assert len(scans) == 4
+
+
+def test_the_lift_of_enrichment_takes_one_name_search(spark, awkward_dir):
+    with mock.patch.object(NameSearch, "pairs", autospec=True, side_effect=NameSearch.pairs) as spy:
+        assert directory.enrichment_match_lift(spark, awkward_dir).collect()
+    assert spy.call_count == 1
+
+
+def test_runs_that_share_a_search_rank_only_their_own_remainder(spark):
+    config = MatchConfig(max_candidates=1)
+    before = waterfall(spark, [*CLIENTS, (5, "kivu trading", None, None, None)], config=config)
+    after = waterfall(spark, [*CLIENTS, (5, "kivu trading", None, None, "7")], config=config)
+    before.share_name_search(after)
+    assert tuples(before.candidates.select(PAIR)) == [(3, 13), (5, 13)]
+    assert tuples(after.candidates.select(PAIR)) == [(3, 14)]
+
+
+def test_a_shared_search_never_lists_the_pairs_of_a_crowd(strained_spark):
+    crowd = frame(strained_spark, "cleaned string", [(f"comptoirmaritime{n}",) for n in range(12)])
+    assert shared_name_pairs([(crowd, crowd)] * 2, MatchConfig()) is None
+
+
+@pytest.mark.parametrize("config", [MatchConfig(), MatchConfig(approximate=True)])
+def test_only_exact_searches_under_the_same_rules_are_shared(spark, config):
+    other = waterfall(spark, config=MatchConfig(approximate=True))
+    with pytest.raises(ValueError, match="same rules"):
+        waterfall(spark, config=config).share_name_search(other)
