@@ -12,6 +12,7 @@ from firmweave.operators.candidates import (
     renamed_entries,
     usable_names,
 )
+from firmweave.operators.name_encoding import EncodedNames
 from firmweave.operators.ranking import at_latest_time, top_per_key
 from firmweave.operators.skew import rows_in
 from firmweave.schemas import ENTRY_ID, PAIR, PAIR_IDS
@@ -38,6 +39,7 @@ class StoredCandidates:
         spark = named.sparkSession
         self._config = config
         self._clients, entries = usable_names(named)
+        self._encoded: EncodedNames | None = None
         self._pairs = UpsertTable(
             spark, f"{path}/pairs", f"{PAIR_IDS}, jaccard_dist double, version int", _current_pairs
         )
@@ -48,9 +50,14 @@ class StoredCandidates:
             _current_names,
         )
         first = ("*", "0 AS version")
-        self._pairs.initialize(lambda: name_candidates(named, config).selectExpr(*first))
+        self._pairs.initialize(lambda: self._search_all(named).selectExpr(*first))
         self._names.initialize(lambda: entries.selectExpr(*first))
 
+    def _search_all(self, named: DataFrame) -> DataFrame:
+        """The first candidates. The encoded names are kept, as updates meet the same clients."""
+        self._encoded = EncodedNames.of(*usable_names(named), self._config)
+        return name_candidates(named, self._config, self._encoded)
+
     def read(self) -> DataFrame:
         """The candidates as they stand."""
         return self._pairs.read().drop("version")
@@ -64,7 +71,8 @@ class StoredCandidates:
         renamed = materialize(renamed_entries(self._names.read(), entries), "renamed")
         new_names = materialize(rows_in(entries, renamed, [ENTRY_ID]), "new-names")
         old_pairs = rows_in(self.read(), renamed, [ENTRY_ID])
-        changes = candidate_changes(old_pairs, self._clients, new_names, self._config)
+        encoded = self._encoded.with_right(new_names) if self._encoded else None
+        changes = candidate_changes(old_pairs, self._clients, new_names, self._config, encoded)
         changes = materialize(changes, "changes")
         if not renamed.isEmpty():
             version = f"{self._pairs.next_version()} AS version"

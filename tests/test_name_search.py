@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import string
 from collections import defaultdict
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from firmweave.operators.name_search import NameSearch
 from firmweave.operators.nearest import nearest
 from firmweave.plans import names as queries
 from firmweave.schemas import PAIR_IDS, PREPARED_VALUES, SIDE_IDS
+from firmweave.stores.candidates import StoredCandidates
 from firmweave.stores.signatures import SignatureIndex
 from tests.brute_force import distance
 from tests.support import Database, assert_same_rows, frame, tuples
@@ -230,3 +232,32 @@ def test_a_delivery_changes_the_stored_candidates_once(spark, awkward_dir, tmp_p
     written = sorted((tmp_path / "candidates").rglob("*"))
     assert queries.incremental_name_candidates(spark, awkward_dir, str(tmp_path)).isEmpty()
     assert sorted((tmp_path / "candidates").rglob("*")) == written
+
+
+def test_each_encoded_name_is_stored_once_and_apart_from_the_other_side(spark):
+    sides = (frame(spark, "cleaned string", zip(names * 2)) for names in (LEFT, RIGHT))
+    encoded = EncodedNames.of(*sides, MatchConfig()).rows
+    rows = tuples(encoded.selectExpr("input_file_name()", "is_left", "name"))
+    expected = [*((True, name) for name in set(LEFT)), *((False, name) for name in set(RIGHT))]
+    assert_same_rows([row[1:] for row in rows], expected)
+    assert len({row[:2] for row in rows}) == len({row[0] for row in rows})
+
+
+@pytest.mark.parametrize("config", [MatchConfig(), MatchConfig(approximate=True)])
+def test_updates_reuse_the_encoded_clients_and_cope_with_odd_rows(spark, tmp_path, config):
+    clients = [(1, "okapi"), (1, "okapi"), (1, None), (2, "kivu"), (2, "ruche"), (3, None)]
+    entries = [(11, "okapi"), (12, "kivu"), (12, "kivu"), (13, None)]
+    rows = [*(("client", *row) for row in clients), *(("registry", *row) for row in entries)]
+    values = ", ".join(f"{column} string" for column in PREPARED_VALUES)
+    named = frame(spark, f"side string, record_id bigint, cleaned string, {values}", rows)
+    renamed = [(11, "okapi"), (12, "okapi"), (13, "ruche"), (13, "ruche")]
+    delivered = frame(spark, "bilid bigint, cleaned string", renamed)
+
+    with mock.patch.object(EncodedNames, "of", wraps=EncodedNames.of) as encode_both_sides:
+        stored = StoredCandidates(str(tmp_path), named, config)
+        changes = stored.update(delivered)
+    added = [(1, 12, "added", None, 0.0), (2, 13, "added", None, 0.0)]
+    assert_same_rows(changes, [*added, (2, 12, "removed", 0.0, None)])
+    assert stored.update(delivered).isEmpty()
+    assert tuples(stored.read()) == [(1, 11, 0.0), (1, 12, 0.0), (2, 13, 0.0)]
+    assert encode_both_sides.call_count == 1
